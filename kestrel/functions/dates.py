@@ -32,11 +32,21 @@ def parse_utc_timestamp(col, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
 
 
 def minutes_between(end, start) -> Column:
-    """Minutes from ``start`` to ``end`` (timestamps without time zone), as double."""
-    e, s = _c(end), _c(start)
-    return (F.unix_micros(e.cast("timestamp")) - F.unix_micros(s.cast("timestamp"))) / F.lit(
-        60_000_000.0
-    )
+    """Minutes from ``start`` to ``end`` (timestamps without time zone), as double;
+    wall-clock arithmetic, so no daylight-saving shift enters."""
+    return F.timestamp_diff("MICROSECOND", _c(start), _c(end)) / F.lit(60_000_000.0)
+
+
+def truncate_hour_ntz(col) -> Column:
+    """Start of the hour of a timestamp without time zone, kept without time zone."""
+    c = _c(col)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
+def at_time_ntz(date_col, hour: int, minute: int = 0) -> Column:
+    """The given wall-clock time on a date, as a timestamp without time zone."""
+    d = _c(date_col)
+    return F.make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), F.lit(hour), F.lit(minute), F.lit(0))
 
 
 def is_weekend_code(col) -> Column:
