@@ -445,3 +445,165 @@ def diversity_rerank(candidates: DataFrame, item_sets: DataFrame, n: int = 10, w
         )
 
     return pool.groupBy(user).applyInPandas(rerank, f"{user} long, rank int, {item} long, {score} double")
+
+
+# --------------------------------------------------------------------------
+# matrix factorisation
+# --------------------------------------------------------------------------
+
+_INT_MAX = 2**31 - 1
+
+
+def _int_id(col: str) -> Column:
+    """MLlib ALS takes 32-bit ids; anything outside that range fails loudly."""
+    c = F.col(col)
+    return F.when(c.between(-_INT_MAX - 1, _INT_MAX), c.cast("int")).otherwise(
+        F.raise_error(F.concat(F.lit(f"{col} outside the 32-bit id range: "), c.cast("string")))
+    )
+
+
+def fit_als(train: DataFrame, rank: int, max_iter: int, reg: float, user="user_id", item="movie_id", rating="rating",
+            seed: int = 42, nonnegative: bool = False, blocks: int | None = None):
+    """Explicit-feedback ALS on ``(user, item, rating)``.  Iterations are
+    checkpointed to the session's checkpoint folder, which bounds lineage."""
+    from pyspark.ml.recommendation import ALS
+
+    als = ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol="_u", itemCol="_i", ratingCol="_r",
+              coldStartStrategy="drop", seed=seed, nonnegative=nonnegative, checkpointInterval=5)
+    if blocks:
+        als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
+    data = train.select(_int_id(user).alias("_u"), _int_id(item).alias("_i"), F.col(rating).cast("float").alias("_r"))
+    return als.fit(data)
+
+
+def als_predict(model, pairs: DataFrame, user="user_id", item="movie_id", name="prediction", keep_cold: bool = False) -> DataFrame:
+    """Score ``pairs``; pairs with an unseen user or item are dropped, or kept
+    with a null prediction when ``keep_cold``."""
+    model.setColdStartStrategy("nan" if keep_cold else "drop")
+    scored = model.transform(pairs.withColumn("_u", _int_id(user)).withColumn("_i", _int_id(item)))
+    pred = F.col("prediction").cast("double")
+    scored = scored.withColumn("_p", F.when(~F.isnan(pred), pred)).drop("prediction", "_u", "_i")
+    return scored.withColumnRenamed("_p", name)
+
+
+def factor_top_n(model, seen: DataFrame, n: int, candidates: DataFrame | None = None, user="user_id", item="movie_id",
+                 decimals: int = 9, chunk: int = MAX_BROADCAST_ITEMS) -> DataFrame:
+    """Best ``n`` unseen items per user by the factor dot product.
+
+    Item factors are shipped to tasks in chunks of at most ``chunk`` items;
+    user factors are scored in Arrow batches against them and per-chunk
+    winners are merged with a per-user top-N.  ``candidates`` restricts the
+    items (e.g. to a catalogue)."""
+    spark = seen.sparkSession
+    items = model.itemFactors.select(F.col("id").cast("long").alias(item), "features")
+    if candidates is not None:
+        items = items.join(candidates.select(F.col(item).cast("long").alias(item)), item, "left_semi")
+    users = model.userFactors.select(F.col("id").cast("long").alias(user), F.col("features").alias("_uf"))
+    seen_lists = seen.groupBy(user).agg(F.collect_list(F.col(item).cast("long")).alias("_seen"))
+    batch = users.join(seen_lists, user, "left")
+    total = items.count()
+    n_chunks = max(1, math.ceil(total / chunk))
+    parts = []
+    for c in range(n_chunks):
+        part = items if n_chunks == 1 else items.filter(F.pmod(F.xxhash64(item), F.lit(n_chunks)) == c)
+        pdf = part.toPandas().sort_values(item, kind="stable")
+        ids = pdf[item].to_numpy(dtype=np.int64)
+        mat = np.vstack(pdf["features"].to_numpy()).astype(np.float64) if len(pdf) else np.zeros((0, 1))
+        bc = spark.sparkContext.broadcast((ids, mat))
+
+        def score(iterator, bc=bc):
+            ids_, mat_ = bc.value
+            for frame in iterator:
+                out = {user: [], "rank": [], item: [], "score": []}
+                for u, f, seen_ids in zip(frame[user], frame["_uf"], frame["_seen"]):
+                    s = np.round(mat_ @ np.asarray(f, dtype=np.float64), decimals)
+                    mask = np.ones(len(ids_), dtype=bool)
+                    if seen_ids is not None and len(seen_ids):
+                        mask &= ~np.isin(ids_, np.asarray(seen_ids, dtype=np.int64))
+                    cid, cs = ids_[mask], s[mask]
+                    order = np.lexsort((cid, -cs))[:n]
+                    out[user] += [u] * len(order)
+                    out["rank"] += list(range(1, len(order) + 1))
+                    out[item] += cid[order].tolist()
+                    out["score"] += cs[order].tolist()
+                yield pd.DataFrame(out).astype({user: "int64", "rank": "int32", item: "int64", "score": "float64"})
+
+        parts.append(batch.mapInPandas(score, f"{user} long, rank int, {item} long, score double"))
+    merged = parts[0]
+    for p in parts[1:]:
+        merged = merged.unionByName(p)
+    if n_chunks == 1:
+        return merged
+    w = Window.partitionBy(user).orderBy(F.desc("score"), F.asc(item))
+    return merged.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
+
+
+def regularized_biases(train: DataFrame, lam: float = 10.0, user="user_id", item="movie_id", rating="rating"):
+    """Shrunk biases: ``b_i = sum(r - mu) / (n_i + lam)`` then
+    ``b_u = sum(r - mu - b_i) / (n_u + lam)``."""
+    mu = train.agg(F.avg(rating).alias("mu"))
+    t = train.crossJoin(F.broadcast(mu))
+    bi = t.groupBy(item).agg((F.sum(F.col(rating) - F.col("mu")) / (F.count(F.lit(1)) + lam)).alias("b_i"))
+    bu = t.join(bi, item).groupBy(user).agg(
+        (F.sum(F.col(rating) - F.col("mu") - F.col("b_i")) / (F.count(F.lit(1)) + lam)).alias("b_u")
+    )
+    return mu, bu, bi
+
+
+def biased_factorization(train: DataFrame, pairs: DataFrame, factors: int = 20, max_iter: int = 10, reg: float = 0.1,
+                         lam: float = 10.0, lo: float = 0.5, hi: float = 5.0, user="user_id", item="movie_id",
+                         rating="rating") -> DataFrame:
+    """``mu + b_u + b_i + p_u . q_i``, clipped: regularised biases by
+    aggregation, then ALS on the residuals.  Unseen ids contribute no bias and
+    no factor term."""
+    mu, bu, bi = regularized_biases(train, lam, user, item, rating)
+    resid = train.crossJoin(F.broadcast(mu)).join(bu, user).join(bi, item).select(
+        user, item, (F.col(rating) - F.col("mu") - F.col("b_u") - F.col("b_i")).alias("_res")
+    )
+    model = fit_als(resid, factors, max_iter, reg, user, item, "_res")
+    base = pairs.crossJoin(F.broadcast(mu)).join(bu, user, "left").join(bi, item, "left")
+    scored = als_predict(model, base, user, item, "_pq", keep_cold=True)
+    raw = F.col("mu") + F.coalesce("b_u", F.lit(0.0)) + F.coalesce("b_i", F.lit(0.0)) + F.coalesce("_pq", F.lit(0.0))
+    return scored.withColumn("prediction", clip(raw, lo, hi)).drop("mu", "b_u", "b_i", "_pq")
+
+
+# --------------------------------------------------------------------------
+# neighbourhood models
+# --------------------------------------------------------------------------
+
+
+def item_cosine_common(train: DataFrame, user="user_id", item="movie_id", rating="rating") -> DataFrame:
+    """Cosine between items over their common raters only: the sums in the
+    numerator and in both norms run over users who rated both items.  Pairs
+    come from a self-join on user; each user adds ``k_u^2`` pair rows."""
+    a = train.select(user, F.col(item).alias("i"), F.col(rating).cast("double").alias("ri"))
+    b = train.select(user, F.col(item).alias("j"), F.col(rating).cast("double").alias("rj"))
+    co = a.join(b, user).filter(F.col("i") != F.col("j"))
+    return co.groupBy("i", "j").agg(
+        (F.sum(F.col("ri") * F.col("rj")) / (F.sqrt(F.sum(F.col("ri") ** 2)) * F.sqrt(F.sum(F.col("rj") ** 2)))).alias("sim")
+    )
+
+
+def item_knn_predict(train: DataFrame, pairs: DataFrame, k: int = 20, user="user_id", item="movie_id", rating="rating",
+                     sims: DataFrame | None = None) -> DataFrame:
+    """Weighted mean of the user's ratings of the ``k`` most similar items they
+    rated (ties to the smaller item id).  With no neighbour, or a zero sum of
+    similarities, the prediction is the training mean and ``impossible`` is
+    true.  Adds ``prediction``, ``actual_k`` and ``impossible`` to ``pairs``."""
+    sims = sims if sims is not None else item_cosine_common(train, user, item, rating)
+    mu = train.agg(F.avg(rating).alias("_mu"))
+    hist = train.select(user, F.col(item).alias("j"), F.col(rating).cast("double").alias("r_uj"))
+    cand = pairs.select(user, F.col(item).alias("i")).join(hist, user).join(sims, ["i", "j"])
+    w = Window.partitionBy(user, "i").orderBy(F.desc(F.round("sim", 12)), F.asc("j"))
+    top = cand.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= k)
+    agg = top.groupBy(user, "i").agg(
+        F.sum(F.col("sim") * F.col("r_uj")).alias("_num"), F.sum("sim").alias("_den"), F.count(F.lit(1)).alias("_k")
+    )
+    j = pairs.join(agg.withColumnRenamed("i", item), [user, item], "left").crossJoin(F.broadcast(mu))
+    ok = F.col("_k").isNotNull() & (F.col("_den") != 0)
+    return j.select(
+        *pairs.columns,
+        F.when(ok, F.col("_num") / F.col("_den")).otherwise(F.col("_mu")).alias("prediction"),
+        F.coalesce("_k", F.lit(0)).cast("int").alias("actual_k"),
+        (~ok).alias("impossible"),
+    )

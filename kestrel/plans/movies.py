@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.dates import epoch_of_date, utc_date_from_epoch, utc_timestamp_from_epoch
+from kestrel.functions.keyed import keyed_uniform
 from kestrel.functions.vectors import clip, genre_set
 from kestrel.operators import recommend as rec
 from kestrel.operators.cleaning import dedupe_latest
@@ -387,4 +388,138 @@ def hybrid_blend_report(blended: DataFrame) -> DataFrame:
     )
 
 
-__all__ = [name for name in dir() if not name.startswith("_")]
+
+
+# --------------------------------------------------------------------------
+# factorisation and neighbour models
+# --------------------------------------------------------------------------
+
+ALS_RANK, ALS_ITER, ALS_REG = 10, 10, 0.05
+GRID = [(r, reg, 10) for r in (10, 20) for reg in (0.05, 0.10, 0.20)]
+VALIDATION_SEED = 17
+
+
+def als_holdout_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Fit ALS (rank 10, 10 iterations, reg 0.05) on training ratings, score the
+    held-out ratings of known users and movies, and write the training table,
+    the predictions and a JSON record of parameters, counts and RMSE."""
+    train, test = load_split(spark, root)
+    train = parquet_sink(train, job_path(spark, "als_holdout_predictions", "train"))
+    model = rec.fit_als(train, ALS_RANK, ALS_ITER, ALS_REG)
+    preds = rec.als_predict(model, test).select("user_id", "movie_id", "rating", "prediction")
+    preds = parquet_sink(preds, job_path(spark, "als_holdout_predictions", "predictions"))
+    mu = train.agg(F.avg("rating").alias("_mu"))
+    e, e0 = F.col("rating") - F.col("prediction"), F.col("rating") - F.col("_mu")
+    scored = preds.crossJoin(F.broadcast(mu)).agg(
+        F.count(F.lit(1)).alias("scored_rows"), F.sqrt(F.avg(e * e)).alias("rmse"), F.sqrt(F.avg(e0 * e0)).alias("rmse_train_mean")
+    )
+    counts = train.agg(F.count(F.lit(1)).alias("train_rows")).crossJoin(test.agg(F.count(F.lit(1)).alias("test_rows")))
+    metrics = counts.crossJoin(scored).select(
+        F.lit(ALS_RANK).alias("rank"), F.lit(ALS_ITER).alias("max_iter"), F.lit(ALS_REG).alias("reg_param"), "*",
+        (F.col("test_rows") - F.col("scored_rows")).alias("cold_rows"),
+    )
+    from kestrel.sources.sinks import metrics_sink
+
+    metrics_sink(metrics, job_path(spark, "als_holdout_predictions", "metrics"))
+    return preds
+
+
+def als_top_ten_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Top ten unseen catalogue movies per user from ALS fitted on all clean ratings."""
+    clean = load_clean(spark, root)
+    model = rec.fit_als(clean, ALS_RANK, ALS_ITER, ALS_REG)
+    movies = read_table(spark, root, "movies").select("movie_id", "title")
+    top = rec.factor_top_n(model, clean.select("user_id", "movie_id"), 10, candidates=movies)
+    return top.join(movies, "movie_id").select("user_id", "rank", "movie_id", "title", "score")
+
+
+def als_grid_search_resumable(spark: SparkSession, root: str, results_path: str | None = None) -> DataFrame:
+    """Tune ALS on the training ratings of a tenth of users (user_id mod 10 = 0),
+    validating on a keyed fifth of them; each finished setting is appended to
+    a results table, settings already recorded are skipped on restart, and the
+    best setting is refitted on all training rows to write test predictions."""
+    path = results_path or job_path(spark, "als_grid_search_resumable", "results")
+    train, test = load_split(spark, root)
+    tuning = train.filter(F.pmod(F.col("user_id"), F.lit(10)) == 0)
+    # For these users (user_id*17 + movie_id) mod 5 picks exactly the pairs that
+    # are already test rows, so validation is a keyed fifth of their train rows.
+    is_val = keyed_uniform(VALIDATION_SEED, "user_id", "movie_id") < 0.2
+    fit_rows, val_rows = tuning.filter(~is_val), tuning.filter(is_val)
+    schema = "rank int, reg_param double, max_iter int, val_rmse double"
+    from kestrel.sources.tables import path_exists
+
+    def recorded():
+        """Settings with a finished result; a setting without one is fitted again."""
+        if not path_exists(spark, path):
+            return set()
+        rows = spark.read.schema(schema).parquet(path).filter(F.col("val_rmse").isNotNull()).collect()
+        return {(r["rank"], round(r["reg_param"], 6), r["max_iter"]) for r in rows}
+
+    done = recorded()
+    for rank, reg, iters in GRID:
+        if (rank, round(reg, 6), iters) in done:
+            continue
+        model = rec.fit_als(fit_rows, rank, iters, reg)
+        err = F.col("rating") - F.col("prediction")
+        rmse = rec.als_predict(model, val_rows).agg(F.sqrt(F.avg(err * err)).alias("val_rmse"))
+        row = rmse.select(F.lit(rank).alias("rank"), F.lit(float(reg)).alias("reg_param"), F.lit(iters).alias("max_iter"), "val_rmse")
+        row.write.mode("append").parquet(path)
+    finished = spark.read.schema(schema).parquet(path).filter(F.col("val_rmse").isNotNull())
+    results = dedupe_latest(finished, ["rank", "reg_param", "max_iter"], ["val_rmse"], keep=[])
+    best = results.orderBy(F.asc_nulls_last("val_rmse"), "rank", "reg_param").limit(1)
+    b = best.first()
+    model = rec.fit_als(train, b["rank"], b["max_iter"], b["reg_param"])
+    parquet_sink(
+        rec.als_predict(model, test).select("user_id", "movie_id", "rating", "prediction"),
+        job_path(spark, "als_grid_search_resumable", "best_predictions"),
+    )
+    flag = best.select("rank", "reg_param", "max_iter", F.lit(True).alias("best"))
+    return results.join(flag, ["rank", "reg_param", "max_iter"], "left").select(
+        "rank", "reg_param", "max_iter", "val_rmse", F.coalesce("best", F.lit(False)).alias("best")
+    )
+
+
+def biased_factorization(spark: SparkSession, root: str) -> DataFrame:
+    train, test = load_split(spark, root)
+    out = rec.biased_factorization(train, test.select("user_id", "movie_id", "rating"), factors=20, lo=LO, hi=HI)
+    return out.select("user_id", "movie_id", "rating", "prediction")
+
+
+def item_knn_predict(spark: SparkSession, root: str) -> DataFrame:
+    train, test = load_split(spark, root)
+    out = rec.item_knn_predict(train, test.select("user_id", "movie_id", "rating"), k=20)
+    return out.select("user_id", "movie_id", "rating", "prediction", "actual_k", "impossible")
+
+
+def compare_models_report(spark: SparkSession, root: str) -> DataFrame:
+    """Global mean, bias baseline and item neighbours scored on every test pair,
+    side by side with differences from the baseline; written as a metrics file."""
+    train, test = load_split(spark, root)
+    pairs = test.select("user_id", "movie_id", "rating")
+    base = rec.bias_baseline(train, pairs, LO, HI)
+    knn = rec.item_knn_predict(train, pairs, k=20).select("user_id", "movie_id", F.col("prediction").alias("p_knn"))
+    j = base.join(knn, ["user_id", "movie_id"])
+    r = F.col("rating").cast("double")
+    m = j.agg(
+        *[
+            expr
+            for name, p in (("global_mean", F.col("mu")), ("baseline", F.col("prediction")), ("item_knn", F.col("p_knn")))
+            for expr in (F.sqrt(F.avg((r - p) ** 2)).alias(f"{name}__rmse"), F.avg(F.abs(r - p)).alias(f"{name}__mae"))
+        ]
+    )
+    rows = F.array(
+        *[
+            F.struct(F.lit(n).alias("model"), F.col(f"{n}__rmse").alias("rmse"), F.col(f"{n}__mae").alias("mae"))
+            for n in ("global_mean", "baseline", "item_knn")
+        ]
+    )
+    out = m.select("baseline__rmse", "baseline__mae", F.explode(rows).alias("_m")).select(
+        "_m.model", "_m.rmse", "_m.mae",
+        (F.col("_m.rmse") - F.col("baseline__rmse")).alias("rmse_diff"),
+        (100 * (F.col("_m.rmse") - F.col("baseline__rmse")) / F.col("baseline__rmse")).alias("rmse_diff_pct"),
+        (F.col("_m.mae") - F.col("baseline__mae")).alias("mae_diff"),
+        (100 * (F.col("_m.mae") - F.col("baseline__mae")) / F.col("baseline__mae")).alias("mae_diff_pct"),
+    )
+    from kestrel.sources.sinks import metrics_sink
+
+    return metrics_sink(out, job_path(spark, "compare_models_report", "metrics"))
