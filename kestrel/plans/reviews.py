@@ -9,6 +9,7 @@ Rows that are equal in review_id are copies, so one row per review_id is kept.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -206,3 +207,58 @@ def business_density_grid(spark: SparkSession, root: str, h: float = 0.05, reach
         F.round(F.col("_gx") * step, 2).alias("lon"), F.round(F.col("_gy") * step, 2).alias("lat"),
         (F.col("_s") / (2 * math.pi * h * h * F.col("_n"))).alias("density"),
     )
+
+
+# --------------------------------------------------------------------------
+# cross-validated rating models
+# --------------------------------------------------------------------------
+
+FOLD_SEED = 2024
+N_FOLDS = 5
+
+
+def hashed_int_id(df: DataFrame, col: str, name: str) -> DataFrame:
+    """A 31-bit integer id from a hash of a string id, for MLlib models that
+    need integer ids.  A collision would merge two ids, so it fails loudly."""
+    h = F.pmod(F.xxhash64(col), F.lit(2**31 - 1)).cast("int")
+    ids = df.select(col).distinct().withColumn(name, h)
+    clash = ids.groupBy(name).agg(F.count(F.lit(1)).alias("_k")).filter(F.col("_k") > 1).limit(1).count()
+    if clash:
+        raise ValueError(f"hash collision among {col} values; index the ids instead")
+    return df.join(ids, col)
+
+
+def review_model_cross_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Five-fold RMSE and MAE of the global mean, the bias baseline (clipped to
+    [1, 5]), item neighbours (cosine over common raters, k 20) and a biased
+    factor model, on mean stars per (user, business).  Folds come from a keyed
+    draw with seed ``FOLD_SEED``; the folds and fold metrics are written."""
+    from kestrel.functions.keyed import keyed_bucket
+    from kestrel.sources.sinks import metrics_sink
+
+    ratings = _ratings(spark, root)
+    ratings = hashed_int_id(ratings, "user_id", "_uid")
+    ratings = hashed_int_id(ratings, "business_id", "_bid").withColumn(
+        "fold", keyed_bucket(FOLD_SEED, N_FOLDS, "user_id", "business_id")
+    )
+    ratings = parquet_sink(ratings, job_path(spark, "review_model_cross_validation", "folds"))
+    per_fold = []
+    for f in range(N_FOLDS):
+        train, test = ratings.filter(F.col("fold") != f), ratings.filter(F.col("fold") == f)
+        pairs = test.select("_uid", "_bid", "r")
+        base = rec.bias_baseline(train, pairs, 1.0, 5.0, user="_uid", item="_bid", rating="r")
+        knn = rec.item_knn_predict(train, pairs, 20, user="_uid", item="_bid", rating="r")
+        mf = rec.biased_factorization(train, pairs, factors=10, lo=1.0, hi=5.0, user="_uid", item="_bid", rating="r")
+        for name, df, p in (("global_mean", base, "mu"), ("baseline", base, "prediction"), ("item_knn", knn, "prediction"),
+                            ("biased_mf", mf, "prediction")):
+            e = F.col("r") - F.col(p)
+            per_fold.append(df.agg(F.sqrt(F.avg(e * e)).alias("rmse"), F.avg(F.abs(e)).alias("mae")).select(
+                F.lit(name).alias("model"), F.lit(f).alias("fold"), "rmse", "mae"))
+    folds = reduce(lambda a, b: a.unionByName(b), per_fold)
+    folds = metrics_sink(folds, job_path(spark, "review_model_cross_validation", "fold_metrics"))
+    summary = folds.groupBy("model").agg(
+        F.avg("rmse").alias("rmse_mean"), F.stddev_pop("rmse").alias("rmse_sd"),
+        F.avg("mae").alias("mae_mean"), F.stddev_pop("mae").alias("mae_sd"),
+    )
+    # one row per model: a handful of rows
+    return summary.withColumn("rank", F.row_number().over(Window.orderBy("rmse_mean", "model")).cast("int"))
