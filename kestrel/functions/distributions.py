@@ -140,28 +140,39 @@ def _nullable(fn, *xs):
     return fn(*xs)
 
 
-@pandas_udf("double")
-def normal_cdf_udf(z: pd.Series) -> pd.Series:
-    return z.map(lambda v: _nullable(normal_cdf, v)).astype("float64")
+def _series_map(fn):
+    def run(*cols: pd.Series) -> pd.Series:
+        return pd.Series([_nullable(fn, *xs) for xs in zip(*cols)], dtype="float64")
 
+    return run
 
-@pandas_udf("double")
-def normal_quantile_udf(p: pd.Series) -> pd.Series:
-    return p.map(lambda v: _nullable(normal_quantile, v)).astype("float64")
 
+_UDFS: dict = {}
 
-@pandas_udf("double")
-def t_two_sided_p_udf(t: pd.Series, df: pd.Series) -> pd.Series:
-    return pd.Series(
-        [_nullable(t_sf_two_sided, a, b) for a, b in zip(t, df)], dtype="float64"
-    )
 
+def _udf(name: str, fn):
+    """Arrow-batched UDF over ``fn``, created on first use so that importing
+    this module needs no running Spark session."""
+    if name not in _UDFS:
+        _UDFS[name] = pandas_udf(_series_map(fn), "double")
+    return _UDFS[name]
 
-@pandas_udf("double")
-def t_quantile_udf(p: pd.Series, df: pd.Series) -> pd.Series:
-    return pd.Series([_nullable(t_quantile, a, b) for a, b in zip(p, df)], dtype="float64")
 
+def normal_cdf_udf(z):
+    return _udf("normal_cdf", normal_cdf)(z)
 
-@pandas_udf("double")
-def chi2_sf_udf(x: pd.Series, df: pd.Series) -> pd.Series:
-    return pd.Series([_nullable(chi2_sf, a, b) for a, b in zip(x, df)], dtype="float64")
+
+def normal_quantile_udf(p):
+    return _udf("normal_quantile", normal_quantile)(p)
+
+
+def t_two_sided_p_udf(t, df):
+    return _udf("t_two_sided_p", t_sf_two_sided)(t, df)
+
+
+def t_quantile_udf(p, df):
+    return _udf("t_quantile", t_quantile)(p, df)
+
+
+def chi2_sf_udf(x, df):
+    return _udf("chi2_sf", chi2_sf)(x, df)

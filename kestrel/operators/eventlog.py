@@ -163,12 +163,12 @@ def queue_length(
     grid = keys_df.crossJoin(spark.range(n_samples).withColumnRenamed("id", "k"))
     ws = Window.partitionBy("_key").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
     sampled = (
-        grid.join(marks, ["_key", "_k", "k"], "left")
+        grid.join(marks.drop("_k"), ["_key", "k"], "left")
         .withColumn("q", F.sum(F.coalesce("d", F.lit(0))).over(ws))
         .groupBy("_key", "_k")
         .agg(F.avg("q").alias("sampled_mean"), F.max("q").cast("long").alias("sampled_max"))
     )
-    return peak.join(sampled, ["_key", "_k"]).select(F.col("_k").alias(stage), "peak", "sampled_mean", "sampled_max")
+    return peak.join(sampled.drop("_k"), ["_key"]).select(F.col("_k").alias(stage), "peak", "sampled_mean", "sampled_max")
 
 
 def transition_matrix(events: DataFrame, key: str, order: list, state: str) -> DataFrame:
