@@ -578,10 +578,12 @@ def item_cosine_common(train: DataFrame, user="user_id", item="movie_id", rating
     come from a self-join on user; each user adds ``k_u^2`` pair rows."""
     a = train.select(user, F.col(item).alias("i"), F.col(rating).cast("double").alias("ri"))
     b = train.select(user, F.col(item).alias("j"), F.col(rating).cast("double").alias("rj"))
-    co = a.join(b, user).filter(F.col("i") != F.col("j"))
-    return co.groupBy("i", "j").agg(
+    # the measure is symmetric: each unordered pair is computed once, then mirrored
+    co = a.join(b, user).filter(F.col("i") < F.col("j"))
+    half = co.groupBy("i", "j").agg(
         (F.sum(F.col("ri") * F.col("rj")) / (F.sqrt(F.sum(F.col("ri") ** 2)) * F.sqrt(F.sum(F.col("rj") ** 2)))).alias("sim")
     )
+    return half.unionByName(half.select(F.col("j").alias("i"), F.col("i").alias("j"), "sim"))
 
 
 def item_knn_predict(train: DataFrame, pairs: DataFrame, k: int = 20, user="user_id", item="movie_id", rating="rating",
