@@ -609,3 +609,86 @@ def item_knn_predict(train: DataFrame, pairs: DataFrame, k: int = 20, user="user
         F.coalesce("_k", F.lit(0)).cast("int").alias("actual_k"),
         (~ok).alias("impossible"),
     )
+
+
+def centred_vectors(ratings: DataFrame, user="user_id", item="movie_id", rating="rating") -> DataFrame:
+    """Per user: mean rating and the dense mean-centred rating vector over the
+    sorted item list (0 where unrated).  The item list is a catalogue-sized
+    one-row broadcast."""
+    means = ratings.groupBy(user).agg(F.avg(rating).alias("user_mean"))
+    centred = ratings.join(means, user).select(user, item, (F.col(rating) - F.col("user_mean")).alias("_c"))
+    catalogue = ratings.agg(F.array_sort(F.collect_set(F.col(item).cast("long"))).alias("_items"))
+    per_user = centred.groupBy(user).agg(F.map_from_entries(F.collect_list(F.struct(F.col(item).cast("long"), "_c"))).alias("_m"))
+    return per_user.crossJoin(F.broadcast(catalogue)).join(means, user).select(
+        user, "user_mean", F.transform("_items", lambda i: F.coalesce(F.col("_m")[i], F.lit(0.0))).alias("vector")
+    )
+
+
+def vector_neighbours(vectors: DataFrame, n: int, key: str = "user_id", chunk: int = 20000, decimals: int = 9) -> DataFrame:
+    """The ``n`` most cosine-similar other rows for every row (positive
+    similarity only; ties to the smaller key).
+
+    Rows are normalised, shipped to tasks in chunks of at most ``chunk`` rows
+    and scored against every row in Arrow batches; per-chunk winners are merged
+    with a per-row top-n.  No row pairs are materialised beyond the winners."""
+    spark = vectors.sparkSession
+    base = vectors.select(F.col(key).cast("long").alias(key), "vector")
+    total = base.count()
+    n_chunks = max(1, math.ceil(total / chunk))
+    parts = []
+    for c in range(n_chunks):
+        part = base if n_chunks == 1 else base.filter(F.pmod(F.xxhash64(key), F.lit(n_chunks)) == c)
+        pdf = part.toPandas().sort_values(key, kind="stable")
+        ids = pdf[key].to_numpy(dtype=np.int64)
+        mat = np.vstack(pdf["vector"].to_numpy()).astype(np.float64) if len(pdf) else np.zeros((0, 1))
+        norms = np.linalg.norm(mat, axis=1)
+        mat = np.divide(mat, norms[:, None], out=np.zeros_like(mat), where=norms[:, None] > 0)
+        bc = spark.sparkContext.broadcast((ids, mat))
+
+        def score(iterator, bc=bc):
+            ids_, mat_ = bc.value
+            for frame in iterator:
+                out = {key: [], "neighbour": [], "sim": []}
+                for u, v in zip(frame[key], frame["vector"]):
+                    v = np.asarray(v, dtype=np.float64)
+                    nv = np.linalg.norm(v)
+                    if nv == 0:
+                        continue
+                    s = np.round(mat_ @ (v / nv), decimals)
+                    keep = (s > 0) & (ids_ != u)
+                    cid, cs = ids_[keep], s[keep]
+                    order = np.lexsort((cid, -cs))[:n]
+                    out[key] += [u] * len(order)
+                    out["neighbour"] += cid[order].tolist()
+                    out["sim"] += cs[order].tolist()
+                yield pd.DataFrame(out).astype({key: "int64", "neighbour": "int64", "sim": "float64"})
+
+        parts.append(base.mapInPandas(score, f"{key} long, neighbour long, sim double"))
+    merged = parts[0]
+    for p in parts[1:]:
+        merged = merged.unionByName(p)
+    w = Window.partitionBy(key).orderBy(F.desc("sim"), F.asc("neighbour"))
+    return merged.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n).drop("_r")
+
+
+def user_knn_recommend(ratings: DataFrame, nn: int, n: int, user="user_id", item="movie_id", rating="rating") -> DataFrame:
+    """User-based filtering: centre ratings per user, take the ``nn`` most
+    cosine-similar users, predict each unrated item the neighbours rated as
+    ``user mean + sum(sim * centred) / sum(|sim|)``, and keep the top ``n``.
+
+    Returns ``(user, rank, item, prediction)``; ties go to the smaller item."""
+    vecs = centred_vectors(ratings, user, item, rating)
+    neigh = vector_neighbours(vecs.select(user, "vector"), nn, user)
+    means = vecs.select(user, "user_mean")
+    centred = ratings.join(means, user).select(
+        F.col(user).alias("neighbour"), item, (F.col(rating) - F.col("user_mean")).alias("_c")
+    )
+    contrib = neigh.join(centred, "neighbour").groupBy(user, item).agg(
+        F.sum(F.col("sim") * F.col("_c")).alias("_num"), F.sum(F.abs("sim")).alias("_den")
+    )
+    unseen = contrib.join(ratings.select(user, item), [user, item], "left_anti").join(means, user)
+    pred = unseen.select(user, item, (F.col("user_mean") + F.col("_num") / F.col("_den")).alias("prediction"))
+    w = Window.partitionBy(user).orderBy(F.desc(F.round("prediction", 9)), F.asc(item))
+    return pred.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= n).select(
+        user, "rank", item, "prediction"
+    )

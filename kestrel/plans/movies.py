@@ -523,3 +523,66 @@ def compare_models_report(spark: SparkSession, root: str) -> DataFrame:
     from kestrel.sources.sinks import metrics_sink
 
     return metrics_sink(out, job_path(spark, "compare_models_report", "metrics"))
+
+
+USER_KNN_NEIGHBOURS = 25
+USER_KNN_TOP = 5
+FOLD_SEED, WITHHOLD_SEED, N_FOLDS, WITHHELD = 41, 43, 5, 2
+
+
+def user_knn_topn(spark: SparkSession, root: str) -> DataFrame:
+    """User-based recommendations from clean ratings: ratings centred per user,
+    the 25 most cosine-similar users as neighbours, predicted ratings for the
+    movies the neighbours rated, and the best five unseen movies per user."""
+    return rec.user_knn_recommend(load_clean(spark, root), USER_KNN_NEIGHBOURS, USER_KNN_TOP)
+
+
+def holdout_topn_eval(spark: SparkSession, root: str) -> DataFrame:
+    """Users are split into five folds by a keyed draw.  For each fold, two
+    ratings of every test user (the two smallest keyed draws) are withheld,
+    user-based top-N lists are built from the rest, and confusion counts for
+    N = 1..5 are averaged over the fold's users; the result averages the folds.
+
+    tp: withheld movies in the top N; fp: other listed movies; fn: withheld
+    movies not listed; tn: the remaining movies the user had not rated."""
+    from functools import reduce
+
+    clean = load_clean(spark, root).select("user_id", "movie_id", "rating")
+    clean = clean.withColumns({
+        "fold": F.floor(keyed_uniform(FOLD_SEED, "user_id") * N_FOLDS).cast("int"),
+        "_u": keyed_uniform(WITHHOLD_SEED, "user_id", "movie_id"),
+    })
+    w = Window.partitionBy("user_id").orderBy("_u", "movie_id")
+    clean = clean.withColumn("_pos", F.row_number().over(w))
+    clean = parquet_sink(clean, job_path(spark, "holdout_topn_eval", "folds"))
+    n_items = clean.select("movie_id").distinct().agg(F.count(F.lit(1)).alias("_items"))
+    ns = spark.range(1, USER_KNN_TOP + 1).select(F.col("id").cast("int").alias("n"))
+    per_fold = []
+    for f in range(N_FOLDS):
+        withheld = (F.col("fold") == f) & (F.col("_pos") <= WITHHELD)
+        train = clean.filter(~withheld)
+        held = clean.filter(withheld).select("user_id", "movie_id")
+        test_users = held.select("user_id").distinct()
+        recs = rec.user_knn_recommend(train.select("user_id", "movie_id", "rating"), USER_KNN_NEIGHBOURS, USER_KNN_TOP)
+        recs = recs.join(test_users, "user_id", "left_semi")
+        hits = recs.join(held.withColumn("_hit", F.lit(1)), ["user_id", "movie_id"], "left")
+        rated = train.join(test_users, "user_id", "left_semi").groupBy("user_id").agg(F.count(F.lit(1)).alias("_rated"))
+        grid = test_users.crossJoin(F.broadcast(ns))
+        counts = grid.join(hits, (grid.user_id == hits.user_id) & (hits.rank <= grid.n), "left").groupBy(grid.user_id, "n").agg(
+            F.count(hits.movie_id).alias("_listed"), F.count(hits._hit).alias("tp")
+        )
+        per_user = counts.join(held.groupBy("user_id").agg(F.count(F.lit(1)).alias("_held")), "user_id").join(rated, "user_id").crossJoin(
+            F.broadcast(n_items)
+        ).select(
+            "n", F.col("tp").cast("double").alias("tp"), (F.col("_listed") - F.col("tp")).cast("double").alias("fp"),
+            (F.col("_held") - F.col("tp")).cast("double").alias("fn"),
+            (F.col("_items") - F.col("_rated") - F.col("_listed") - F.col("_held") + F.col("tp")).cast("double").alias("tn"),
+        )
+        per_fold.append(per_user.groupBy("n").agg(*[F.avg(c).alias(c) for c in ("tp", "fp", "fn", "tn")]).withColumn("fold", F.lit(f)))
+    folds = reduce(lambda a, b: a.unionByName(b), per_fold)
+    out = folds.groupBy("n").agg(*[F.avg(c).alias(c) for c in ("tp", "fp", "fn", "tn")])
+    return out.select(
+        "n", "tp", "fp", "fn", "tn",
+        F.try_divide(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"),
+        F.try_divide(F.col("tp"), F.col("tp") + F.col("fn")).alias("recall"),
+    )
