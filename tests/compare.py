@@ -23,6 +23,8 @@ def duckdb_rows(root: str, sql: str) -> pd.DataFrame:
 def _norm_value(v):
     if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and np.isnan(v)):
         return None
+    if isinstance(v, (np.ndarray, list, tuple)):
+        return tuple(round(x, 9) if isinstance(x, float) else _norm_value(x) for x in (_norm_value(y) for y in v))
     if isinstance(v, np.generic):
         v = v.item()
     if isinstance(v, (pd.Timestamp, dt.datetime)):
