@@ -572,14 +572,40 @@ def biased_factorization(train: DataFrame, pairs: DataFrame, factors: int = 20,
 # --------------------------------------------------------------------------
 
 
+HOT_USER_ROWS = 5000
+HOT_USER_SALTS = 32
+
+
+def co_rated_pairs(ratings: DataFrame, user="user_id", item="movie_id", value="rating",
+                   hot_rows: int = HOT_USER_ROWS, salts: int = HOT_USER_SALTS) -> DataFrame:
+    """``(user, i, j, ri, rj)`` for every unordered item pair ``i < j`` that a
+    user rated (one row per user and item expected).
+
+    A self-join on user costs ``k_u^2 / 2`` rows for a user with ``k_u``
+    ratings, all produced by the task that holds that user.  Users with more
+    than ``hot_rows`` ratings are split: their left rows go to ``salts``
+    groups by a hash of the item and their right rows are copied to every
+    group, so a user who rated the whole catalogue is paired by ``salts``
+    tasks instead of one.  Other users join unsalted."""
+    base = ratings.select(user, F.col(item).alias("i"), F.col(value).cast("double").alias("ri"))
+    hot = base.groupBy(user).agg(F.count(F.lit(1)).alias("_k")).filter(F.col("_k") > hot_rows).select(
+        user, F.lit(True).alias("_hot")
+    )
+    tagged = base.join(hot, user, "left").withColumn("_hot", F.coalesce("_hot", F.lit(False)))
+    left = tagged.withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64("i"), F.lit(salts))).otherwise(F.lit(0)))
+    right = tagged.select(
+        user, F.col("i").alias("j"), F.col("ri").alias("rj"),
+        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))).alias("_salt"),
+    )
+    return left.join(right, [user, "_salt"]).filter(F.col("i") < F.col("j")).select(user, "i", "j", "ri", "rj")
+
+
 def item_cosine_common(train: DataFrame, user="user_id", item="movie_id", rating="rating") -> DataFrame:
     """Cosine between items over their common raters only: the sums in the
     numerator and in both norms run over users who rated both items.  Pairs
-    come from a self-join on user; each user adds ``k_u^2`` pair rows."""
-    a = train.select(user, F.col(item).alias("i"), F.col(rating).cast("double").alias("ri"))
-    b = train.select(user, F.col(item).alias("j"), F.col(rating).cast("double").alias("rj"))
-    # the measure is symmetric: each unordered pair is computed once, then mirrored
-    co = a.join(b, user).filter(F.col("i") < F.col("j"))
+    come from ``co_rated_pairs`` (hot users salted); the measure is symmetric,
+    so each unordered pair is aggregated once and then mirrored."""
+    co = co_rated_pairs(train, user, item, rating)
     half = co.groupBy("i", "j").agg(
         (F.sum(F.col("ri") * F.col("rj")) / (F.sqrt(F.sum(F.col("ri") ** 2)) * F.sqrt(F.sum(F.col("rj") ** 2)))).alias("sim")
     )

@@ -79,13 +79,13 @@ def _ratings(spark: SparkSession, root: str) -> DataFrame:
 
 def business_similarity(ratings: DataFrame) -> DataFrame:
     """Cosine between zero-filled business columns of r(u, b); norms cover every
-    rater of a business.  Pairs come from a self-join on user over the
-    pre-aggregated r(u, b), so repeat reviews never multiply pairs."""
+    rater of a business.  Pairs come from ``co_rated_pairs`` over the
+    pre-aggregated r(u, b), so repeat reviews never multiply pairs and a
+    prolific reviewer is paired by several tasks."""
     norms = ratings.groupBy("business_id").agg(F.sqrt(F.sum(F.col("r") * F.col("r"))).alias("_norm"))
-    a, b = ratings.alias("a"), ratings.alias("b")
-    pairs = a.join(b, (F.col("a.user_id") == F.col("b.user_id")) & (F.col("a.business_id") < F.col("b.business_id")))
-    dots = pairs.groupBy(F.col("a.business_id").alias("business_a"), F.col("b.business_id").alias("business_b")).agg(
-        F.sum(F.col("a.r") * F.col("b.r")).alias("_dot")
+    pairs = rec.co_rated_pairs(ratings, "user_id", "business_id", "r")
+    dots = pairs.groupBy(F.col("i").alias("business_a"), F.col("j").alias("business_b")).agg(
+        F.sum(F.col("ri") * F.col("rj")).alias("_dot")
     )
     na, nb = norms.alias("na"), norms.alias("nb")
     return (

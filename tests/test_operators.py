@@ -262,3 +262,15 @@ def test_permutation_p_value_near_exact(spark):
     exact = min(1.0, 2 * min((diffs <= obs + 1e-9).mean(), (diffs >= obs - 1e-9).mean()))
     assert r.observed == pytest.approx(obs)
     assert abs(r.p_value - exact) < 0.05
+
+
+def test_salted_pairs_equal_plain_pairs(spark):
+    rnd = random.Random(17)
+    rows = {(u, i): float(rnd.randint(1, 5)) for u in range(6) for i in range(12) if rnd.random() < (0.9 if u == 0 else 0.3)}
+    df = spark.createDataFrame([(u, i, r) for (u, i), r in rows.items()], "user_id long, movie_id long, rating double")
+    salted = recommend.co_rated_pairs(df, hot_rows=4, salts=3)
+    got = sorted(tuple(r) for r in salted.collect())
+    want = sorted(
+        (u, i, j, rows[(u, i)], rows[(u, j)]) for (u, i) in rows for (v, j) in rows if u == v and i < j
+    )
+    assert got == want
