@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.dates import minutes_between
+from kestrel.operators.windows import bucketed_running_sum
 
 
 def _cols(xs):
@@ -107,23 +108,6 @@ def throughput_backlog(visits: DataFrame, days: int, stage: str = "level") -> Da
     )
 
 
-def bucketed_running_sum(deltas: DataFrame, keys, order: str, value: str, bucket: Column, name: str = "running") -> DataFrame:
-    """Running sum of ``value`` in ``order`` within ``keys``, computed per
-    ``(keys, bucket)`` partition plus the totals of earlier buckets.  ``bucket``
-    must be monotone in ``order`` (e.g. the day of a timestamp)."""
-    keys = _cols(keys)
-    b = deltas.withColumn("_b", bucket)
-    totals = b.groupBy(*keys, "_b").agg(F.sum(value).alias("_bt"))
-    wb = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, "_b", F.coalesce(F.sum("_bt").over(wb), F.lit(0)).alias("_off"))
-    wr = Window.partitionBy(*keys, "_b").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        b.join(offsets, keys + ["_b"])
-        .withColumn(name, F.col("_off") + F.sum(value).over(wr))
-        .drop("_b", "_off")
-    )
-
-
 def queue_length(
     visits: DataFrame, horizon_start, horizon_end, interval_min: int, stage: str = "level"
 ) -> DataFrame:

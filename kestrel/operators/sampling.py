@@ -5,10 +5,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.keyed import keyed_uniform
+from kestrel.operators.windows import bucketed_row_number
 
 
 def _cols(xs):
@@ -30,29 +31,37 @@ def train_test_split(df: DataFrame, keys, test: float, seed: int, name: str = "s
     return df.withColumn(name, F.when(keyed_uniform(seed, *_cols(keys)) < test, F.lit("test")).otherwise(F.lit("train")))
 
 
-def stratified_sample(df: DataFrame, strata, fraction: float, key, seed: int) -> DataFrame:
-    """The same fraction (rounded) from every stratum: rows ranked by a keyed
-    draw within their stratum."""
-    w = Window.partitionBy(*_cols(strata)).orderBy(keyed_uniform(seed, *_cols(key)), *_cols(key))
-    size = F.count(F.lit(1)).over(Window.partitionBy(*_cols(strata)))
-    return df.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= F.round(size * fraction)).drop("_r")
+def _numbered_in_group(df: DataFrame, group, key, seed: int, buckets: int) -> DataFrame:
+    """Rows numbered from 1 in keyed-draw order within ``group``, per range of
+    the draw, plus the group size."""
+    drawn = df.withColumn("_u", keyed_uniform(seed, *_cols(key)))
+    numbered = bucketed_row_number(drawn, _cols(group), ["_u", *_cols(key)], F.floor(F.col("_u") * buckets), "_r")
+    sizes = df.groupBy(*_cols(group)).agg(F.count(F.lit(1)).alias("_size"))
+    return numbered.join(sizes, _cols(group)).drop("_u")
 
 
-def stratified_split(df: DataFrame, label: str, key, test: float, seed: int) -> DataFrame:
+def stratified_sample(df: DataFrame, strata, fraction: float, key, seed: int, buckets: int = 256) -> DataFrame:
+    """The same fraction (rounded) from every stratum, by a keyed draw."""
+    numbered = _numbered_in_group(df, strata, key, seed, buckets)
+    return numbered.filter(F.col("_r") <= F.round(F.col("_size") * fraction)).drop("_r", "_size")
+
+
+def stratified_split(df: DataFrame, label: str, key, test: float, seed: int, buckets: int = 256) -> DataFrame:
     """Holdout keeping class proportions: the first ``round(test * n)`` rows of
     each class by a keyed draw are test."""
-    w = Window.partitionBy(label).orderBy(keyed_uniform(seed, *_cols(key)), *_cols(key))
-    size = F.count(F.lit(1)).over(Window.partitionBy(label))
-    return df.withColumn("split", F.when(F.row_number().over(w) <= F.round(size * test), F.lit("test")).otherwise(F.lit("train")))
+    numbered = _numbered_in_group(df, label, key, seed, buckets)
+    split = F.when(F.col("_r") <= F.round(F.col("_size") * test), F.lit("test")).otherwise(F.lit("train"))
+    return numbered.withColumn("split", split).drop("_r", "_size")
 
 
-def balance_classes(df: DataFrame, label: str, key, seed: int) -> DataFrame:
-    """Downsample every class to the size of the smallest by a keyed draw."""
+def balance_classes(df: DataFrame, label: str, key, seed: int, buckets: int = 256) -> DataFrame:
+    """Downsample every class to the size of the smallest by a keyed draw: the
+    rows of each class are numbered in draw order (per range of the draw, so
+    a large class is numbered by many tasks) and the first ``m`` are kept."""
     smallest = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n")).agg(F.min("_n").alias("_m"))
-    w = Window.partitionBy(label).orderBy(keyed_uniform(seed, *_cols(key)), *_cols(key))
-    return df.withColumn("_r", F.row_number().over(w)).crossJoin(F.broadcast(smallest)).filter(
-        F.col("_r") <= F.col("_m")
-    ).drop("_r", "_m")
+    drawn = df.withColumn("_u", keyed_uniform(seed, *_cols(key)))
+    numbered = bucketed_row_number(drawn, [label], ["_u", *_cols(key)], F.floor(F.col("_u") * buckets), "_r")
+    return numbered.crossJoin(F.broadcast(smallest)).filter(F.col("_r") <= F.col("_m")).drop("_r", "_m", "_u")
 
 
 def normal_draw(seed, key, mean: float = 0.0, sd: float = 1.0) -> Column:

@@ -25,8 +25,11 @@ from kestrel.functions.distributions import (
     t_quantile_udf,
 )
 from kestrel.functions.keyed import keyed_uniform
+from kestrel.operators.windows import bucketed_row_number
 
 Z95 = 1.959963984540054
+# ranges of a keyed uniform used to number rows of a large group in parallel
+PLACEMENT_BUCKETS = 256
 
 
 def _cols(xs):
@@ -169,13 +172,18 @@ def pearson_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     return one.select(F.explode(F.array(*rows)).alias("_p")).select("_p.*")
 
 
-def qq_points(df: DataFrame, col: str, keys, order_key: str) -> DataFrame:
+def qq_points(df: DataFrame, col: str, keys, order_key: str, bucket_width: float | None = None) -> DataFrame:
     """Sorted values against normal quantiles at ``(i - a) / (n + 1 - 2a)``,
-    ``a = 3/8`` for n <= 10, else 1/2."""
+    ``a = 3/8`` for n <= 10, else 1/2.  With ``bucket_width`` the positions are
+    numbered per value range, so one large group is spread over tasks."""
     keys = _cols(keys)
-    w = Window.partitionBy(*keys).orderBy(F.col(col), F.col(order_key))
-    n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    ranked = df.select(*keys, order_key, col, F.row_number().over(w).alias("i"), n.alias("_n"))
+    rows = df.filter(F.col(col).isNotNull()).select(*keys, order_key, col)
+    if bucket_width:
+        ranked = bucketed_row_number(rows, keys, [col, order_key], F.floor(F.col(col) / bucket_width), "i")
+    else:
+        ranked = rows.withColumn("i", F.row_number().over(Window.partitionBy(*keys).orderBy(F.col(col), F.col(order_key))))
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = ranked.join(sizes, keys) if keys else ranked.crossJoin(sizes)
     a = F.when(F.col("_n") <= 10, F.lit(3.0 / 8.0)).otherwise(F.lit(0.5))
     p = (F.col("i") - a) / (F.col("_n") + 1 - 2 * a)
     return ranked.select(*keys, F.col("i").cast("long").alias("i"), order_key, F.col(col).alias("sample"),
@@ -320,8 +328,9 @@ def permutation_test(df: DataFrame, value: str, group: Column, key: str, reps: i
     )
     reps_df = spark.range(1, reps + 1).select(F.col("id").cast("int").alias("replicate"))
     drawn = rows.crossJoin(F.broadcast(reps_df)).withColumn("_u", keyed_uniform(seed, "replicate", key))
-    w = Window.partitionBy("replicate").orderBy("_u", key)
-    placed = drawn.withColumn("_pos", F.row_number().over(w)).crossJoin(F.broadcast(stats.select("n1")))
+    # positions per replicate, numbered in ranges of the draw so a replicate spans many tasks
+    placed = bucketed_row_number(drawn, ["replicate"], ["_u", key], F.floor(F.col("_u") * PLACEMENT_BUCKETS), "_pos")
+    placed = placed.crossJoin(F.broadcast(stats.select("n1")))
     sums = placed.groupBy("replicate").agg(F.sum(F.when(F.col("_pos") <= F.col("n1"), F.col("_y"))).alias("_s1"))
     j = sums.crossJoin(F.broadcast(stats))
     diff = F.col("_s1") / F.col("n1") - (F.col("total") - F.col("_s1")) / (F.col("n") - F.col("n1"))

@@ -59,32 +59,56 @@ def latest_rows(df: DataFrame, keys, date: str) -> DataFrame:
     return df.withColumn("_latest", F.max(date).over(w)).filter(F.col(date) == F.col("_latest")).drop("_latest")
 
 
-def streak_lengths(df: DataFrame, keys, order, hit: Column) -> DataFrame:
+def bucketed_running_sum(rows: DataFrame, keys, order, value: str, bucket: Column, name: str = "running") -> DataFrame:
+    """Inclusive running sum of ``value`` in ``order`` within ``keys``.
+
+    Rows are windowed per ``(keys, bucket)`` and each bucket adds the total of
+    the earlier buckets of its key, taken from a small per-bucket aggregate;
+    so a key holding a large share of the rows is still spread over many
+    tasks.  ``bucket`` must not decrease along ``order`` (for example the day
+    or month of a timestamp, or a range of a sorted value)."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    b = rows.withColumn("_b", bucket)
+    totals = b.groupBy(*keys, "_b").agg(F.sum(value).alias("_bt"))
+    wb = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "_b", F.coalesce(F.sum("_bt").over(wb), F.lit(0)).alias("_off"))
+    wr = Window.partitionBy(*keys, "_b").orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, 0)
+    return b.join(offsets, keys + ["_b"]).withColumn(name, F.col("_off") + F.sum(value).over(wr)).drop("_b", "_off")
+
+
+def streak_lengths(df: DataFrame, keys, order, hit: Column, bucket: Column | None = None) -> DataFrame:
     """Hit counts between consecutive misses, before the first and after the last.
 
-    ``m`` misses give ``m + 1`` streaks.  The streak number of a row is 1 plus
-    the count of misses strictly before it; a miss closes its streak.  Streaks
-    that are empty get their row from the miss that closes them, and the final
-    streak of every key exists even when the key ends with a miss.
+    ``m`` misses give ``m + 1`` streaks, empty ones included.  A row's streak
+    number is 1 plus the misses strictly before it, from a running count
+    (bucketed by ``bucket`` when given, so a very long history is split over
+    tasks); a miss closes its streak.  Every number from 1 to misses + 1 is
+    listed per key, and hits are counted per number.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    ordered = Window.partitionBy(*keys).orderBy(*_cols(order))
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    flagged = df.select(*keys, hit.cast("boolean").alias("_hit"), *_cols(order))
-    numbered = flagged.withColumns(
-        {
-            "_streak": F.coalesce(F.sum((~F.col("_hit")).cast("int")).over(before), F.lit(0)) + 1,
-            "_is_last": F.lead(F.lit(1)).over(ordered).isNull(),
-        }
+    order_cols = _cols(order)
+    flagged = df.select(*keys, *order_cols, hit.cast("boolean").alias("_hit")).withColumn(
+        "_miss", (~F.col("_hit")).cast("int")
     )
-    own = F.struct(F.col("_streak").alias("s"), F.col("_hit").cast("int").alias("h"))
-    closing = F.struct((F.col("_streak") + 1).alias("s"), F.lit(0).alias("h"))
-    contributions = numbered.select(
-        *keys,
-        F.explode(
-            F.when(F.col("_is_last") & ~F.col("_hit"), F.array(own, closing)).otherwise(F.array(own))
-        ).alias("_c"),
+    if bucket is None:
+        w = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+        running = flagged.withColumn("_run", F.sum("_miss").over(w))
+    else:
+        running = bucketed_running_sum(flagged, keys, order_cols, "_miss", bucket, "_run")
+    numbered = running.withColumn("_streak", (F.col("_run") - F.col("_miss") + 1).cast("int"))
+    hits = numbered.filter("_hit").groupBy(*keys, "_streak").agg(F.count(F.lit(1)).cast("int").alias("length"))
+    streaks = flagged.groupBy(*keys).agg(F.sum("_miss").alias("_m")).select(
+        *keys, F.explode(F.sequence(F.lit(1), (F.col("_m") + 1).cast("int"))).alias("_streak")
     )
-    return contributions.groupBy(*keys, F.col("_c.s").cast("int").alias("streak")).agg(
-        F.sum("_c.h").cast("int").alias("length")
+    return streaks.join(hits, keys + ["_streak"], "left").select(
+        *keys, F.col("_streak").alias("streak"), F.coalesce("length", F.lit(0)).cast("int").alias("length")
     )
+
+
+def bucketed_row_number(df: DataFrame, keys, order, bucket: Column, name: str = "i") -> DataFrame:
+    """1-based position in ``order`` within ``keys`` (order must end in a unique
+    key), numbered per ``(keys, bucket)`` plus the sizes of earlier buckets.
+    ``bucket`` must not decrease along ``order``; a uniform draw scaled to a
+    few hundred buckets, or a value range, spreads a large group over tasks."""
+    one = df.withColumn("_one", F.lit(1))
+    return bucketed_running_sum(one, keys, order, "_one", bucket, name).drop("_one")

@@ -234,7 +234,9 @@ def movie_ytd_average(spark: SparkSession, root: str) -> DataFrame:
 
 def like_streaks(spark: SparkSession, root: str) -> DataFrame:
     clean = load_clean(spark, root)
-    return streak_lengths(clean, "user_id", ["ts", "movie_id"], F.col("rating") >= LIKE)
+    # 30-day buckets of ts split a long rating history over tasks
+    month = F.floor(F.col("ts") / F.lit(30 * 86400))
+    return streak_lengths(clean, "user_id", ["ts", "movie_id"], F.col("rating") >= LIKE, bucket=month)
 
 
 # --------------------------------------------------------------------------

@@ -33,7 +33,8 @@ def kcal_boxplot_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kcal_qq_points(spark: SparkSession, root: str) -> DataFrame:
-    out = stats.qq_points(_intake(spark, root), "total_kcal", ["gender"], "seqn")
+    # 50-kcal value ranges number each gender's sorted intakes in parallel
+    out = stats.qq_points(_intake(spark, root), "total_kcal", ["gender"], "seqn", bucket_width=50.0)
     return out.select("gender", "i", "seqn", "sample", "theoretical")
 
 

@@ -50,3 +50,20 @@ def test_normal_draw_moments(spark):
     m = df.select(sampling.normal_draw(1, "id", 10.0, 2.0).alias("x")).agg(F.avg("x"), F.stddev("x")).first()
     assert m[0] == pytest.approx(10.0, abs=0.1)
     assert m[1] == pytest.approx(2.0, abs=0.1)
+
+
+def test_stratified_split_keeps_proportions(spark):
+    df = spark.createDataFrame([(i, "a" if i % 5 else "b") for i in range(500)], "id int, c string")
+    out = sampling.stratified_split(df, "c", "id", 0.2, 4)
+    got = {(r.c, r.split): r["count"] for r in out.groupBy("c", "split").count().collect()}
+    assert got == {("a", "test"): 80, ("a", "train"): 320, ("b", "test"): 20, ("b", "train"): 80}
+
+
+def test_bucketed_qq_positions_equal_plain(spark):
+    from kestrel.operators import stats
+
+    rows = [(i, "F" if i % 3 else "M", float((i * 37) % 101)) for i in range(300)]
+    df = spark.createDataFrame(rows, "seqn long, g string, x double")
+    plain = sorted(tuple(r) for r in stats.qq_points(df, "x", ["g"], "seqn").collect())
+    bucketed = sorted(tuple(r) for r in stats.qq_points(df, "x", ["g"], "seqn", bucket_width=7.0).collect())
+    assert plain == bucketed
