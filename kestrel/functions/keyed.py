@@ -36,3 +36,14 @@ def keyed_uniform_sql(seed, *key_sql: str) -> str:
         f"((('0x' || substr(md5('{seed}' || '|' || {keys}), 1, 13))::BIGINT + 0.5)"
         f" / {int(_SCALE)}.0)"
     )
+
+
+def fast_uniform(seed, *keys) -> Column:
+    """Uniform draw in (0, 1) from a 64-bit xxhash of the seed and keys.
+
+    Cheaper than ``keyed_uniform`` for draws repeated over rows x replicates
+    (bootstrap, permutation and sampling replicates), where no SQL engine has
+    to reproduce the value; it is still independent of partitioning."""
+    parts = [F.lit(str(seed))] + [F.col(k) if isinstance(k, str) else k for k in keys]
+    h = F.xxhash64(*parts)
+    return (F.pmod(h, F.lit(2**52)).cast("double") + F.lit(0.5)) / F.lit(_SCALE)

@@ -24,7 +24,7 @@ from kestrel.functions.distributions import (
     t_two_sided_p_udf,
     t_quantile_udf,
 )
-from kestrel.functions.keyed import keyed_uniform
+from kestrel.functions.keyed import fast_uniform
 from kestrel.operators.windows import bucketed_row_number
 
 Z95 = 1.959963984540054
@@ -296,7 +296,7 @@ def bootstrap_mean_ci(df: DataFrame, col: str, key: str, keys=(), reps: int = 10
     """Percentile bootstrap interval for a mean per group.
 
     Poisson bootstrap: in replicate ``r`` each row is drawn ``Poisson(1)``
-    times, from a keyed uniform of ``(seed, r, key)``.  Every row expands to
+    times, from a keyed 64-bit hash draw of ``(seed, r, key)``.  Every row expands to
     its replicates and is aggregated at once into ``(group, replicate)``
     sums, so the shuffle carries groups x replicates partial sums, not rows.
     """
@@ -304,7 +304,7 @@ def bootstrap_mean_ci(df: DataFrame, col: str, key: str, keys=(), reps: int = 10
     spark = df.sparkSession
     reps_df = spark.range(1, reps + 1).select(F.col("id").cast("int").alias("replicate"))
     rows = df.filter(F.col(col).isNotNull()).select(*keys, key, F.col(col).cast("double").alias("_y"))
-    drawn = rows.crossJoin(F.broadcast(reps_df)).withColumn("_w", poisson1(keyed_uniform(seed, "replicate", key)))
+    drawn = rows.crossJoin(F.broadcast(reps_df)).withColumn("_w", poisson1(fast_uniform(seed, "replicate", key)))
     means = drawn.groupBy(*keys, "replicate").agg((F.sum(F.col("_w") * F.col("_y")) / F.sum("_w")).alias("_m"))
     alpha = (1 - level) / 2
     ci = means.groupBy(*keys).agg(F.percentile("_m", F.array(F.lit(alpha), F.lit(1 - alpha))).alias("_ci"))
@@ -318,7 +318,7 @@ def bootstrap_mean_ci(df: DataFrame, col: str, key: str, keys=(), reps: int = 10
 def permutation_test(df: DataFrame, value: str, group: Column, key: str, reps: int = 1000, seed: int = 23) -> DataFrame:
     """Label-shuffle test of mean(group) - mean(not group), group sizes kept.
 
-    In replicate ``r`` the rows ranked by a keyed uniform of ``(seed, r, key)``
+    In replicate ``r`` the rows ranked by a keyed 64-bit hash draw of ``(seed, r, key)``
     take the first ``n1`` places as group one.  p = min(1, 2 * smaller tail)."""
     spark = df.sparkSession
     rows = df.filter(F.col(value).isNotNull()).select(key, F.col(value).cast("double").alias("_y"), group.cast("boolean").alias("_g"))
@@ -327,7 +327,7 @@ def permutation_test(df: DataFrame, value: str, group: Column, key: str, reps: i
         (F.avg(F.when(F.col("_g"), F.col("_y"))) - F.avg(F.when(~F.col("_g"), F.col("_y")))).alias("observed"),
     )
     reps_df = spark.range(1, reps + 1).select(F.col("id").cast("int").alias("replicate"))
-    drawn = rows.crossJoin(F.broadcast(reps_df)).withColumn("_u", keyed_uniform(seed, "replicate", key))
+    drawn = rows.crossJoin(F.broadcast(reps_df)).withColumn("_u", fast_uniform(seed, "replicate", key))
     # positions per replicate, numbered in ranges of the draw so a replicate spans many tasks
     placed = bucketed_row_number(drawn, ["replicate"], ["_u", key], F.floor(F.col("_u") * PLACEMENT_BUCKETS), "_pos")
     placed = placed.crossJoin(F.broadcast(stats.select("n1")))
@@ -353,7 +353,7 @@ def sampling_distribution(df: DataFrame, col: str, key: str, size: int, reps: in
     spark = df.sparkSession
     reps_df = spark.range(1, reps + 1).select(F.col("id").cast("int").alias("replicate"))
     rows = df.filter(F.col(col).isNotNull()).select(key, F.col(col).cast("double").alias("_y"))
-    drawn = rows.crossJoin(F.broadcast(reps_df)).withColumn("_u", keyed_uniform(seed, "replicate", key))
+    drawn = rows.crossJoin(F.broadcast(reps_df)).withColumn("_u", fast_uniform(seed, "replicate", key))
     w = Window.partitionBy("replicate").orderBy("_u", key)
     top = drawn.withColumn("_pos", F.row_number().over(w)).filter(F.col("_pos") <= size)
     return top.groupBy("replicate").agg(F.avg("_y").alias("sample_mean"))

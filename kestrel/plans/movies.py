@@ -55,8 +55,22 @@ def clean_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """One row per (user_id, movie_id) of valid ratings of known movies: the row
     with the greatest ts, then the greatest rating."""
     valid = ratings.filter(valid_rating("rating")).join(movies.select("movie_id"), "movie_id", "left_semi")
-    return dedupe_latest(valid, ["user_id", "movie_id"], ["ts", "rating"], keep=[]).select(
-        "user_id", "movie_id", "rating", "ts"
+    return latest_rating(valid)
+
+
+def latest_rating(valid: DataFrame) -> DataFrame:
+    """Latest (greatest ts, then greatest rating) of valid ratings per pair.
+
+    A valid rating is a whole number of half stars (1..10 halves), so
+    ``ts * 16 + halves`` orders rows by ts, then rating, in one long: its
+    ``max`` runs as a hash aggregate with map-side combining, where a
+    ``max(struct)`` would need a sort-based aggregate."""
+    packed = F.col("ts") * 16 + (F.col("rating") * 2).cast("long")
+    agg = valid.groupBy("user_id", "movie_id").agg(F.max(packed).alias("_p"))
+    return agg.select(
+        "user_id", "movie_id",
+        (F.pmod(F.col("_p"), F.lit(16)) / 2.0).cast("float").alias("rating"),
+        F.floor(F.col("_p") / 16).cast("long").alias("ts"),
     )
 
 
@@ -88,10 +102,7 @@ def ratings_clean(spark: SparkSession, root: str) -> DataFrame:
     checked = rating_checks(read_table(spark, root, "ratings"), read_table(spark, root, "movies"))
     parquet_sink(checked.filter(F.col("reason").isNotNull()), job_path(spark, "ratings_clean", "quarantine"))
     valid = checked.filter(F.col("reason").isNull()).drop("reason")
-    clean = dedupe_latest(valid, ["user_id", "movie_id"], ["ts", "rating"], keep=[]).select(
-        "user_id", "movie_id", "rating", "ts"
-    )
-    return parquet_sink(clean, job_path(spark, "ratings_clean", "clean"))
+    return parquet_sink(latest_rating(valid), job_path(spark, "ratings_clean", "clean"))
 
 
 def ratings_constraint_report(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.dates import truncate_hour_ntz, utc_date_from_epoch
-from kestrel.operators.cleaning import dedupe_latest
+from kestrel.plans.movies import latest_rating, rating_checks, valid_rating
 from kestrel.sources.tables import job_path, path_exists
 
 RATINGS_SCHEMA = "user_id long, movie_id long, rating float, ts long"
@@ -59,8 +59,6 @@ def upsert_ratings_batch(batch: DataFrame, batch_id: int, movies: DataFrame, tar
     the latest per key, as the folder ``batch=<id>``; the current table is the
     latest row per key over all folders, which is the same for any split of
     the input into batches and for any replay of a batch."""
-    from kestrel.plans.movies import rating_checks
-
     checked = rating_checks(batch, movies)
     (
         checked.filter(F.col("reason").isNotNull())
@@ -68,14 +66,13 @@ def upsert_ratings_batch(batch: DataFrame, batch_id: int, movies: DataFrame, tar
         .parquet(f"{quarantine}/batch={batch_id}")
     )
     valid = checked.filter(F.col("reason").isNull()).drop("reason")
-    latest = dedupe_latest(valid, ["user_id", "movie_id"], ["ts", "rating"], keep=[])
-    latest.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+    latest_rating(valid).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
 
 def read_upserted(spark: SparkSession, target: str) -> DataFrame:
     """Current state of the keyed target: latest ts, then rating, per key."""
     rows = spark.read.schema(RATINGS_SCHEMA).parquet(target) if path_exists(spark, target) else spark.createDataFrame([], RATINGS_SCHEMA)
-    return dedupe_latest(rows, ["user_id", "movie_id"], ["ts", "rating"], keep=[]).select("user_id", "movie_id", "rating", "ts")
+    return latest_rating(rows).select("user_id", "movie_id", "rating", "ts")
 
 
 def compact_upserted(spark: SparkSession, target: str, compacted: str) -> DataFrame:
@@ -110,8 +107,6 @@ def ratings_daily_stream_counts(spark: SparkSession, root: str) -> DataFrame:
     Exact repeats are removed by streaming deduplication over the whole row;
     no watermark is set, so rows with old timestamps still count in their
     own day.  Update mode emits each touched day's full aggregate."""
-    from kestrel.plans.movies import valid_rating
-
     base = job_path(spark, "ratings_daily_stream_counts", "")
     out, checkpoint = f"{base}days", f"{base}checkpoint"
     stream = table_stream(spark, root, "ratings", RATINGS_SCHEMA)
