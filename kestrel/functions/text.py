@@ -69,3 +69,37 @@ def split_list(col, sep: str = ",") -> Column:
     """Split on ``sep``, trim each item and drop empty items."""
     items = F.transform(F.split(_c(col), sep), lambda x: trim_all(x))
     return F.filter(items, lambda x: x != "")
+
+
+def replace_first(col, pattern: str, replacement: str) -> Column:
+    """Replace only the first match of ``pattern`` (an anchored lazy prefix
+    keeps everything before it); a null stays null."""
+    return F.regexp_replace(_c(col), "^(.*?)" + pattern, "$1" + replacement)
+
+
+def split_to_columns(col, sep: str, names: list[str]) -> list[Column]:
+    """Split text into named fields; extra pieces are dropped and missing
+    ones are null."""
+    parts = F.split(_c(col), sep)
+    return [F.get(parts, i).alias(n) for i, n in enumerate(names)]
+
+
+def extract_labeled_number(col, label_pattern: str) -> Column:
+    """The integer after a label in mixed spellings such as ``PHQ9:9`` or
+    ``PHQ-9=2``: ``label_pattern`` matches the label, then an optional
+    separator of ``:``, ``=`` or spaces precedes the number."""
+    return F.nullif(F.regexp_extract(_c(col), f"(?i){label_pattern}\\s*[:=]?\\s*(-?\\d+)", 1), F.lit("")).try_cast("long")
+
+
+def format_money(col, decimals: int = 2) -> Column:
+    """Currency text such as ``$85,000.00``."""
+    return F.concat(F.lit("$"), F.format_number(_c(col), decimals))
+
+
+def format_percent(col, decimals: int = 1) -> Column:
+    """A share as percent text such as ``13.3%``."""
+    return F.concat(F.format_number(_c(col) * 100, decimals), F.lit("%"))
+
+
+def format_ratio(num, den, sep: str = "/") -> Column:
+    return F.concat_ws(sep, _c(num).cast("string"), _c(den).cast("string"))

@@ -118,7 +118,6 @@ def queue_length(
     exact queue changes only at event times: deltas are summed per instant
     and accumulated with a day-bucketed prefix sum.  Samples use a
     difference array over sample indices (one row per stage and sample)."""
-    spark = visits.sparkSession
     end_lit = F.lit(horizon_end).cast("timestamp_ntz")
     start_lit = F.lit(horizon_start).cast("timestamp_ntz")
     w = visits.filter(F.col("arrived").isNotNull()).select(
@@ -144,7 +143,7 @@ def queue_length(
         diff.select("_key", "_k", F.col("e").alias("k"), F.lit(-1).alias("d"))
     ).groupBy("_key", "_k", "k").agg(F.sum("d").alias("d"))
     keys_df = both.select(key.alias("_key"), "_k").distinct()
-    grid = keys_df.crossJoin(spark.range(n_samples).withColumnRenamed("id", "k"))
+    grid = keys_df.withColumn("k", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_samples - 1).cast("long"))))
     ws = Window.partitionBy("_key").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
     sampled = (
         grid.join(marks.drop("_k"), ["_key", "k"], "left")
@@ -213,13 +212,12 @@ def batch_by_size_or_wait(
         for t in pdf[ts]:
             if first is not None and count < size and (t - first).total_seconds() / 60.0 <= wait_min:
                 count += 1
-                last = t
                 if count == size:
                     out[-1] = (out[-1][0], count, first, t)
                 else:
                     out[-1] = (out[-1][0], count, first, None)
                 continue
-            first, count, last = t, 1, t
+            first, count = t, 1
             out.append((len(out) + 1, 1, t, None if size > 1 else t))
         return pd.DataFrame(
             {

@@ -342,17 +342,17 @@ def ranking_metrics(preds: DataFrame, ks, like: float = 4.0, user="user_id", ite
     """
     w = Window.partitionBy(user).orderBy(F.desc(F.round(prediction, decimals)), F.asc(item))
     ranked = preds.select(user, item, (F.col(rating) >= like).alias("_rel"), F.row_number().over(w).alias("_pos"))
-    kdf = preds.sparkSession.createDataFrame([(int(k),) for k in ks], "k int")
+    k_values = F.explode(F.array(*[F.lit(int(k)) for k in ks]))
     per_user = ranked.groupBy(user).agg(F.count(F.lit(1)).alias("_n"), F.count_if("_rel").alias("_nrel"))
     per_user = per_user.filter(F.col("_nrel") > 0)
-    gains = ranked.filter("_rel").crossJoin(F.broadcast(kdf)).join(per_user, user)
+    gains = ranked.filter("_rel").withColumn("k", k_values).join(per_user, user)
     kk = F.least(F.col("k"), F.col("_n"))
     hits = (
         gains.filter(F.col("_pos") <= kk)
         .groupBy(user, "k")
         .agg(F.count(F.lit(1)).alias("_hits"), F.sum(1.0 / F.log2(F.col("_pos") + 1.0)).alias("_dcg"))
     )
-    base = per_user.crossJoin(F.broadcast(kdf))
+    base = per_user.withColumn("k", k_values)
     kk2 = F.least(F.col("k"), F.col("_n"))
     ideal_n = F.least(kk2, F.col("_nrel"))
     idcg = F.aggregate(

@@ -301,10 +301,8 @@ def bootstrap_mean_ci(df: DataFrame, col: str, key: str, keys=(), reps: int = 10
     sums, so the shuffle carries groups x replicates partial sums, not rows.
     """
     keys = _cols(keys)
-    spark = df.sparkSession
-    reps_df = spark.range(1, reps + 1).select(F.col("id").cast("int").alias("replicate"))
     rows = df.filter(F.col(col).isNotNull()).select(*keys, key, F.col(col).cast("double").alias("_y"))
-    drawn = rows.crossJoin(F.broadcast(reps_df)).withColumn("_w", poisson1(fast_uniform(seed, "replicate", key)))
+    drawn = rows.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(reps)))).withColumn("_w", poisson1(fast_uniform(seed, "replicate", key)))
     means = drawn.groupBy(*keys, "replicate").agg((F.sum(F.col("_w") * F.col("_y")) / F.sum("_w")).alias("_m"))
     alpha = (1 - level) / 2
     ci = means.groupBy(*keys).agg(F.percentile("_m", F.array(F.lit(alpha), F.lit(1 - alpha))).alias("_ci"))
@@ -320,14 +318,12 @@ def permutation_test(df: DataFrame, value: str, group: Column, key: str, reps: i
 
     In replicate ``r`` the rows ranked by a keyed 64-bit hash draw of ``(seed, r, key)``
     take the first ``n1`` places as group one.  p = min(1, 2 * smaller tail)."""
-    spark = df.sparkSession
     rows = df.filter(F.col(value).isNotNull()).select(key, F.col(value).cast("double").alias("_y"), group.cast("boolean").alias("_g"))
     stats = rows.agg(
         F.count_if("_g").alias("n1"), F.count(F.lit(1)).alias("n"), F.sum("_y").alias("total"),
         (F.avg(F.when(F.col("_g"), F.col("_y"))) - F.avg(F.when(~F.col("_g"), F.col("_y")))).alias("observed"),
     )
-    reps_df = spark.range(1, reps + 1).select(F.col("id").cast("int").alias("replicate"))
-    drawn = rows.crossJoin(F.broadcast(reps_df)).withColumn("_u", fast_uniform(seed, "replicate", key))
+    drawn = rows.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(reps)))).withColumn("_u", fast_uniform(seed, "replicate", key))
     # positions per replicate, numbered in ranges of the draw so a replicate spans many tasks
     placed = bucketed_row_number(drawn, ["replicate"], ["_u", key], F.floor(F.col("_u") * PLACEMENT_BUCKETS), "_pos")
     placed = placed.crossJoin(F.broadcast(stats.select("n1")))
@@ -350,10 +346,8 @@ def sampling_distribution(df: DataFrame, col: str, key: str, size: int, reps: in
     A sample is the ``size`` rows with the smallest keyed uniform of
     ``(seed, replicate, key)``; the per-replicate row limit is applied
     partially before the shuffle (window group limit)."""
-    spark = df.sparkSession
-    reps_df = spark.range(1, reps + 1).select(F.col("id").cast("int").alias("replicate"))
     rows = df.filter(F.col(col).isNotNull()).select(key, F.col(col).cast("double").alias("_y"))
-    drawn = rows.crossJoin(F.broadcast(reps_df)).withColumn("_u", fast_uniform(seed, "replicate", key))
+    drawn = rows.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(reps)))).withColumn("_u", fast_uniform(seed, "replicate", key))
     w = Window.partitionBy("replicate").orderBy("_u", key)
     top = drawn.withColumn("_pos", F.row_number().over(w)).filter(F.col("_pos") <= size)
     return top.groupBy("replicate").agg(F.avg("_y").alias("sample_mean"))
@@ -523,3 +517,124 @@ def spearman(df: DataFrame, x: str, y: str) -> DataFrame:
 def _t_crit(df_: float, level: float = 0.95) -> float:
     return t_quantile(1 - (1 - level) / 2, df_)
 
+
+
+# --------------------------------------------------------------------------
+# more resampling, residuals, model selection and smoothing
+# --------------------------------------------------------------------------
+
+
+def bootstrap_diff_ci(df: DataFrame, col: str, group: Column, key: str, reps: int = 1000, level: float = 0.95,
+                      seed: int = 13) -> DataFrame:
+    """Percentile interval for mean(group) - mean(not group); whole rows are
+    resampled (Poisson bootstrap with keyed draws)."""
+    rows = df.filter(F.col(col).isNotNull()).select(key, F.col(col).cast("double").alias("_y"), group.cast("boolean").alias("_g"))
+    drawn = rows.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(reps)))).withColumn("_w", poisson1(fast_uniform(seed, "replicate", key)))
+    g = F.col("_g")
+    per = drawn.groupBy("replicate").agg(
+        (F.sum(F.when(g, F.col("_w") * F.col("_y"))) / F.sum(F.when(g, F.col("_w")))
+         - F.sum(F.when(~g, F.col("_w") * F.col("_y"))) / F.sum(F.when(~g, F.col("_w")))).alias("_d")
+    )
+    alpha = (1 - level) / 2
+    ci = per.agg(F.percentile("_d", F.array(F.lit(alpha), F.lit(1 - alpha))).alias("_ci"))
+    point = rows.agg((F.avg(F.when(g, F.col("_y"))) - F.avg(F.when(~g, F.col("_y")))).alias("diff"))
+    return point.crossJoin(ci).select(
+        "diff", F.col("_ci")[0].alias("ci_low"), F.col("_ci")[1].alias("ci_high"), ((F.col("_ci")[1] - F.col("_ci")[0]) / 2).alias("margin")
+    )
+
+
+def ci_coverage(df: DataFrame, flag: Column, key: str, n: int, intervals: int, reps: int = 200, level: float = 0.95,
+                seed: int = 17) -> DataFrame:
+    """Repeated samples of ``n`` rows; each gets a percentile bootstrap interval
+    for the share of ``flag``, and ``covers`` tells whether it strictly
+    contains the table's true share.  Samples and resamples are keyed by
+    ``(interval, replicate)``."""
+    rows = df.select(key, flag.cast("double").alias("_f"))
+    truth = rows.agg(F.avg("_f").alias("p"))
+    drawn = rows.withColumn("interval", F.explode(F.sequence(F.lit(1), F.lit(intervals)))).withColumn("_u", fast_uniform(seed, "interval", key))
+    sample = bucketed_row_number(drawn, ["interval"], ["_u", key], F.floor(F.col("_u") * PLACEMENT_BUCKETS), "_pos").filter(
+        F.col("_pos") <= n
+    )
+    boot = sample.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(reps)))).withColumn("_w", poisson1(fast_uniform(seed + 1, "interval", "replicate", key)))
+    shares = boot.groupBy("interval", "replicate").agg((F.sum(F.col("_w") * F.col("_f")) / F.sum("_w")).alias("_s"))
+    alpha = (1 - level) / 2
+    ci = shares.groupBy("interval").agg(F.percentile("_s", F.array(F.lit(alpha), F.lit(1 - alpha))).alias("_ci"))
+    return ci.crossJoin(truth).select(
+        "interval", F.col("_ci")[0].alias("ci_low"), F.col("_ci")[1].alias("ci_high"), "p",
+        ((F.col("_ci")[0] < F.col("p")) & (F.col("p") < F.col("_ci")[1])).alias("covers"),
+    )
+
+
+def regression_residuals(df: DataFrame, y: str, coefficients: dict[str, float], terms: dict[str, Column]) -> DataFrame:
+    """Predictions and residuals from fitted coefficients, and their sum of
+    squares as a column over all rows."""
+    pred = sum((F.lit(float(coefficients[t])) * terms[t] for t in coefficients), F.lit(0.0))
+    out = df.withColumn("prediction", pred).withColumn("residual", F.col(y) - F.col("prediction"))
+    return out.withColumn("sse", F.sum(F.col("residual") ** 2).over(Window.partitionBy()))
+
+
+def backward_elimination(df: DataFrame, y: str, terms: dict[str, Column], alpha: float = 0.05,
+                         keep: tuple[str, ...] = ("intercept",)) -> DataFrame:
+    """Repeatedly drop the term with the highest p-value above ``alpha`` and
+    refit.  The cross-product matrix is aggregated once over the data; every
+    sub-model is solved from it.  Returns one row per step and term."""
+    spark = df.sparkSession
+    names = list(terms)
+    m = design_moments(df, y, terms).first().asDict()
+    n = m["n"]
+    xtx_all, xty_all = _unpack(m, len(names))
+    active = list(range(len(names)))
+    rows, step = [], 0
+    while True:
+        xtx = xtx_all[np.ix_(active, active)]
+        xty = xty_all[active]
+        inv = np.linalg.pinv(xtx)
+        beta = inv @ xty
+        sse = m["yy"] - 2 * beta @ xty + beta @ xtx @ beta
+        dfree = n - len(active)
+        s2 = sse / dfree if dfree > 0 else float("nan")
+        se = np.sqrt(np.maximum(np.diag(inv) * s2, 0))
+        pvals = [t_sf_two_sided(b / s, dfree) if s > 0 else float("nan") for b, s in zip(beta, se)]
+        for idx, b, s, p in zip(active, beta, se, pvals):
+            rows.append((step, names[idx], float(b), float(s), float(p)))
+        candidates = [(p, i) for p, i in zip(pvals, active) if names[i] not in keep and not math.isnan(p)]
+        if not candidates:
+            break
+        worst_p, worst = max(candidates)
+        if worst_p <= alpha:
+            break
+        active.remove(worst)
+        step += 1
+    return spark.createDataFrame(rows, "step int, term string, estimate double, std_error double, p_value double")
+
+
+def smooth_trend(df: DataFrame, x: str, y: str, grid: list[float], span: float = 0.75) -> DataFrame:
+    """Local quadratic fit with tricube weights at each grid point, the
+    neighbourhood being the ``span`` share of points nearest to it.
+
+    For every grid point the distance to the ``ceil(span * n)``-th nearest x
+    is found with a per-point percentile of distances, then weighted moments
+    up to x^4 are summed and the 3 x 3 system is solved per grid point."""
+    spark = df.sparkSession
+    pts = df.select(F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y")).filter(
+        F.col("_x").isNotNull() & F.col("_y").isNotNull()
+    )
+    n = pts.count()
+    q = min(1.0, math.ceil(span * n) / n)
+    dist = pts.withColumn("gx", F.explode(F.array(*[F.lit(float(v)) for v in grid]))).withColumn("_d", F.abs(F.col("_x") - F.col("gx")))
+    radius = dist.groupBy("gx").agg(F.percentile("_d", F.lit(q)).alias("_h"))
+    w = dist.join(radius, "gx").withColumn(
+        "_w", F.when(F.col("_d") < F.col("_h"), F.pow(1 - F.pow(F.col("_d") / F.col("_h"), 3), 3)).otherwise(F.lit(0.0))
+    )
+    u = F.col("_x") - F.col("gx")
+    mom = w.groupBy("gx").agg(
+        *[F.sum(F.col("_w") * F.pow(u, k)).alias(f"s{k}") for k in range(5)],
+        *[F.sum(F.col("_w") * F.pow(u, k) * F.col("_y")).alias(f"t{k}") for k in range(3)],
+    ).collect()
+    rows = []
+    for r in mom:
+        a = np.array([[r["s0"], r["s1"], r["s2"]], [r["s1"], r["s2"], r["s3"]], [r["s2"], r["s3"], r["s4"]]])
+        b = np.array([r["t0"], r["t1"], r["t2"]])
+        coef = np.linalg.pinv(a) @ b
+        rows.append((float(r["gx"]), float(coef[0])))
+    return spark.createDataFrame(rows, "x double, fitted double")

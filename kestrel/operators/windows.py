@@ -112,3 +112,25 @@ def bucketed_row_number(df: DataFrame, keys, order, bucket: Column, name: str =
     few hundred buckets, or a value range, spreads a large group over tasks."""
     one = df.withColumn("_one", F.lit(1))
     return bucketed_running_sum(one, keys, order, "_one", bucket, name).drop("_one")
+
+
+def global_row_index(df: DataFrame, order, name: str = "row_id") -> DataFrame:
+    """1-based position over the whole frame in ``order`` (ending in a unique
+    key), without a single-partition window.
+
+    The frame is range-partitioned by the sort, so partition ids follow the
+    order; each row gets its position inside its partition, and each
+    partition the row count of the partitions before it, from a one-row-per-
+    partition table."""
+    ordered = df.orderBy(*_cols(order)).withColumns(
+        {"_pid": F.spark_partition_id(), "_mono": F.monotonically_increasing_id()}
+    )
+    local = F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), 33) + 1
+    counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"))
+    wp = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_c").over(wp), F.lit(0)).alias("_off"))
+    return (
+        ordered.join(F.broadcast(offsets), "_pid")
+        .withColumn(name, (F.col("_off") + local).cast("long"))
+        .drop("_pid", "_mono", "_off")
+    )

@@ -288,9 +288,9 @@ def baseline_impute_popular(spark: SparkSession, root: str) -> DataFrame:
     popular = (
         clean.groupBy("movie_id").agg(F.count(F.lit(1)).alias("_n")).orderBy(F.desc("_n"), F.asc("movie_id")).limit(50)
     ).select("movie_id")
-    users = clean.select("user_id").distinct()
-    # 50 catalogue rows: a bounded broadcast
-    grid = users.crossJoin(F.broadcast(popular))
+    # the 50 popular ids are a bounded list: every user gets one row per id
+    popular_ids = [r["movie_id"] for r in popular.collect()]
+    grid = clean.select("user_id").distinct().withColumn("movie_id", F.explode(F.array(*[F.lit(i) for i in popular_ids])))
     scored = rec.bias_baseline(clean, grid, 1.0, 5.0).join(clean.select("user_id", "movie_id", "rating"), ["user_id", "movie_id"], "left")
     return scored.select(
         "user_id",
@@ -569,7 +569,6 @@ def holdout_topn_eval(spark: SparkSession, root: str) -> DataFrame:
     clean = clean.withColumn("_pos", F.row_number().over(w))
     clean = parquet_sink(clean, job_path(spark, "holdout_topn_eval", "folds"))
     n_items = clean.select("movie_id").distinct().agg(F.count(F.lit(1)).alias("_items"))
-    ns = spark.range(1, USER_KNN_TOP + 1).select(F.col("id").cast("int").alias("n"))
     per_fold = []
     for f in range(N_FOLDS):
         withheld = (F.col("fold") == f) & (F.col("_pos") <= WITHHELD)
@@ -580,7 +579,7 @@ def holdout_topn_eval(spark: SparkSession, root: str) -> DataFrame:
         recs = recs.join(test_users, "user_id", "left_semi")
         hits = recs.join(held.withColumn("_hit", F.lit(1)), ["user_id", "movie_id"], "left")
         rated = train.join(test_users, "user_id", "left_semi").groupBy("user_id").agg(F.count(F.lit(1)).alias("_rated"))
-        grid = test_users.crossJoin(F.broadcast(ns))
+        grid = test_users.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(USER_KNN_TOP))))
         counts = grid.join(hits, (grid.user_id == hits.user_id) & (hits.rank <= grid.n), "left").groupBy(grid.user_id, "n").agg(
             F.count(hits.movie_id).alias("_listed"), F.count(hits._hit).alias("tp")
         )
