@@ -80,3 +80,21 @@ def categorical_draw(seed, key, weights: dict) -> Column:
         cum += w / total
         expr = F.when(u <= cum, F.lit(value)) if expr is None else expr.when(u <= cum, F.lit(value))
     return expr.otherwise(F.lit(list(weights)[-1]))
+
+
+def synthesize_uniform(df: DataFrame, cols: list[str], n: int, seed: int = 6) -> DataFrame:
+    """``n`` rows whose columns draw independently and uniformly from each
+    column's distinct values (not weighted by frequency).  Each column's
+    distinct values are numbered once with a distributed row index and looked
+    up by ``floor(u * k)``."""
+    from kestrel.operators.windows import global_row_index
+
+    spark = df.sparkSession
+    out = spark.range(n).withColumnRenamed("id", "row_id")
+    for c in cols:
+        values = global_row_index(df.select(c).filter(F.col(c).isNotNull()).distinct(), [c], f"_{c}_i")
+        k = values.agg(F.count(F.lit(1)).alias(f"_{c}_k"))
+        out = out.crossJoin(F.broadcast(k)).withColumn(
+            f"_{c}_i", (F.floor(keyed_uniform(seed, F.lit(c), "row_id") * F.col(f"_{c}_k")) + 1).cast("long")
+        ).join(values, f"_{c}_i", "left").drop(f"_{c}_i", f"_{c}_k")
+    return out.select("row_id", *cols)
