@@ -637,62 +637,72 @@ def item_knn_predict(train: DataFrame, pairs: DataFrame, k: int = 20, user="user
     )
 
 
-def centred_vectors(ratings: DataFrame, user="user_id", item="movie_id", rating="rating") -> DataFrame:
-    """Per user: mean rating and the dense mean-centred rating vector over the
-    sorted item list (0 where unrated).  The item list is a catalogue-sized
-    one-row broadcast."""
-    means = ratings.groupBy(user).agg(F.avg(rating).alias("user_mean"))
-    centred = ratings.join(means, user).select(user, item, (F.col(rating) - F.col("user_mean")).alias("_c"))
-    catalogue = ratings.agg(F.array_sort(F.collect_set(F.col(item).cast("long"))).alias("_items"))
-    per_user = centred.groupBy(user).agg(F.map_from_entries(F.collect_list(F.struct(F.col(item).cast("long"), "_c"))).alias("_m"))
-    return per_user.crossJoin(F.broadcast(catalogue)).join(means, user).select(
-        user, "user_mean", F.transform("_items", lambda i: F.coalesce(F.col("_m")[i], F.lit(0.0))).alias("vector")
-    )
-
-
-def vector_neighbours(vectors: DataFrame, n: int, key: str = "user_id", chunk: int = 20000, decimals: int = 9) -> DataFrame:
-    """The ``n`` most cosine-similar other rows for every row (positive
-    similarity only; ties to the smaller key).
-
-    Rows are normalised, shipped to tasks in chunks of at most ``chunk`` rows
-    and scored against every row in Arrow batches; per-chunk winners are merged
-    with a per-row top-n.  No row pairs are materialised beyond the winners."""
-    spark = vectors.sparkSession
-    base = vectors.select(F.col(key).cast("long").alias(key), "vector")
-    total = base.count()
+def sparse_neighbours(entries: DataFrame, n: int, key: str = "user_id", index: str = "idx", value: str = "value",
+                      width: int | None = None, chunk: int = 20000, decimals: int = 9) -> DataFrame:
+    """The ``n`` most cosine-similar other keys for every key, from sparse
+    vectors given as long rows ``(key, index, value)`` (positive similarity
+    only; ties to the smaller key).
+
+    Keys are split into chunks of about ``chunk`` keys; each chunk's rows are
+    shipped to the tasks as a dense, row-normalised matrix, and every key's
+    sparse vector is densified inside its task and scored against the chunk
+    with one matrix product per Arrow batch.  Per-chunk winners are merged by
+    a per-key top-n; no key-by-key rows are materialised beyond the winners."""
+    spark = entries.sparkSession
+    e = entries.select(F.col(key).cast("long").alias(key), F.col(index).cast("int").alias("_i"), F.col(value).cast("double").alias("_v"))
+    if width is None:
+        width = int(e.agg(F.max("_i")).first()[0]) + 1
+    vectors = e.groupBy(key).agg(F.collect_list(F.struct("_i", "_v")).alias("_vec"))
+    total = vectors.count()
     n_chunks = max(1, math.ceil(total / chunk))
     parts = []
     for c in range(n_chunks):
-        part = base if n_chunks == 1 else base.filter(F.pmod(F.xxhash64(key), F.lit(n_chunks)) == c)
-        pdf = part.toPandas().sort_values(key, kind="stable")
-        ids = pdf[key].to_numpy(dtype=np.int64)
-        mat = np.vstack(pdf["vector"].to_numpy()).astype(np.float64) if len(pdf) else np.zeros((0, 1))
+        part = e if n_chunks == 1 else e.filter(F.pmod(F.xxhash64(key), F.lit(n_chunks)) == c)
+        pdf = part.toPandas()
+        ids, rows = np.unique(pdf[key].to_numpy(dtype=np.int64), return_inverse=True)
+        mat = np.zeros((len(ids), width), dtype=np.float64)
+        mat[rows, pdf["_i"].to_numpy()] = pdf["_v"].to_numpy()
         norms = np.linalg.norm(mat, axis=1)
         mat = np.divide(mat, norms[:, None], out=np.zeros_like(mat), where=norms[:, None] > 0)
-        bc = spark.sparkContext.broadcast((ids, mat))
+        bc = spark.sparkContext.broadcast((ids, mat.T.copy()))
 
         def score(iterator, bc=bc):
-            ids_, mat_ = bc.value
+            ids_, mat_t = bc.value
             for frame in iterator:
                 out = {key: [], "neighbour": [], "sim": []}
-                for u, v in zip(frame[key], frame["vector"]):
-                    v = np.asarray(v, dtype=np.float64)
-                    nv = np.linalg.norm(v)
-                    if nv == 0:
+                b = len(frame)
+                if b == 0 or len(ids_) == 0:
+                    continue
+                q = np.zeros((b, mat_t.shape[0]), dtype=np.float64)
+                for row, vec in enumerate(frame["_vec"]):
+                    for entry in vec:
+                        q[row, entry["_i"]] = entry["_v"]
+                qn = np.linalg.norm(q, axis=1)
+                q = np.divide(q, qn[:, None], out=np.zeros_like(q), where=qn[:, None] > 0)
+                # one matrix product per batch: all queries against the chunk
+                sims = np.round(q @ mat_t, decimals)
+                for row, u in enumerate(frame[key].to_numpy()):
+                    if qn[row] == 0:
                         continue
-                    s = np.round(mat_ @ (v / nv), decimals)
+                    s = sims[row]
                     keep = (s > 0) & (ids_ != u)
                     cid, cs = ids_[keep], s[keep]
+                    if len(cid) > n:
+                        kth = np.partition(-cs, n - 1)[n - 1]
+                        sel = -cs <= kth
+                        cid, cs = cid[sel], cs[sel]
                     order = np.lexsort((cid, -cs))[:n]
                     out[key] += [u] * len(order)
                     out["neighbour"] += cid[order].tolist()
                     out["sim"] += cs[order].tolist()
                 yield pd.DataFrame(out).astype({key: "int64", "neighbour": "int64", "sim": "float64"})
 
-        parts.append(base.mapInPandas(score, f"{key} long, neighbour long, sim double"))
+        parts.append(vectors.mapInPandas(score, f"{key} long, neighbour long, sim double"))
     merged = parts[0]
     for p in parts[1:]:
         merged = merged.unionByName(p)
+    if n_chunks == 1:
+        return merged
     w = Window.partitionBy(key).orderBy(F.desc("sim"), F.asc("neighbour"))
     return merged.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n).drop("_r")
 
@@ -703,9 +713,14 @@ def user_knn_recommend(ratings: DataFrame, nn: int, n: int, user="user_id", item
     ``user mean + sum(sim * centred) / sum(|sim|)``, and keep the top ``n``.
 
     Returns ``(user, rank, item, prediction)``; ties go to the smaller item."""
-    vecs = centred_vectors(ratings, user, item, rating)
-    neigh = vector_neighbours(vecs.select(user, "vector"), nn, user)
-    means = vecs.select(user, "user_mean")
+    from kestrel.operators.windows import global_row_index
+
+    means = ratings.groupBy(user).agg(F.avg(rating).alias("user_mean"))
+    items = global_row_index(ratings.select(item).distinct(), [item], "idx")
+    long = ratings.join(means, user).join(items, item).select(
+        user, (F.col("idx") - 1).alias("idx"), (F.col(rating) - F.col("user_mean")).alias("value")
+    )
+    neigh = sparse_neighbours(long, nn, user)
     centred = ratings.join(means, user).select(
         F.col(user).alias("neighbour"), item, (F.col(rating) - F.col("user_mean")).alias("_c")
     )

@@ -274,3 +274,33 @@ def test_salted_pairs_equal_plain_pairs(spark):
         (u, i, j, rows[(u, i)], rows[(u, j)]) for (u, i) in rows for (v, j) in rows if u == v and i < j
     )
     assert got == want
+
+
+def test_user_knn_matches_brute_force(spark):
+    rnd = random.Random(21)
+    rows = {(u, i): float(rnd.randint(1, 5)) for u in range(1, 13) for i in range(1, 16) if rnd.random() < 0.5}
+    df = spark.createDataFrame([(u, i, r) for (u, i), r in rows.items()], "user_id long, movie_id long, rating double")
+    got = {(r.user_id, r.rank): (r.movie_id, r.prediction) for r in recommend.user_knn_recommend(df, 3, 2).collect()}
+    users = sorted({u for u, _ in rows})
+    items = sorted({i for _, i in rows})
+    mean = {u: np.mean([r for (v, _), r in rows.items() if v == u]) for u in users}
+    vec = {u: np.array([rows[(u, i)] - mean[u] if (u, i) in rows else 0.0 for i in items]) for u in users}
+
+    def cos(a, b):
+        na, nb = np.linalg.norm(a), np.linalg.norm(b)
+        return 0.0 if na == 0 or nb == 0 else round(float(a @ b / (na * nb)), 9)
+
+    for u in users:
+        sims = sorted(((cos(vec[u], vec[v]), v) for v in users if v != u), key=lambda t: (-t[0], t[1]))
+        neigh = [(s, v) for s, v in sims if s > 0][:3]
+        preds = []
+        for i in items:
+            if (u, i) in rows:
+                continue
+            terms = [(s, rows[(v, i)] - mean[v]) for s, v in neigh if (v, i) in rows]
+            if terms:
+                preds.append((round(mean[u] + sum(s * c for s, c in terms) / sum(abs(s) for s, _ in terms), 9), i))
+        best = sorted(preds, key=lambda t: (-t[0], t[1]))[:2]
+        for rank, (p, i) in enumerate(best, start=1):
+            assert got[(u, rank)][0] == i
+            assert got[(u, rank)][1] == pytest.approx(p, abs=1e-6)
