@@ -197,41 +197,40 @@ def batch_by_size_or_wait(
     The rule is sequential, but a gap longer than ``wait_min`` between
     consecutive arrivals always opens a new batch, so the log splits into
     independent segments at such gaps; each ``(key, segment)`` is replayed in
-    ``applyInPandas``.  A segment is bounded by the arrivals of one unbroken
-    busy period."""
+    ``mapInPandas`` over partitions sorted by segment and time.  A segment
+    is bounded by the arrivals of one unbroken busy period."""
     prev = previous_value(arrivals.select(key, ts, tie), key, [ts, tie], ts, F.to_date(ts), "_prev")
     gap = F.col("_prev").isNull() | (minutes_between(ts, "_prev") > wait_min)
     seg_start = prev.withColumn("_gap", gap.cast("int"))
     seg = bucketed_running_sum(seg_start.withColumn("_o", F.struct(ts, tie)), [key], "_o", "_gap", F.to_date(ts), "_segment").drop("_o")
 
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values([ts, tie], kind="stable")
-        out = []
-        first = None
-        count = 0
-        for t in pdf[ts]:
-            if first is not None and count < size and (t - first).total_seconds() / 60.0 <= wait_min:
-                count += 1
-                if count == size:
-                    out[-1] = (out[-1][0], count, first, t)
-                else:
-                    out[-1] = (out[-1][0], count, first, None)
-                continue
-            first, count = t, 1
-            out.append((len(out) + 1, 1, t, None if size > 1 else t))
-        return pd.DataFrame(
-            {
-                key: pdf[key].iloc[0],
-                "_segment": pdf["_segment"].iloc[0],
-                "_local": [o[0] for o in out],
-                "size": [o[1] for o in out],
-                "first_arrival": [o[2] for o in out],
-                "_full_at": [o[3] for o in out],
-            }
-        )
+    def replay(iterator):
+        # rows arrive sorted by (key, segment, time); the open batch of a
+        # segment is held back until the next batch starts or input ends
+        current, first, count, local = None, None, 0, 0
+        done, open_row = [], None
+        for frame in iterator:
+            for k, sgm, t in zip(frame[key].to_numpy(), frame["_segment"].to_numpy(), frame[ts]):
+                if (k, sgm) != current:
+                    current, first, count, local = (k, sgm), None, 0, 0
+                if first is not None and count < size and (t - first).total_seconds() / 60.0 <= wait_min:
+                    count += 1
+                    open_row = (k, sgm, local, count, first, t if count == size else None)
+                    continue
+                if open_row is not None:
+                    done.append(open_row)
+                local += 1
+                first, count = t, 1
+                open_row = (k, sgm, local, 1, t, t if size == 1 else None)
+            if done:
+                yield pd.DataFrame(done, columns=[key, "_segment", "_local", "size", "first_arrival", "_full_at"])
+                done = []
+        if open_row is not None:
+            yield pd.DataFrame([open_row], columns=[key, "_segment", "_local", "size", "first_arrival", "_full_at"])
 
     schema = f"{key} long, _segment long, _local long, size int, first_arrival timestamp_ntz, _full_at timestamp_ntz"
-    batches = seg.groupBy(key, "_segment").applyInPandas(replay, schema).withColumn("_one", F.lit(1))
+    ordered = seg.repartition(key, "_segment").sortWithinPartitions(key, "_segment", ts, tie)
+    batches = ordered.select(key, "_segment", ts).mapInPandas(replay, schema).withColumn("_one", F.lit(1))
     numbered = bucketed_running_sum(
         batches.withColumn("_o", F.struct("_segment", "_local")), [key], "_o", "_one", F.to_date("first_arrival"), "batch"
     )

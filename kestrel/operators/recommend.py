@@ -407,45 +407,72 @@ def diversity_rerank(candidates: DataFrame, item_sets: DataFrame, n: int = 10, w
     candidate maximising ``score + weight * mean Jaccard distance`` to the items
     already taken (0 for the first pick); ties go to the earlier candidate.
 
-    The greedy loop is sequential per user, so it runs in ``applyInPandas``
-    on the user's pool, whose size the caller bounds (candidate ``rank``).
-    """
-    pool = candidates.join(item_sets.select(item, "_set"), item, "left").select(
+    The greedy loop is sequential per user, so pools are hash-partitioned by
+    user, sorted by user and candidate rank, and replayed in ``mapInPandas``;
+    a pool's size is bounded by the caller (candidate ``rank``).  Item sets
+    become bit masks so the pool's distance matrix is a few NumPy operations."""
+    spark = candidates.sparkSession
+    vocab = sorted(r[0] for r in item_sets.select(F.explode("_set")).distinct().collect())
+    if len(vocab) > 62:
+        raise ValueError("item sets drawn from more than 62 labels; use a wider mask")
+    bit = F.create_map(*[x for i, g in enumerate(vocab) for x in (F.lit(g), F.lit(1 << i))])
+    masks = item_sets.select(
+        item, F.aggregate(F.transform("_set", lambda g: bit[g].cast("long")), F.lit(0).cast("long"), lambda acc, x: acc + x).alias("_mask")
+    )
+    pool = candidates.join(masks, item, "left").select(
         F.col(user).cast("long").alias(user), F.col("rank").cast("int").alias("rank"), F.col(item).cast("long").alias(item),
-        F.col(score).cast("double").alias(score), F.coalesce("_set", F.array().cast("array<string>")).alias("_set"),
-    )
-
-    def rerank(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("rank", kind="stable").reset_index(drop=True)
-        sets = [set(s) for s in pdf["_set"]]
-        scores = pdf[score].to_numpy()
-        chosen: list[int] = []
-        remaining = list(range(len(pdf)))
-        dist_sum = np.zeros(len(pdf))
-        while remaining and len(chosen) < n:
-            best, best_val = None, None
-            for c in remaining:
-                bonus = dist_sum[c] / len(chosen) if chosen else 0.0
-                val = scores[c] + weight * bonus
-                if best_val is None or val > best_val + 1e-12:
-                    best, best_val = c, val
+        F.col(score).cast("double").alias(score), F.coalesce("_mask", F.lit(0).cast("long")).alias("_mask"),
+    )
+
+    def pick(items_, scores_, masks_):
+        inter = np.bitwise_count(masks_[:, None] & masks_[None, :]).astype(np.float64)
+        union = np.bitwise_count(masks_[:, None] | masks_[None, :]).astype(np.float64)
+        dist = np.where(union == 0, 0.0, 1.0 - np.divide(inter, union, out=np.zeros_like(inter), where=union > 0))
+        chosen, dist_sum = [], np.zeros(len(items_))
+        free = np.ones(len(items_), dtype=bool)
+        while free.any() and len(chosen) < n:
+            val = scores_ + (weight * dist_sum / len(chosen) if chosen else 0.0)
+            val = np.where(free, val, -np.inf)
+            best = int(np.flatnonzero(val >= val.max() - 1e-12)[0])
             chosen.append(best)
-            remaining.remove(best)
-            for c in remaining:
-                a, b = sets[c], sets[best]
-                u = len(a | b)
-                dist_sum[c] += 0.0 if u == 0 else 1.0 - len(a & b) / u
-        return pd.DataFrame(
-            {
-                user: pdf[user].iloc[0] if len(pdf) else [],
-                "rank": list(range(1, len(chosen) + 1)),
-                item: pdf[item].to_numpy()[chosen],
-                score: scores[chosen],
-            }
-        )
-
-    return pool.groupBy(user).applyInPandas(rerank, f"{user} long, rank int, {item} long, {score} double")
-
+            free[best] = False
+            dist_sum += dist[best]
+        return chosen
+
+    def rerank(iterator):
+        # rows arrive sorted by (user, rank); a user's pool may span batches,
+        # so the last user of each batch is held back until its end is seen
+        held = None
+        for frame in iterator:
+            cols = [frame[c].to_numpy() for c in (user, item, score, "_mask")]
+            if held is not None:
+                cols = [np.concatenate([h, c]) for h, c in zip(held, cols)]
+            users, items_, scores_, masks_ = cols
+            if len(users) == 0:
+                continue
+            starts = np.flatnonzero(np.r_[True, users[1:] != users[:-1]])
+            ends = np.r_[starts[1:], len(users)]
+            out_u, out_r, out_i, out_s = [], [], [], []
+            for st, en in zip(starts[:-1], ends[:-1]):
+                for pos, c in enumerate(pick(items_[st:en], scores_[st:en], masks_[st:en].astype(np.uint64)), start=1):
+                    out_u.append(users[st])
+                    out_r.append(pos)
+                    out_i.append(items_[st + c])
+                    out_s.append(scores_[st + c])
+            st = starts[-1]
+            held = [c[st:] for c in cols]
+            if out_u:
+                yield pd.DataFrame({user: out_u, "rank": out_r, item: out_i, score: out_s}).astype(
+                    {user: "int64", "rank": "int32", item: "int64", score: "float64"})
+        if held is not None and len(held[0]):
+            users, items_, scores_, masks_ = held
+            chosen = pick(items_, scores_, masks_.astype(np.uint64))
+            yield pd.DataFrame({user: [users[0]] * len(chosen), "rank": list(range(1, len(chosen) + 1)),
+                                item: items_[chosen], score: scores_[chosen]}).astype(
+                {user: "int64", "rank": "int32", item: "int64", score: "float64"})
+
+    ordered = pool.repartition(user).sortWithinPartitions(user, "rank")
+    return ordered.mapInPandas(rerank, f"{user} long, rank int, {item} long, {score} double")
 
 # --------------------------------------------------------------------------
 # matrix factorisation
