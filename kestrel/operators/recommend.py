@@ -665,7 +665,8 @@ def item_knn_predict(train: DataFrame, pairs: DataFrame, k: int = 20, user="user
 
 
 def sparse_neighbours(entries: DataFrame, n: int, key: str = "user_id", index: str = "idx", value: str = "value",
-                      width: int | None = None, chunk: int = 20000, decimals: int = 9) -> DataFrame:
+                      width: int | None = None, chunk: int = 20000, decimals: int = 9,
+                      queries: DataFrame | None = None) -> DataFrame:
     """The ``n`` most cosine-similar other keys for every key, from sparse
     vectors given as long rows ``(key, index, value)`` (positive similarity
     only; ties to the smaller key).
@@ -674,13 +675,16 @@ def sparse_neighbours(entries: DataFrame, n: int, key: str = "user_id", index: s
     shipped to the tasks as a dense, row-normalised matrix, and every key's
     sparse vector is densified inside its task and scored against the chunk
     with one matrix product per Arrow batch.  Per-chunk winners are merged by
-    a per-key top-n; no key-by-key rows are materialised beyond the winners."""
+    a per-key top-n; no key-by-key rows are materialised beyond the winners.
+    With ``queries`` only those keys get neighbours (all keys are candidates)."""
     spark = entries.sparkSession
     e = entries.select(F.col(key).cast("long").alias(key), F.col(index).cast("int").alias("_i"), F.col(value).cast("double").alias("_v"))
     if width is None:
         width = int(e.agg(F.max("_i")).first()[0]) + 1
     vectors = e.groupBy(key).agg(F.collect_list(F.struct("_i", "_v")).alias("_vec"))
     total = vectors.count()
+    if queries is not None:
+        vectors = vectors.join(queries.select(F.col(key).cast("long").alias(key)).distinct(), key, "left_semi")
     n_chunks = max(1, math.ceil(total / chunk))
     parts = []
     for c in range(n_chunks):
@@ -734,12 +738,15 @@ def sparse_neighbours(entries: DataFrame, n: int, key: str = "user_id", index: s
     return merged.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n).drop("_r")
 
 
-def user_knn_recommend(ratings: DataFrame, nn: int, n: int, user="user_id", item="movie_id", rating="rating") -> DataFrame:
+def user_knn_recommend(ratings: DataFrame, nn: int, n: int, user="user_id", item="movie_id", rating="rating",
+                       for_users: DataFrame | None = None) -> DataFrame:
     """User-based filtering: centre ratings per user, take the ``nn`` most
     cosine-similar users, predict each unrated item the neighbours rated as
     ``user mean + sum(sim * centred) / sum(|sim|)``, and keep the top ``n``.
 
-    Returns ``(user, rank, item, prediction)``; ties go to the smaller item."""
+    Returns ``(user, rank, item, prediction)``; ties go to the smaller item.
+    With ``for_users`` only those users get lists (every user can be a
+    neighbour)."""
     from kestrel.operators.windows import global_row_index
 
     means = ratings.groupBy(user).agg(F.avg(rating).alias("user_mean"))
@@ -747,7 +754,7 @@ def user_knn_recommend(ratings: DataFrame, nn: int, n: int, user="user_id", item
     long = ratings.join(means, user).join(items, item).select(
         user, (F.col("idx") - 1).alias("idx"), (F.col(rating) - F.col("user_mean")).alias("value")
     )
-    neigh = sparse_neighbours(long, nn, user)
+    neigh = sparse_neighbours(long, nn, user, queries=for_users)
     centred = ratings.join(means, user).select(
         F.col(user).alias("neighbour"), item, (F.col(rating) - F.col("user_mean")).alias("_c")
     )

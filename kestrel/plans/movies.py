@@ -575,8 +575,9 @@ def holdout_topn_eval(spark: SparkSession, root: str) -> DataFrame:
         train = clean.filter(~withheld)
         held = clean.filter(withheld).select("user_id", "movie_id")
         test_users = held.select("user_id").distinct()
-        recs = rec.user_knn_recommend(train.select("user_id", "movie_id", "rating"), USER_KNN_NEIGHBOURS, USER_KNN_TOP)
-        recs = recs.join(test_users, "user_id", "left_semi")
+        recs = rec.user_knn_recommend(
+            train.select("user_id", "movie_id", "rating"), USER_KNN_NEIGHBOURS, USER_KNN_TOP, for_users=test_users
+        )
         hits = recs.join(held.withColumn("_hit", F.lit(1)), ["user_id", "movie_id"], "left")
         rated = train.join(test_users, "user_id", "left_semi").groupBy("user_id").agg(F.count(F.lit(1)).alias("_rated"))
         grid = test_users.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(USER_KNN_TOP))))
