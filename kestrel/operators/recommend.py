@@ -615,16 +615,21 @@ def co_rated_pairs(ratings: DataFrame, user="user_id", item="movie_id", value="r
     group, so a user who rated the whole catalogue is paired by ``salts``
     tasks instead of one.  Other users join unsalted."""
     base = ratings.select(user, F.col(item).alias("i"), F.col(value).cast("double").alias("ri"))
-    hot = base.groupBy(user).agg(F.count(F.lit(1)).alias("_k")).filter(F.col("_k") > hot_rows).select(
-        user, F.lit(True).alias("_hot")
-    )
-    tagged = base.join(hot, user, "left").withColumn("_hot", F.coalesce("_hot", F.lit(False)))
-    left = tagged.withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64("i"), F.lit(salts))).otherwise(F.lit(0)))
-    right = tagged.select(
-        user, F.col("i").alias("j"), F.col("ri").alias("rj"),
-        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))).alias("_salt"),
-    )
-    return left.join(right, [user, "_salt"]).filter(F.col("i") < F.col("j")).select(user, "i", "j", "ri", "rj")
+    hot = base.groupBy(user).agg(F.count(F.lit(1)).alias("_k")).filter(F.col("_k") > hot_rows).select(user)
+    hot_rows_df = base.join(hot, user, "left_semi")
+    cold_rows = base.join(hot, user, "left_anti")
+    # ordinary users: a plain self-join, which Spark may broadcast when small
+    cold_pairs = cold_rows.join(
+        cold_rows.select(user, F.col("i").alias("j"), F.col("ri").alias("rj")), user
+    ).filter(F.col("i") < F.col("j"))
+    # hot users: left rows split over salts by item, right rows copied to every salt
+    left = hot_rows_df.withColumn("_salt", F.pmod(F.xxhash64("i"), F.lit(salts)))
+    right = hot_rows_df.select(
+        user, F.col("i").alias("j"), F.col("ri").alias("rj"), F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt")
+    )
+    hot_pairs = left.join(right, [user, "_salt"]).filter(F.col("i") < F.col("j"))
+    cols = [user, "i", "j", "ri", "rj"]
+    return cold_pairs.select(*cols).unionByName(hot_pairs.select(*cols))
 
 
 def item_cosine_common(train: DataFrame, user="user_id", item="movie_id", rating="rating") -> DataFrame:
@@ -636,7 +641,9 @@ def item_cosine_common(train: DataFrame, user="user_id", item="movie_id", rating
     half = co.groupBy("i", "j").agg(
         (F.sum(F.col("ri") * F.col("rj")) / (F.sqrt(F.sum(F.col("ri") ** 2)) * F.sqrt(F.sum(F.col("rj") ** 2)))).alias("sim")
     )
-    return half.unionByName(half.select(F.col("j").alias("i"), F.col("i").alias("j"), "sim"))
+    # both orientations from one aggregation (a union would compute it twice)
+    both = F.array(F.struct(F.col("i").alias("a"), F.col("j").alias("b")), F.struct(F.col("j").alias("a"), F.col("i").alias("b")))
+    return half.select(F.explode(both).alias("_p"), "sim").select(F.col("_p.a").alias("i"), F.col("_p.b").alias("j"), "sim")
 
 
 def item_knn_predict(train: DataFrame, pairs: DataFrame, k: int = 20, user="user_id", item="movie_id", rating="rating",
