@@ -73,17 +73,19 @@ def category_ratio(df: DataFrame, key: str, col: str, a, b, top: int) -> DataFra
 
 def shape_summary(df: DataFrame, col: str, keys=()) -> DataFrame:
     """10% trimmed mean, MAD scaled by 1.4826, skewness, excess kurtosis and the
-    standard error of the mean, per group."""
+    standard error of the mean, per group, from aggregates only: the trimming
+    bounds and the median come from a first pass, then one pass over the rows
+    joined to those per-group values."""
     keys = _cols(keys)
-    w = Window.partitionBy(*keys) if keys else Window.partitionBy()
     rows = df.filter(F.col(col).isNotNull()).select(*keys, F.col(col).cast("double").alias("_x"))
-    ranked = rows.withColumn("_r", F.percent_rank().over(w.orderBy("_x"))).withColumn("_med", F.median("_x").over(w))
-    return ranked.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(F.when((F.col("_r") >= 0.1) & (F.col("_r") <= 0.9), F.col("_x"))).alias("trimmed_mean"),
-        (F.lit(1.4826) * F.median(F.abs(F.col("_x") - F.col("_med")))).alias("mad"),
-        F.skewness("_x").alias("skew"),
-        F.kurtosis("_x").alias("kurtosis"),
+    first = rows.groupBy(*keys).agg(
+        F.percentile("_x", F.array(F.lit(0.1), F.lit(0.9))).alias("_q"), F.median("_x").alias("_med"),
+        F.count(F.lit(1)).alias("n"), F.skewness("_x").alias("skew"), F.kurtosis("_x").alias("kurtosis"),
         (F.stddev_samp("_x") / F.sqrt(F.count(F.lit(1)))).alias("se"),
     )
-
+    j = rows.join(first, keys) if keys else rows.crossJoin(F.broadcast(first))
+    inside = (F.col("_x") >= F.col("_q")[0]) & (F.col("_x") <= F.col("_q")[1])
+    return j.groupBy(*keys, "n", "skew", "kurtosis", "se").agg(
+        F.avg(F.when(inside, F.col("_x"))).alias("trimmed_mean"),
+        (F.lit(1.4826) * F.median(F.abs(F.col("_x") - F.col("_med")))).alias("mad"),
+    ).select(*keys, "n", "trimmed_mean", "mad", "skew", "kurtosis", "se")

@@ -25,7 +25,7 @@ from kestrel.functions.distributions import (
     t_quantile_udf,
 )
 from kestrel.functions.keyed import fast_uniform
-from kestrel.operators.windows import bucketed_row_number
+from kestrel.operators.windows import bucketed_row_number, bucketed_running_sum
 
 Z95 = 1.959963984540054
 # ranges of a keyed uniform used to number rows of a large group in parallel
@@ -219,18 +219,22 @@ def welch_t_test(df: DataFrame, value: str, group: Column, level: float = 0.95)
     )
 
 
-def rank_sum_test(df: DataFrame, value: str, group: str, first, second, correct: bool = True) -> DataFrame:
+def rank_sum_test(df: DataFrame, value: str, group: str, first, second, correct: bool = True,
+                  bucket_width: float | None = None) -> DataFrame:
     """Wilcoxon rank-sum test of ``first`` against ``second`` with mid-ranks,
     tie correction and (by default) a continuity correction of 0.5.
 
     Rows are counted per distinct value first; mid-ranks come from prefix
-    sums over the distinct values, so the ranking never sorts raw rows."""
+    sums over the distinct values (bucketed by value range when
+    ``bucket_width`` is given), so the ranking never sorts raw rows."""
     rows = df.filter(F.col(group).isin(first, second) & F.col(value).isNotNull())
     per_value = rows.groupBy(value).agg(
         F.count_if(F.col(group) == first).alias("c1"), F.count(F.lit(1)).alias("t")
     )
-    w = Window.orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per_value.withColumn("_before", F.coalesce(F.sum("t").over(w), F.lit(0)))
+    bucket = F.floor(F.col(value) / bucket_width) if bucket_width else F.lit(0)
+    ranked = bucketed_running_sum(per_value, [], [value], "t", bucket, "_through").withColumn(
+        "_before", F.col("_through") - F.col("t")
+    )
     mid = F.col("_before") + (F.col("t") + 1) / 2.0
     agg = ranked.agg(
         F.sum("c1").alias("n1"),
@@ -507,11 +511,27 @@ def stratified_rates(df: DataFrame, group: str, stratum: str, outcome: Column) -
     )
 
 
-def spearman(df: DataFrame, x: str, y: str) -> DataFrame:
-    """Correlation of average ranks (ties share the mean rank)."""
-    rx = F.rank().over(Window.orderBy(x)) + (F.count(F.lit(1)).over(Window.partitionBy(x)) - 1) / 2.0
-    ry = F.rank().over(Window.orderBy(y)) + (F.count(F.lit(1)).over(Window.partitionBy(y)) - 1) / 2.0
-    return df.select(rx.alias("_rx"), ry.alias("_ry")).agg(F.corr("_rx", "_ry").alias("rho"))
+def average_ranks(df: DataFrame, col: str, name: str, bucket_width: float | None = None) -> DataFrame:
+    """Average rank of every value (ties share the mean of their positions).
+
+    Rows are counted per distinct value and positions come from a prefix sum
+    over the distinct values (bucketed by value range when ``bucket_width`` is
+    given), so the raw rows are never sorted in one task."""
+    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_t")).filter(F.col(col).isNotNull())
+    if bucket_width:
+        bucket = F.floor(F.col(col) / bucket_width)
+    else:
+        bucket = F.lit(0)
+    run = bucketed_running_sum(counts, [], [col], "_t", bucket, "_through")
+    ranks = run.select(col, (F.col("_through") - F.col("_t") + (F.col("_t") + 1) / 2.0).alias(name))
+    return df.join(ranks, col, "left")
+
+
+def spearman(df: DataFrame, x: str, y: str, bucket_width: float | None = None) -> DataFrame:
+    """Correlation of average ranks on complete pairs."""
+    rows = df.filter(F.col(x).isNotNull() & F.col(y).isNotNull()).select(x, y)
+    ranked = average_ranks(average_ranks(rows, x, "_rx", bucket_width), y, "_ry", bucket_width)
+    return ranked.agg(F.corr("_rx", "_ry").alias("rho"))
 
 
 def _t_crit(df_: float, level: float = 0.95) -> float:
@@ -570,7 +590,8 @@ def regression_residuals(df: DataFrame, y: str, coefficients: dict[str, float],
     squares as a column over all rows."""
     pred = sum((F.lit(float(coefficients[t])) * terms[t] for t in coefficients), F.lit(0.0))
     out = df.withColumn("prediction", pred).withColumn("residual", F.col(y) - F.col("prediction"))
-    return out.withColumn("sse", F.sum(F.col("residual") ** 2).over(Window.partitionBy()))
+    sse = out.agg(F.sum(F.col("residual") ** 2).alias("sse"))
+    return out.crossJoin(F.broadcast(sse))
 
 
 def backward_elimination(df: DataFrame, y: str, terms: dict[str, Column], alpha: float = 0.05,

@@ -31,5 +31,7 @@ def top_per_group(df: DataFrame, keys, order, n: int = 1) -> DataFrame:
 
 def every_nth(df: DataFrame, order: str, step: int, offset: int = 0, keys=()) -> DataFrame:
     """Every ``step``-th row (from ``offset``) in ``order`` within each group."""
-    w = Window.partitionBy(*([keys] if isinstance(keys, str) else keys)).orderBy(order)
-    return df.withColumn("_i", F.row_number().over(w) - 1).filter(F.pmod(F.col("_i") - offset, F.lit(step)) == 0).drop("_i")
+    from kestrel.operators.windows import row_index
+
+    numbered = row_index(df, [order], keys, "_i").withColumn("_i", F.col("_i") - 1)
+    return numbered.filter(F.pmod(F.col("_i") - offset, F.lit(step)) == 0).drop("_i")

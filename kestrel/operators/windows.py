@@ -12,7 +12,10 @@ def _cols(xs):
 
 
 def row_index(df: DataFrame, order, keys=(), name: str = "i") -> DataFrame:
-    """1-based position within each group (ordering must end in a unique key)."""
+    """1-based position within each group (ordering must end in a unique key);
+    without groups the distributed ``global_row_index`` numbers the frame."""
+    if not keys:
+        return global_row_index(df, order, name)
     w = Window.partitionBy(*_cols(keys)).orderBy(*_cols(order))
     return df.withColumn(name, F.row_number().over(w))
 

@@ -120,7 +120,8 @@ def latest_scores(rows: DataFrame) -> DataFrame:
 def score_rank_sum_test(spark: SparkSession, root: str) -> DataFrame:
     """Wilcoxon rank-sum test of latest scores, Manhattan against Brooklyn."""
     scores = latest_scores(distinct_rows(spark, root))
-    return stats.rank_sum_test(scores, "score", "boro", "Manhattan", "Brooklyn")
+    # 10-point score ranges number the distinct scores in parallel
+    return stats.rank_sum_test(scores, "score", "boro", "Manhattan", "Brooklyn", bucket_width=10)
 
 
 def critical_share_by_cuisine(spark: SparkSession, root: str) -> DataFrame:

@@ -67,3 +67,23 @@ def test_bucketed_qq_positions_equal_plain(spark):
     plain = sorted(tuple(r) for r in stats.qq_points(df, "x", ["g"], "seqn").collect())
     bucketed = sorted(tuple(r) for r in stats.qq_points(df, "x", ["g"], "seqn", bucket_width=7.0).collect())
     assert plain == bucketed
+
+
+def test_spearman_and_shape_summary(spark):
+    import numpy as np
+
+    from kestrel.operators import stats
+
+    xs = [1, 2, 2, 3, 5, 8, 8, 8, 9, 12]
+    ys = [3, 1, 4, 1, 5, 9, 2, 6, 5, 3]
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(xs, ys)], "x double, y double")
+
+    def avg_rank(v):
+        order = sorted(v)
+        return [np.mean([i + 1 for i, o in enumerate(order) if o == a]) for a in v]
+
+    want = np.corrcoef(avg_rank(xs), avg_rank(ys))[0, 1]
+    assert stats.spearman(df, "x", "y").first().rho == pytest.approx(want)
+    assert stats.spearman(df, "x", "y", bucket_width=3.0).first().rho == pytest.approx(want)
+    s = aggregates.shape_summary(df, "x").first()
+    assert s.n == 10 and s.mad == pytest.approx(1.4826 * np.median(np.abs(np.array(xs) - np.median(xs))))
