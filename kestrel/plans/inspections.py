@@ -57,7 +57,7 @@ def inspections_ingest(spark: SparkSession, root: str) -> DataFrame:
         text("inspection_type").alias("inspection_type"),
         parse_mdy("record_date").alias("record_date"),
     )
-    return parquet_sink(typed, job_path(spark, "inspections_ingest", "inspections"))
+    return parquet_sink(typed, job_path(spark, root, "inspections_ingest", "inspections"))
 
 
 def restaurant_summary(rows: DataFrame) -> DataFrame:

@@ -100,9 +100,9 @@ def load_split(spark: SparkSession, root: str):
 def ratings_clean(spark: SparkSession, root: str) -> DataFrame:
     """Validate, quarantine invalid rows with a reason, and write the clean table."""
     checked = rating_checks(read_table(spark, root, "ratings"), read_table(spark, root, "movies"))
-    parquet_sink(checked.filter(F.col("reason").isNotNull()), job_path(spark, "ratings_clean", "quarantine"))
+    parquet_sink(checked.filter(F.col("reason").isNotNull()), job_path(spark, root, "ratings_clean", "quarantine"))
     valid = checked.filter(F.col("reason").isNull()).drop("reason")
-    return parquet_sink(latest_rating(valid), job_path(spark, "ratings_clean", "clean"))
+    return parquet_sink(latest_rating(valid), job_path(spark, root, "ratings_clean", "clean"))
 
 
 def ratings_constraint_report(spark: SparkSession, root: str) -> DataFrame:
@@ -136,24 +136,26 @@ def ratings_to_parquet_once(spark: SparkSession, root: str, force: bool = False)
     """Copy the delivered ratings, read with the declared schema, to Parquet once;
     an existing copy is reused unless ``force``."""
     source = spark.read.schema(RATINGS_SCHEMA).parquet(f"{root.rstrip('/')}/ratings.parquet")
-    return convert_once(spark, source, job_path(spark, "ratings_to_parquet_once", "ratings"), force)
+    return convert_once(spark, source, job_path(spark, root, "ratings_to_parquet_once", "ratings"), force)
 
 
 def rating_train_test_split(spark: SparkSession, root: str) -> DataFrame:
     """Keyed disjoint split of the clean ratings; writes train and test tables."""
     split = with_split(load_clean(spark, root)).select("user_id", "movie_id", "rating", "split")
-    written = parquet_sink(split, job_path(spark, "rating_train_test_split", "ratings"), by="split")
+    written = parquet_sink(split, job_path(spark, root, "rating_train_test_split", "ratings"), by="split")
     return written.select("user_id", "movie_id", "rating", "split")
 
 
 def movie_ratings_views(spark: SparkSession, root: str) -> DataFrame:
     """Load ratings and movies as catalog tables, define a joined view and a view
     of rated rows, list the views, and return the rated view."""
+    from kestrel.sources.catalog import load_external_table
+
     db = "kestrel_movies"
-    location = job_path(spark, "movie_ratings_views", "warehouse")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{location}'")
-    read_table(spark, root, "ratings").write.mode("overwrite").saveAsTable(f"{db}.ratings")
-    read_table(spark, root, "movies").write.mode("overwrite").saveAsTable(f"{db}.movies")
+    location = job_path(spark, root, "movie_ratings_views", "tables")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    load_external_table(spark, f"{db}.ratings", read_table(spark, root, "ratings"), f"{location}/ratings")
+    load_external_table(spark, f"{db}.movies", read_table(spark, root, "movies"), f"{location}/movies")
     spark.sql(
         f"""CREATE OR REPLACE TEMP VIEW movie_ratings_joined AS
         SELECT r.user_id, r.movie_id, m.title, r.rating, r.ts
@@ -390,7 +392,7 @@ def hybrid_genome_rerank(spark: SparkSession, root: str) -> DataFrame:
     train, test, preds = _test_predictions(spark, root)
     vectors = _vectors(spark, root)
     blended = rec.hybrid_rerank(preds, _profiles(train, vectors), vectors, 0.7, LO, HI)
-    return parquet_sink(blended, job_path(spark, "hybrid_genome_rerank", "scores"))
+    return parquet_sink(blended, job_path(spark, root, "hybrid_genome_rerank", "scores"))
 
 
 def hybrid_blend_report(blended: DataFrame) -> DataFrame:
@@ -417,10 +419,10 @@ def als_holdout_predictions(spark: SparkSession, root: str) -> DataFrame:
     held-out ratings of known users and movies, and write the training table,
     the predictions and a JSON record of parameters, counts and RMSE."""
     train, test = load_split(spark, root)
-    train = parquet_sink(train, job_path(spark, "als_holdout_predictions", "train"))
+    train = parquet_sink(train, job_path(spark, root, "als_holdout_predictions", "train"))
     model = rec.fit_als(train, ALS_RANK, ALS_ITER, ALS_REG)
     preds = rec.als_predict(model, test).select("user_id", "movie_id", "rating", "prediction")
-    preds = parquet_sink(preds, job_path(spark, "als_holdout_predictions", "predictions"))
+    preds = parquet_sink(preds, job_path(spark, root, "als_holdout_predictions", "predictions"))
     mu = train.agg(F.avg("rating").alias("_mu"))
     e, e0 = F.col("rating") - F.col("prediction"), F.col("rating") - F.col("_mu")
     scored = preds.crossJoin(F.broadcast(mu)).agg(
@@ -433,7 +435,7 @@ def als_holdout_predictions(spark: SparkSession, root: str) -> DataFrame:
     )
     from kestrel.sources.sinks import metrics_sink
 
-    metrics_sink(metrics, job_path(spark, "als_holdout_predictions", "metrics"))
+    metrics_sink(metrics, job_path(spark, root, "als_holdout_predictions", "metrics"))
     return preds
 
 
@@ -451,7 +453,7 @@ def als_grid_search_resumable(spark: SparkSession, root: str, results_path: str
     validating on a keyed fifth of them; each finished setting is appended to
     a results table, settings already recorded are skipped on restart, and the
     best setting is refitted on all training rows to write test predictions."""
-    path = results_path or job_path(spark, "als_grid_search_resumable", "results")
+    path = results_path or job_path(spark, root, "als_grid_search_resumable", "results")
     train, test = load_split(spark, root)
     tuning = train.filter(F.pmod(F.col("user_id"), F.lit(10)) == 0)
     # For these users (user_id*17 + movie_id) mod 5 picks exactly the pairs that
@@ -484,7 +486,7 @@ def als_grid_search_resumable(spark: SparkSession, root: str, results_path: str
     model = rec.fit_als(train, b["rank"], b["max_iter"], b["reg_param"])
     parquet_sink(
         rec.als_predict(model, test).select("user_id", "movie_id", "rating", "prediction"),
-        job_path(spark, "als_grid_search_resumable", "best_predictions"),
+        job_path(spark, root, "als_grid_search_resumable", "best_predictions"),
     )
     flag = best.select("rank", "reg_param", "max_iter", F.lit(True).alias("best"))
     return results.join(flag, ["rank", "reg_param", "max_iter"], "left").select(
@@ -535,7 +537,7 @@ def compare_models_report(spark: SparkSession, root: str) -> DataFrame:
     )
     from kestrel.sources.sinks import metrics_sink
 
-    return metrics_sink(out, job_path(spark, "compare_models_report", "metrics"))
+    return metrics_sink(out, job_path(spark, root, "compare_models_report", "metrics"))
 
 
 USER_KNN_NEIGHBOURS = 25
@@ -567,7 +569,7 @@ def holdout_topn_eval(spark: SparkSession, root: str) -> DataFrame:
     })
     w = Window.partitionBy("user_id").orderBy("_u", "movie_id")
     clean = clean.withColumn("_pos", F.row_number().over(w))
-    clean = parquet_sink(clean, job_path(spark, "holdout_topn_eval", "folds"))
+    clean = parquet_sink(clean, job_path(spark, root, "holdout_topn_eval", "folds"))
     n_items = clean.select("movie_id").distinct().agg(F.count(F.lit(1)).alias("_items"))
     per_fold = []
     for f in range(N_FOLDS):

@@ -50,7 +50,7 @@ def annual_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def payroll_clean(spark: SparkSession, root: str) -> DataFrame:
     typed = typed_payroll(read_table(spark, root, "payroll"))
-    return parquet_sink(typed, job_path(spark, "payroll_clean", "payroll"))
+    return parquet_sink(typed, job_path(spark, root, "payroll_clean", "payroll"))
 
 
 def payroll_agency_report(spark: SparkSession, root: str) -> DataFrame:

@@ -46,11 +46,11 @@ def restaurants(spark: SparkSession, root: str) -> DataFrame:
 def restaurant_reviews_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Keep reviews of restaurants, drop repeats, parse dates; write the review
     and restaurant tables for later jobs."""
-    rest = parquet_sink(restaurants(spark, root), job_path(spark, "restaurant_reviews_ingest", "restaurants"))
+    rest = parquet_sink(restaurants(spark, root), job_path(spark, root, "restaurant_reviews_ingest", "restaurants"))
     rv = distinct_reviews(spark, root).join(rest.select("business_id"), "business_id", "left_semi").select(
         "review_id", "user_id", "business_id", "stars", parse_utc_timestamp("review_date").alias("review_ts")
     )
-    return parquet_sink(rv, job_path(spark, "restaurant_reviews_ingest", "reviews"))
+    return parquet_sink(rv, job_path(spark, root, "restaurant_reviews_ingest", "reviews"))
 
 
 def restaurant_tag_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -241,7 +241,7 @@ def review_model_cross_validation(spark: SparkSession, root: str) -> DataFrame:
     ratings = hashed_int_id(ratings, "business_id", "_bid").withColumn(
         "fold", keyed_bucket(FOLD_SEED, N_FOLDS, "user_id", "business_id")
     )
-    ratings = parquet_sink(ratings, job_path(spark, "review_model_cross_validation", "folds"))
+    ratings = parquet_sink(ratings, job_path(spark, root, "review_model_cross_validation", "folds"))
     per_fold = []
     for f in range(N_FOLDS):
         train, test = ratings.filter(F.col("fold") != f), ratings.filter(F.col("fold") == f)
@@ -255,7 +255,7 @@ def review_model_cross_validation(spark: SparkSession, root: str) -> DataFrame:
             per_fold.append(df.agg(F.sqrt(F.avg(e * e)).alias("rmse"), F.avg(F.abs(e)).alias("mae")).select(
                 F.lit(name).alias("model"), F.lit(f).alias("fold"), "rmse", "mae"))
     folds = reduce(lambda a, b: a.unionByName(b), per_fold)
-    folds = metrics_sink(folds, job_path(spark, "review_model_cross_validation", "fold_metrics"))
+    folds = metrics_sink(folds, job_path(spark, root, "review_model_cross_validation", "fold_metrics"))
     summary = folds.groupBy("model").agg(
         F.avg("rmse").alias("rmse_mean"), F.stddev_pop("rmse").alias("rmse_sd"),
         F.avg("mae").alias("mae_mean"), F.stddev_pop("mae").alias("mae_sd"),

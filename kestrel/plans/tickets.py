@@ -33,7 +33,7 @@ def records(spark: SparkSession, root: str) -> DataFrame:
 
 def ticket_intervals(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild and write one service record per ticket."""
-    return parquet_sink(records(spark, root), job_path(spark, "ticket_intervals", "records"))
+    return parquet_sink(records(spark, root), job_path(spark, root, "ticket_intervals", "records"))
 
 
 def ticket_stage_durations(spark: SparkSession, root: str) -> DataFrame:

@@ -39,8 +39,21 @@ def output_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def job_path(spark: SparkSession, job: str, table: str) -> str:
-    return f"{output_root(spark)}/kestrel/{job}/{table}"
+def input_tag(root: str) -> str:
+    """Short, stable folder name for an input location: its last path part and
+    a hash of the whole path, so outputs of different inputs never mix."""
+    import hashlib
+
+    clean = root.rstrip("/")
+    base = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in clean.rsplit("/", 1)[-1]) or "root"
+    return f"{base}-{hashlib.sha1(clean.encode()).hexdigest()[:10]}"
+
+
+def job_path(spark: SparkSession, root: str, job: str, table: str) -> str:
+    """Output location of one table of one job run on the inputs in ``root``.
+    Outputs, checkpoints and resumable state are kept per input location, so
+    a rerun on the same inputs resumes and a run on other inputs starts fresh."""
+    return f"{output_root(spark)}/kestrel/{input_tag(root)}/{job}/{table}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -61,6 +74,7 @@ __all__ = [
     "table_path",
     "output_root",
     "job_path",
+    "input_tag",
     "path_exists",
     "local_path",
 ]

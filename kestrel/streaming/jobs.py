@@ -81,7 +81,7 @@ def compact_upserted(spark: SparkSession, target: str, compacted: str) -> DataFr
 
 
 def ratings_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
-    base = job_path(spark, "ratings_stream_upsert", "")
+    base = job_path(spark, root, "ratings_stream_upsert", "")
     target, quarantine, checkpoint = f"{base}target", f"{base}quarantine", f"{base}checkpoint"
     movies = spark.read.parquet(f"{root.rstrip('/')}/movies.parquet").select("movie_id")
     stream = table_stream(spark, root, "ratings", RATINGS_SCHEMA)
@@ -107,7 +107,7 @@ def ratings_daily_stream_counts(spark: SparkSession, root: str) -> DataFrame:
     Exact repeats are removed by streaming deduplication over the whole row;
     no watermark is set, so rows with old timestamps still count in their
     own day.  Update mode emits each touched day's full aggregate."""
-    base = job_path(spark, "ratings_daily_stream_counts", "")
+    base = job_path(spark, root, "ratings_daily_stream_counts", "")
     out, checkpoint = f"{base}days", f"{base}checkpoint"
     stream = table_stream(spark, root, "ratings", RATINGS_SCHEMA)
     daily = (
@@ -125,7 +125,7 @@ def ticket_hourly_stream_counts(spark: SparkSession, root: str) -> DataFrame:
     """Arrivals and completions per hour and level, updated per micro-batch;
     exact repeated rows are dropped within the stream and late rows count in
     their own hour."""
-    base = job_path(spark, "ticket_hourly_stream_counts", "")
+    base = job_path(spark, root, "ticket_hourly_stream_counts", "")
     out, checkpoint = f"{base}hours", f"{base}checkpoint"
     stream = table_stream(spark, root, "ticket_log", TICKET_SCHEMA)
     hourly = (

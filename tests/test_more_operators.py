@@ -34,8 +34,8 @@ def test_lookup_and_name_match_joins(spark):
 
 def test_reload_table_numbers_rows_and_lists_views(spark, tmp_path):
     df = spark.createDataFrame([("b",), ("a",), ("c",)], "name string")
-    out = catalog.reload_table(spark, "kestrel_test", "people", df, id_col="person_id", id_order=["name"],
-                               location=str(tmp_path / "wh"))
+    out = catalog.reload_table(spark, "kestrel_test", "people", df, str(tmp_path / "wh"), id_col="person_id",
+                               id_order=["name"])
     assert sorted((r.name, r.person_id) for r in out.collect()) == [("a", 1), ("b", 2), ("c", 3)]
     views = catalog.sql_views(spark, {"people_view": "SELECT * FROM kestrel_test.people WHERE person_id > 1"})
     assert "people_view" in {r.name for r in views.collect()}
