@@ -52,3 +52,12 @@ def at_time_ntz(date_col, hour: int, minute: int = 0) -> Column:
 def is_weekend_code(col) -> Column:
     """Day codes 1 (Sunday) and 7 (Saturday) are the weekend."""
     return _c(col).isin(1, 7)
+
+
+def calendar_features(col) -> dict[str, Column]:
+    """Start of year, day of year offset (0 on 1 January), day-of-week code
+    (1 = Sunday) and weekend flag of a date column."""
+    c = _c(col)
+    start = F.trunc(c, "year")
+    dow = F.dayofweek(c)
+    return {"year_start": start, "day_offset": F.datediff(c, start), "day_of_week": dow, "weekend": is_weekend_code(dow)}

@@ -89,3 +89,22 @@ def shape_summary(df: DataFrame, col: str, keys=()) -> DataFrame:
         F.avg(F.when(inside, F.col("_x"))).alias("trimmed_mean"),
         (F.lit(1.4826) * F.median(F.abs(F.col("_x") - F.col("_med")))).alias("mad"),
     ).select(*keys, "n", "trimmed_mean", "mad", "skew", "kurtosis", "se")
+
+
+def global_agg(df: DataFrame, col: str) -> DataFrame:
+    """Count, sum, mean, min and max of a column over the whole table."""
+    return df.agg(
+        F.count(col).alias("n"), F.sum(col).alias("sum"), F.avg(col).alias("mean"), F.min(col).alias("min"), F.max(col).alias("max")
+    )
+
+
+def count_distinct(df: DataFrame, cols: list[str], keys=()) -> DataFrame:
+    """Exact distinct counts of each column, overall or per group."""
+    aggs = [F.count_distinct(c).alias(f"n_{c}") for c in cols]
+    return df.groupBy(*_cols(keys)).agg(*aggs) if keys else df.agg(*aggs)
+
+
+def explode_counts(df: DataFrame, col: str, name: str = "value") -> DataFrame:
+    """Frequency of each element of a list column (an element repeated in one
+    list counts each time)."""
+    return df.select(F.explode(col).alias(name)).groupBy(name).agg(F.count(F.lit(1)).alias("n"))

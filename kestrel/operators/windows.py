@@ -137,3 +137,17 @@ def global_row_index(df: DataFrame, order, name: str = "row_id") -> DataFrame:
         .withColumn(name, (F.col("_off") + local).cast("long"))
         .drop("_pid", "_mono", "_off")
     )
+
+
+def ytd_average(df: DataFrame, key: str, date: str, value: str) -> DataFrame:
+    """One row per key: the mean of ``value`` since 1 January of the year of
+    the key's latest ``date`` (not a running mean).  The latest date comes
+    from an aggregate joined back, not from a window over the key's rows."""
+    latest = df.groupBy(key).agg(F.max(date).alias("_latest"))
+    start = F.trunc(F.col("_latest"), "year")
+    return (
+        df.join(latest, key)
+        .filter(F.col(date) >= start)
+        .groupBy(key, F.year("_latest").alias("year"))
+        .agg(F.count(value).alias("n"), F.avg(value).alias("ytd_mean"))
+    )

@@ -87,3 +87,22 @@ def test_spearman_and_shape_summary(spark):
     assert stats.spearman(df, "x", "y", bucket_width=3.0).first().rho == pytest.approx(want)
     s = aggregates.shape_summary(df, "x").first()
     assert s.n == 10 and s.mad == pytest.approx(1.4826 * np.median(np.abs(np.array(xs) - np.median(xs))))
+
+
+def test_small_aggregates_and_calendar(spark):
+    import datetime as dt
+
+    from kestrel.functions.dates import calendar_features
+    from kestrel.operators.windows import ytd_average
+
+    df = spark.createDataFrame([(1, dt.date(2023, 12, 31), 2.0), (1, dt.date(2024, 1, 2), 4.0), (1, dt.date(2024, 3, 1), 6.0),
+                                (2, dt.date(2022, 5, 5), 1.0)], "k int, d date, v double")
+    ytd = {r.k: (r.year, r.n, r.ytd_mean) for r in ytd_average(df, "k", "d", "v").collect()}
+    assert ytd == {1: (2024, 2, 5.0), 2: (2022, 1, 1.0)}
+    g = aggregates.global_agg(df, "v").first()
+    assert (g.n, g.sum, g.min, g.max) == (4, 13.0, 1.0, 6.0)
+    assert aggregates.count_distinct(df, ["k", "d"]).first().n_k == 2
+    feats = df.select(*[c.alias(n) for n, c in calendar_features("d").items()]).filter("k = 1").orderBy("d").first()
+    assert (feats.day_offset, feats.day_of_week, feats.weekend) == (364, 1, True)
+    lists = spark.createDataFrame([(["a", "b"],), (["a"],)], "tags array<string>")
+    assert {r.value: r.n for r in aggregates.explode_counts(lists, "tags").collect()} == {"a": 2, "b": 1}
