@@ -19,7 +19,7 @@ from kestrel.operators import recommend as rec
 from kestrel.operators.cleaning import dedupe_latest
 from kestrel.operators.windows import moving_average, streak_lengths
 from kestrel.sources.sinks import convert_once, parquet_sink
-from kestrel.sources.tables import job_path, read_table
+from kestrel.sources.tables import input_version, job_path, materialize, read_table
 
 RATINGS_SCHEMA = "user_id long, movie_id long, rating float, ts long"
 LIKE = 4.0
@@ -84,7 +84,13 @@ def with_split(clean: DataFrame) -> DataFrame:
 
 
 def load_clean(spark: SparkSession, root: str) -> DataFrame:
-    return clean_ratings(read_table(spark, root, "ratings"), read_table(spark, root, "movies"))
+    """The clean ratings of the tables in ``root``, computed once per version
+    of the raw ratings and movies and then read back by every job, so the
+    dedupe of the largest table is not repeated for each branch of a plan."""
+    version = input_version(spark, root, ["ratings", "movies"])
+    path = job_path(spark, root, "clean_ratings", f"v{version}")
+    clean = clean_ratings(read_table(spark, root, "ratings"), read_table(spark, root, "movies"))
+    return materialize(spark, clean, path)
 
 
 def load_split(spark: SparkSession, root: str):

@@ -78,3 +78,44 @@ __all__ = [
     "path_exists",
     "local_path",
 ]
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def input_version(spark: SparkSession, root: str, names: list[str]) -> str:
+    """A short tag that changes whenever one of the named input tables
+    changes (size and modification time of every file below it)."""
+    import hashlib
+
+    parts = []
+    for name in names:
+        jpath, fs = _fs(spark, table_path(root, name))
+        files = fs.listFiles(jpath, True)
+        while files.hasNext():
+            st = files.next()
+            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:12]
+
+
+def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` once and read it back; when the path already
+    holds a finished copy it is reused.  The copy is written to a fresh
+    sibling folder and renamed into place, so concurrent writers never leave a
+    partial table behind."""
+    import uuid
+
+    done, fs = _fs(spark, path)
+    if not fs.exists(done):
+        staging = f"{path}.staging-{uuid.uuid4().hex}"
+        df.write.mode("overwrite").parquet(staging)
+        src, _ = _fs(spark, staging)
+        if not fs.rename(src, done):
+            if not fs.exists(done):
+                raise OSError(f"could not move {staging} to {path}")
+            # another writer finished first: drop the copy this call made
+            fs.delete(src, True)
+    return spark.read.parquet(path)
