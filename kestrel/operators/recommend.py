@@ -632,20 +632,27 @@ def co_rated_pairs(ratings: DataFrame, user="user_id", item="movie_id", value="r
     return cold_pairs.select(*cols).unionByName(hot_pairs.select(*cols))
 
 
-def item_cosine_common(train: DataFrame, user="user_id", item="movie_id", rating="rating") -> DataFrame:
-    """Cosine between items over their common raters only: the sums in the
-    numerator and in both norms run over users who rated both items.  Pairs
-    come from ``co_rated_pairs`` (hot users salted); the measure is symmetric,
-    so each unordered pair is aggregated once and then mirrored."""
+def item_cosine_half(train: DataFrame, user="user_id", item="movie_id", rating="rating") -> DataFrame:
+    """Cosine between items over their common raters only (the sums in the
+    numerator and in both norms run over users who rated both items), one
+    row per unordered pair ``i < j``.  Pairs come from ``co_rated_pairs``."""
     co = co_rated_pairs(train, user, item, rating)
-    half = co.groupBy("i", "j").agg(
+    return co.groupBy("i", "j").agg(
         (F.sum(F.col("ri") * F.col("rj")) / (F.sqrt(F.sum(F.col("ri") ** 2)) * F.sqrt(F.sum(F.col("rj") ** 2)))).alias("sim")
     )
-    # both orientations from one aggregation (a union would compute it twice)
+
+
+def mirror_pairs(half: DataFrame) -> DataFrame:
+    """Both orientations of a symmetric ``(i, j, sim)`` table, from one pass."""
     both = F.array(F.struct(F.col("i").alias("a"), F.col("j").alias("b")), F.struct(F.col("j").alias("a"), F.col("i").alias("b")))
     return half.select(F.explode(both).alias("_p"), "sim").select(F.col("_p.a").alias("i"), F.col("_p.b").alias("j"), "sim")
 
 
+def item_cosine_common(train: DataFrame, user="user_id", item="movie_id", rating="rating") -> DataFrame:
+    """``item_cosine_half`` in both orientations."""
+    return mirror_pairs(item_cosine_half(train, user, item, rating))
+
+
 def item_knn_predict(train: DataFrame, pairs: DataFrame, k: int = 20, user="user_id", item="movie_id", rating="rating",
                      sims: DataFrame | None = None) -> DataFrame:
     """Weighted mean of the user's ratings of the ``k`` most similar items they
