@@ -161,16 +161,6 @@ def rating_errors(preds: DataFrame, actual: str = "rating", predicted: str = "pr
 # --------------------------------------------------------------------------
 
 
-def _check_item_table(items: DataFrame, limit: int = MAX_BROADCAST_ITEMS) -> int:
-    n = items.count()
-    if n > limit:
-        raise ValueError(
-            f"item table has {n} rows, above the broadcast bound {limit}; "
-            "score it in chunks with unseen_top_n(..., chunk=...)"
-        )
-    return n
-
-
 def unseen_top_n(
     users: DataFrame,
     seen: DataFrame,

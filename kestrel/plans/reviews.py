@@ -110,9 +110,9 @@ def item_item_recommend_restaurants(spark: SparkSession, root: str) -> DataFrame
     """Unseen businesses scored by ``sum sim(b, c) r(u, b) / sum r(u, b)``."""
     ratings = _ratings(spark, root)
     sims = business_similarity(ratings)
-    both = sims.select(F.col("business_a").alias("b"), F.col("business_b").alias("c"), "similarity").unionByName(
-        sims.select(F.col("business_b").alias("b"), F.col("business_a").alias("c"), "similarity")
-    )
+    both = rec.mirror_pairs(
+        sims.select(F.col("business_a").alias("i"), F.col("business_b").alias("j"), F.col("similarity").alias("sim"))
+    ).select(F.col("i").alias("b"), F.col("j").alias("c"), F.col("sim").alias("similarity"))
     totals = ratings.groupBy("user_id").agg(F.sum("r").alias("_tot"))
     contrib = ratings.join(both, F.col("business_id") == F.col("b")).groupBy("user_id", F.col("c").alias("business_id")).agg(
         F.sum(F.col("similarity") * F.col("r")).alias("_s")
