@@ -771,3 +771,70 @@ def user_knn_recommend(ratings: DataFrame, nn: int, n: int, user="user_id", item
     return pred.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= n).select(
         user, "rank", item, "prediction"
     )
+
+
+def sparse_cosine_top_n(profiles: DataFrame, items: DataFrame, seen: DataFrame, n: int, user: str = "user_id",
+                        item: str = "business_id", index: str = "idx", value: str = "value",
+                        chunk: int = MAX_BROADCAST_ITEMS, decimals: int = 9) -> DataFrame:
+    """Best ``n`` unseen items per user by cosine between sparse vectors given
+    as long rows: ``profiles (user, index, value)`` and ``items (item, index,
+    value)``.  Only positive scores are kept; ties go to the smaller item id.
+
+    Item vectors are normalised and shipped to tasks in chunks of at most
+    ``chunk`` items; each user's vector and seen list are scored in Arrow
+    batches with one matrix product, so no user-by-item rows are formed."""
+    spark = profiles.sparkSession
+    width = int(items.agg(F.max(index)).first()[0]) + 1
+    users = profiles.groupBy(user).agg(F.collect_list(F.struct(F.col(index).cast("int").alias("_i"),
+                                                               F.col(value).cast("double").alias("_v"))).alias("_vec"))
+    seen_lists = seen.groupBy(user).agg(F.collect_list(F.col(item)).alias("_seen"))
+    batch = users.join(seen_lists, user, "left")
+    item_ids = items.select(item).distinct()
+    total = item_ids.count()
+    n_chunks = max(1, math.ceil(total / chunk))
+    id_type = items.schema[item].dataType.simpleString()
+    parts = []
+    for c in range(n_chunks):
+        part = items if n_chunks == 1 else items.filter(F.pmod(F.xxhash64(item), F.lit(n_chunks)) == c)
+        pdf = part.select(item, F.col(index).cast("int").alias("_i"), F.col(value).cast("double").alias("_v")).toPandas()
+        ids, rows = np.unique(pdf[item].to_numpy(), return_inverse=True)
+        mat = np.zeros((len(ids), width))
+        mat[rows, pdf["_i"].to_numpy()] = pdf["_v"].to_numpy()
+        norms = np.linalg.norm(mat, axis=1)
+        mat = np.divide(mat, norms[:, None], out=np.zeros_like(mat), where=norms[:, None] > 0)
+        bc = spark.sparkContext.broadcast((ids, mat.T.copy()))
+
+        def score(iterator, bc=bc):
+            ids_, mat_t = bc.value
+            for frame in iterator:
+                if len(frame) == 0 or len(ids_) == 0:
+                    continue
+                q = np.zeros((len(frame), mat_t.shape[0]))
+                for row, vec in enumerate(frame["_vec"]):
+                    for e in vec:
+                        q[row, e["_i"]] += e["_v"]
+                qn = np.linalg.norm(q, axis=1)
+                q = np.divide(q, qn[:, None], out=np.zeros_like(q), where=qn[:, None] > 0)
+                sims = np.round(q @ mat_t, decimals)
+                out = {user: [], "rank": [], item: [], "score": []}
+                for row, (u, seen_ids) in enumerate(zip(frame[user], frame["_seen"])):
+                    s = sims[row]
+                    keep = s > 0
+                    if seen_ids is not None and len(seen_ids):
+                        keep &= ~np.isin(ids_, np.asarray(seen_ids, dtype=ids_.dtype))
+                    cid, cs = ids_[keep], s[keep]
+                    order = np.lexsort((cid, -cs))[:n]
+                    out[user] += [u] * len(order)
+                    out["rank"] += list(range(1, len(order) + 1))
+                    out[item] += cid[order].tolist()
+                    out["score"] += cs[order].tolist()
+                yield pd.DataFrame(out).astype({"rank": "int32", "score": "float64"})
+
+        parts.append(batch.mapInPandas(score, f"{user} {profiles.schema[user].dataType.simpleString()}, rank int, {item} {id_type}, score double"))
+    merged = parts[0]
+    for p in parts[1:]:
+        merged = merged.unionByName(p)
+    if n_chunks == 1:
+        return merged
+    w = Window.partitionBy(user).orderBy(F.desc("score"), F.asc(item))
+    return merged.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= n)

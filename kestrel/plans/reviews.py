@@ -124,20 +124,27 @@ def item_item_recommend_restaurants(spark: SparkSession, root: str) -> DataFrame
 
 def content_recommend_restaurants(spark: SparkSession, root: str) -> DataFrame:
     """Unseen restaurants ranked by cosine between a user's liked-tag profile
-    (mean TF-IDF vector of liked restaurants) and each restaurant's vector."""
+    (mean TF-IDF vector of liked restaurants) and each restaurant's vector.
+
+    Profiles are built with aggregates over ``(user, term)``; the scoring
+    against every restaurant runs in tasks against restaurant vectors shipped
+    in bounded chunks, so users and restaurants sharing a popular tag are
+    never paired as rows."""
+    from kestrel.operators.windows import global_row_index
+
     weights = _tfidf(spark, root)
+    terms = global_row_index(weights.select("term").distinct(), ["term"], "idx").withColumn("idx", F.col("idx") - 1)
+    weights = weights.join(terms, "term")
     reviews = distinct_reviews(spark, root).select("user_id", "business_id", "stars")
     liked = reviews.filter(F.col("stars") >= 4).join(weights.select("business_id").distinct(), "business_id", "left_semi")
     liked = liked.select("user_id", "business_id").distinct()
     n_liked = liked.groupBy("user_id").agg(F.count(F.lit(1)).alias("_k"))
-    profile = liked.join(weights, "business_id").groupBy("user_id", "term").agg(F.sum("weight").alias("_s")).join(
+    profile = liked.join(weights, "business_id").groupBy("user_id", "idx").agg(F.sum("weight").alias("_s")).join(
         n_liked, "user_id"
-    ).select("user_id", "term", (F.col("_s") / F.col("_k")).alias("p"))
-    pnorm = profile.groupBy("user_id").agg(F.sqrt(F.sum(F.col("p") * F.col("p"))).alias("_pn"))
-    dots = profile.join(weights, "term").groupBy("user_id", "business_id").agg(F.sum(F.col("p") * F.col("weight")).alias("_d"))
-    unseen = dots.join(reviews.select("user_id", "business_id").distinct(), ["user_id", "business_id"], "left_anti")
-    scored = unseen.join(pnorm, "user_id").select("user_id", "business_id", (F.col("_d") / F.col("_pn")).alias("score"))
-    return _top_per_user(scored.filter(F.col("score") > 0), 3)
+    ).select("user_id", "idx", (F.col("_s") / F.col("_k")).alias("value"))
+    items = weights.select("business_id", "idx", F.col("weight").alias("value"))
+    seen = reviews.select("user_id", "business_id").distinct()
+    return rec.sparse_cosine_top_n(profile, items, seen, 3, user="user_id", item="business_id")
 
 
 def review_tokens(spark: SparkSession, root: str) -> DataFrame:
