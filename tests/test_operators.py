@@ -304,3 +304,26 @@ def test_user_knn_matches_brute_force(spark):
         for rank, (p, i) in enumerate(best, start=1):
             assert got[(u, rank)][0] == i
             assert got[(u, rank)][1] == pytest.approx(p, abs=1e-6)
+
+
+def test_sparse_cosine_top_n_matches_brute_force(spark):
+    rnd = random.Random(31)
+    users = {f"u{u}": {t: rnd.random() for t in range(6) if rnd.random() < 0.5} for u in range(15)}
+    items = {f"b{i:02d}": {t: rnd.choice([0.3, 0.6]) for t in range(6) if rnd.random() < 0.4} for i in range(25)}
+    seen = [(u, i) for u in users for i in items if rnd.random() < 0.2]
+    prof = spark.createDataFrame([(u, t, v) for u, vec in users.items() for t, v in vec.items()], "user_id string, idx int, value double")
+    itm = spark.createDataFrame([(i, t, v) for i, vec in items.items() for t, v in vec.items()], "business_id string, idx int, value double")
+    sdf = spark.createDataFrame(seen, "user_id string, business_id string")
+    for chunk in (1000, 7):
+        got = {(r.user_id, r.rank): r.business_id for r in recommend.sparse_cosine_top_n(prof, itm, sdf, 3, chunk=chunk).collect()}
+
+        def cos(a, b):
+            dot = sum(a.get(k, 0) * b.get(k, 0) for k in set(a) | set(b))
+            na, nb = math.sqrt(sum(x * x for x in a.values())), math.sqrt(sum(x * x for x in b.values()))
+            return 0.0 if na == 0 or nb == 0 else round(dot / (na * nb), 9)
+
+        for u, vec in users.items():
+            cands = sorted(((cos(vec, iv), i) for i, iv in items.items() if (u, i) not in set(seen) and cos(vec, iv) > 0),
+                           key=lambda t: (-t[0], t[1]))[:3]
+            assert [got.get((u, r)) for r in range(1, len(cands) + 1)] == [i for _, i in cands]
+            assert (u, len(cands) + 1) not in got
