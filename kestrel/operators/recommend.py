@@ -284,17 +284,16 @@ def user_profiles(liked: DataFrame, vectors: DataFrame, min_liked: int, user="us
     """Element-wise mean of the vectors of each user's liked items, for users
     with at least ``min_liked`` liked items that have a vector.
 
-    Vectors are exploded to ``(user, position, value)`` and summed with a hash
-    aggregate, so a user with many likes is combined map-side.
-    """
+    The mean is MLlib's ``Summarizer`` over the joined vectors: a JVM-side
+    aggregate with map-side combining, so no vector is exploded into rows."""
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
+
     joined = liked.select(user, item).join(vectors.select(item, "vector"), item)
-    counts = joined.groupBy(user).agg(F.count(F.lit(1)).alias("n_liked")).filter(F.col("n_liked") >= min_liked)
-    cells = joined.join(counts, user, "left_semi").select(user, F.posexplode("vector").alias("pos", "v"))
-    sums = cells.groupBy(user, "pos").agg(F.sum("v").alias("s"))
-    prof = sums.groupBy(user).agg(F.array_sort(F.collect_list(F.struct("pos", "s"))).alias("_p"))
-    return prof.join(counts, user).select(
-        user, F.transform("_p", lambda x: x["s"] / F.col("n_liked")).alias("profile"), F.col("n_liked").cast("int")
-    )
+    agg = joined.groupBy(user).agg(
+        Summarizer.mean(array_to_vector("vector")).alias("_mean"), F.count(F.lit(1)).alias("n_liked")
+    ).filter(F.col("n_liked") >= min_liked)
+    return agg.select(user, vector_to_array("_mean").alias("profile"), F.col("n_liked").cast("int"))
 
 
 def hybrid_rerank(preds: DataFrame, profiles: DataFrame, vectors: DataFrame, weight: float = 0.7, lo=0.5, hi=5.0,
@@ -532,8 +531,12 @@ def factor_top_n(model, seen: DataFrame, n: int, candidates: DataFrame | None =
             ids_, mat_ = bc.value
             for frame in iterator:
                 out = {user: [], "rank": [], item: [], "score": []}
-                for u, f, seen_ids in zip(frame[user], frame["_uf"], frame["_seen"]):
-                    s = np.round(mat_ @ np.asarray(f, dtype=np.float64), decimals)
+                if len(frame) == 0:
+                    continue
+                # one matrix product per batch: every user of the batch against the chunk
+                scores = np.round(np.vstack(frame["_uf"].to_numpy()).astype(np.float64) @ mat_.T, decimals)
+                for row, (u, seen_ids) in enumerate(zip(frame[user], frame["_seen"])):
+                    s = scores[row]
                     mask = np.ones(len(ids_), dtype=bool)
                     if seen_ids is not None and len(seen_ids):
                         mask &= ~np.isin(ids_, np.asarray(seen_ids, dtype=np.int64))
