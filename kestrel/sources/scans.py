@@ -49,7 +49,7 @@ def json_document_scan(spark: SparkSession, path, schema: StructType | str | Non
 
 def text_lines_scan(spark: SparkSession, path) -> DataFrame:
     """One row per line with its file and 1-based line number; files are read in parallel."""
-    whole = spark.read.option("wholetext", True).text(path).withColumn("file", F.input_file_name())
+    whole = spark.read.text(path, wholetext=True).withColumn("file", F.input_file_name())
     return whole.select(
         "file",
         F.posexplode(F.split(F.regexp_replace("value", "\r\n", "\n"), "\n")).alias("pos", "line"),
