@@ -247,3 +247,14 @@ def next_scheduled_slot(ts: Column, hours: list[int]) -> Column:
     tomorrow = at_time_ntz(F.date_add(d, 1), min(hours))
     cands = F.array(*today, tomorrow)
     return F.array_min(F.filter(cands, lambda x: x > ts))
+
+
+def running_occupancy(events: DataFrame, key: str, order: list, state: str, states: list[str]) -> DataFrame:
+    """For every event of an entity, in order: the share of the entity's events
+    so far (this one and the first included) spent in each listed state.
+    Windows run per entity, so a long-lived entity's history is its own group."""
+    ordered = Window.partitionBy(key).orderBy(*order)
+    upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    step = F.row_number().over(ordered)
+    shares = {f"share_{s}": F.sum((F.col(state) == s).cast("int")).over(upto) / step for s in states}
+    return events.withColumn("step", step).withColumns(shares)

@@ -327,3 +327,11 @@ def test_sparse_cosine_top_n_matches_brute_force(spark):
                            key=lambda t: (-t[0], t[1]))[:3]
             assert [got.get((u, r)) for r in range(1, len(cands) + 1)] == [i for _, i in cands]
             assert (u, len(cands) + 1) not in got
+
+
+def test_running_occupancy(spark):
+    rows = [(1, 1, "a"), (1, 2, "b"), (1, 3, "a"), (1, 4, "a"), (2, 1, "b")]
+    df = spark.createDataFrame(rows, "k int, t int, s string")
+    got = {(r.k, r.step): (r.share_a, r.share_b) for r in eventlog.running_occupancy(df, "k", ["t"], "s", ["a", "b"]).collect()}
+    assert got[(1, 1)] == (1.0, 0.0) and got[(1, 2)] == (0.5, 0.5)
+    assert got[(1, 4)] == (0.75, 0.25) and got[(2, 1)] == (0.0, 1.0)
