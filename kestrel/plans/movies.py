@@ -121,9 +121,11 @@ def ratings_constraint_report(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("rating").isNotNull() & ~valid_rating("rating")).alias("bad_rating"),
         F.count_if(F.col("_known").isNull()).alias("unknown_movie"),
     )
-    distinct_rows = ratings.distinct().agg(F.count(F.lit(1)).alias("_distinct_rows"))
-    distinct_pairs = ratings.select("user_id", "movie_id").distinct().agg(F.count(F.lit(1)).alias("_distinct_pairs"))
-    one = per_rule.crossJoin(distinct_rows).crossJoin(distinct_pairs)
+    # one shuffle of the raw rows gives both distinct counts: distinct pairs are
+    # the groups, distinct rows the distinct (rating, ts) structs within them
+    per_pair = ratings.groupBy("user_id", "movie_id").agg(F.count_distinct(F.struct("rating", "ts")).alias("_rows"))
+    distinct = per_pair.agg(F.count(F.lit(1)).alias("_distinct_pairs"), F.sum("_rows").alias("_distinct_rows"))
+    one = per_rule.crossJoin(distinct)
     rules = [
         ("null_rating", F.col("null_rating")),
         ("bad_rating", F.col("bad_rating")),
