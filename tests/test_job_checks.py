@@ -155,3 +155,17 @@ def test_density_grid_by_brute_force(spark, sf001):
         near = (np.abs(dx) <= 0.2 + 1e-9) & (np.abs(dy) <= 0.2 + 1e-9)
         want = np.exp(-(dx[near] ** 2 + dy[near] ** 2) / (2 * h * h)).sum() / (2 * math.pi * h * h * n)
         assert g.density == pytest.approx(want, rel=1e-6)
+
+
+def test_null_profile_matches_arrow(spark, data_root):
+    import pyarrow.parquet as pq
+
+    from kestrel.plans import quality
+
+    root = f"{data_root}/odd"
+    got = {(r.table_name, r.column_name): (r.n_rows, r.n_null) for r in quality.table_null_profile(spark, root).collect()}
+    for table in quality.RAW_TABLES:
+        t = pq.read_table(f"{root}/{table}.parquet")
+        for col in t.column_names:
+            # nulls as stored; NaN and empty strings are values
+            assert got[(table, col)] == (t.num_rows, t.column(col).null_count), (table, col)
