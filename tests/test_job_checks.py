@@ -169,3 +169,28 @@ def test_null_profile_matches_arrow(spark, data_root):
         for col in t.column_names:
             # nulls as stored; NaN and empty strings are values
             assert got[(table, col)] == (t.num_rows, t.column(col).null_count), (table, col)
+
+
+def test_survey_regression_matches_sandwich(spark, sf001):
+    d = _table(sf001, "diet_survey")
+    d = d[d.total_kcal.notna() & (d.weight_day1 > 0) & d.special_diet.notna()].reset_index(drop=True)
+    levels = sorted(d.special_diet.unique())
+    x = np.column_stack([np.ones(len(d)), d.age, (d.gender == "Male").astype(float)]
+                        + [(d.special_diet == lv).astype(float) for lv in levels[1:]])
+    y, w = d.total_kcal.to_numpy(), d.weight_day1.to_numpy()
+    xtwx = x.T @ (x * w[:, None])
+    beta = np.linalg.solve(xtwx, x.T @ (w * y))
+    scores = x * (w * (y - x @ beta))[:, None]
+    meat = np.zeros((x.shape[1], x.shape[1]))
+    totals = pd.DataFrame(scores).groupby([d.sdmvstra, d.sdmvpsu]).sum()
+    for _, grp in totals.groupby(level=0):
+        nh = len(grp)
+        if nh > 1:
+            dev = grp.to_numpy() - grp.to_numpy().mean(axis=0)
+            meat += nh / (nh - 1) * dev.T @ dev
+    inv = np.linalg.inv(xtwx)
+    se = np.sqrt(np.diag(inv @ meat @ inv))
+    got = {r.term: r for r in survey.kcal_survey_regression(spark, sf001).collect()}
+    for i, name in enumerate(["intercept", "age", "Male"] + levels[1:]):
+        assert got[name].estimate == pytest.approx(beta[i], rel=1e-6)
+        assert got[name].std_error == pytest.approx(se[i], rel=1e-6)
