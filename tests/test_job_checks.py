@@ -194,3 +194,40 @@ def test_survey_regression_matches_sandwich(spark, sf001):
     for i, name in enumerate(["intercept", "age", "Male"] + levels[1:]):
         assert got[name].estimate == pytest.approx(beta[i], rel=1e-6)
         assert got[name].std_error == pytest.approx(se[i], rel=1e-6)
+
+
+def _latest_inspections(root):
+    d = _table(root, "inspections").drop_duplicates()
+    d = d[d.inspection_date != "01/01/1900"].copy()
+    d["visit"] = pd.to_datetime(d.inspection_date, format="%m/%d/%Y")
+    return d
+
+
+def test_chi_square_and_rank_sum_by_hand(spark, sf001):
+    from kestrel.plans import inspections
+
+    d = _latest_inspections(sf001)
+    graded = d[d.grade.isin(["A", "B", "C"])].sort_values(["camis", "visit", "grade"])
+    latest = graded.groupby("camis").tail(1)
+    boros = ["Bronx", "Brooklyn", "Manhattan", "Queens", "Staten Island"]
+    tab = pd.crosstab(latest[latest.boro.isin(boros)].boro, latest[latest.boro.isin(boros)].grade).reindex(
+        index=boros, columns=["A", "B", "C"], fill_value=0).to_numpy(dtype=float)
+    exp = tab.sum(1, keepdims=True) * tab.sum(0, keepdims=True) / tab.sum()
+    stat = float(np.where(exp > 0, (tab - exp) ** 2 / np.where(exp > 0, exp, 1), 0).sum())
+    dof = ((tab.sum(1) > 0).sum() - 1) * ((tab.sum(0) > 0).sum() - 1)
+    r = inspections.grade_boro_chi_square(spark, sf001).first()
+    assert (r.n, r.df) == (int(tab.sum()), dof)
+    assert r.statistic == pytest.approx(stat) and r.p_value == pytest.approx(D.chi2_sf(stat, dof))
+
+    last = d.groupby("camis").visit.transform("max")
+    on_latest = d[d.visit == last].groupby("camis").agg(score=("score", "max"), boro=("boro", "max")).dropna(subset=["score"])
+    both = on_latest[on_latest.boro.isin(["Manhattan", "Brooklyn"])]
+    ranks = both.score.rank(method="average")
+    n1, n2 = int((both.boro == "Manhattan").sum()), int((both.boro == "Brooklyn").sum())
+    w = ranks[both.boro == "Manhattan"].sum() - n1 * (n1 + 1) / 2
+    t = both.score.value_counts().to_numpy(dtype=float)
+    n = n1 + n2
+    sigma = math.sqrt(n1 * n2 / 12 * ((n + 1) - (t**3 - t).sum() / (n * (n - 1))))
+    z = (w - n1 * n2 / 2 - math.copysign(0.5, w - n1 * n2 / 2)) / sigma
+    r = inspections.score_rank_sum_test(spark, sf001).first()
+    assert (r.n1, r.n2) == (n1, n2) and r.w == pytest.approx(w) and r.z == pytest.approx(z)
