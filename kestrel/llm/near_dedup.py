@@ -5,6 +5,10 @@ dealt to 128 buckets; a bucket's register keeps the smallest hash as a count
 of leading zeros and four mantissa bits, one byte in all.  Bands of four
 registers propose pairs, the share of equal registers, corrected for chance
 collisions, estimates their similarity, and full sets confirm the links.
+
+Documents of a band that stay unconnected can be many, all alike but not alike
+enough.  They are matched by their rarest shingles instead: two sets that share
+80% of their union share at least one of the rarest fifth of each.
 """
 
 from __future__ import annotations
@@ -23,6 +27,10 @@ REGISTERS = 128
 LONGS = REGISTERS // 8
 CHANCE = 0.03
 """Share of registers of unrelated sets that agree by chance."""
+ERRORS = 4.5
+"""Standard errors by which an estimate may fall short before a pair is dropped."""
+FREQUENCIES = 1 << 20
+"""Counters for how many documents hold a shingle; they order shingles by rarity."""
 
 
 def shingle_sets(column, words: int):
@@ -72,12 +80,12 @@ def registers(shingles: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_a`` and ``set_b`` (hashes of the whole set)
-    and ``registers`` (eight to a long) of each text."""
+    """``doc_id``, ``n_shingles``, ``set_a`` and ``set_b`` (hashes of the whole set),
+    ``registers`` (eight to a long) and ``bits``, the last bit of each register."""
 
     def sign(batches):
         for batch in batches:
-            sizes, a, b, packed = [], [], [], []
+            sizes, a, b, packed, bits = [], [], [], [], []
             for shingles, owner, n in shingle_sets(batch.column(1), words):
                 edges = np.searchsorted(owner, np.arange(n + 1))
                 sizes.append(np.diff(edges))
@@ -85,16 +93,19 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
                     total = np.zeros(len(shingles) + 1, np.uint64)
                     np.cumsum(mix(shingles + np.uint64(salt)), out=total[1:])
                     out.append(total[edges[1:]] - total[edges[:-1]])
-                packed.append(registers(shingles, owner, n).view(np.int64))
+                found = registers(shingles, owner, n)
+                packed.append(found.view(np.int64))
+                bits.append(np.packbits(found & 1, axis=1).view(np.int64))
             if sizes:
                 longs = pa.array(np.concatenate(packed).ravel())
                 rows = pa.ListArray.from_arrays(pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * LONGS), longs)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(np.concatenate(sizes)), *(pa.array(np.concatenate(x).view(np.int64)) for x in (a, b)), rows],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "registers"],
+                    [batch.column(0), pa.array(np.concatenate(sizes)), *(pa.array(np.concatenate(x).view(np.int64)) for x in (a, b)), rows,
+                     *map(pa.array, np.concatenate(bits).T.copy())],
+                    ["doc_id", "n_shingles", "set_a", "set_b", "registers", "bits_a", "bits_b"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, set_a long, set_b long, registers array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, set_a long, set_b long, registers array<long>, bits_a long, bits_b long")
 
 
 def full_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -125,18 +136,58 @@ def estimated_similarity(a: Column, b: Column) -> Column:
 
 
 def _promising(a: str, b: str, similarity: float) -> Column:
-    """Whether a pair can reach the similarity: sizes allow it, and the
-    estimate isn't six standard errors below (small sets fill few buckets)."""
+    """Whether a pair can reach the similarity: its sizes allow it, and neither
+    the last bits nor the whole registers differ too often (small sets fill few
+    buckets, so their estimates may err more)."""
     small, large = F.least(f"{a}.n_shingles", f"{b}.n_shingles"), F.greatest(f"{a}.n_shingles", f"{b}.n_shingles")
-    error = F.sqrt(F.lit(similarity * (1 - similarity) / 0.6) / F.least(small, F.lit(REGISTERS)))
+    filled = 0.6 * F.least(small, F.lit(REGISTERS))
+    flips = (1 - similarity) / 2
+    flipped = F.bit_count(F.col(f"{a}.bits_a").bitwiseXOR(F.col(f"{b}.bits_a"))) + F.bit_count(F.col(f"{a}.bits_b").bitwiseXOR(F.col(f"{b}.bits_b")))
     estimate = estimated_similarity(F.col(f"{a}.registers"), F.col(f"{b}.registers"))
-    return (small >= similarity * large - 1e-9) & (estimate >= similarity - 6 * error)
+    return (
+        (small >= similarity * large - 1e-9)
+        & (flipped <= REGISTERS * (flips + ERRORS * F.sqrt(flips * (1 - flips) / filled)))
+        & (estimate >= similarity - ERRORS * F.sqrt(similarity * (1 - similarity) / filled))
+    )
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """``doc_id`` and ``shingle``: so many of the rarest shingles of each set that two
+    similar sets must have one in common.  Rarity comes from a table of fixed
+    size, in which shingles may share a counter; any common order would do."""
+
+    def count(batches):
+        total = np.zeros(FREQUENCIES, np.int64)
+        for batch in batches:
+            total += np.bincount(batch.column(0).flatten().to_numpy().view(np.uint64) % np.uint64(FREQUENCIES), minlength=FREQUENCIES)
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["slot", "times"])
+
+    counted = sets.select("shingles").mapInArrow(count, "slot long, times long").groupBy("slot").agg(F.sum("times").alias("times")).toPandas()
+    times = np.zeros(FREQUENCIES, np.int32)
+    times[counted["slot"].to_numpy(np.int64)] = np.minimum(counted["times"].to_numpy(np.int64), 2**31 - 1)
+
+    def rarest(batches):
+        for batch in batches:
+            docs, found = [], []
+            for doc, shingles in zip(batch.column(0).to_numpy(), batch.column(1), strict=True):
+                own = shingles.values.to_numpy()
+                order = np.lexsort((own, times[own.view(np.uint64) % np.uint64(FREQUENCIES)]))
+                found.append(own[order[: len(own) - (percent * len(own) + 99) // 100 + 1]])
+                docs.append(np.full(len(found[-1]), doc))
+            if docs:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(docs)), pa.array(np.concatenate(found))], ["doc_id", "shingle"])
+
+    return sets.select("doc_id", "shingles").mapInArrow(rarest, "doc_id long, shingle long")
+
+
+def sets_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """The full sets of the documents in ``wanted``, written once."""
+    return written(full_sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), words), "shingle-sets")
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = written(full_sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), words), "shingle-sets")
     both = pairs.join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return both.filter(100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
@@ -148,17 +199,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     Documents are linked if their sets share ``percent`` of their union;
     ``component_id`` is the smallest doc_id reachable over links, and that
     document is kept.  Documents with equal sets are first reduced to one.  In
-    each band, all documents are compared with the smallest one; after that
-    only documents of the band that are not yet connected are compared with
-    each other, which loses no link that could join two components, and large
-    groups of copies cost one comparison a copy.  Texts without words are
-    linked with nothing; rows that repeat a doc_id are equal sets.
+    each band, all documents are compared with the smallest one, so large groups
+    of copies cost one comparison a copy.  Documents that look similar to one of
+    another component are then matched by rare shingles, which loses no link
+    that could join two components.  Texts without words are linked with
+    nothing; rows that repeat a doc_id are equal sets.
     """
     signed = written(signatures(docs, words), "signatures")
     sets = signed.filter("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("first_id"))
     sets = written(sets, "distinct-sets")
     single = signed.join(sets.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    single = written(single.select("doc_id", "n_shingles", "registers"), "distinct-signatures")
+    single = written(single.select("doc_id", "n_shingles", "registers", "bits_a", "bits_b"), "distinct-signatures")
     half = F.lit(0xFFFFFFFF)
     bands = single.select("doc_id", F.posexplode(F.flatten(F.transform("registers", lambda x: F.array(
         x.bitwiseAND(half), F.shiftrightunsigned(x, 32)
@@ -171,17 +222,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         return found.filter(_promising("x", "y", percent / 100)).select("a", "b")
 
     stars = bands.filter("leader != doc_id").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = written(confirmed(written(promising(stars), "pairs"), docs, words, percent), "confirmed")
+    stars = written(promising(stars), "pairs")
+    links = written(confirmed(stars, sets_of(docs, stars.select(F.explode(F.array("a", "b")).alias("doc_id")), words), percent), "confirmed")
     joined = components(links)
 
     placed = bands.join(joined, F.col("doc_id") == F.col("node"), "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     open_bands = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     apart = placed.join(open_bands.select("band"), "band").join(single, "doc_id")
-    rest = apart.alias("x").join(
-        apart.alias("y"), (F.col("x.band") == F.col("y.band")) & (F.col("x.component") < F.col("y.component")) & _promising("x", "y", percent / 100)
-    ).select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
-    rest = written(rest.join(written(stars, "stars"), ["a", "b"], "left_anti"), "pairs")
-    more = written(confirmed(rest, docs, words, percent), "confirmed")
+    similar = (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component")) & _promising("x", "y", percent / 100)
+    unsure = written(apart.alias("x").join(apart.alias("y"), similar, "left_semi").select("doc_id", "component", "n_shingles").distinct(), "unsure")
+    full = sets_of(docs, unsure, words)
+    rare = written(rare_shingles(full, percent).join(unsure, "doc_id"), "rare-shingles")
+    crossing = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    rare = rare.join(crossing.select("shingle"), "shingle")
+    fitting = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component")) & (
+        100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles")
+    )
+    rest = rare.alias("x").join(rare.alias("y"), fitting).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+    more = written(confirmed(rest, full, percent), "confirmed")
     if not more.isEmpty():
         joined = components(joined.toDF("a", "b").unionByName(more))
 
