@@ -53,6 +53,8 @@ class PieceModel:
         }
         if any(" " in p.lstrip(" ") or "\n" in p for p in self.pieces):
             raise ValueError("pieces that span several words are not supported")
+        self.begun: dict[str, float | None] = {text[:k]: None for text in self.pieces for k in range(1, len(text))}
+        self.begun.update((text, score) for text, (_, score) in self.pieces.items())
         self.prefix = " " if model.normalizer_spec.add_dummy_prefix else ""
         self.longest = max(map(len, self.pieces))
         self.unknown = min(s for _, s in self.pieces.values()) - 10
@@ -68,6 +70,7 @@ class PieceModel:
 
     def forget(self):
         self.known: dict[str, int] = {}
+        self.searched: dict[tuple[str, int], list[tuple[float, list[int]]]] = {}
         self.ids: list[bytes] = []
         self.scores = np.zeros(1 << 12)
         self.losses = np.zeros(1 << 12)
@@ -75,28 +78,30 @@ class PieceModel:
     def forward(self, word: str) -> tuple[list[float], list[float], list[int]]:
         """Best and second-best score of every prefix, and where the best one's
         last piece starts."""
-        pieces, longest, nowhere = self.pieces, self.longest, -math.inf
-        best, second, back = [0.0], [nowhere], [0]
-        for end in range(1, len(word) + 1):
-            top, next_, at = nowhere, nowhere, end - 1
-            for start in range(max(0, end - longest), end):
-                piece = pieces.get(word[start:end])
-                if piece is None:
-                    if start < end - 1:
+        begun, size = self.begun, len(word)
+        best, second, back = [-math.inf] * (size + 1), [-math.inf] * (size + 1), [0] * (size + 1)
+        best[0] = 0.0
+        for start in range(size):
+            top, next_ = best[start], second[start]
+            for end in range(start + 1, size + 1):
+                cost = begun.get(word[start:end], 0.0)
+                if cost is None or cost == 0.0:
+                    if end == start + 1:  # a character without a piece is spelled in bytes
+                        score = top + self.unknown
+                        if score > best[end]:
+                            best[end], second[end], back[end] = score, max(best[end], next_ + self.unknown), start
+                        elif score > second[end]:
+                            second[end] = score
+                    if cost is None:
                         continue
-                    cost = self.unknown
-                else:
-                    cost = piece[1]
-                score = best[start] + cost
-                if score > top:
-                    top, next_, at = score, top, start
-                elif score > next_:
-                    next_ = score
-                if second[start] + cost > next_:
-                    next_ = second[start] + cost
-            best.append(top)
-            second.append(next_)
-            back.append(at)
+                    break  # no piece begins like this
+                score = top + cost
+                if score > best[end]:
+                    other = next_ + cost
+                    second[end] = other if other > best[end] else best[end]
+                    best[end], back[end] = score, start
+                elif score > second[end]:
+                    second[end] = score
         return best, second, back
 
     def _spelled(self, piece: str) -> list[int]:
@@ -148,23 +153,26 @@ class PieceModel:
             self.forget()
         text = self.prefix + text if text else ""
         words = _WORDS.findall(text) if "  " in text else [w for w in text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") if w] if "\0" not in text else _WORDS.findall(text)
-        known = self.known
-        at = [known[w] if w in known else self._learn(w) for w in words]
-        packed = b"".join([self.ids[i] for i in at])
+        for word in set(words).difference(self.known):
+            self._learn(word)
+        at = list(map(self.known.__getitem__, words))
+        packed = b"".join(map(self.ids.__getitem__, at))
         places = np.array(at, np.int64)
         score = float(self.scores[places].sum())
         losses = self.losses[places]
         near = np.argpartition(losses, n - 2)[: n - 1] if 1 < n <= len(at) else np.arange(len(at) if n > 1 else 0)
         ranked = [(0.0, [])]
         for k in sorted(near[np.isfinite(losses[near])].tolist()):
-            best, *others = self.n_best(words[k], n)
+            if (words[k], n) not in self.searched:
+                self.searched[words[k], n] = self.n_best(words[k], n)
+            best, *others = self.searched[words[k], n]
             before = sum(len(self.ids[i]) for i in at[:k]) // 4
             options = [(0.0, [])] + [(best[0] - s, [(before, len(self.ids[at[k]]) // 4, ids)]) for s, ids in others]
             ranked = heapq.nsmallest(n, ((a + b, x + y) for a, x in ranked for b, y in options), key=lambda r: r[0])
         return packed, [(score - loss, edits) for loss, edits in ranked]
 
     def decode(self, ids) -> str:
-        text = b"".join([self.decoded[i] for i in ids]).decode(errors="replace")
+        text = b"".join(map(self.decoded.__getitem__, ids)).decode(errors="replace")
         return text.removeprefix(self.prefix)
 
 

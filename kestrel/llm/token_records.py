@@ -96,9 +96,9 @@ class WordEncoder:
             else:
                 parts = text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
                 split.append(parts)
-        new = list({part for parts in split for part in parts if part not in known})
+        new = list(set().union(*split).difference(known))
         known.update(zip(new, self._encode(new), strict=True))
-        out = [b"".join([known[part] for part in parts]) for parts in split]
+        out = [b"".join(map(known.__getitem__, parts)) for parts in split]
         for parts in split:
             if len(parts) == 1 and len(parts[0]) > 100:
                 known.pop(parts[0], None)
