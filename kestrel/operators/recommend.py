@@ -402,20 +402,22 @@ def diversity_rerank(candidates: DataFrame, item_sets: DataFrame, n: int = 10, w
     become bit masks so the pool's distance matrix is a few NumPy operations."""
     spark = candidates.sparkSession
     vocab = sorted(r[0] for r in item_sets.select(F.explode("_set")).distinct().collect())
-    if len(vocab) > 62:
-        raise ValueError("item sets drawn from more than 62 labels; use a wider mask")
-    bit = F.create_map(*[x for i, g in enumerate(vocab) for x in (F.lit(g), F.lit(1 << i))])
-    masks = item_sets.select(
-        item, F.aggregate(F.transform("_set", lambda g: bit[g].cast("long")), F.lit(0).cast("long"), lambda acc, x: acc + x).alias("_mask")
-    )
+    words = [vocab[i : i + 62] for i in range(0, len(vocab), 62)] or [[]]
+    names = [f"_mask{i}" for i in range(len(words))]
+
+    def mask(labels):
+        held = [F.when(F.array_contains("_set", g), F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, g in enumerate(labels)]
+        return sum(held, F.lit(0).cast("long"))
+
+    masks = item_sets.select(item, *[mask(labels).alias(name) for labels, name in zip(words, names, strict=True)])
     pool = candidates.join(masks, item, "left").select(
         F.col(user).cast("long").alias(user), F.col("rank").cast("int").alias("rank"), F.col(item).cast("long").alias(item),
-        F.col(score).cast("double").alias(score), F.coalesce("_mask", F.lit(0).cast("long")).alias("_mask"),
+        F.col(score).cast("double").alias(score), *[F.coalesce(name, F.lit(0).cast("long")).alias(name) for name in names],
     )
 
     def pick(items_, scores_, masks_):
-        inter = np.bitwise_count(masks_[:, None] & masks_[None, :]).astype(np.float64)
-        union = np.bitwise_count(masks_[:, None] | masks_[None, :]).astype(np.float64)
+        inter = np.bitwise_count(masks_[:, None] & masks_[None, :]).sum(axis=2, dtype=np.float64)
+        union = np.bitwise_count(masks_[:, None] | masks_[None, :]).sum(axis=2, dtype=np.float64)
         dist = np.where(union == 0, 0.0, 1.0 - np.divide(inter, union, out=np.zeros_like(inter), where=union > 0))
         chosen, dist_sum = [], np.zeros(len(items_))
         free = np.ones(len(items_), dtype=bool)
@@ -433,7 +435,7 @@ def diversity_rerank(candidates: DataFrame, item_sets: DataFrame, n: int = 10, w
         # so the last user of each batch is held back until its end is seen
         held = None
         for frame in iterator:
-            cols = [frame[c].to_numpy() for c in (user, item, score, "_mask")]
+            cols = [*(frame[c].to_numpy() for c in (user, item, score)), frame[names].to_numpy()]
             if held is not None:
                 cols = [np.concatenate([h, c]) for h, c in zip(held, cols)]
             users, items_, scores_, masks_ = cols

@@ -42,14 +42,14 @@ def parse_crosstable(lines: DataFrame, file: str = "file", line_no: str = "line_
     players = paired.filter(F.col("a").rlike(r"^\s*\d+\s*\|"))
     a = F.split(F.col("a"), r"\|")
     b = F.split(F.col("b"), r"\|")
-    cells = F.slice(a, 4, 1000)
+    cells = F.slice(a, F.lit(4), F.greatest(F.size(a) - 3, F.lit(0)))
     rounds = F.filter(
         F.transform(
             cells,
             lambda c, i: F.struct(
                 (i + 1).cast("int").alias("round"),
                 F.nullif(F.regexp_extract(c, r"^\s*([A-Z])", 1), F.lit("")).alias("result"),
-                F.nullif(F.regexp_extract(c, r"(\d+)\s*$", 1), F.lit("")).cast("int").alias("opponent"),
+                F.nullif(F.regexp_extract(c, r"(\d+)\s*$", 1), F.lit("")).try_cast("int").alias("opponent"),
             ),
         ),
         lambda r: r["result"].isNotNull(),
@@ -57,12 +57,12 @@ def parse_crosstable(lines: DataFrame, file: str = "file", line_no: str = "line_
     id_field = F.get(b, 1)
     return players.select(
         file,
-        _trim(F.get(a, 0)).cast("int").alias("pair"),
+        _trim(F.get(a, 0)).try_cast("int").alias("pair"),
         _trim(F.get(a, 1)).alias("name"),
         _trim(F.get(b, 0)).alias("state"),
         F.regexp_extract(id_field, r"^\s*(\d+)", 1).alias("player_id"),
-        F.regexp_extract(id_field, r"R:\s*(\d+)", 1).cast("int").alias("pre_rating"),
-        F.regexp_extract(id_field, r"->\s*(\d+)", 1).cast("int").alias("post_rating"),
+        F.regexp_extract(id_field, r"R:\s*(\d+)", 1).try_cast("int").alias("pre_rating"),
+        F.regexp_extract(id_field, r"->\s*(\d+)", 1).try_cast("int").alias("post_rating"),
         _trim(F.get(a, 2)).try_cast("double").alias("total_points"),
         rounds.alias("rounds"),
     )

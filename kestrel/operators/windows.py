@@ -3,9 +3,13 @@ unpartitioned frame of raw rows."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.sources.tables import output_root
+
 
 def _cols(xs):
     return [F.col(x) if isinstance(x, str) else x for x in ([xs] if isinstance(xs, (str, Column)) else xs)]
@@ -124,10 +128,13 @@ def global_row_index(df: DataFrame, order, name: str = "row_id") -> DataFrame:
     The frame is range-partitioned by the sort, so partition ids follow the
     order; each row gets its position inside its partition, and each
     partition the row count of the partitions before it, from a one-row-per-
-    partition table."""
-    ordered = df.orderBy(*_cols(order)).withColumns(
+    partition table.  The sorted rows are written once and read twice: sorting
+    them again could cut the partitions elsewhere."""
+    path = f"{output_root(df.sparkSession)}/kestrel/row-index/{uuid.uuid4().hex}"
+    df.orderBy(*_cols(order)).withColumns(
         {"_pid": F.spark_partition_id(), "_mono": F.monotonically_increasing_id()}
-    )
+    ).write.parquet(path)
+    ordered = df.sparkSession.read.parquet(path)
     local = F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), 33) + 1
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"))
     wp = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

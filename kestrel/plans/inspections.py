@@ -8,7 +8,7 @@ restaurant that was never inspected.  Exact repeated rows count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.keyed import keyed_uniform
@@ -189,3 +189,30 @@ def inspection_cohort_comparison(spark: SparkSession, root: str, n_controls: int
         F.avg("critical").alias("mean_critical"),
         F.try_divide(F.sum("critical").cast("double"), F.sum("violations")).alias("critical_share"),
     )
+
+
+def visit_grade_in_force(spark: SparkSession, root: str) -> DataFrame:
+    """The letter grade in force at every visit: its own, or else the last known
+    one of the restaurant, with the date of the visit that gave it."""
+    own = F.max(F.when(F.col("grade").isin(LETTER_GRADES), F.col("grade"))).alias("own_grade")
+    visits = distinct_rows(spark, root).filter("visit is not null").groupBy("camis", F.col("visit").alias("visit_date")).agg(own)
+    so_far = Window.partitionBy("camis").orderBy("visit_date").rowsBetween(Window.unboundedPreceding, 0)
+    given = F.when(F.col("own_grade").isNotNull(), F.struct("own_grade", "visit_date"))
+    known = visits.withColumn("_known", F.last(given, ignorenulls=True).over(so_far))
+    return known.select("camis", "visit_date", "own_grade", F.col("_known.own_grade").alias("grade_in_force"), F.col("_known.visit_date").alias("graded_on"))
+
+
+def violation_rates_by_cuisine(spark: SparkSession, root: str) -> DataFrame:
+    """How often a cuisine's visits cite each violation, and how much that rate
+    varies between cuisines."""
+    rows = distinct_rows(spark, root).filter("visit is not null")
+    cited = rows.filter("violation_code is not null").select("camis", "visit", "cuisine", "violation_code").distinct()
+    visits = rows.select("camis", "visit", "cuisine").distinct().groupBy("cuisine").agg(F.count(F.lit(1)).alias("visits"))
+    times = cited.groupBy("cuisine", "violation_code").agg(F.count(F.lit(1)).alias("n_true"))
+    # both sides are short catalogues: every cuisine is listed with every code
+    every = visits.crossJoin(times.select("violation_code").distinct()).join(times, ["cuisine", "violation_code"], "left")
+    counted = every.withColumn("n_true", F.coalesce("n_true", F.lit(0))).withColumn("rate", F.col("n_true") / F.col("visits"))
+    spread = counted.groupBy("violation_code").agg(F.stddev_samp("rate").alias("rate_sd"))
+    return counted.join(spread, "violation_code").select(
+        "cuisine", "violation_code", "n_true", (F.col("visits") - F.col("n_true")).alias("n_false"), "rate", "rate_sd"
+    )

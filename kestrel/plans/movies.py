@@ -17,7 +17,7 @@ from kestrel.functions.keyed import keyed_uniform
 from kestrel.functions.vectors import clip, genre_set
 from kestrel.operators import recommend as rec
 from kestrel.operators.cleaning import dedupe_latest
-from kestrel.operators.windows import moving_average, streak_lengths
+from kestrel.operators.windows import bucketed_row_number, moving_average, streak_lengths
 from kestrel.sources.sinks import convert_once, parquet_sink
 from kestrel.sources.tables import input_version, job_path, materialize, read_table
 
@@ -619,3 +619,14 @@ def holdout_topn_eval(spark: SparkSession, root: str) -> DataFrame:
         F.try_divide(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"),
         F.try_divide(F.col("tp"), F.col("tp") + F.col("fn")).alias("recall"),
     )
+
+
+def ratings_stratified_sample(spark: SparkSession, root: str, share: float = 0.1, seed: str = "stratified") -> DataFrame:
+    """A tenth of the clean ratings of every rating value, the same ones on every
+    run.  Rows are numbered in buckets of a keyed draw, so that one common
+    rating value is spread over many tasks."""
+    clean = load_clean(spark, root).select("user_id", "movie_id", "rating", "ts")
+    drawn = clean.withColumn("_draw", keyed_uniform(seed, "user_id", "movie_id"))
+    placed = bucketed_row_number(drawn, "rating", ["_draw", "user_id", "movie_id"], F.floor(F.col("_draw") * 1000), "_place")
+    sizes = clean.groupBy("rating").agg(F.round(F.count(F.lit(1)) * share).alias("_take"))
+    return placed.join(F.broadcast(sizes), "rating").filter("_place <= _take").select("user_id", "movie_id", "rating", "ts")

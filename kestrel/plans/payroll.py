@@ -155,3 +155,16 @@ def synthesize_empirical(df: DataFrame, categorical: list[str], numeric: list[st
 def salary_synthetic_empirical(spark: SparkSession, root: str, n: int | None = None) -> DataFrame:
     typed = typed_payroll(read_table(spark, root, "payroll"))
     return synthesize_empirical(typed, ["agency_name", "pay_basis", "leave_status"], ["base_salary"], n)
+
+
+def payroll_pay_components(spark: SparkSession, root: str) -> DataFrame:
+    """Regular and overtime hours, pay, hourly pay and share of pay per agency and
+    year, from the paired columns of the payroll rows."""
+    part = lambda name, hours, pay: F.struct(F.lit(name).alias("component"), clean_money(hours).alias("hours"), clean_money(pay).alias("pay"))
+    pairs = F.array(part("regular", "regular_hours", "regular_gross_paid"), part("overtime", "ot_hours", "total_ot_paid"))
+    long = read_table(spark, root, "payroll").select("agency_name", F.col("fiscal_year").cast("long"), F.explode(pairs).alias("p"))
+    sums = long.groupBy("agency_name", "fiscal_year", "p.component").agg(
+        F.coalesce(F.sum("p.hours"), F.lit(0.0)).alias("hours"), F.coalesce(F.sum("p.pay"), F.lit(0.0)).alias("pay")
+    )
+    both = F.sum("pay").over(Window.partitionBy("agency_name", "fiscal_year"))
+    return sums.withColumns({"pay_per_hour": F.try_divide("pay", "hours"), "pay_share": F.try_divide(F.col("pay"), both)})

@@ -18,6 +18,7 @@ from kestrel.functions.dates import parse_utc_timestamp
 from kestrel.functions.text import split_list, word_tokens
 from kestrel.operators import recommend as rec
 from kestrel.operators import text as tx
+from kestrel.operators.windows import global_row_index
 from kestrel.sources.sinks import parquet_sink
 from kestrel.sources.tables import job_path, read_table
 
@@ -130,7 +131,6 @@ def content_recommend_restaurants(spark: SparkSession, root: str) -> DataFrame:
     against every restaurant runs in tasks against restaurant vectors shipped
     in bounded chunks, so users and restaurants sharing a popular tag are
     never paired as rows."""
-    from kestrel.operators.windows import global_row_index
 
     weights = _tfidf(spark, root)
     terms = global_row_index(weights.select("term").distinct(), ["term"], "idx").withColumn("idx", F.col("idx") - 1)
@@ -224,15 +224,11 @@ FOLD_SEED = 2024
 N_FOLDS = 5
 
 
-def hashed_int_id(df: DataFrame, col: str, name: str) -> DataFrame:
-    """A 31-bit integer id from a hash of a string id, for MLlib models that
-    need integer ids.  A collision would merge two ids, so it fails loudly."""
-    h = F.pmod(F.xxhash64(col), F.lit(2**31 - 1)).cast("int")
-    ids = df.select(col).distinct().withColumn(name, h)
-    clash = ids.groupBy(name).agg(F.count(F.lit(1)).alias("_k")).filter(F.col("_k") > 1).limit(1).count()
-    if clash:
-        raise ValueError(f"hash collision among {col} values; index the ids instead")
-    return df.join(ids, col)
+def numbered_id(df: DataFrame, col: str, name: str) -> DataFrame:
+    """Number the distinct values of a string id, for MLlib models that need
+    32-bit integer ids."""
+    ids = global_row_index(df.select(col).distinct(), [col], name)
+    return df.join(ids.withColumn(name, F.col(name).cast("int")), col)
 
 
 def review_model_cross_validation(spark: SparkSession, root: str) -> DataFrame:
@@ -244,8 +240,8 @@ def review_model_cross_validation(spark: SparkSession, root: str) -> DataFrame:
     from kestrel.sources.sinks import metrics_sink
 
     ratings = _ratings(spark, root)
-    ratings = hashed_int_id(ratings, "user_id", "_uid")
-    ratings = hashed_int_id(ratings, "business_id", "_bid").withColumn(
+    ratings = numbered_id(ratings, "user_id", "_uid")
+    ratings = numbered_id(ratings, "business_id", "_bid").withColumn(
         "fold", keyed_bucket(FOLD_SEED, N_FOLDS, "user_id", "business_id")
     )
     ratings = parquet_sink(ratings, job_path(spark, root, "review_model_cross_validation", "folds"))

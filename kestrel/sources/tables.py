@@ -34,6 +34,8 @@ def output_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="kestrel-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
@@ -64,6 +66,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder on its file system."""
+    jpath, fs = _fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme for paths that are read with Python I/O."""
     return path[5:] if path.startswith("file:") else path
@@ -76,6 +84,7 @@ __all__ = [
     "job_path",
     "input_tag",
     "path_exists",
+    "is_folder",
     "local_path",
 ]
 

@@ -1,6 +1,6 @@
 """Structured Streaming jobs over arriving table files.
 
-Each job reads its table folder as a file stream (one micro-batch per file),
+Each job reads its table folder as a file stream (some files per micro-batch),
 keeps its progress in a checkpoint below the session's shared output folder,
 and writes every micro-batch under a folder named by the batch id, so a batch
 that is replayed after a restart overwrites its own output and changes
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.dates import truncate_hour_ntz, utc_date_from_epoch
 from kestrel.plans.movies import latest_rating, rating_checks, valid_rating
-from kestrel.sources.tables import job_path, path_exists
+from kestrel.sources.tables import is_folder, job_path, path_exists, table_path
 
 RATINGS_SCHEMA = "user_id long, movie_id long, rating float, ts long"
 TICKET_SCHEMA = (
@@ -23,14 +23,15 @@ TICKET_SCHEMA = (
 )
 
 
+FILES_PER_BATCH = 64
+
+
 def table_stream(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
-    """A table's files under ``root`` read as a stream, one file per micro-batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(root)
-    )
+    """A table's files under ``root`` read as a stream, up to FILES_PER_BATCH in a
+    micro-batch, whether the table is a single file or a folder of part files."""
+    files = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    path = table_path(root, name)
+    return files.parquet(path) if is_folder(spark, path) else files.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def _run(stream_writer, checkpoint: str) -> None:
@@ -76,8 +77,9 @@ def read_upserted(spark: SparkSession, target: str) -> DataFrame:
 
 
 def compact_upserted(spark: SparkSession, target: str, compacted: str) -> DataFrame:
-    """Rewrite the merge-on-read target as one row per key."""
-    return read_upserted(spark, target).write.mode("overwrite").parquet(compacted)
+    """Rewrite the merge-on-read target as one row per key and return it."""
+    read_upserted(spark, target).write.mode("overwrite").parquet(compacted)
+    return spark.read.schema(RATINGS_SCHEMA).parquet(compacted)
 
 
 def ratings_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -89,7 +91,7 @@ def ratings_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
         stream.writeStream.foreachBatch(lambda df, bid: upsert_ratings_batch(df, bid, movies, target, quarantine)),
         checkpoint,
     )
-    return read_upserted(spark, target)
+    return compact_upserted(spark, target, f"{base}current")
 
 
 # --------------------------------------------------------------------------
