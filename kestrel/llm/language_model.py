@@ -95,7 +95,8 @@ class KnownWords(NamedTuple):
 
 
 def known_words(counts: DataFrame) -> KnownWords:
-    top = counts.orderBy(F.desc("times"), "word").limit(KNOWN_WORDS).toPandas().to_numpy(np.int64).reshape(-1, 3)
+    table = counts.select("word", "ending", "times").orderBy(F.desc("times"), "word").limit(KNOWN_WORDS).toArrow()
+    top = np.column_stack([table[c].to_numpy() for c in table.column_names]).astype(np.int64)
     label = top[:, 1].copy()
     words = np.flatnonzero(top[:, 0] != END)[:OWN]
     label[words] = np.arange(len(words))
@@ -130,9 +131,9 @@ def class_trigrams(training: DataFrame, known: KnownWords) -> np.ndarray:
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["cell", "times"])
 
-    found = training.select("text").mapInArrow(count, "cell long, times long").groupBy("cell").agg(F.sum("times").alias("times")).toPandas()
+    found = training.select("text").mapInArrow(count, "cell long, times long").groupBy("cell").agg(F.sum("times").alias("times")).toArrow()
     table = np.zeros(cells)
-    table[found["cell"].to_numpy(np.int64)] = found["times"]
+    table[found["cell"].to_numpy()] = found["times"].to_numpy()
     return table.reshape(CLASSES**2, CLASSES)
 
 

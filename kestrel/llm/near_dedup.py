@@ -163,9 +163,9 @@ def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["slot", "times"])
 
-    counted = sets.select("shingles").mapInArrow(count, "slot long, times long").groupBy("slot").agg(F.sum("times").alias("times")).toPandas()
+    counted = sets.select("shingles").mapInArrow(count, "slot long, times long").groupBy("slot").agg(F.sum("times").alias("times")).toArrow()
     times = np.zeros(FREQUENCIES, np.int32)
-    times[counted["slot"].to_numpy(np.int64)] = np.minimum(counted["times"].to_numpy(np.int64), 2**31 - 1)
+    times[counted["slot"].to_numpy()] = np.minimum(counted["times"].to_numpy(), 2**31 - 1)
 
     def rarest(batches):
         for batch in batches:
