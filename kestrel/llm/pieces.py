@@ -26,6 +26,9 @@ from kestrel.llm.token_records import worker_state
 from kestrel.sources.tables import read_table
 
 CACHED_WORDS = 1_000_000
+LONG_WORD = 48
+"""Words up to this length go through the lattice together, longer ones singly."""
+CHARACTER_BITS = 21
 _WORDS = re.compile(" *[^ \n]+|\n| +")
 
 
@@ -55,6 +58,7 @@ class PieceModel:
             raise ValueError("pieces that span several words are not supported")
         self.begun: dict[str, float | None] = {text[:k]: None for text in self.pieces for k in range(1, len(text))}
         self.begun.update((text, score) for text, (_, score) in self.pieces.items())
+        self._index_beginnings()
         self.prefix = " " if model.normalizer_spec.add_dummy_prefix else ""
         self.longest = max(map(len, self.pieces))
         self.unknown = min(s for _, s in self.pieces.values()) - 10
@@ -68,12 +72,23 @@ class PieceModel:
             self.decoded[i] = text.encode()
         self.forget()
 
+    def _index_beginnings(self):
+        """Number the beginnings of pieces; an edge leads from one and a character
+        to the next longer one."""
+        number = {"": 0} | {text: i for i, text in enumerate(self.begun, 1)}
+        edges = np.array([number[text[:-1]] << CHARACTER_BITS | ord(text[-1]) for text in self.begun], np.int64)
+        order = np.argsort(edges)
+        self.edges, self.reached = edges[order], order + 1
+        self.cost = np.array([-math.inf if score is None else score for score in self.begun.values()])[order]
+        self.piece = np.array([self.pieces[text][0] if text in self.pieces else -1 for text in self.begun], np.int32)[order]
+
     def forget(self):
         self.known: dict[str, int] = {}
         self.searched: dict[tuple[str, int], list[tuple[float, list[int]]]] = {}
         self.ids: list[bytes] = []
         self.scores = np.zeros(1 << 12)
         self.losses = np.zeros(1 << 12)
+        self.sizes = np.zeros(1 << 12, np.int64)
 
     def forward(self, word: str) -> tuple[list[float], list[float], list[int]]:
         """Best and second-best score of every prefix, and where the best one's
@@ -84,8 +99,8 @@ class PieceModel:
         for start in range(size):
             top, next_ = best[start], second[start]
             for end in range(start + 1, size + 1):
-                cost = begun.get(word[start:end], 0.0)
-                if cost is None or cost == 0.0:
+                cost = begun.get(word[start:end], math.inf)
+                if cost is None or cost == math.inf:
                     if end == start + 1:  # a character without a piece is spelled in bytes
                         score = top + self.unknown
                         if score > best[end]:
@@ -132,42 +147,108 @@ class PieceModel:
                     heapq.heappush(queue, (round(best[-1] - best[start] - score, 6), start, next(order), score, (piece, path)))
         return found
 
-    def _learn(self, word: str) -> int:
+    def _forward_all(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """:meth:`forward` for many words at once, longest first: best and second-best
+        scores of the words, and the last piece of every prefix and its start.
+        A character spelled in bytes is piece -1."""
+        longest = len(words[0])
+        letters = np.array(words, f"U{longest}").view(np.uint32).reshape(len(words), longest).T.astype(np.int64)
+        lengths = np.array([len(w) for w in words])
+        reaching = np.searchsorted(-lengths, -np.arange(longest + 1), "right")
+        best = np.full((longest + 1, len(words)), -math.inf)
+        second, back, last = best.copy(), np.zeros(best.shape, np.int8), np.full(best.shape, -1, np.int32)
+        best[0] = 0.0
+        for start in range(longest):
+            at, node = np.arange(reaching[start + 1]), 0
+            for end in range(start + 1, longest + 1):
+                inside = np.searchsorted(at, reaching[end])
+                at, node = at[:inside], node if end == start + 1 else node[:inside]
+                if not len(at):
+                    break
+                wanted = node << CHARACTER_BITS | letters[end - 1, at]
+                edge = np.minimum(np.searchsorted(self.edges, wanted), len(self.edges) - 1)
+                there = self.edges[edge] == wanted
+                cost, piece = np.where(there, self.cost[edge], -math.inf), np.where(there, self.piece[edge], -1)
+                if end == start + 1:
+                    cost[piece < 0] = self.unknown
+                score, old = best[start, at] + cost, best[end, at]
+                better = score > old
+                second[end, at] = np.where(better, np.maximum(old, second[start, at] + cost), np.maximum(second[end, at], score))
+                won = at[better]
+                best[end, won], back[end, won], last[end, won] = score[better], start, piece[better]
+                at, node = at[there], self.reached[edge[there]]
+        column = np.arange(len(words))
+        return best[lengths, column], second[lengths, column], back, last
+
+    def _keep(self, words: list[str], ids: list[bytes], best, second):
+        first, stop = len(self.ids), len(self.ids) + len(words)
+        if stop > len(self.scores):
+            self.scores, self.losses, self.sizes = (np.resize(x, 2 * stop) for x in (self.scores, self.losses, self.sizes))
+        self.known.update(zip(words, range(first, stop), strict=True))
+        self.ids += ids
+        self.scores[first:stop], self.losses[first:stop] = best, np.subtract(best, second)
+        self.sizes[first:stop] = [len(i) // 4 for i in ids]
+
+    def _learn_singly(self, word: str):
         best, second, back = self.forward(word)
         cuts, end = [], len(word)
         while end:
             cuts.append((back[end], end))
             end = back[end]
-        at = len(self.ids)
-        if at == len(self.scores):
-            self.scores, self.losses = np.resize(self.scores, 2 * at), np.resize(self.losses, 2 * at)
-        self.ids.append(np.array([i for a, b in reversed(cuts) for i in self._spelled(word[a:b])], np.int32).tobytes())
-        self.scores[at], self.losses[at] = best[-1], best[-1] - second[-1]
-        self.known[word] = at
-        return at
-
-    def encode(self, text: str, n: int) -> tuple[bytes, list[tuple[float, list[tuple[int, int, list[int]]]]]]:
-        """Packed ids of the best segmentation, and the ``n`` best as (score,
-        edits); an edit (position, length, ids) replaces ids of the best one."""
+        ids = np.array([i for a, b in reversed(cuts) for i in self._spelled(word[a:b])], np.int32).tobytes()
+        self._keep([word], [ids], best[-1:], second[-1:])
+
+    def learn(self, words: set[str]):
+        """Find and remember the best segmentation of each of these words."""
+        short = sorted((w for w in words if len(w) <= LONG_WORD), key=len, reverse=True)
+        for first in range(0, len(short), 20_000):
+            some = short[first : first + 20_000]
+            best, second, back, last = self._forward_all(some)
+            column, end, pieces, used = np.arange(len(some)), np.array([len(w) for w in some]), [], []
+            while end.any():
+                used.append(end > 0)
+                pieces.append(last[end, column])
+                end = back[end, column]
+            pieces, used = np.array(pieces[::-1]).T, np.array(used[::-1]).T
+            plain = ~((pieces < 0) & used).any(axis=1)
+            packed, edges = pieces[used].tobytes(), np.concatenate([[0], np.cumsum(used.sum(axis=1))]) * 4
+            at = np.flatnonzero(plain)
+            ids = [packed[a:b] for a, b in zip(edges[at].tolist(), edges[at + 1].tolist(), strict=True)]
+            self._keep([some[i] for i in at], ids, best[at], second[at])
+        for word in words.difference(self.known):
+            self._learn_singly(word)
+
+    def words(self, text: str) -> list[str]:
+        """The words of a text, each with the space before it, and its line ends."""
+        text = self.prefix + text if text else ""
+        if "  " in text or "\0" in text:
+            return _WORDS.findall(text)
+        return [w for w in text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") if w]
+
+    def encode(self, texts: list[str], n: int) -> list[tuple[bytes, list[tuple[float, list[tuple[int, int, list[int]]]]]]]:
+        """For each text the packed ids of the best segmentation, and the ``n`` best as
+        (score, edits); an edit (position, length, ids) replaces ids of the best one."""
         if len(self.known) > CACHED_WORDS:
             self.forget()
-        text = self.prefix + text if text else ""
-        words = _WORDS.findall(text) if "  " in text else [w for w in text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") if w] if "\0" not in text else _WORDS.findall(text)
-        for word in set(words).difference(self.known):
-            self._learn(word)
+        split = [self.words(text) for text in texts]
+        self.learn(set().union(*split).difference(self.known))
+        return [self._n_best_of(words, n) for words in split]
+
+    def _n_best_of(self, words: list[str], n: int):
         at = list(map(self.known.__getitem__, words))
         packed = b"".join(map(self.ids.__getitem__, at))
         places = np.array(at, np.int64)
         score = float(self.scores[places].sum())
         losses = self.losses[places]
+        ends = np.cumsum(self.sizes[places])
         near = np.argpartition(losses, n - 2)[: n - 1] if 1 < n <= len(at) else np.arange(len(at) if n > 1 else 0)
         ranked = [(0.0, [])]
         for k in sorted(near[np.isfinite(losses[near])].tolist()):
             if (words[k], n) not in self.searched:
                 self.searched[words[k], n] = self.n_best(words[k], n)
             best, *others = self.searched[words[k], n]
-            before = sum(len(self.ids[i]) for i in at[:k]) // 4
-            options = [(0.0, [])] + [(best[0] - s, [(before, len(self.ids[at[k]]) // 4, ids)]) for s, ids in others]
+            size = int(self.sizes[at[k]])
+            options = [(0.0, [])] + [(best[0] - s, [(int(ends[k]) - size, size, ids)]) for s, ids in others]
             ranked = heapq.nsmallest(n, ((a + b, x + y) for a, x in ranked for b, y in options), key=lambda r: r[0])
         return packed, [(score - loss, edits) for loss, edits in ranked]
 
@@ -200,7 +281,7 @@ def encoded(docs: DataFrame, model_file: str, n: int = 4) -> DataFrame:
         for whole in batches:
             for first in range(0, whole.num_rows, 500):
                 batch = whole.slice(first, 500)
-                rows = [model.encode(t or "", n) for t in batch.column(1).to_pylist()]
+                rows = model.encode([t or "" for t in batch.column(1).to_pylist()], n)
                 ends = np.cumsum([0, *(len(r[0]) // 4 for r in rows)]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(r[0] for r in rows), np.int32)))
                 best = [[dict(score=s, edits=[dict(at=a, length=k, ids=i) for a, k, i in e]) for s, e in r[1]] for r in rows]

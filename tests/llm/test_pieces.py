@@ -39,7 +39,7 @@ def test_n_best_of_a_text_are_the_best_of_all(model, text):
     score = {i: s for i, s in model.pieces.values()}
     want = all_scores(model, model.prefix + text if text else "")
     for n in (1, 2, 5, 9):
-        packed, best = model.encode(text, n)
+        [(packed, best)] = model.encode([text], n)
         assert [s for s, _ in best] == pytest.approx(want[:n])
         found = [edited(packed, edits) for _, edits in best]
         assert len({tuple(f) for f in found}) == len(found)
@@ -56,3 +56,14 @@ def test_round_trip(spark, sf0001, kind):
     back = {r.doc_id: r.text for r in pieces.decoded(pieces.encoded(docs, MODEL), MODEL).collect()}
     assert back == {i: t or "" for i, t, _ in rows}
     assert pieces.encoded(docs.filter("doc_id < 0"), MODEL).collect() == []
+
+
+def test_words_searched_together_equal_words_searched_singly(model):
+    words = {" the", " theory", "☃", " a☃b", " " + "ab" * 20, " " + "on" * 60, "\n", " 漢字x", " \t."}
+    model.forget()
+    model.learn(words)
+    together = {w: (model.ids[i], model.scores[i], model.losses[i]) for w, i in model.known.items()}
+    model.forget()
+    for word in words:
+        model._learn_singly(word)
+    assert together == {w: (model.ids[i], model.scores[i], model.losses[i]) for w, i in model.known.items()}
