@@ -256,6 +256,12 @@ class PieceModel:
         text = b"".join(map(self.decoded.__getitem__, ids)).decode(errors="replace")
         return text.removeprefix(self.prefix)
 
+    def decode_column(self, column: pa.ListArray) -> pa.Array:
+        """The text of each list of ids; a null list gives an empty text."""
+        ends = np.cumsum(column.value_lengths().fill_null(0).to_numpy(), dtype=np.int64)
+        ids = column.flatten().to_numpy()
+        return pa.array([self.decode(ids[a:b].tolist()) for a, b in zip([0, *ends[:-1]], ends, strict=True)], pa.string())
+
 
 def piece_model(model_file: str) -> PieceModel:
     kept = worker_state()
@@ -298,8 +304,7 @@ def decoded(pieces: DataFrame, model_file: str) -> DataFrame:
         for whole in batches:
             for first in range(0, whole.num_rows, 500):
                 batch = whole.slice(first, 500)
-                texts = [model.decode(ids or ()) for ids in batch.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["doc_id", "text"])
+                yield pa.RecordBatch.from_arrays([batch.column(0), model.decode_column(batch.column(1))], ["doc_id", "text"])
 
     return pieces.select("doc_id", "ids").mapInArrow(decode, "doc_id long, text string")
 
@@ -315,8 +320,7 @@ def piece_report(spark: SparkSession, root: str) -> DataFrame:
         for whole in batches:
             for first in range(0, whole.num_rows, 500):
                 batch = whole.slice(first, 500)
-                texts = pa.array([model.decode(ids) for ids in batch.column(1).to_pylist()], pa.string())
-                yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
+                yield pa.RecordBatch.from_arrays([*batch.columns, model.decode_column(batch.column(1))], [*batch.schema.names, "decoded"])
 
     both = found.mapInArrow(check, f"{ENCODED}, decoded string")
     return both.select(
