@@ -151,34 +151,43 @@ def _promising(a: str, b: str, similarity: float) -> Column:
     )
 
 
-def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """``doc_id`` and ``shingle``: so many of the rarest shingles of each set that two
-    similar sets must have one in common.  Rarity comes from a table of fixed
-    size, in which shingles may share a counter; any common order would do."""
+def rare_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``shingle``: so many of the rarest shingles of each
+    set that two similar sets must have one in common.  Rarity comes from a
+    table of fixed size, in which shingles may share a counter; any common
+    order would do."""
+
+    def slot(shingles):
+        return (shingles % np.uint64(FREQUENCIES)).astype(np.int64)
 
     def count(batches):
         total = np.zeros(FREQUENCIES, np.int64)
         for batch in batches:
-            total += np.bincount(batch.column(0).flatten().to_numpy().view(np.uint64) % np.uint64(FREQUENCIES), minlength=FREQUENCIES)
+            for shingles, _, _ in shingle_sets(batch.column(0), words):
+                total += np.bincount(slot(shingles), minlength=FREQUENCIES)
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["slot", "times"])
 
-    counted = sets.select("shingles").mapInArrow(count, "slot long, times long").groupBy("slot").agg(F.sum("times").alias("times")).toArrow()
+    counted = docs.select("text").mapInArrow(count, "slot long, times long").groupBy("slot").agg(F.sum("times").alias("times")).toArrow()
     times = np.zeros(FREQUENCIES, np.int32)
     times[counted["slot"].to_numpy()] = np.minimum(counted["times"].to_numpy(), 2**31 - 1)
 
     def rarest(batches):
         for batch in batches:
-            docs, found = [], []
-            for doc, shingles in zip(batch.column(0).to_numpy(), batch.column(1), strict=True):
-                own = shingles.values.to_numpy()
-                order = np.lexsort((own, times[own.view(np.uint64) % np.uint64(FREQUENCIES)]))
-                found.append(own[order[: len(own) - (percent * len(own) + 99) // 100 + 1]])
-                docs.append(np.full(len(found[-1]), doc))
-            if docs:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(docs)), pa.array(np.concatenate(found))], ["doc_id", "shingle"])
+            ids, done = batch.column(0).to_numpy(), 0
+            for shingles, owner, n in shingle_sets(batch.column(1), words):
+                order = np.lexsort((shingles, times[slot(shingles)], owner))
+                edges = np.searchsorted(owner, np.arange(n + 1))
+                size = np.diff(edges)[owner]
+                rank = np.arange(len(owner)) - edges[owner]
+                taken = rank < size - (percent * size + 99) // 100 + 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[done : done + n][owner[taken]]), pa.array(size[taken]), pa.array(shingles[order[taken]].view(np.int64))],
+                    ["doc_id", "n_shingles", "shingle"],
+                )
+                done += n
 
-    return sets.select("doc_id", "shingles").mapInArrow(rarest, "doc_id long, shingle long")
+    return docs.select("doc_id", "text").mapInArrow(rarest, "doc_id long, n_shingles long, shingle long")
 
 
 def sets_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -200,8 +209,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     ``component_id`` is the smallest doc_id reachable over links, and that
     document is kept.  Documents with equal sets are first reduced to one.  In
     each band, all documents are compared with the smallest one, so large groups
-    of copies cost one comparison a copy.  Documents that look similar to one of
-    another component are then matched by rare shingles, which loses no link
+    of copies cost one comparison a copy.  Documents of bands that still hold
+    several components are then matched by rare shingles, which loses no link
     that could join two components.  Texts without words are linked with
     nothing; rows that repeat a doc_id are equal sets.
     """
@@ -228,18 +237,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     placed = bands.join(joined, F.col("doc_id") == F.col("node"), "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     open_bands = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    apart = placed.join(open_bands.select("band"), "band").join(single, "doc_id")
-    similar = (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component")) & _promising("x", "y", percent / 100)
-    unsure = written(apart.alias("x").join(apart.alias("y"), similar, "left_semi").select("doc_id", "component", "n_shingles").distinct(), "unsure")
-    full = sets_of(docs, unsure, words)
-    rare = written(rare_shingles(full, percent).join(unsure, "doc_id"), "rare-shingles")
+    unsure = written(placed.join(open_bands.select("band"), "band").select("doc_id", "component").distinct(), "unsure")
+    texts = docs.select("doc_id", "text").join(unsure, "doc_id", "left_semi")
+    rare = written(rare_shingles(texts, words, percent).join(unsure, "doc_id"), "rare-shingles")
     crossing = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     rare = rare.join(crossing.select("shingle"), "shingle")
     fitting = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component")) & (
         100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles")
     )
     rest = rare.alias("x").join(rare.alias("y"), fitting).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
-    more = written(confirmed(rest, full, percent), "confirmed")
+    rest = written(promising(rest), "pairs")
+    more = written(confirmed(rest, sets_of(docs, rest.select(F.explode(F.array("a", "b")).alias("doc_id")), words), percent), "confirmed")
     if not more.isEmpty():
         joined = components(joined.toDF("a", "b").unionByName(more))
 
