@@ -13,6 +13,7 @@ checksums of data that itself holds checksums are weak.
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 import struct
@@ -66,13 +67,22 @@ def unframed(data, offset: int) -> memoryview:
     return payload
 
 
+class Numbers(dict):
+    """Numbers keys from 0 in the order in which they are first looked up."""
+
+    def __missing__(self, key):
+        number = self[key] = len(self)
+        return number
+
+
 class WordEncoder:
     """Encodes texts with a byte-level BPE tokenizer, one space-separated word at a
     time, and remembers the words.
 
     The tokenizer never joins a space to what stands before it, so the words'
-    ids make up the text's ids.  Texts with several white-space characters in
-    a row, or with unusual ones, are encoded whole."""
+    ids make up the text's ids.  Texts with several spaces in a row, or with
+    spaces at an end, are encoded whole.  New words go to the tokenizer strung
+    together, and its ids are cut wherever one starts with a space."""
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
@@ -80,29 +90,49 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.words: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens[[i for piece, i in vocabulary.items() if piece.startswith("Ġ")]] = True
+        self._forget()
+
+    def _forget(self):
+        self.words, self.ids, self.bounds = Numbers(), np.zeros(0, self.dtype), np.zeros(1, np.int64)
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, self.dtype) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]):
+        """Append the ids of newly numbered words; a word without a space before it
+        starts a new string."""
+        if words:
+            starts = [0, *(i for i, w in enumerate(words) if i and w[0] != " "), len(words)]
+            strings = self._encode(["".join(words[i:j]) for i, j in itertools.pairwise(starts)])
+            ids = np.concatenate(strings)
+            cut = self.opens[ids]
+            cut[np.cumsum([0, *map(len, strings[:-1])])] = True
+            self.bounds = np.concatenate([self.bounds[:-1], np.flatnonzero(cut) + len(self.ids), [len(self.ids) + len(ids)]])
+            self.ids = np.concatenate([self.ids, ids])
+
+    def _packed(self, numbers: np.ndarray) -> bytes:
+        """The ids of consecutive words."""
+        first = self.bounds[numbers]
+        sizes = self.bounds[numbers + 1] - first
+        ends = np.cumsum(sizes)
+        return self.ids[np.repeat(first - ends + sizes, sizes) + np.arange(sizes.sum())].tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, packed as ``dtype``."""
-        if len(self.words) > CACHED_WORDS:
-            self.words = {}
-        known, split = self.words, []
-        for text in texts:
-            if "  " in text or text.endswith(" ") or text.startswith(" "):
-                split.append([text])
-            else:
-                parts = text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
-                split.append(parts)
-        new = list(set().union(*split).difference(known))
-        known.update(zip(new, self._encode(new), strict=True))
-        out = [b"".join(map(known.__getitem__, parts)) for parts in split]
-        for parts in split:
-            if len(parts) == 1 and len(parts[0]) > 100:
-                known.pop(parts[0], None)
-        return out
+        if max(len(self.words), len(self.ids) // 8) > CACHED_WORDS:
+            self._forget()
+        whole = [i for i, t in enumerate(texts) if "  " in t or "\0" in t or t.startswith(" ") or t.endswith(" ")]
+        out = dict(zip(whole, (ids.tobytes() for ids in self._encode([texts[i] for i in whole])), strict=True))
+        known, numbers = len(self.words), {}
+        for i, text in enumerate(texts):
+            if i not in out:
+                parts = text.replace(" ", "\0 ").split("\0") if text else []
+                numbers[i] = np.fromiter(map(self.words.__getitem__, parts), np.int64, len(parts))
+        self._learn(list(itertools.islice(reversed(self.words), len(self.words) - known))[::-1])
+        return [out[i] if i in out else self._packed(numbers[i]) for i in range(len(texts))]
 
 
 def word_encoder(tokenizer_file: str) -> WordEncoder:
