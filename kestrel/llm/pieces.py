@@ -16,13 +16,14 @@ import itertools
 import math
 import os
 import re
+from collections.abc import Collection
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.token_records import worker_state
+from kestrel.llm.token_records import Numbers, worker_state
 from kestrel.sources.tables import read_table
 
 CACHED_WORDS = 1_000_000
@@ -63,13 +64,15 @@ class PieceModel:
         self.longest = max(map(len, self.pieces))
         self.unknown = min(s for _, s in self.pieces.values()) - 10
         self.byte = [0] * 256
-        self.decoded = [b""] * len(model.pieces)
+        decoded = [b""] * len(model.pieces)
         for i, p in enumerate(model.pieces):
             if p.type == kinds.BYTE:
                 self.byte[int(p.piece[1:-1], 16)] = i
-                self.decoded[i] = bytes([int(p.piece[1:-1], 16)])
+                decoded[i] = bytes([int(p.piece[1:-1], 16)])
         for text, (i, _) in self.pieces.items():
-            self.decoded[i] = text.encode()
+            decoded[i] = text.encode()
+        self.letters = np.frombuffer(b"".join(decoded), np.uint8)
+        self.bounds = np.cumsum([0, *map(len, decoded)])
         self.forget()
 
     def _index_beginnings(self):
@@ -83,7 +86,7 @@ class PieceModel:
         self.piece = np.array([self.pieces[text][0] if text in self.pieces else -1 for text in self.begun], np.int32)[order]
 
     def forget(self):
-        self.known: dict[str, int] = {}
+        self.known = Numbers()
         self.searched: dict[tuple[str, int], list[tuple[float, list[int]]]] = {}
         self.ids: list[bytes] = []
         self.scores = np.zeros(1 << 12)
@@ -181,13 +184,14 @@ class PieceModel:
         return best[lengths, column], second[lengths, column], back, last
 
     def _keep(self, words: list[str], ids: list[bytes], best, second):
-        first, stop = len(self.ids), len(self.ids) + len(words)
-        if stop > len(self.scores):
-            self.scores, self.losses, self.sizes = (np.resize(x, 2 * stop) for x in (self.scores, self.losses, self.sizes))
-        self.known.update(zip(words, range(first, stop), strict=True))
-        self.ids += ids
-        self.scores[first:stop], self.losses[first:stop] = best, np.subtract(best, second)
-        self.sizes[first:stop] = [len(i) // 4 for i in ids]
+        at = list(map(self.known.__getitem__, words))
+        self.ids += [b""] * (len(self.known) - len(self.ids))
+        if len(self.ids) > len(self.scores):
+            self.scores, self.losses, self.sizes = (np.resize(x, 2 * len(self.ids)) for x in (self.scores, self.losses, self.sizes))
+        for i, packed in zip(at, ids, strict=True):
+            self.ids[i] = packed
+        self.scores[at], self.losses[at] = best, np.subtract(best, second)
+        self.sizes[at] = [len(i) // 4 for i in ids]
 
     def _learn_singly(self, word: str):
         best, second, back = self.forward(word)
@@ -198,8 +202,9 @@ class PieceModel:
         ids = np.array([i for a, b in reversed(cuts) for i in self._spelled(word[a:b])], np.int32).tobytes()
         self._keep([word], [ids], best[-1:], second[-1:])
 
-    def learn(self, words: set[str]):
+    def learn(self, words: Collection[str]):
         """Find and remember the best segmentation of each of these words."""
+        singly = [w for w in words if len(w) > LONG_WORD]
         short = sorted((w for w in words if len(w) <= LONG_WORD), key=len, reverse=True)
         for first in range(0, len(short), 20_000):
             some = short[first : first + 20_000]
@@ -215,7 +220,8 @@ class PieceModel:
             at = np.flatnonzero(plain)
             ids = [packed[a:b] for a, b in zip(edges[at].tolist(), edges[at + 1].tolist(), strict=True)]
             self._keep([some[i] for i in at], ids, best[at], second[at])
-        for word in words.difference(self.known):
+            singly += [some[i] for i in np.flatnonzero(~plain)]
+        for word in singly:
             self._learn_singly(word)
 
     def words(self, text: str) -> list[str]:
@@ -231,36 +237,40 @@ class PieceModel:
         if len(self.known) > CACHED_WORDS:
             self.forget()
         split = [self.words(text) for text in texts]
-        self.learn(set().union(*split).difference(self.known))
-        return [self._n_best_of(words, n) for words in split]
+        known = len(self.known)
+        places = [np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)) for words in split]
+        self.learn(list(itertools.islice(reversed(self.known), len(self.known) - known))[::-1])
+        return [self._n_best_of(words, at, n) for words, at in zip(split, places, strict=True)]
 
-    def _n_best_of(self, words: list[str], n: int):
-        at = list(map(self.known.__getitem__, words))
-        packed = b"".join(map(self.ids.__getitem__, at))
-        places = np.array(at, np.int64)
+    def _n_best_of(self, words: list[str], places: np.ndarray, n: int):
+        packed = b"".join(map(self.ids.__getitem__, places.tolist()))
         score = float(self.scores[places].sum())
         losses = self.losses[places]
         ends = np.cumsum(self.sizes[places])
-        near = np.argpartition(losses, n - 2)[: n - 1] if 1 < n <= len(at) else np.arange(len(at) if n > 1 else 0)
+        near = np.argpartition(losses, n - 2)[: n - 1] if 1 < n <= len(words) else np.arange(len(words) if n > 1 else 0)
         ranked = [(0.0, [])]
         for k in sorted(near[np.isfinite(losses[near])].tolist()):
             if (words[k], n) not in self.searched:
                 self.searched[words[k], n] = self.n_best(words[k], n)
             best, *others = self.searched[words[k], n]
-            size = int(self.sizes[at[k]])
+            size = int(self.sizes[places[k]])
             options = [(0.0, [])] + [(best[0] - s, [(int(ends[k]) - size, size, ids)]) for s, ids in others]
             ranked = heapq.nsmallest(n, ((a + b, x + y) for a, x in ranked for b, y in options), key=lambda r: r[0])
         return packed, [(score - loss, edits) for loss, edits in ranked]
 
     def decode(self, ids) -> str:
-        text = b"".join(map(self.decoded.__getitem__, ids)).decode(errors="replace")
+        ids = np.asarray(ids, np.int64)
+        first = self.bounds[ids]
+        sizes = self.bounds[ids + 1] - first
+        places = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        text = self.letters[places].tobytes().decode(errors="replace")
         return text.removeprefix(self.prefix)
 
     def decode_column(self, column: pa.ListArray) -> pa.Array:
         """The text of each list of ids; a null list gives an empty text."""
         ends = np.cumsum(column.value_lengths().fill_null(0).to_numpy(), dtype=np.int64)
         ids = column.flatten().to_numpy()
-        return pa.array([self.decode(ids[a:b].tolist()) for a, b in zip([0, *ends[:-1]], ends, strict=True)], pa.string())
+        return pa.array([self.decode(ids[a:b]) for a, b in zip([0, *ends[:-1]], ends, strict=True)], pa.string())
 
 
 def piece_model(model_file: str) -> PieceModel:
