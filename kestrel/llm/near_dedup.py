@@ -152,8 +152,9 @@ def _promising(a: str, b: str, similarity: float) -> Column:
 
 
 def rare_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``shingle``: so many of the rarest shingles of each
-    set that two similar sets must have one in common.  Rarity comes from a
+    """``doc_id``, ``n_shingles``, ``place`` and ``shingle``: so many of the rarest shingles
+    of each set that two similar sets must have one in common, and how many
+    shingles of the set are rarer still.  Rarity comes from a
     table of fixed size, in which shingles may share a counter; any common
     order would do."""
 
@@ -182,12 +183,12 @@ def rare_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 rank = np.arange(len(owner)) - edges[owner]
                 taken = rank < size - (percent * size + 99) // 100 + 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[done : done + n][owner[taken]]), pa.array(size[taken]), pa.array(shingles[order[taken]].view(np.int64))],
-                    ["doc_id", "n_shingles", "shingle"],
+                    [pa.array(ids[done : done + n][owner[taken]]), pa.array(size[taken]), pa.array(rank[taken]), pa.array(shingles[order[taken]].view(np.int64))],
+                    ["doc_id", "n_shingles", "place", "shingle"],
                 )
                 done += n
 
-    return docs.select("doc_id", "text").mapInArrow(rarest, "doc_id long, n_shingles long, shingle long")
+    return docs.select("doc_id", "text").mapInArrow(rarest, "doc_id long, n_shingles long, place long, shingle long")
 
 
 def sets_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -242,8 +243,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     rare = written(rare_shingles(texts, words, percent).join(unsure, "doc_id"), "rare-shingles")
     crossing = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     rare = rare.join(crossing.select("shingle"), "shingle")
+    # Nothing rarer than the rarest shingle of both sets is shared, so what follows it bounds their overlap.
+    overlap = F.least(F.col("x.n_shingles") - F.col("x.place"), F.col("y.n_shingles") - F.col("y.place"))
     fitting = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component")) & (
-        100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles")
+        (100 + percent) * overlap >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles"))
     )
     rest = rare.alias("x").join(rare.alias("y"), fitting).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
     rest = written(promising(rest), "pairs")
