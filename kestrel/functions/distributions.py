@@ -5,93 +5,72 @@ the (few) aggregated rows into tail probabilities and quantiles.  They are
 plain Python scalars wrapped as Arrow-batched pandas UDFs so results stay in
 the DataFrame.  Only the standard library is used: the normal distribution
 comes from ``statistics.NormalDist``; Student t and chi-square tails come
-from the regularised incomplete beta and gamma functions, evaluated with
-their standard continued fractions (Numerical Recipes, ch. 6).
+from the regularised incomplete beta and gamma functions, by the continued
+fractions and series of the NIST Digital Library of Mathematical Functions
+(8.17.22, 8.9.2 and 8.11.4).
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from statistics import NormalDist
 
 import pandas as pd
 from pyspark.sql.functions import pandas_udf
 
 _N = NormalDist()
-_EPS = 3e-16
-_FPMIN = 1e-300
-
-
-def _betacf(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > _FPMIN else _FPMIN)
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _FPMIN else _FPMIN)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _FPMIN else _FPMIN
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _FPMIN else _FPMIN)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _FPMIN else _FPMIN
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
+DEEPEST = 1 << 22
+
+
+def continued_fraction(coefficient: Callable[[int], float]) -> float:
+    """``1 / (1 + c(1) / (1 + c(2) / (1 + ...)))``, worked out from the inside.
+
+    The depth doubles until the value stands still; a fraction that never does
+    raises an error instead of giving a wrong tail."""
+    before, depth = math.inf, 32
+    while depth <= DEEPEST:
+        value = 1.0
+        for k in range(depth, 0, -1):
+            value = 1.0 + coefficient(k) / value
+        if math.isclose(value, before, rel_tol=1e-15):
+            return 1.0 / value
+        before, depth = value, 2 * depth
+    raise ArithmeticError("the continued fraction does not converge")
 
 
 def betainc_regularized(a: float, b: float, x: float) -> float:
     """I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    lbt = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    bt = math.exp(lbt)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return bt * _betacf(a, b, x) / a
-    return 1.0 - bt * _betacf(b, a, 1.0 - x) / b
+    if not 0.0 < x < 1.0:
+        return float(x >= 1.0)
+    upper = x * (a + b + 2.0) > a + 1.0
+    if upper:  # the fraction converges fast only below the mean
+        a, b, x = b, a, 1.0 - x
+
+    def coefficient(k: int) -> float:
+        m = k // 2
+        top = -(a + m) * (a + b + m) if k % 2 else m * (b - m)
+        return top * x / ((a + k - 1) * (a + k))
+
+    log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
+    lower = math.exp(a * math.log(x) + b * math.log1p(-x) - log_beta) / a * continued_fraction(coefficient)
+    return 1.0 - lower if upper else lower
 
 
 def gammainc_upper_regularized(a: float, x: float) -> float:
     """Q(a, x) = 1 - P(a, x)."""
     if x <= 0.0:
         return 1.0
-    gln = math.lgamma(a)
-    if x < a + 1.0:
-        ap, s = a, 1.0 / a
-        delta = s
-        for _ in range(100000):
-            ap += 1.0
-            delta *= x / ap
-            s += delta
-            if abs(delta) < abs(s) * _EPS:
-                break
-        return 1.0 - s * math.exp(-x + a * math.log(x) - gln)
-    b = x + 1.0 - a
-    c = 1.0 / _FPMIN
-    d = 1.0 / b
-    h = d
-    for i in range(1, 100000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = d if abs(d) > _FPMIN else _FPMIN
-        c = b + an / c
-        c = c if abs(c) > _FPMIN else _FPMIN
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(-x + a * math.log(x) - gln) * h
+    scale = math.exp(a * math.log(x) - x - math.lgamma(a))
+    if x > a + 1.0:
+        return scale / x * continued_fraction(lambda k: ((k + 1) // 2 - a if k % 2 else k // 2) / x)
+    total = term = 1.0 / a
+    n = 0
+    while term > 1e-17 * total:
+        n += 1
+        term *= x / (a + n)
+        total += term
+    return 1.0 - scale * total
 
 
 def t_sf_two_sided(t: float, df: float) -> float:
