@@ -641,7 +641,7 @@ def smooth_trend(df: DataFrame, x: str, y: str, grid: list[float], span: float =
         F.col("_x").isNotNull() & F.col("_y").isNotNull()
     )
     n = pts.count()
-    q = min(1.0, math.ceil(span * n) / n)
+    q = min(1.0, (math.ceil(span * n) - 1) / max(1, n - 1))
     dist = pts.withColumn("gx", F.explode(F.array(*[F.lit(float(v)) for v in grid]))).withColumn("_d", F.abs(F.col("_x") - F.col("gx")))
     radius = dist.groupBy("gx").agg(F.percentile("_d", F.lit(q)).alias("_h"))
     w = dist.join(radius, "gx").withColumn(

@@ -459,9 +459,11 @@ def als_top_ten_recommendations(spark: SparkSession, root: str) -> DataFrame:
 def als_grid_search_resumable(spark: SparkSession, root: str, results_path: str | None = None) -> DataFrame:
     """Tune ALS on the training ratings of a tenth of users (user_id mod 10 = 0),
     validating on a keyed fifth of them; each finished setting is appended to
-    a results table, settings already recorded are skipped on restart, and the
+    a results table of this version of the raw tables, settings already recorded
+    there are skipped on restart, and the
     best setting is refitted on all training rows to write test predictions."""
-    path = results_path or job_path(spark, root, "als_grid_search_resumable", "results")
+    version = input_version(spark, root, ["ratings", "movies"])
+    path = results_path or job_path(spark, root, "als_grid_search_resumable", f"results-v{version}")
     train, test = load_split(spark, root)
     tuning = train.filter(F.pmod(F.col("user_id"), F.lit(10)) == 0)
     # For these users (user_id*17 + movie_id) mod 5 picks exactly the pairs that
