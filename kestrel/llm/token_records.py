@@ -16,6 +16,7 @@ from __future__ import annotations
 import itertools
 import math
 import os
+import re
 import struct
 import sys
 import types
@@ -35,6 +36,7 @@ from kestrel.sources.tables import output_root, read_table
 FILE_BYTES = 32 << 20
 CACHED_WORDS = 1_000_000
 INDEX = np.dtype([("doc_id", "<i8"), ("offset", "<u8"), ("tokens", "<u8")])
+_WIDE_SPACE = re.compile(r"[^\S\0-\x7F]")
 
 
 def worker_state() -> dict:
@@ -79,16 +81,18 @@ class WordEncoder:
     """Encodes texts with a byte-level BPE tokenizer, one space-separated word at a
     time, and remembers the words.
 
-    The tokenizer never joins a space to what stands before it, so the words'
-    ids make up the text's ids.  Texts with several spaces in a row, or with
-    spaces at an end, are encoded whole.  New words go to the tokenizer strung
-    together, and its ids are cut wherever one starts with a space."""
+    The tokenizer joins a space only to other white space before it, so the
+    words' ids make up the text's ids.  Texts with several spaces in a row, with
+    spaces at an end, with white space beyond ASCII (a no-break space between
+    spaces is one token) or with a special token are encoded whole.  New words go
+    to the tokenizer strung together, and its ids are cut wherever one starts
+    with a space."""
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         vocabulary = self.tokenizer.get_vocab()
         self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -110,6 +114,8 @@ class WordEncoder:
             ids = np.concatenate(strings)
             cut = self.opens[ids]
             cut[np.cumsum([0, *map(len, strings[:-1])])] = True
+            if np.count_nonzero(cut) != len(words):
+                raise ValueError(f"the tokenizer gave {np.count_nonzero(cut)} word starts for {len(words)} words")
             self.bounds = np.concatenate([self.bounds[:-1], np.flatnonzero(cut) + len(self.ids), [len(self.ids) + len(ids)]])
             self.ids = np.concatenate([self.ids, ids])
 
@@ -120,11 +126,18 @@ class WordEncoder:
         ends = np.cumsum(sizes)
         return self.ids[np.repeat(first - ends + sizes, sizes) + np.arange(sizes.sum())].tobytes()
 
+    def _needs_whole(self, text: str) -> bool:
+        return (
+            "  " in text or "\0" in text or text.startswith(" ") or text.endswith(" ")
+            or not text.isascii() and _WIDE_SPACE.search(text) is not None
+            or any(token in text for token in self.special)
+        )
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, packed as ``dtype``."""
         if max(len(self.words), len(self.ids) // 8) > CACHED_WORDS:
             self._forget()
-        whole = [i for i, t in enumerate(texts) if "  " in t or "\0" in t or t.startswith(" ") or t.endswith(" ")]
+        whole = [i for i, t in enumerate(texts) if self._needs_whole(t)]
         out = dict(zip(whole, (ids.tobytes() for ids in self._encode([texts[i] for i in whole])), strict=True))
         known, numbers = len(self.words), {}
         for i, text in enumerate(texts):

@@ -19,7 +19,6 @@ def test_files_give_back_the_tokenizers_ids(spark, sf0001, tmp_path, kind, monke
     rows = odd_rows() + [(5000 + i, t, "s") for i, t in enumerate(SPACED)] if kind == "odd" else sampled_rows(sf0001)
     monkeypatch.setattr(token_records, "FILE_BYTES", 20_000)
     plain = Tokenizer.from_file(TOKENIZER)
-    plain.encode_special_tokens = True
     want, start = {}, 0
     for i, t, _ in sorted(rows, key=lambda r: r[0]):
         ids = np.array([*plain.encode(t or "", add_special_tokens=False).ids, 2], "<u4")
@@ -30,6 +29,14 @@ def test_files_give_back_the_tokenizers_ids(spark, sf0001, tmp_path, kind, monke
     assert {r.doc_id: (r.start, bytes(r.ids)) for r in token_records.read_records(records).collect()} == want
 
 
+def test_words_give_the_ids_of_whole_texts():
+    plain, encoder = Tokenizer.from_file(TOKENIZER), token_records.WordEncoder(TOKENIZER)
+    texts = ["x \u00a0 \u00a0 y", "x \u00a0 \u00a0\nfoo bar", "foo \u00a0", "foo \u00a0b", "x\u3000 y", "a <|endoftext|> b", "a<|endoftext|> b", "foo bar\n y"]
+    for batch in (texts, texts[::-1], *([t] for t in texts)):
+        want = [plain.encode(t, add_special_tokens=False).ids for t in batch]
+        assert [np.frombuffer(ids, encoder.dtype).tolist() for ids in encoder.encode(batch)] == want
+
+
 def test_empty_table(spark, tmp_path):
     records = token_records.write_records(spark.createDataFrame([], COLUMNS), str(tmp_path / "out"), TOKENIZER)
     assert token_records.read_records(records).collect() == []
