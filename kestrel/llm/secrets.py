@@ -34,7 +34,10 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile("AKIA[A-Z0-9]+")
 _HEX = re.compile("[0-9a-f]+")
 _LONG_HEX = re.compile("[0-9a-f]{24}")
-_TOKEN = re.compile("[A-Za-z0-9+/_=-]{20,}")
+LEAST_TOKEN = 20
+"""Characters of a token that is tested, padding included."""
+_TOKEN = re.compile("[A-Za-z0-9+/_-]{14,}(?:={1,6}(?![A-Za-z0-9+/_=-]))?")
+"""An equals sign is padding only at the end; elsewhere it parts a name from its value."""
 _ALPHABETS = [
     ("hex", "0123456789abcdef"),
     ("hex", "0123456789ABCDEF"),
@@ -126,7 +129,7 @@ def scan(docs: DataFrame) -> DataFrame:
                 own = []
                 for m in _TOKEN.finditer(text):
                     token = m[0]
-                    if not any(c.isdigit() for c in token) or not any(c.isalpha() for c in token) or any(s < m.end() and m.start() < e for _, s, e in spans):
+                    if len(token) < LEAST_TOKEN or not any(c.isdigit() for c in token) or not any(c.isalpha() for c in token) or any(s < m.end() and m.start() < e for _, s, e in spans):
                         continue
                     if encoding := inferred_encoding(token):
                         decoy = _decoy(text, *m.span(), encoding[1])

@@ -43,6 +43,19 @@ def test_patterns_and_randomness(spark, sf0001):
     assert not any(s.kind == "random" for i in range(60) for s in got[30_000 + i].found)
 
 
+def test_values_after_a_name_are_tokens(spark):
+    draw = random.Random(8)
+    prose = "The river runs past fields and old houses until it meets the grey sea at the end of a long day of walking. " * 3
+    forms = ["AWS_SECRET_ACCESS_KEY={}", "AUTH={}", "https://example.org/files?sig={}&page=2", "export SIGNING_MATERIAL_2024_B={}"]
+    rows, planted = [], {}
+    for i in range(80):
+        planted[i] = base64.b64encode(draw.randbytes(30 - i % 2)).decode()
+        rows.append((i, f"{prose}\n{forms[i % 4].format(planted[i])}\n{prose}", "s"))
+    got = {r.doc_id: {rows[r.doc_id][1][s.start : s.end] for s in r.found} for r in secrets.secret_spans(spark.createDataFrame(rows, COLUMNS)).collect()}
+    for form in range(4):
+        assert sum(planted[i] in got[i] for i in range(form, 80, 4)) >= 16
+
+
 def test_random_tokens_pass_the_battery():
     draw = random.Random(7)
     for name, letters in secrets._ALPHABETS:
