@@ -1,10 +1,12 @@
 """Quality rules that judge a document together with its host.
 
 A document that breaks a hard rule (too short, mostly repeated phrases) goes
-at once.  The softer rules misfire on single documents, so they count only at
-hosts where breaking rules is a habit: failures are summed per host, the rates
-are shrunk towards the corpus by an empirical beta prior, and the verdict on
-the host is joined back to its documents.  The ``source`` column is the host.
+at once.  The softer rules misfire on single documents, so the host decides how
+strict they are: failures are summed per host, the rates are shrunk towards the
+corpus by an empirical beta prior, and compared with the corpus rate.  At hosts
+that fail as often as the corpus, or more often, the limits hold as they stand;
+the better a host's record, the further its documents may exceed them.  The
+``source`` column is the host.
 """
 
 from __future__ import annotations
@@ -20,7 +22,6 @@ from kestrel.llm.textblock import SPACE, mix, per_document, text_blocks
 from kestrel.sources.tables import read_table
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
-HOST_FAILURE_RATE = 0.5
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -87,23 +88,30 @@ def breaks_hard_rule(m: Column) -> Column:
     return (m["n_words"] < 50) | (100 * m["n_repeat_words"] > 50 * m["n_words"])
 
 
-def breaks_soft_rule(m: Column) -> Column:
+def breaks_soft_rule(m: Column, leeway: Column | None = None) -> Column:
     """Symbols for a tenth of the words, three in ten lines repeated, or words
-    of an odd mean length."""
+    of a mean length below 2 or above 15.
+
+    ``leeway`` multiplies the limits, each taken as a ratio without an upper
+    bound (repeated to other lines, words to letters after their first), so
+    that every rule can be broken at any leeway."""
+    leeway = F.lit(1) if leeway is None else leeway
     return (
-        (10 * m["n_symbols"] > m["n_words"])
-        | (10 * m["n_dup_lines"] > 3 * m["n_lines"])
-        | (m["word_chars"] < 2 * m["n_words"])
-        | (m["word_chars"] > 15 * m["n_words"])
+        (10 * m["n_symbols"] > leeway * m["n_words"])
+        | (7 * m["n_dup_lines"] > leeway * 3 * (m["n_lines"] - m["n_dup_lines"]))
+        | (m["n_words"] > leeway * (m["word_chars"] - m["n_words"]))
+        | (m["word_chars"] > leeway * 15 * m["n_words"])
     )
 
 
 def host_rates(measured: DataFrame) -> DataFrame:
-    """``source``, ``documents``, ``failures`` and ``failure_rate`` per host.
+    """``source``, ``documents``, ``failures``, ``failure_rate`` and ``leeway`` per host.
 
     The prior's mean is the corpus rate; its strength comes from the spread of
     the hosts' rates beyond what chance gives hosts of their sizes (method of
-    moments), at least one document's worth.  A null source is a host."""
+    moments), at least one document's worth.  The leeway is how many times better
+    the odds of a sound document are than in the corpus, at least 1.  A null
+    source is a host."""
     m = F.col("measures")
     hosts = measured.groupBy("source").agg(
         F.count(F.lit(1)).alias("documents"),
@@ -116,16 +124,19 @@ def host_rates(measured: DataFrame) -> DataFrame:
     between = F.greatest((F.col("squares") - F.col("n") * mean * mean - (F.col("hosts") - 1) * noise) / F.col("n"), F.lit(1e-9))
     prior = total.select(mean.alias("mean"), F.greatest(noise / between - 1, F.lit(1.0)).alias("strength"))
     rate = (F.col("failures") + F.col("mean") * F.col("strength")) / (F.col("documents") + F.col("strength"))
-    return hosts.crossJoin(F.broadcast(prior)).select("source", "documents", "failures", rate.alias("failure_rate"))
+    better = (1 - rate) * F.col("mean") / F.greatest(rate * (1 - F.col("mean")), F.lit(1e-9))
+    return hosts.crossJoin(F.broadcast(prior)).select(
+        "source", "documents", "failures", rate.alias("failure_rate"), F.greatest(better, F.lit(1.0)).alias("leeway")
+    )
 
 
 def judged(measured: DataFrame, hosts: DataFrame) -> DataFrame:
     """Add ``base_failed``, the host's ``failure_rate`` and ``kept``."""
-    verdicts = hosts.select(F.col("source").alias("host"), F.col("failure_rate").alias("host_rate"))
+    verdicts = hosts.select(F.col("source").alias("host"), F.col("failure_rate").alias("host_rate"), "leeway")
     m = F.col("measures")
     return measured.join(verdicts, F.col("source").eqNullSafe(F.col("host")), "left").withColumns({
         "base_failed": breaks_hard_rule(m),
-        "kept": ~breaks_hard_rule(m) & ~(breaks_soft_rule(m) & (F.col("host_rate") > HOST_FAILURE_RATE)),
+        "kept": ~breaks_hard_rule(m) & ~breaks_soft_rule(m, F.col("leeway")),
     })
 
 
@@ -135,12 +146,13 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
     Null and empty texts have no words and go; repeated rows are judged alike;
     an empty table stays empty."""
     hosts = written(host_rates(with_measures(docs, ["source"])), "hosts")
-    bad = hosts.filter(F.col("failure_rate") > HOST_FAILURE_RATE).select(F.col("source").alias("host"))
+    leeways = hosts.select(F.col("source").alias("host"), "leeway")
     packed = with_measures(docs.select(F.struct("*").alias("document"), "source", "text"), ["document", "source"])
     m = F.col("measures")
     passing = packed.filter(~breaks_hard_rule(m))
-    soft = passing.filter(breaks_soft_rule(m)).join(bad, F.col("source").eqNullSafe(F.col("host")), "left_anti")
-    return passing.filter(~breaks_soft_rule(m)).unionByName(soft).select("document.*")
+    doubtful = passing.filter(breaks_soft_rule(m)).join(leeways, F.col("source").eqNullSafe(F.col("host")))
+    sound = doubtful.filter(~breaks_soft_rule(m, F.col("leeway"))).select(*passing.columns)
+    return passing.filter(~breaks_soft_rule(m)).unionByName(sound).select("document.*")
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:

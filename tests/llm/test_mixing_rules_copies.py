@@ -77,6 +77,19 @@ def test_bad_hosts_lose_their_doubtful_documents_only(spark):
     assert host_rules.keep_good_documents(docs.filter("doc_id < 0")).collect() == []
 
 
+def test_noisy_documents_go_at_mixed_hosts(spark):
+    words = [f"word{i}" for i in range(80)]
+    clean, noisy, slight = " ".join(words), " $$$ ".join(words), " ".join(words) + " #" * 10
+    rows = [(100 * host + i, noisy if i % 7 == 0 else clean, f"mixed{host}") for host in range(3) for i in range(100)]
+    rows += [(300 + i, slight if i == 0 else clean, "tidy") for i in range(100)]
+    want = {i for i, text, _ in rows if text != noisy}
+    docs = spark.createDataFrame(rows, COLUMNS)
+    assert {r.doc_id for r in host_rules.keep_good_documents(docs).collect()} == want
+    measured = host_rules.with_measures(docs, ["doc_id", "source"])
+    judged = host_rules.judged(measured, host_rules.host_rates(measured)).collect()
+    assert {r.doc_id for r in judged if r.kept} == want and not any(r.base_failed for r in judged)
+
+
 def test_mix_meets_targets(spark, rows):
     sizes = {i: len(WORD.findall(t or "")) for i, t, _ in rows}
     source = defaultdict(int)
