@@ -95,13 +95,13 @@ def _few_sources(sizes: DataFrame, most: int = 100_000) -> bool:
 def mixed_documents(docs: DataFrame, weights=(1, 2, 3), max_epochs: int = 3, seed: str = "mix") -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as it is taken,
     range-sorted by virtual finish time and cut off at the budget.  Rows that
-    repeat a doc_id share one place in the queue."""
+    repeat a doc_id, or have none, share one place in the queue."""
     places = fair_queue(docs, weights, max_epochs, seed).groupBy("doc_id").agg(
         F.min("first_finish").alias("first"), F.max("epoch_time").alias("epoch"), F.max("copies").alias("copies")
     )
     times = F.transform(F.sequence(F.lit(0), F.col("copies") - 1), lambda e: F.col("first") + e * F.col("epoch"))
     taken = places.filter("copies > 0").select("doc_id", F.explode(times).alias("finish"))
-    mixed = docs.alias("d").join(taken.alias("t"), F.col("d.doc_id") == F.col("t.doc_id"))
+    mixed = docs.alias("d").join(taken.alias("t"), F.col("d.doc_id").eqNullSafe(F.col("t.doc_id")))
     return mixed.orderBy("t.finish", "t.doc_id").select("d.*")
 
 

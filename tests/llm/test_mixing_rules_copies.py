@@ -91,6 +91,7 @@ def test_noisy_documents_go_at_mixed_hosts(spark):
 
 
 def test_mix_meets_targets(spark, rows):
+    rows = [*rows, (None, "a row without an id", "unnumbered")]
     sizes = {i: len(WORD.findall(t or "")) for i, t, _ in rows}
     source = defaultdict(int)
     for i, _, s in rows:
