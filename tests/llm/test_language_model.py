@@ -2,6 +2,7 @@
 better held-out likelihood than the frequencies alone."""
 
 import math
+import random
 import re
 import zlib
 from collections import Counter
@@ -47,5 +48,22 @@ def test_class_model_learns_normalised_probabilities():
     assert (trigrams * table).sum() > 0.8 * (trigrams * unigram).sum()
 
 
+def test_frequent_words_are_predicted_from_the_words_before(spark, monkeypatch):
+    monkeypatch.setattr(lm, "OWN_VECTORS", 50)
+    draw = random.Random(4)
+    stems = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in "lmnr"]
+    pair = {f"{s}ing": f"{t}est" for s, t in zip(stems, draw.sample(stems, len(stems)))}  # one class each side
+    common = " ".join(f"common{k}" for k in range(lm.OWN)) + " "  # these take the classes for single words
+    text = lambda pairs: common * 3 + " ".join(f"{a} {b}" for a, b in pairs)
+    rows = [(i, text(draw.choices(list(pair.items()), k=100)), "made up") for i in range(700)]
+    held = [i for i in range(700, 800) if zlib.crc32(str(i).encode()) % 7 == 2][:2]
+    usual = draw.choices(list(pair.items()), k=100)
+    seconds = [b for _, b in usual]
+    rows += [(held[0], text(usual), "made up"), (held[1], text(zip((a for a, _ in usual), seconds[1:] + seconds[:1])), "made up")]
+    got = {r.doc_id: r for r in lm.scored(spark.createDataFrame(rows, COLUMNS).repartition(3)).collect()}
+    assert got[held[0]].base_score == pytest.approx(got[held[1]].base_score)
+    assert got[held[0]].score > got[held[1]].score + 50
+
+
 def test_empty_table(spark):
     assert lm.scored(spark.createDataFrame([], COLUMNS)).collect() == []
