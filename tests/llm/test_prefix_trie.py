@@ -11,12 +11,16 @@ from kestrel.llm.prefix_trie import prefix_trie
 COLUMNS = "conv_id long, turn long, role string, text string, depth int, key string"
 
 
-def plain_trie(rows):
+def in_order(rows):
+    """The turns of each conversation."""
     told = defaultdict(list)
     for conv, turn, role, text, *_ in rows:
         if conv is not None:
             told[conv].append((turn is not None, turn or 0, (role or "", text or "")))
-    told = {conv: tuple(t[2] for t in sorted(turns, key=lambda t: t[:2])) for conv, turns in told.items()}
+    return {conv: tuple(t[2] for t in sorted(turns, key=lambda t: t[:2])) for conv, turns in told.items()}
+
+
+def plain_trie(told):
     members = defaultdict(list)
     for conv, turns in told.items():
         for depth in range(len(turns) + 1):
@@ -59,7 +63,7 @@ def made_up_turns():
 @pytest.mark.parametrize("alone", [0, 300, 10**6])
 def test_nodes_equal_plain_prefixes(spark, alone):
     rows = [r for r in made_up_turns() if alone or r[0] not in (5, 6)]  # without them, no depth is a job of its own for long
-    assert found(prefix_trie(spark.createDataFrame(rows, COLUMNS), alone)) == plain_trie(rows)
+    assert found(prefix_trie(spark.createDataFrame(rows, COLUMNS), alone)) == plain_trie(in_order(rows))
 
 
 def test_odd_rows(spark):
@@ -68,5 +72,5 @@ def test_odd_rows(spark):
         (3, -2, "", "", 1, None), (None, 1, "user", "no conversation", 1, None), (4, 1, "us", "er:x", 1, None), (8, 1, "user", ":x", 1, None),
     ]
     turns = spark.createDataFrame(rows, COLUMNS)
-    assert found(prefix_trie(turns)) == plain_trie(rows)
+    assert found(prefix_trie(turns)) == plain_trie(in_order(rows))
     assert prefix_trie(turns.filter("conv_id > 100")).collect() == []
