@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.vectors import clip, cosine_similarity
+from kestrel.operators.blockwise import entry, top_products, unit_vectors
+from kestrel.operators.windows import global_row_index
 
 # Largest item table (rows) that is shipped to every task for top-N scoring.
 MAX_BROADCAST_ITEMS = 2_000_000
@@ -504,60 +506,19 @@ def als_predict(model, pairs: DataFrame, user="user_id", item="movie_id", name="
     return scored.withColumnRenamed("_p", name)
 
 
-def factor_top_n(model, seen: DataFrame, n: int, candidates: DataFrame | None = None, user="user_id", item="movie_id",
-                 decimals: int = 9, chunk: int = MAX_BROADCAST_ITEMS) -> DataFrame:
-    """Best ``n`` unseen items per user by the factor dot product.
+def factor_top_n(model, seen: DataFrame, n: int, candidates: DataFrame | None = None, user="user_id", item="movie_id") -> DataFrame:
+    """Best ``n`` unseen items per user by the product of their factors.
 
-    Item factors are shipped to tasks in chunks of at most ``chunk`` items;
-    user factors are scored in Arrow batches against them and per-chunk
-    winners are merged with a per-user top-N.  ``candidates`` restricts the
-    items (e.g. to a catalogue)."""
-    spark = seen.sparkSession
-    items = model.itemFactors.select(F.col("id").cast("long").alias(item), "features")
+    ``candidates`` lists the items to choose from, else all fitted ones.  An
+    item that nobody has rated has no factors and scores 0."""
+    entries = F.transform("features", lambda value, k: entry(k, value))
+    items = model.itemFactors.select(F.col("id").cast("long").alias(item), entries.alias("vector"))
     if candidates is not None:
-        items = items.join(candidates.select(F.col(item).cast("long").alias(item)), item, "left_semi")
-    users = model.userFactors.select(F.col("id").cast("long").alias(user), F.col("features").alias("_uf"))
-    seen_lists = seen.groupBy(user).agg(F.collect_list(F.col(item).cast("long")).alias("_seen"))
-    batch = users.join(seen_lists, user, "left")
-    total = items.count()
-    n_chunks = max(1, math.ceil(total / chunk))
-    parts = []
-    for c in range(n_chunks):
-        part = items if n_chunks == 1 else items.filter(F.pmod(F.xxhash64(item), F.lit(n_chunks)) == c)
-        pdf = part.toPandas().sort_values(item, kind="stable")
-        ids = pdf[item].to_numpy(dtype=np.int64)
-        mat = np.vstack(pdf["features"].to_numpy()).astype(np.float64) if len(pdf) else np.zeros((0, 1))
-        bc = spark.sparkContext.broadcast((ids, mat))
-
-        def score(iterator, bc=bc):
-            ids_, mat_ = bc.value
-            for frame in iterator:
-                out = {user: [], "rank": [], item: [], "score": []}
-                if len(frame) == 0:
-                    continue
-                # one matrix product per batch: every user of the batch against the chunk
-                scores = np.round(np.vstack(frame["_uf"].to_numpy()).astype(np.float64) @ mat_.T, decimals)
-                for row, (u, seen_ids) in enumerate(zip(frame[user], frame["_seen"])):
-                    s = scores[row]
-                    mask = np.ones(len(ids_), dtype=bool)
-                    if seen_ids is not None and len(seen_ids):
-                        mask &= ~np.isin(ids_, np.asarray(seen_ids, dtype=np.int64))
-                    cid, cs = ids_[mask], s[mask]
-                    order = np.lexsort((cid, -cs))[:n]
-                    out[user] += [u] * len(order)
-                    out["rank"] += list(range(1, len(order) + 1))
-                    out[item] += cid[order].tolist()
-                    out["score"] += cs[order].tolist()
-                yield pd.DataFrame(out).astype({user: "int64", "rank": "int32", item: "int64", "score": "float64"})
-
-        parts.append(batch.mapInPandas(score, f"{user} long, rank int, {item} long, score double"))
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
-    if n_chunks == 1:
-        return merged
-    w = Window.partitionBy(user).orderBy(F.desc("score"), F.asc(item))
-    return merged.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
+        items = candidates.select(F.col(item).cast("long").alias(item)).distinct().join(items, item, "left")
+        items = items.withColumn("vector", F.coalesce("vector", F.array().cast("array<struct<at:bigint,value:double>>")))
+    seen_lists = seen.groupBy(user).agg(F.collect_list(F.col(item).cast("long")).alias("seen"))
+    users = model.userFactors.select(F.col("id").cast("long").alias(user), entries.alias("vector")).join(seen_lists, user, "left")
+    return top_products(users, items, n, user, item)
 
 
 def regularized_biases(train: DataFrame, lam: float = 10.0, user="user_id", item="movie_id", rating="rating"):
@@ -674,77 +635,16 @@ def item_knn_predict(train: DataFrame, pairs: DataFrame, k: int = 20, user="user
 
 
 def sparse_neighbours(entries: DataFrame, n: int, key: str = "user_id", index: str = "idx", value: str = "value",
-                      width: int | None = None, chunk: int = 20000, decimals: int = 9,
                       queries: DataFrame | None = None) -> DataFrame:
-    """The ``n`` most cosine-similar other keys for every key, from sparse
-    vectors given as long rows ``(key, index, value)`` (positive similarity
-    only; ties to the smaller key).
-
-    Keys are split into chunks of about ``chunk`` keys; each chunk's rows are
-    shipped to the tasks as a dense, row-normalised matrix, and every key's
-    sparse vector is densified inside its task and scored against the chunk
-    with one matrix product per Arrow batch.  Per-chunk winners are merged by
-    a per-key top-n; no key-by-key rows are materialised beyond the winners.
-    With ``queries`` only those keys get neighbours (all keys are candidates)."""
-    spark = entries.sparkSession
-    e = entries.select(F.col(key).cast("long").alias(key), F.col(index).cast("int").alias("_i"), F.col(value).cast("double").alias("_v"))
-    if width is None:
-        width = int(e.agg(F.max("_i")).first()[0]) + 1
-    vectors = e.groupBy(key).agg(F.collect_list(F.struct("_i", "_v")).alias("_vec"))
-    total = vectors.count()
-    if queries is not None:
-        vectors = vectors.join(queries.select(F.col(key).cast("long").alias(key)).distinct(), key, "left_semi")
-    n_chunks = max(1, math.ceil(total / chunk))
-    parts = []
-    for c in range(n_chunks):
-        part = e if n_chunks == 1 else e.filter(F.pmod(F.xxhash64(key), F.lit(n_chunks)) == c)
-        pdf = part.toPandas()
-        ids, rows = np.unique(pdf[key].to_numpy(dtype=np.int64), return_inverse=True)
-        mat = np.zeros((len(ids), width), dtype=np.float64)
-        mat[rows, pdf["_i"].to_numpy()] = pdf["_v"].to_numpy()
-        norms = np.linalg.norm(mat, axis=1)
-        mat = np.divide(mat, norms[:, None], out=np.zeros_like(mat), where=norms[:, None] > 0)
-        bc = spark.sparkContext.broadcast((ids, mat.T.copy()))
-
-        def score(iterator, bc=bc):
-            ids_, mat_t = bc.value
-            for frame in iterator:
-                out = {key: [], "neighbour": [], "sim": []}
-                b = len(frame)
-                if b == 0 or len(ids_) == 0:
-                    continue
-                q = np.zeros((b, mat_t.shape[0]), dtype=np.float64)
-                for row, vec in enumerate(frame["_vec"]):
-                    for entry in vec:
-                        q[row, entry["_i"]] = entry["_v"]
-                qn = np.linalg.norm(q, axis=1)
-                q = np.divide(q, qn[:, None], out=np.zeros_like(q), where=qn[:, None] > 0)
-                # one matrix product per batch: all queries against the chunk
-                sims = np.round(q @ mat_t, decimals)
-                for row, u in enumerate(frame[key].to_numpy()):
-                    if qn[row] == 0:
-                        continue
-                    s = sims[row]
-                    keep = (s > 0) & (ids_ != u)
-                    cid, cs = ids_[keep], s[keep]
-                    if len(cid) > n:
-                        kth = np.partition(-cs, n - 1)[n - 1]
-                        sel = -cs <= kth
-                        cid, cs = cid[sel], cs[sel]
-                    order = np.lexsort((cid, -cs))[:n]
-                    out[key] += [u] * len(order)
-                    out["neighbour"] += cid[order].tolist()
-                    out["sim"] += cs[order].tolist()
-                yield pd.DataFrame(out).astype({key: "int64", "neighbour": "int64", "sim": "float64"})
-
-        parts.append(vectors.mapInPandas(score, f"{key} long, neighbour long, sim double"))
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
-    if n_chunks == 1:
-        return merged
-    w = Window.partitionBy(key).orderBy(F.desc("sim"), F.asc("neighbour"))
-    return merged.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n).drop("_r")
+    """The ``n`` most cosine-similar other keys for every key, from rows
+    ``(key, index, value)`` (positive similarity only; ties to the smaller key).
+    With ``queries`` only those keys get neighbours; all keys are candidates."""
+    vectors = unit_vectors(entries, key, index, value)
+    wanted = vectors if queries is None else vectors.join(queries.select(key).distinct(), key, "left_semi")
+    wanted = wanted.withColumn("seen", F.array(key))
+    return top_products(wanted, vectors.withColumnRenamed(key, "neighbour"), n, key, "neighbour", above=0.0).select(
+        key, "neighbour", F.col("score").alias("sim")
+    )
 
 
 def user_knn_recommend(ratings: DataFrame, nn: int, n: int, user="user_id", item="movie_id", rating="rating",
@@ -756,17 +656,10 @@ def user_knn_recommend(ratings: DataFrame, nn: int, n: int, user="user_id", item
     Returns ``(user, rank, item, prediction)``; ties go to the smaller item.
     With ``for_users`` only those users get lists (every user can be a
     neighbour)."""
-    from kestrel.operators.windows import global_row_index
-
     means = ratings.groupBy(user).agg(F.avg(rating).alias("user_mean"))
-    items = global_row_index(ratings.select(item).distinct(), [item], "idx")
-    long = ratings.join(means, user).join(items, item).select(
-        user, (F.col("idx") - 1).alias("idx"), (F.col(rating) - F.col("user_mean")).alias("value")
-    )
-    neigh = sparse_neighbours(long, nn, user, queries=for_users)
-    centred = ratings.join(means, user).select(
-        F.col(user).alias("neighbour"), item, (F.col(rating) - F.col("user_mean")).alias("_c")
-    )
+    centred = ratings.join(means, user).select(user, item, (F.col(rating) - F.col("user_mean")).alias("_c"))
+    neigh = sparse_neighbours(centred, nn, user, item, "_c", queries=for_users)
+    centred = centred.withColumnRenamed(user, "neighbour")
     contrib = neigh.join(centred, "neighbour").groupBy(user, item).agg(
         F.sum(F.col("sim") * F.col("_c")).alias("_num"), F.sum(F.abs("sim")).alias("_den")
     )
@@ -779,67 +672,14 @@ def user_knn_recommend(ratings: DataFrame, nn: int, n: int, user="user_id", item
 
 
 def sparse_cosine_top_n(profiles: DataFrame, items: DataFrame, seen: DataFrame, n: int, user: str = "user_id",
-                        item: str = "business_id", index: str = "idx", value: str = "value",
-                        chunk: int = MAX_BROADCAST_ITEMS, decimals: int = 9) -> DataFrame:
+                        item: str = "business_id", index: str = "idx", value: str = "value") -> DataFrame:
     """Best ``n`` unseen items per user by cosine between sparse vectors given
-    as long rows: ``profiles (user, index, value)`` and ``items (item, index,
+    as rows: ``profiles (user, index, value)`` and ``items (item, index,
     value)``.  Only positive scores are kept; ties go to the smaller item id.
-
-    Item vectors are normalised and shipped to tasks in chunks of at most
-    ``chunk`` items; each user's vector and seen list are scored in Arrow
-    batches with one matrix product, so no user-by-item rows are formed."""
-    spark = profiles.sparkSession
-    width = int(items.agg(F.max(index)).first()[0]) + 1
-    users = profiles.groupBy(user).agg(F.collect_list(F.struct(F.col(index).cast("int").alias("_i"),
-                                                               F.col(value).cast("double").alias("_v"))).alias("_vec"))
-    seen_lists = seen.groupBy(user).agg(F.collect_list(F.col(item)).alias("_seen"))
-    batch = users.join(seen_lists, user, "left")
-    item_ids = items.select(item).distinct()
-    total = item_ids.count()
-    n_chunks = max(1, math.ceil(total / chunk))
-    id_type = items.schema[item].dataType.simpleString()
-    parts = []
-    for c in range(n_chunks):
-        part = items if n_chunks == 1 else items.filter(F.pmod(F.xxhash64(item), F.lit(n_chunks)) == c)
-        pdf = part.select(item, F.col(index).cast("int").alias("_i"), F.col(value).cast("double").alias("_v")).toPandas()
-        ids, rows = np.unique(pdf[item].to_numpy(), return_inverse=True)
-        mat = np.zeros((len(ids), width))
-        mat[rows, pdf["_i"].to_numpy()] = pdf["_v"].to_numpy()
-        norms = np.linalg.norm(mat, axis=1)
-        mat = np.divide(mat, norms[:, None], out=np.zeros_like(mat), where=norms[:, None] > 0)
-        bc = spark.sparkContext.broadcast((ids, mat.T.copy()))
-
-        def score(iterator, bc=bc):
-            ids_, mat_t = bc.value
-            for frame in iterator:
-                if len(frame) == 0 or len(ids_) == 0:
-                    continue
-                q = np.zeros((len(frame), mat_t.shape[0]))
-                for row, vec in enumerate(frame["_vec"]):
-                    for e in vec:
-                        q[row, e["_i"]] += e["_v"]
-                qn = np.linalg.norm(q, axis=1)
-                q = np.divide(q, qn[:, None], out=np.zeros_like(q), where=qn[:, None] > 0)
-                sims = np.round(q @ mat_t, decimals)
-                out = {user: [], "rank": [], item: [], "score": []}
-                for row, (u, seen_ids) in enumerate(zip(frame[user], frame["_seen"])):
-                    s = sims[row]
-                    keep = s > 0
-                    if seen_ids is not None and len(seen_ids):
-                        keep &= ~np.isin(ids_, np.asarray(seen_ids, dtype=ids_.dtype))
-                    cid, cs = ids_[keep], s[keep]
-                    order = np.lexsort((cid, -cs))[:n]
-                    out[user] += [u] * len(order)
-                    out["rank"] += list(range(1, len(order) + 1))
-                    out[item] += cid[order].tolist()
-                    out["score"] += cs[order].tolist()
-                yield pd.DataFrame(out).astype({"rank": "int32", "score": "float64"})
-
-        parts.append(batch.mapInPandas(score, f"{user} {profiles.schema[user].dataType.simpleString()}, rank int, {item} {id_type}, score double"))
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
-    if n_chunks == 1:
-        return merged
-    w = Window.partitionBy(user).orderBy(F.desc("score"), F.asc(item))
-    return merged.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= n)
+    Users and items may have ids of any type; they are numbered in their order."""
+    users = global_row_index(profiles.select(user).distinct(), [user], "_user")
+    numbered = global_row_index(items.select(item).distinct(), [item], "_item")
+    seen_lists = seen.join(numbered, item).join(users, user).groupBy("_user").agg(F.collect_list("_item").alias("seen"))
+    queries = unit_vectors(profiles.join(users, user), "_user", index, value).join(seen_lists, "_user", "left")
+    top = top_products(queries, unit_vectors(items.join(numbered, item), "_item", index, value), n, "_user", "_item", above=0.0)
+    return top.join(users, "_user").join(numbered, "_item").select(user, "rank", item, "score")

@@ -579,7 +579,8 @@ def holdout_topn_eval(spark: SparkSession, root: str) -> DataFrame:
     N = 1..5 are averaged over the fold's users; the result averages the folds.
 
     tp: withheld movies in the top N; fp: other listed movies; fn: withheld
-    movies not listed; tn: the remaining movies the user had not rated."""
+    movies not listed; tn: the remaining movies the user had not rated.  Users
+    whose every rating is withheld get no list and count with their misses."""
     from functools import reduce
 
     clean = load_clean(spark, root).select("user_id", "movie_id", "rating")
@@ -606,9 +607,8 @@ def holdout_topn_eval(spark: SparkSession, root: str) -> DataFrame:
         counts = grid.join(hits, (grid.user_id == hits.user_id) & (hits.rank <= grid.n), "left").groupBy(grid.user_id, "n").agg(
             F.count(hits.movie_id).alias("_listed"), F.count(hits._hit).alias("tp")
         )
-        per_user = counts.join(held.groupBy("user_id").agg(F.count(F.lit(1)).alias("_held")), "user_id").join(rated, "user_id").crossJoin(
-            F.broadcast(n_items)
-        ).select(
+        n_held = held.groupBy("user_id").agg(F.count(F.lit(1)).alias("_held"))
+        per_user = counts.join(n_held, "user_id").join(rated, "user_id", "left").fillna(0, ["_rated"]).crossJoin(F.broadcast(n_items)).select(
             "n", F.col("tp").cast("double").alias("tp"), (F.col("_listed") - F.col("tp")).cast("double").alias("fp"),
             (F.col("_held") - F.col("tp")).cast("double").alias("fn"),
             (F.col("_items") - F.col("_rated") - F.col("_listed") - F.col("_held") + F.col("tp")).cast("double").alias("tn"),

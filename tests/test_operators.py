@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions import distributions as D
 from kestrel.functions.text import clean_money, word_tokens
-from kestrel.operators import eventlog, recommend, stats
+from kestrel.operators import blockwise, eventlog, recommend, stats
 from kestrel.operators import text as tx
 from kestrel.operators.windows import streak_lengths
 
@@ -306,7 +306,7 @@ def test_user_knn_matches_brute_force(spark):
             assert got[(u, rank)][1] == pytest.approx(p, abs=1e-6)
 
 
-def test_sparse_cosine_top_n_matches_brute_force(spark):
+def test_sparse_cosine_top_n_matches_brute_force(spark, monkeypatch):
     rnd = random.Random(31)
     users = {f"u{u}": {t: rnd.random() for t in range(6) if rnd.random() < 0.5} for u in range(15)}
     items = {f"b{i:02d}": {t: rnd.choice([0.3, 0.6]) for t in range(6) if rnd.random() < 0.4} for i in range(25)}
@@ -314,8 +314,9 @@ def test_sparse_cosine_top_n_matches_brute_force(spark):
     prof = spark.createDataFrame([(u, t, v) for u, vec in users.items() for t, v in vec.items()], "user_id string, idx int, value double")
     itm = spark.createDataFrame([(i, t, v) for i, vec in items.items() for t, v in vec.items()], "business_id string, idx int, value double")
     sdf = spark.createDataFrame(seen, "user_id string, business_id string")
-    for chunk in (1000, 7):
-        got = {(r.user_id, r.rank): r.business_id for r in recommend.sparse_cosine_top_n(prof, itm, sdf, 3, chunk=chunk).collect()}
+    for keys in (1000, 7):
+        monkeypatch.setattr(blockwise, "KEYS_IN_BLOCK", keys)
+        got = {(r.user_id, r.rank): r.business_id for r in recommend.sparse_cosine_top_n(prof, itm, sdf, 3).collect()}
 
         def cos(a, b):
             dot = sum(a.get(k, 0) * b.get(k, 0) for k in set(a) | set(b))
