@@ -17,6 +17,7 @@ from kestrel.functions.keyed import keyed_uniform
 from kestrel.functions.vectors import clip, genre_set
 from kestrel.operators import recommend as rec
 from kestrel.operators.cleaning import dedupe_latest
+from kestrel.operators.quality import compare_tables
 from kestrel.operators.windows import bucketed_row_number, moving_average, streak_lengths
 from kestrel.sources.sinks import convert_once, parquet_sink
 from kestrel.sources.tables import input_version, job_path, materialize, read_table
@@ -632,3 +633,15 @@ def ratings_stratified_sample(spark: SparkSession, root: str, share: float = 0.1
     placed = bucketed_row_number(drawn, "rating", ["_draw", "user_id", "movie_id"], F.floor(F.col("_draw") * 1000), "_place")
     sizes = clean.groupBy("rating").agg(F.round(F.count(F.lit(1)) * share).alias("_take"))
     return placed.join(F.broadcast(sizes), "rating").filter("_place <= _take").select("user_id", "movie_id", "rating", "ts")
+
+
+def rating_load_comparison(spark: SparkSession, root: str, earlier_until: str = "2024-01-01") -> DataFrame:
+    """Which clean ratings a load has that the load of ``earlier_until`` (UTC) did
+    not have, or had otherwise.  ``same_rating`` marks those that a user gave
+    again with the same stars."""
+    ratings, movies = read_table(spark, root, "ratings"), read_table(spark, root, "movies")
+    earlier = clean_ratings(ratings.filter(F.col("ts") < epoch_of_date(F.lit(earlier_until).cast("date"))), movies)
+    columns = ["user_id", "movie_id", "rating", "ts"]
+    changes = compare_tables(earlier.select(columns), clean_ratings(ratings, movies).select(columns), ["user_id", "movie_id"])
+    same = F.when(F.col("status") == "changed", F.col("old_rating") == F.col("new_rating"))
+    return changes.select("user_id", "movie_id", "status", "old_rating", "new_rating", "old_ts", "new_ts", same.alias("same_rating"))

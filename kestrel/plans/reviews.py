@@ -19,7 +19,8 @@ from kestrel.functions.text import split_list, word_tokens
 from kestrel.operators import recommend as rec
 from kestrel.operators import text as tx
 from kestrel.operators.windows import global_row_index
-from kestrel.sources.sinks import parquet_sink
+from kestrel.sources.scans import csv_scan
+from kestrel.sources.sinks import csv_sink, parquet_sink
 from kestrel.sources.tables import job_path, read_table
 
 RESTAURANT_MARKERS = ["Restaurants", "Food"]
@@ -265,3 +266,12 @@ def review_model_cross_validation(spark: SparkSession, root: str) -> DataFrame:
     )
     # one row per model: a handful of rows
     return summary.withColumn("rank", F.row_number().over(Window.orderBy("rmse_mean", "model")).cast("int"))
+
+
+def reviews_csv_exchange(spark: SparkSession, root: str) -> DataFrame:
+    """Hand the review table over as compressed CSV files and load these back:
+    every row as it was, with its quotes, line breaks and empty texts."""
+    reviews = read_table(spark, root, "reviews")
+    path = job_path(spark, root, "reviews_csv_exchange", "reviews")
+    csv_sink(reviews, path, compression="gzip")
+    return csv_scan(spark, path, reviews.schema)

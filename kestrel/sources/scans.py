@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def csv_scan(
@@ -14,15 +16,23 @@ def csv_scan(
     sep: str = ",",
     null_values: str | None = None,
 ) -> DataFrame:
-    """Header CSV, plain or compressed; declared types, or inference when no schema."""
-    reader = spark.read.option("header", True).option("sep", sep).option("escape", '"')
-    if null_values is not None:
-        reader = reader.option("nullValue", null_values)
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+    """CSV with a header line, plain or compressed; declared types, or inference when no schema.
+
+    Text comes back as it stands: quotes are doubled inside quoted text, which
+    may hold line breaks, and white space is kept.  Nothing between two
+    separators is null, as is ``null_values``; a pair of quotes is empty text.
+    Values that do not fit their declared type become null."""
+    reader = (
+        spark.read.option("header", True).option("sep", sep).option("escape", '"').option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        # The reader takes text equal to this for null, so without null values it is one that no file holds.
+        .option("nullValue", uuid.uuid4().hex if null_values is None else null_values)
+    )
+    if schema is None:
+        return reader.option("inferSchema", True).csv(path)
+    fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+    text = reader.schema(StructType([StructField(f.name, StringType()) for f in fields])).csv(path)
+    return text.select(*(F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in fields))
 
 
 def parquet_scan(spark: SparkSession, paths, columns=None, glob: str | None = None) -> DataFrame:

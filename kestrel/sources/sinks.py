@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kestrel.sources.scans import csv_scan
 from kestrel.sources.tables import path_exists
 
 
@@ -19,10 +21,19 @@ def parquet_sink(df: DataFrame, path: str, by=None) -> DataFrame:
 
 
 def csv_sink(df: DataFrame, path: str, compression: str | None = None) -> None:
-    writer = df.write.mode("overwrite").option("header", True)
+    """CSV with a header line that ``csv_scan`` reads back unchanged.
+
+    Numbers, dates and times are written in their exact text form.  Null is
+    written as nothing and empty text as a pair of quotes, so a table needs
+    two columns or more to hold nulls.  Files end after a million rows, for a
+    file with line breaks in its text is read by one task."""
+    if len(df.columns) < 2:
+        raise ValueError("a CSV file with one column cannot hold nulls")
+    writer = df.select(*(F.col(f"`{c}`").cast("string").alias(c) for c in df.columns)).write.mode("overwrite").option("header", True)
+    writer = writer.option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     if compression:
         writer = writer.option("compression", compression)
-    writer.csv(path)
+    writer.option("maxRecordsPerFile", 1_000_000).csv(path)
 
 
 def convert_once(
@@ -50,8 +61,7 @@ def csv_to_parquet(
     sep: str = ",",
 ) -> DataFrame:
     """Header CSV (plain or compressed) with a declared schema, converted once."""
-    source = spark.read.csv(src, header=True, schema=schema, sep=sep, escape='"')
-    return convert_once(spark, source, dst, force)
+    return convert_once(spark, csv_scan(spark, src, schema, sep), dst, force)
 
 
 def metrics_sink(df: DataFrame, path: str) -> DataFrame:

@@ -41,8 +41,21 @@ def test_quality_checks(spark):
     bad = quality.invalid_numeric_rows(spark.createDataFrame([("1.5",), ("", ), ("1,5",)], "x string"), ["x"])
     assert bad.count() == 2
     b = spark.createDataFrame([(1, "a", 5), (3, "z", 2)], "id int, name string, score int")
-    diff = {r.id: r.differing_columns for r in quality.compare_tables(df.filter("name IS NOT NULL"), b, ["id"]).collect()}
-    assert diff == {1: [], 3: ["name"]}
+    changes = quality.compare_tables(df.filter("name IS NOT NULL"), b, ["id"]).collect()
+    assert [(r.id, r.status, r.old_name, r.new_name, r.differing) for r in changes] == [(3, "changed", "c", "z", ["name"])]
+
+
+def test_loads_compared_with_nulls(spark):
+    columns = "a int, b int, x int, y string"
+    old = spark.createDataFrame([(1, 1, None, None), (1, 2, 5, "v"), (None, 1, 5, "v"), (2, 1, None, "v"), (3, 3, 1, "s")], columns)
+    new = spark.createDataFrame([(1, 2, 5, "v"), (None, 1, 6, "v"), (2, 1, None, None), (3, 3, 1, "s"), (4, 4, None, None)], columns)
+    got = {(r.a, r.b): tuple(r)[2:] for r in quality.compare_tables(old, new, ["a", "b"]).collect()}
+    assert got == {
+        (1, 1): ("removed", None, None, None, None, []),
+        (None, 1): ("changed", 5, 6, "v", "v", ["x"]),
+        (2, 1): ("changed", None, None, "v", None, ["y"]),
+        (4, 4): ("added", None, None, None, None, []),
+    }
 
 
 def test_reshaping(spark):

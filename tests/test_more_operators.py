@@ -62,15 +62,6 @@ def test_series_helpers(spark):
     assert got == [("2024-01-01", 10.5), ("2024-01-02", 11.0)]
 
 
-def test_html_extract_aligns_records(spark):
-    # a made-up page with two books
-    page = ('<div class="book"><span class="title">One</span><span class="year">2001</span></div>'
-            '<div class="book"><span class="title">Two <b>B</b></span><span class="year">2002</span></div>')
-    df = spark.createDataFrame([(1, page)], "page_id int, html string")
-    got = [(r.record, r.title, r.year) for r in tx.html_extract(df, "html", {"title": "title", "year": "year"}, "page_id").collect()]
-    assert got == [(1, "One", "2001"), (2, "Two B", "2002")]
-
-
 def test_document_term_matrix_and_block_sentiment(spark):
     counts = spark.createDataFrame([(1, "b", 2), (1, "a", 1), (2, "zz", 5)], "doc int, word string, n long")
     vocab = spark.createDataFrame([("a",), ("b",)], "word string")

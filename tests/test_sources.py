@@ -1,8 +1,10 @@
 """Sources and sinks round-trip small tables through fresh temporary folders.
 File contents below are made up for the tests."""
 
+import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from kestrel.sources import scans, sinks
@@ -23,6 +25,18 @@ def test_csv_and_parquet_round_trips(spark, tmp_path):
     assert [r.name for r in only_one.collect()] == ["a, quoted"]
 
 
+def test_csv_keeps_every_text(spark, tmp_path):
+    texts = ["", None, " x ", 'say "hi", ok', "a\r\nb\nc\rd", "back\\slash\\", '\\"', '"', '""', "é,;\t", "\n", "#c", "\\N", "null", "x" * 200_000]
+    rows = [(t, k, 0.1 * k if k else None, dt.datetime(2024, 1, 1, 5, 6, 7, k), t) for k, t in enumerate(texts)] * 2 + [(None,) * 5]
+    df = spark.createDataFrame(rows, "t string, k long, x double, at timestamp_ntz, u string")
+    sinks.csv_sink(df, str(tmp_path / "csv"), compression="gzip")
+    back = scans.csv_scan(spark, str(tmp_path / "csv"), df.schema)
+    assert back.schema == df.schema
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
+    with pytest.raises(ValueError):
+        sinks.csv_sink(df.select("t"), str(tmp_path / "one"))
+
+
 def test_convert_once_reuses_unless_forced(spark, tmp_path):
     src = tmp_path / "src.csv"
     src.write_text("user_id,movie_id,rating,ts\n1,2,4.5,100\n1,2,4.5,100\n")
