@@ -10,12 +10,14 @@ the small per-bucket summary, so no single task sorts a whole log.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.dates import minutes_between
-from kestrel.operators.windows import bucketed_running_sum
+from kestrel.operators.windows import bucketed_row_number, bucketed_running_sum
+from kestrel.sources.tables import stored
 
 
 def _cols(xs):
@@ -188,54 +190,72 @@ def previous_value(df: DataFrame, keys, order: list[str], value: str, bucket: Co
     )
 
 
-def batch_by_size_or_wait(
-    arrivals: DataFrame, key: str, ts: str, tie: str, size: int, wait_min: float
-) -> DataFrame:
+ROWS_IN_BLOCK = 4096
+
+
+def batch_by_size_or_wait(arrivals: DataFrame, key: str, ts: str, tie: str, size: int, wait_min: float) -> DataFrame:
     """Batches that open at a ticket and take following tickets while they hold
     fewer than ``size`` and arrive at most ``wait_min`` after the first.
 
-    The rule is sequential, but a gap longer than ``wait_min`` between
-    consecutive arrivals always opens a new batch, so the log splits into
-    independent segments at such gaps; each ``(key, segment)`` is replayed in
-    ``mapInPandas`` over partitions sorted by segment and time.  A segment
-    is bounded by the arrivals of one unbroken busy period."""
-    prev = previous_value(arrivals.select(key, ts, tie), key, [ts, tie], ts, F.to_date(ts), "_prev")
-    gap = F.col("_prev").isNull() | (minutes_between(ts, "_prev") > wait_min)
-    seg_start = prev.withColumn("_gap", gap.cast("int"))
-    seg = bucketed_running_sum(seg_start.withColumn("_o", F.struct(ts, tie)), [key], "_o", "_gap", F.to_date(ts), "_segment").drop("_o")
-
-    def replay(iterator):
-        # rows arrive sorted by (key, segment, time); the open batch of a
-        # segment is held back until the next batch starts or input ends
-        current, first, count, local = None, None, 0, 0
-        done, open_row = [], None
-        for frame in iterator:
-            for k, sgm, t in zip(frame[key].to_numpy(), frame["_segment"].to_numpy(), frame[ts]):
-                if (k, sgm) != current:
-                    current, first, count, local = (k, sgm), None, 0, 0
-                if first is not None and count < size and (t - first).total_seconds() / 60.0 <= wait_min:
-                    count += 1
-                    open_row = (k, sgm, local, count, first, t if count == size else None)
-                    continue
-                if open_row is not None:
-                    done.append(open_row)
-                local += 1
-                first, count = t, 1
-                open_row = (k, sgm, local, 1, t, t if size == 1 else None)
-            if done:
-                yield pd.DataFrame(done, columns=[key, "_segment", "_local", "size", "first_arrival", "_full_at"])
-                done = []
-        if open_row is not None:
-            yield pd.DataFrame([open_row], columns=[key, "_segment", "_local", "size", "first_arrival", "_full_at"])
-
-    schema = f"{key} long, _segment long, _local long, size int, first_arrival timestamp_ntz, _full_at timestamp_ntz"
-    ordered = seg.repartition(key, "_segment").sortWithinPartitions(key, "_segment", ts, tie)
-    batches = ordered.select(key, "_segment", ts).mapInPandas(replay, schema).withColumn("_one", F.lit(1))
-    numbered = bucketed_running_sum(
-        batches.withColumn("_o", F.struct("_segment", "_local")), [key], "_o", "_one", F.to_date("first_arrival"), "batch"
+    Where a batch starts depends on all batches before it, but it starts at most
+    ``size`` tickets after the last one.  So a block of consecutive tickets is
+    entered at one of its first tickets, and is worked out for each of these at
+    once: where would the first batch of the next block start?  Following these
+    few numbers from block to block gives the true entries, and each block then
+    lists its batches.  A log without any pause is spread over many tasks."""
+    width = max(ROWS_IN_BLOCK, size)
+    wait = np.timedelta64(round(wait_min * 60_000_000), "us")
+    numbered = bucketed_row_number(arrivals.select(key, ts, tie), key, [ts, tie], F.date_trunc("hour", ts), "_i")
+    block, place = F.floor((F.col("_i") - 1) / width), (F.col("_i") - 1) % width
+    # A block also sees the tickets that its last batch may take from the next one.
+    seen_by = F.when((place < size) & (block > 0), F.array(block, block - 1)).otherwise(F.array(block))
+    rows = stored(numbered.select(key, ts, "_i", F.explode(seen_by).alias("_block")), "ticket-blocks")
+
+    def next_starts(tickets: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
+        """Arrivals of a block, where a batch would start next after each, and the block's own number of tickets."""
+        tickets = tickets.sort_values("_i")
+        times = tickets[ts].to_numpy().astype("datetime64[us]")
+        own = int(((tickets["_i"] - 1) // width == tickets["_block"]).sum())
+        return times, np.minimum(np.arange(len(times)) + size, np.searchsorted(times, times + wait, side="right")), own
+
+    def entries_of_next(tickets: pd.DataFrame) -> pd.DataFrame:
+        _, following, own = next_starts(tickets)
+        leaves = []
+        for at in range(size):
+            while at < own:
+                at = following[at]
+            leaves.append(int(at - own))
+        return pd.DataFrame({key: tickets[key].iloc[:1], "_block": tickets["_block"].iloc[:1], "_next": [leaves]})
+
+    def entered(blocks):
+        now, entry = None, 0
+        for frame in blocks:
+            entries = []
+            for k, leaves in zip(frame[key], frame["_next"]):
+                now, entry = k, entry if k == now else 0
+                entries.append(entry)
+                entry = leaves[entry] if entry < size else entry
+            yield frame[[key, "_block"]].assign(_entry=entries)
+
+    def batches(tickets: pd.DataFrame) -> pd.DataFrame:
+        times, following, own = next_starts(tickets)
+        starts, at = [], int(tickets["_entry"].iloc[0])
+        while at < own:
+            starts.append(at)
+            at = following[at]
+        ends = following[starts].astype(int)
+        sizes = ends - np.array(starts, int)
+        first = times[starts]
+        full = np.where(sizes == size, times[ends - 1], first + wait)
+        return pd.DataFrame({key: tickets[key].iloc[0], "_block": tickets["_block"].iloc[0], "size": sizes, "first_arrival": first, "closes_at": full, "_at": starts})
+
+    leaves = rows.groupBy(key, "_block").applyInPandas(entries_of_next, f"{key} long, _block long, _next array<int>")
+    entries = leaves.repartition(key).sortWithinPartitions(key, "_block").mapInPandas(entered, f"{key} long, _block long, _entry int")
+    found = rows.join(entries, [key, "_block"]).groupBy(key, "_block").applyInPandas(
+        batches, f"{key} long, _block long, size int, first_arrival timestamp_ntz, closes_at timestamp_ntz, _at int"
     )
-    closes = F.coalesce(F.col("_full_at"), F.timestamp_add("MINUTE", F.lit(int(wait_min)), F.col("first_arrival")))
-    return numbered.select(key, F.col("batch").cast("long"), "size", "first_arrival", closes.alias("closes_at"))
+    counted = bucketed_row_number(found, key, ["_block", "_at"], F.col("_block"), "batch")
+    return counted.select(key, F.col("batch").cast("long"), "size", "first_arrival", "closes_at")
 
 
 def next_scheduled_slot(ts: Column, hours: list[int]) -> Column:

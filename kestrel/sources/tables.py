@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +42,14 @@ def output_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder on shared storage and read it back, so that
+    several steps can use it without working it out again."""
+    path = f"{output_root(df.sparkSession)}/kestrel/{name}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def input_tag(root: str) -> str:
     """Short, stable folder name for an input location: its last path part and
     a hash of the whole path, so outputs of different inputs never mix."""
@@ -81,6 +90,7 @@ __all__ = [
     "read_table",
     "table_path",
     "output_root",
+    "stored",
     "job_path",
     "input_tag",
     "path_exists",
@@ -115,8 +125,6 @@ def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     holds a finished copy it is reused.  The copy is written to a fresh
     sibling folder and renamed into place, so concurrent writers never leave a
     partial table behind."""
-    import uuid
-
     done, fs = _fs(spark, path)
     if not fs.exists(done):
         staging = f"{path}.staging-{uuid.uuid4().hex}"

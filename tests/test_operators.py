@@ -168,6 +168,29 @@ def test_batches_match_sequential_rule(spark):
     assert [r.batch for r in got] == list(range(1, len(want) + 1))
 
 
+@pytest.mark.parametrize("size,wait", [(15, 45), (3, 2), (1, 45), (40, 9)])
+def test_batches_of_a_log_without_pauses(spark, monkeypatch, size, wait):
+    monkeypatch.setattr(eventlog, "ROWS_IN_BLOCK", 20)
+    rnd = random.Random(size)
+    rows, want = [], []
+    for level in (1, 2):
+        times = [dt.datetime(2024, 1, 1)]
+        while len(times) < 400 + level:
+            times.append(times[-1] + dt.timedelta(minutes=rnd.choice([0, 0, 1, 2, 5, 8])))
+        rows += [(level, t, k) for k, t in enumerate(times)]
+        open_batch = []
+        for t in [*times, None]:
+            if open_batch and (t is None or len(open_batch) == size or t - open_batch[0] > dt.timedelta(minutes=wait)):
+                closes = open_batch[-1] if len(open_batch) == size else open_batch[0] + dt.timedelta(minutes=wait)
+                want.append((level, 1 + sum(w[0] == level for w in want), len(open_batch), open_batch[0], closes))
+                open_batch = []
+            open_batch.append(t)
+    rnd.shuffle(rows)
+    df = spark.createDataFrame(rows, "level long, arrived timestamp_ntz, ticket_id long")
+    got = eventlog.batch_by_size_or_wait(df, "level", "arrived", "ticket_id", size, wait).collect()
+    assert sorted(tuple(r) for r in got) == want
+
+
 def test_queue_peak_matches_brute_force(spark):
     rnd = random.Random(9)
     t0 = dt.datetime(2024, 1, 1)
