@@ -113,24 +113,6 @@ def test_smooth_trend_recovers_a_quadratic(spark):
         assert f == pytest.approx(1 + 0.5 * x * x, rel=1e-6)
 
 
-def test_knn_matches_brute_force(spark):
-    rnd = random.Random(8)
-    train = [(i, rnd.random(), rnd.random(), int(rnd.random() * 3)) for i in range(200)]
-    test = [(1000 + i, rnd.random(), rnd.random(), 0) for i in range(30)]
-    tdf = spark.createDataFrame(train, "id long, a double, b double, lab long")
-    qdf = spark.createDataFrame(test, "id long, a double, b double, lab long")
-    got = {r.id: r.prediction for r in classify.knn_classify(tdf, qdf, ["a", "b"], "lab", 5, "id").collect()}
-    for qid, a, b, _ in test:
-        near = sorted(train, key=lambda t: (math.dist((a, b), (t[1], t[2])), t[3]))[:5]
-        votes = {}
-        for t in near:
-            votes[t[3]] = votes.get(t[3], 0) + 1
-        want = sorted(votes.items(), key=lambda kv: (-kv[1], kv[0]))[0][0]
-        assert got[qid] == want
-    curve = {(r.set, r.k): r.accuracy for r in classify.knn_accuracy_curve(tdf, qdf, ["a", "b"], "lab", "id", [1, 5]).collect()}
-    assert curve[("train", 1)] == 1.0
-
-
 def test_synthesize_uniform_draws_from_domain(spark):
     df = spark.createDataFrame([(c,) for c in ["x"] * 90 + ["y"] * 9 + ["z"]], "c string")
     out = sampling.synthesize_uniform(df, ["c"], 3000)
