@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.operators.windows import bucketed_running_sum
+from kestrel.sources.tables import stored
+
 
 def _cols(xs):
     return [xs] if isinstance(xs, str) else list(xs)
@@ -71,24 +74,54 @@ def category_ratio(df: DataFrame, key: str, col: str, a, b, top: int) -> DataFra
     return per.orderBy(F.desc("n"), F.asc(key)).limit(top).withColumn("ratio", F.try_divide(F.col("n_a").cast("double"), F.col("n_b")))
 
 
-def shape_summary(df: DataFrame, col: str, keys=()) -> DataFrame:
-    """10% trimmed mean, MAD scaled by 1.4826, skewness, excess kurtosis and the
-    standard error of the mean, per group, from aggregates only: the trimming
-    bounds and the median come from a first pass, then one pass over the rows
-    joined to those per-group values."""
+def _ranked_values(rows: DataFrame) -> DataFrame:
+    """For each distinct ``x`` of a ``group``: how many rows hold it (``copies``), the
+    last rank they take (``through``), and the size of the group (``n``).
+
+    ``rows`` has some ``copies`` of each ``x``.  These are counted first and the counts
+    summed in ranges of the value, so a group with a large share of the rows is
+    ranked by many tasks."""
+    counts = rows.groupBy("group", "x").agg(F.sum("copies").alias("copies"))
+    magnitude = F.signum("x") * F.floor(F.log1p(F.abs("x")) * 64)
+    ranked = bucketed_running_sum(counts, "group", ["x"], "copies", magnitude, "through")
+    return ranked.join(counts.groupBy("group").agg(F.sum("copies").alias("n")), "group")
+
+
+def _median() -> Column:
+    """Mean of the values on the two middle ranks, which are one if ``n`` is odd."""
+    middle = [F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1]
+    holds = sum(((rank <= F.col("through")) & (rank > F.col("through") - F.col("copies"))).cast("int") for rank in middle)
+    return F.sum(F.col("x") * holds) / 2
+
+
+def shape_summary(df: DataFrame, col: str, keys=(), trim: float = 0.1) -> DataFrame:
+    """Centre, spread and shape of a column per group, nulls left out.
+
+    ``trimmed_mean`` leaves out the ``floor(trim * n)`` smallest and as many largest
+    rows, so of equal values only as many go as needed.  ``mad`` is 1.4826 times
+    the median distance from the median, ``se`` the standard error of the mean.
+    ``skew`` and ``kurtosis`` (above that of a normal) use the sample standard
+    deviation, and are null if all values are equal."""
     keys = _cols(keys)
-    rows = df.filter(F.col(col).isNotNull()).select(*keys, F.col(col).cast("double").alias("_x"))
-    first = rows.groupBy(*keys).agg(
-        F.percentile("_x", F.array(F.lit(0.1), F.lit(0.9))).alias("_q"), F.median("_x").alias("_med"),
-        F.count(F.lit(1)).alias("n"), F.skewness("_x").alias("skew"), F.kurtosis("_x").alias("kurtosis"),
-        (F.stddev_samp("_x") / F.sqrt(F.count(F.lit(1)))).alias("se"),
+    named = df.select(*keys, (F.to_json(F.struct(*keys)) if keys else F.lit("{}")).alias("group"), F.col(col).cast("double").alias("x")).filter("x is not null")
+    ranked = stored(_ranked_values(named.select("group", "x", F.lit(1).alias("copies"))), "ranked-values")
+    cut = F.floor(F.col("n") * trim)
+    kept = F.greatest(F.lit(0), F.least("through", F.col("n") - cut) - F.greatest(F.col("through") - F.col("copies"), cut))
+    middle = ranked.groupBy("group").agg(_median().alias("median"), (F.sum(F.col("x") * kept) / F.sum(kept)).alias("trimmed_mean"))
+    distances = ranked.join(middle, "group").select("group", F.abs(F.col("x") - F.col("median")).alias("x"), "copies")
+    spread = _ranked_values(distances).groupBy("group").agg((1.4826 * _median()).alias("mad"))
+    n = F.col("n")
+    moments = named.groupBy("group", *keys).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("sd"), F.skewness("x").alias("_skew"), F.kurtosis("x").alias("_kurtosis"),
+        (F.min("x") < F.max("x")).alias("_varies"),
+    )
+    varies = F.col("_varies")
+    return moments.join(middle, "group").join(spread, "group").select(
+        *keys, "n", "mean", "sd", "median", "trimmed_mean", "mad",
+        F.when(varies, F.col("_skew") * F.pow((n - 1) / n, 1.5)).alias("skew"),
+        F.when(varies, (F.col("_kurtosis") + 3) * F.pow((n - 1) / n, 2) - 3).alias("kurtosis"),
+        (F.col("sd") / F.sqrt(n)).alias("se"),
     )
-    j = rows.join(first, keys) if keys else rows.crossJoin(F.broadcast(first))
-    inside = (F.col("_x") >= F.col("_q")[0]) & (F.col("_x") <= F.col("_q")[1])
-    return j.groupBy(*keys, "n", "skew", "kurtosis", "se").agg(
-        F.avg(F.when(inside, F.col("_x"))).alias("trimmed_mean"),
-        (F.lit(1.4826) * F.median(F.abs(F.col("_x") - F.col("_med")))).alias("mad"),
-    ).select(*keys, "n", "trimmed_mean", "mad", "skew", "kurtosis", "se")
 
 
 def global_agg(df: DataFrame, col: str) -> DataFrame:

@@ -19,7 +19,6 @@ from kestrel.functions.distributions import (
     chi2_sf_udf,
     normal_cdf_udf,
     normal_quantile_udf,
-    t_quantile,
     t_sf_two_sided,
     t_two_sided_p_udf,
     t_quantile_udf,
@@ -285,38 +284,6 @@ def chi_square_test(df: DataFrame, a: str, b: str, a_levels: list, b_levels: lis
 # resampling
 # --------------------------------------------------------------------------
 
-_POISSON1_CDF = [math.exp(-1) * sum(1 / math.factorial(j) for j in range(k + 1)) for k in range(12)]
-
-
-def poisson1(u: Column) -> Column:
-    """Poisson(1) draw from a uniform by inverting the CDF."""
-    expr = F.lit(len(_POISSON1_CDF))
-    for k in range(len(_POISSON1_CDF) - 1, -1, -1):
-        expr = F.when(u <= F.lit(_POISSON1_CDF[k]), F.lit(k)).otherwise(expr)
-    return expr
-
-
-def bootstrap_mean_ci(df: DataFrame, col: str, key: str, keys=(), reps: int = 1000, level: float = 0.95, seed: int = 11) -> DataFrame:
-    """Percentile bootstrap interval for a mean per group.
-
-    Poisson bootstrap: in replicate ``r`` each row is drawn ``Poisson(1)``
-    times, from a keyed 64-bit hash draw of ``(seed, r, key)``.  Every row expands to
-    its replicates and is aggregated at once into ``(group, replicate)``
-    sums, so the shuffle carries groups x replicates partial sums, not rows.
-    """
-    keys = _cols(keys)
-    rows = df.filter(F.col(col).isNotNull()).select(*keys, key, F.col(col).cast("double").alias("_y"))
-    drawn = rows.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(reps)))).withColumn("_w", poisson1(fast_uniform(seed, "replicate", key)))
-    means = drawn.groupBy(*keys, "replicate").agg((F.sum(F.col("_w") * F.col("_y")) / F.sum("_w")).alias("_m"))
-    alpha = (1 - level) / 2
-    ci = means.groupBy(*keys).agg(F.percentile("_m", F.array(F.lit(alpha), F.lit(1 - alpha))).alias("_ci"))
-    point = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg("_y").alias("mean"))
-    return point.join(ci, keys).select(
-        *keys, "n", "mean", F.col("_ci")[0].alias("ci_low"), F.col("_ci")[1].alias("ci_high"),
-        ((F.col("_ci")[1] - F.col("_ci")[0]) / 2).alias("margin"),
-    )
-
-
 def permutation_test(df: DataFrame, value: str, group: Column, key: str, reps: int = 1000, seed: int = 23) -> DataFrame:
     """Label-shuffle test of mean(group) - mean(not group), group sizes kept.
 
@@ -534,9 +501,24 @@ def spearman(df: DataFrame, x: str, y: str, bucket_width: float | None = None) -
     return ranked.agg(F.corr("_rx", "_ry").alias("rho"))
 
 
-def _t_crit(df_: float, level: float = 0.95) -> float:
-    return t_quantile(1 - (1 - level) / 2, df_)
+def spearman_within(df: DataFrame, keys, x: str, others: dict[str, str]) -> DataFrame:
+    """Per group: ``n`` and, for each name in ``others``, the rank correlation of
+    ``x`` with that column.  Equal values share the mean of their ranks; a
+    correlation is null when a side has one value only.  Groups are ranked by
+    windows, so each one should fit a task."""
+    keys = _cols(keys)
+    ranks = {}
+    for c in dict.fromkeys([x, *others.values()]):
+        equal = F.count(F.lit(1)).over(Window.partitionBy(*keys, c))
+        ranks[f"_rank_{c}"] = F.rank().over(Window.partitionBy(*keys).orderBy(c)) + (equal - 1) / 2
+    ranked = df.select(*keys, *(r.alias(name) for name, r in ranks.items()))
+
+    def correlation(c: str) -> Column:
+        varies = (F.min(f"_rank_{x}") < F.max(f"_rank_{x}")) & (F.min(f"_rank_{c}") < F.max(f"_rank_{c}"))
+        rho = F.try_divide(F.covar_pop(f"_rank_{x}", f"_rank_{c}"), F.stddev_pop(f"_rank_{x}") * F.stddev_pop(f"_rank_{c}"))
+        return F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), rho)))
 
+    return ranked.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *(correlation(c).alias(name) for name, c in others.items()))
 
 
 # --------------------------------------------------------------------------
@@ -544,47 +526,6 @@ def _t_crit(df_: float, level: float = 0.95) -> float:
 # --------------------------------------------------------------------------
 
 
-def bootstrap_diff_ci(df: DataFrame, col: str, group: Column, key: str, reps: int = 1000, level: float = 0.95,
-                      seed: int = 13) -> DataFrame:
-    """Percentile interval for mean(group) - mean(not group); whole rows are
-    resampled (Poisson bootstrap with keyed draws)."""
-    rows = df.filter(F.col(col).isNotNull()).select(key, F.col(col).cast("double").alias("_y"), group.cast("boolean").alias("_g"))
-    drawn = rows.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(reps)))).withColumn("_w", poisson1(fast_uniform(seed, "replicate", key)))
-    g = F.col("_g")
-    per = drawn.groupBy("replicate").agg(
-        (F.sum(F.when(g, F.col("_w") * F.col("_y"))) / F.sum(F.when(g, F.col("_w")))
-         - F.sum(F.when(~g, F.col("_w") * F.col("_y"))) / F.sum(F.when(~g, F.col("_w")))).alias("_d")
-    )
-    alpha = (1 - level) / 2
-    ci = per.agg(F.percentile("_d", F.array(F.lit(alpha), F.lit(1 - alpha))).alias("_ci"))
-    point = rows.agg((F.avg(F.when(g, F.col("_y"))) - F.avg(F.when(~g, F.col("_y")))).alias("diff"))
-    return point.crossJoin(ci).select(
-        "diff", F.col("_ci")[0].alias("ci_low"), F.col("_ci")[1].alias("ci_high"), ((F.col("_ci")[1] - F.col("_ci")[0]) / 2).alias("margin")
-    )
-
-
-def ci_coverage(df: DataFrame, flag: Column, key: str, n: int, intervals: int, reps: int = 200, level: float = 0.95,
-                seed: int = 17) -> DataFrame:
-    """Repeated samples of ``n`` rows; each gets a percentile bootstrap interval
-    for the share of ``flag``, and ``covers`` tells whether it strictly
-    contains the table's true share.  Samples and resamples are keyed by
-    ``(interval, replicate)``."""
-    rows = df.select(key, flag.cast("double").alias("_f"))
-    truth = rows.agg(F.avg("_f").alias("p"))
-    drawn = rows.withColumn("interval", F.explode(F.sequence(F.lit(1), F.lit(intervals)))).withColumn("_u", fast_uniform(seed, "interval", key))
-    sample = bucketed_row_number(drawn, ["interval"], ["_u", key], F.floor(F.col("_u") * PLACEMENT_BUCKETS), "_pos").filter(
-        F.col("_pos") <= n
-    )
-    boot = sample.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(reps)))).withColumn("_w", poisson1(fast_uniform(seed + 1, "interval", "replicate", key)))
-    shares = boot.groupBy("interval", "replicate").agg((F.sum(F.col("_w") * F.col("_f")) / F.sum("_w")).alias("_s"))
-    alpha = (1 - level) / 2
-    ci = shares.groupBy("interval").agg(F.percentile("_s", F.array(F.lit(alpha), F.lit(1 - alpha))).alias("_ci"))
-    return ci.crossJoin(truth).select(
-        "interval", F.col("_ci")[0].alias("ci_low"), F.col("_ci")[1].alias("ci_high"), "p",
-        ((F.col("_ci")[0] < F.col("p")) & (F.col("p") < F.col("_ci")[1])).alias("covers"),
-    )
-
-
 def regression_residuals(df: DataFrame, y: str, coefficients: dict[str, float], terms: dict[str, Column]) -> DataFrame:
     """Predictions and residuals from fitted coefficients, and their sum of
     squares as a column over all rows."""
@@ -596,66 +537,76 @@ def regression_residuals(df: DataFrame, y: str, coefficients: dict[str, float],
 
 def backward_elimination(df: DataFrame, y: str, terms: dict[str, Column], alpha: float = 0.05,
                          keep: tuple[str, ...] = ("intercept",)) -> DataFrame:
-    """Repeatedly drop the term with the highest p-value above ``alpha`` and
-    refit.  The cross-product matrix is aggregated once over the data; every
-    sub-model is solved from it.  Returns one row per step and term."""
-    spark = df.sparkSession
+    """Drop the term with the highest p-value until none is above ``alpha``.
+
+    One row per term: ``dropped_in``, the round that dropped it (null for terms of
+    the final model), and its estimate, standard error, t and p-value from the
+    last fit that held it.  The cross products are aggregated once over the
+    data; every model is solved from them.  For exact results they are taken
+    of terms less their mean and over their spread."""
     names = list(terms)
-    m = design_moments(df, y, terms).first().asDict()
-    n = m["n"]
-    xtx_all, xty_all = _unpack(m, len(names))
-    active = list(range(len(names)))
-    rows, step = [], 0
-    while True:
-        xtx = xtx_all[np.ix_(active, active)]
-        xty = xty_all[active]
-        inv = np.linalg.pinv(xtx)
-        beta = inv @ xty
-        sse = m["yy"] - 2 * beta @ xty + beta @ xtx @ beta
-        dfree = n - len(active)
-        s2 = sse / dfree if dfree > 0 else float("nan")
-        se = np.sqrt(np.maximum(np.diag(inv) * s2, 0))
-        pvals = [t_sf_two_sided(b / s, dfree) if s > 0 else float("nan") for b, s in zip(beta, se)]
-        for idx, b, s, p in zip(active, beta, se, pvals):
-            rows.append((step, names[idx], float(b), float(s), float(p)))
-        candidates = [(p, i) for p, i in zip(pvals, active) if names[i] not in keep and not math.isnan(p)]
-        if not candidates:
-            break
-        worst_p, worst = max(candidates)
-        if worst_p <= alpha:
+    spread = df.agg(*(f(terms[name]).alias(f"{k}_{what}") for k, name in enumerate(names) for what, f in (("mean", F.avg), ("sd", F.stddev_pop)))).first()
+    centre = np.array([spread[f"{k}_mean"] or 0.0 for k in range(len(names))])
+    scale = np.array([spread[f"{k}_sd"] or 1.0 for k in range(len(names))])
+    constant = names.index("intercept") if "intercept" in names and "intercept" in keep else None
+    if constant is None:
+        centre[:] = 0
+    else:
+        centre[constant], scale[constant] = 0, 1
+    back = np.diag(1 / scale)
+    if constant is not None:
+        back[constant] -= centre / scale
+    scaled = {name: (term - float(c)) / float(w) for (name, term), c, w in zip(terms.items(), centre, scale)}
+    moments = design_moments(df, y, scaled).first().asDict()
+    xtx, xty = _unpack(moments, len(names))
+    active, dropped, rows = list(range(len(names))), 0, []
+    while active:
+        inverse = np.linalg.pinv(xtx[np.ix_(active, active)])
+        beta = inverse @ xty[active]
+        freedom = moments["n"] - len(active)
+        sse = moments["yy"] - 2 * beta @ xty[active] + beta @ xtx[np.ix_(active, active)] @ beta
+        own = back[np.ix_(active, active)]
+        beta, inverse = own @ beta, own @ inverse @ own.T
+        error = np.sqrt(np.maximum(np.diag(inverse) * sse / freedom, 0)) if freedom > 0 else np.full(len(active), np.nan)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            t = beta / error
+        fitted = {k: (names[k], *map(float, (b, e, x, t_sf_two_sided(x, freedom) if freedom > 0 else np.nan))) for k, b, e, x in zip(active, beta, error, t)}
+        weak = [k for k in active if names[k] not in keep and fitted[k][4] > alpha]
+        if not weak:
+            rows += [(*fit, None) for fit in fitted.values()]
             break
+        dropped += 1
+        worst = max(weak, key=lambda k: fitted[k][4])
+        rows.append((*fitted[worst], dropped))
         active.remove(worst)
-        step += 1
-    return spark.createDataFrame(rows, "step int, term string, estimate double, std_error double, p_value double")
-
-
-def smooth_trend(df: DataFrame, x: str, y: str, grid: list[float], span: float = 0.75) -> DataFrame:
-    """Local quadratic fit with tricube weights at each grid point, the
-    neighbourhood being the ``span`` share of points nearest to it.
-
-    For every grid point the distance to the ``ceil(span * n)``-th nearest x
-    is found with a per-point percentile of distances, then weighted moments
-    up to x^4 are summed and the 3 x 3 system is solved per grid point."""
-    spark = df.sparkSession
-    pts = df.select(F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y")).filter(
-        F.col("_x").isNotNull() & F.col("_y").isNotNull()
-    )
-    n = pts.count()
-    q = min(1.0, (math.ceil(span * n) - 1) / max(1, n - 1))
-    dist = pts.withColumn("gx", F.explode(F.array(*[F.lit(float(v)) for v in grid]))).withColumn("_d", F.abs(F.col("_x") - F.col("gx")))
-    radius = dist.groupBy("gx").agg(F.percentile("_d", F.lit(q)).alias("_h"))
-    w = dist.join(radius, "gx").withColumn(
-        "_w", F.when(F.col("_d") < F.col("_h"), F.pow(1 - F.pow(F.col("_d") / F.col("_h"), 3), 3)).otherwise(F.lit(0.0))
-    )
-    u = F.col("_x") - F.col("gx")
-    mom = w.groupBy("gx").agg(
-        *[F.sum(F.col("_w") * F.pow(u, k)).alias(f"s{k}") for k in range(5)],
-        *[F.sum(F.col("_w") * F.pow(u, k) * F.col("_y")).alias(f"t{k}") for k in range(3)],
-    ).collect()
-    rows = []
-    for r in mom:
-        a = np.array([[r["s0"], r["s1"], r["s2"]], [r["s1"], r["s2"], r["s3"]], [r["s2"], r["s3"], r["s4"]]])
-        b = np.array([r["t0"], r["t1"], r["t2"]])
-        coef = np.linalg.pinv(a) @ b
-        rows.append((float(r["gx"]), float(coef[0])))
-    return spark.createDataFrame(rows, "x double, fitted double")
+    return df.sparkSession.createDataFrame(rows, "term string, estimate double, std_error double, t double, p_value double, dropped_in int")
+
+
+def smooth_trend(df: DataFrame, x: str, y: str, grid: DataFrame, span: float = 0.75) -> DataFrame:
+    """``grid`` (a column ``g``) with ``trend``: a parabola fitted around each ``g``.
+
+    The q-th nearest row, q being ``span`` times their number rounded down, is at
+    distance h; a row at distance d < h has weight (1 - (d/h)^3)^3.  The trend is
+    the value at ``g``, or null if fewer than three different ``x`` have weight.
+    Rows are first summed up per ``x``, of which there should be far fewer than
+    rows (days, say); every ``g`` then looks at these sums."""
+    rows = df.select(F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y")).filter("_x is not null and _y is not null")
+    sums = rows.groupBy("_x").agg(F.count(F.lit(1)).alias("_n"), F.sum("_y").alias("_y"))
+    nearest = F.floor(span * F.sum("_n").over(Window.partitionBy("g")))
+    distance = F.abs(F.col("_x") - F.col("g"))
+    upto = F.sum("_n").over(Window.partitionBy("g").orderBy("_d"))
+    seen = grid.select("g").crossJoin(F.broadcast(sums)).withColumn("_d", distance).withColumns({"_through": upto, "_q": nearest})
+    radius = F.min(F.when(F.col("_through") >= F.col("_q"), F.col("_d"))).over(Window.partitionBy("g"))
+    weighted = seen.withColumn("_h", radius).filter("_d < _h").withColumn("_w", F.pow(1 - F.pow(F.col("_d") / F.col("_h"), 3), 3))
+    u = (F.col("_x") - F.col("g")) / F.col("_h")
+    moments = [F.sum(F.col("_w") * F.col("_n") * F.pow(u, k)).alias(f"s{k}") for k in range(5)]
+    products = [F.sum(F.col("_w") * F.col("_y") * F.pow(u, k)).alias(f"t{k}") for k in range(3)]
+    m = weighted.groupBy("g").agg(F.count(F.lit(1)).alias("_k"), *moments, *products)
+
+    def determinant(a: str, b: str, c: str) -> Column:
+        """Of the normal equations, with a, b, c as their first column."""
+        s1, s2, s3, s4 = (F.col(f"s{k}") for k in range(1, 5))
+        return F.col(a) * (s2 * s4 - s3 * s3) - F.col(b) * (s1 * s4 - s2 * s3) + F.col(c) * (s1 * s3 - s2 * s2)
+
+    trend = F.when(F.col("_k") >= 3, F.try_divide(determinant("t0", "t1", "t2"), determinant("s0", "s1", "s2")))
+    return grid.join(m.select("g", trend.alias("trend")), "g", "left")

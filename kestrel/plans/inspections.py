@@ -18,6 +18,10 @@ from kestrel.operators.windows import latest_rows, moving_average
 from kestrel.sources.sinks import parquet_sink
 from kestrel.sources.tables import job_path, read_table
 
+INSPECTIONS = (
+    "camis long, dba string, boro string, cuisine string, inspection_date string, action string, violation_code string,"
+    " critical_flag string, score long, grade string, grade_date string, inspection_type string, record_date string"
+)
 NEVER_INSPECTED = "01/01/1900"
 BOROUGHS = ["Bronx", "Brooklyn", "Manhattan", "Queens", "Staten Island"]
 LETTER_GRADES = ["A", "B", "C"]
@@ -39,8 +43,8 @@ def has_code():
 def inspections_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Type the raw extract and write it: dates parsed, the never-inspected
     sentinel and empty strings as null, ``critical`` as a boolean."""
-    raw = read_table(spark, root, "inspections").distinct()
-    text = empty_to_null
+    raw = read_table(spark, root, "inspections", INSPECTIONS).distinct()
+    text = lambda name: F.when(F.col(name) != "", F.col(name))
     typed = raw.select(
         F.col("camis").cast("long"),
         empty_to_null(trim_all("dba")).alias("dba"),
@@ -141,12 +145,13 @@ def visit_score_moving_average(spark: SparkSession, root: str) -> DataFrame:
 
 def critical_rate_reversal(spark: SparkSession, root: str) -> DataFrame:
     """Critical rates of chain and independent restaurants, per borough and
-    overall; a chain is a trimmed upper-cased name shared by several restaurants."""
-    rows = distinct_rows(spark, root).withColumn("_name", upper_trim("dba"))
+    overall; a chain is a trimmed upper-cased name that several restaurants with
+    violations share."""
+    rows = distinct_rows(spark, root).filter(has_code()).withColumn("_name", upper_trim("dba"))
     chains = rows.groupBy("_name").agg(F.count_distinct("camis").alias("_k")).select(
         "_name", (F.col("_k") > 1).alias("chain")
     )
-    tagged = rows.filter(has_code()).join(chains, "_name")
+    tagged = rows.join(chains, "_name")
     out = stats.stratified_rates(tagged, "chain", "boro", F.col("critical_flag") == "Critical")
     return out.select(
         "chain", "boro", F.col("n").alias("n_violations"), F.col("n_event").alias("n_critical"), "rate"

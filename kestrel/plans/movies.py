@@ -18,8 +18,9 @@ from kestrel.functions.vectors import clip, genre_set
 from kestrel.operators import recommend as rec
 from kestrel.operators.cleaning import dedupe_latest
 from kestrel.operators.quality import compare_tables
+from kestrel.operators.stats import spearman_within
 from kestrel.operators.windows import bucketed_row_number, moving_average, streak_lengths
-from kestrel.sources.sinks import convert_once, parquet_sink
+from kestrel.sources.sinks import convert_once, metrics_sink, parquet_sink
 from kestrel.sources.tables import input_version, job_path, materialize, read_table
 
 RATINGS_SCHEMA = "user_id long, movie_id long, rating float, ts long"
@@ -396,22 +397,27 @@ def user_genome_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hybrid_genome_rerank(spark: SparkSession, root: str) -> DataFrame:
-    """Blend scaled baseline predictions with profile-to-movie tag cosine and
-    write the blended scores."""
-    train, test, preds = _test_predictions(spark, root)
+    """Blend scaled baseline predictions with profile-to-movie tag cosine.  Writes
+    the blended scores, and a report of their number and of the users among
+    them that have a profile."""
+    train, _, preds = _test_predictions(spark, root)
     vectors = _vectors(spark, root)
-    blended = rec.hybrid_rerank(preds, _profiles(train, vectors), vectors, 0.7, LO, HI)
-    return parquet_sink(blended, job_path(spark, root, "hybrid_genome_rerank", "scores"))
-
-
-def hybrid_blend_report(blended: DataFrame) -> DataFrame:
-    """Rows blended and users with a valid profile, from the written scores."""
-    return blended.agg(
-        F.count(F.lit(1)).alias("rows_blended"),
-        F.count_distinct(F.when(F.col("genome_cosine").isNotNull(), F.col("user_id"))).alias("users_with_profile"),
-    )
+    profiles = _profiles(train, vectors)
+    blended = parquet_sink(rec.hybrid_rerank(preds, profiles, vectors, 0.7, LO, HI), job_path(spark, root, "hybrid_genome_rerank", "scores"))
+    known = blended.select("user_id").distinct().join(profiles, "user_id", "left_semi")
+    report = blended.agg(F.count(F.lit(1)).alias("rows_blended")).crossJoin(known.agg(F.count(F.lit(1)).alias("users_with_profile")))
+    metrics_sink(report, job_path(spark, root, "hybrid_genome_rerank", "report"))
+    return blended
 
 
+def hybrid_rank_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Does the blend rank a user's held-out movies closer to the user's own
+    ratings than the prediction alone?  Rank correlations of both, for users with
+    three held-out movies or more."""
+    _, test = load_split(spark, root)
+    rounded = {c: F.round(c, 9) for c in ("pred_scaled", "hybrid")}
+    rated = hybrid_genome_rerank(spark, root).withColumns(rounded).join(test.select("user_id", "movie_id", "rating"), ["user_id", "movie_id"])
+    return spearman_within(rated, "user_id", "rating", {"rho_prediction": "pred_scaled", "rho_hybrid": "hybrid"}).filter("n >= 3")
 
 
 # --------------------------------------------------------------------------
@@ -420,7 +426,6 @@ def hybrid_blend_report(blended: DataFrame) -> DataFrame:
 
 ALS_RANK, ALS_ITER, ALS_REG = 10, 10, 0.05
 GRID = [(r, reg, 10) for r in (10, 20) for reg in (0.05, 0.10, 0.20)]
-VALIDATION_SEED = 17
 
 
 def als_holdout_predictions(spark: SparkSession, root: str) -> DataFrame:
@@ -442,8 +447,6 @@ def als_holdout_predictions(spark: SparkSession, root: str) -> DataFrame:
         F.lit(ALS_RANK).alias("rank"), F.lit(ALS_ITER).alias("max_iter"), F.lit(ALS_REG).alias("reg_param"), "*",
         (F.col("test_rows") - F.col("scored_rows")).alias("cold_rows"),
     )
-    from kestrel.sources.sinks import metrics_sink
-
     metrics_sink(metrics, job_path(spark, root, "als_holdout_predictions", "metrics"))
     return preds
 
@@ -459,17 +462,15 @@ def als_top_ten_recommendations(spark: SparkSession, root: str) -> DataFrame:
 
 def als_grid_search_resumable(spark: SparkSession, root: str, results_path: str | None = None) -> DataFrame:
     """Tune ALS on the training ratings of a tenth of users (user_id mod 10 = 0),
-    validating on a keyed fifth of them; each finished setting is appended to
+    validating on a fifth of them; each finished setting is appended to
     a results table of this version of the raw tables, settings already recorded
     there are skipped on restart, and the
     best setting is refitted on all training rows to write test predictions."""
     version = input_version(spark, root, ["ratings", "movies"])
-    path = results_path or job_path(spark, root, "als_grid_search_resumable", f"results-v{version}")
+    path = results_path or job_path(spark, root, "als_grid_search_resumable", f"settings-v{version}")
     train, test = load_split(spark, root)
     tuning = train.filter(F.pmod(F.col("user_id"), F.lit(10)) == 0)
-    # For these users (user_id*17 + movie_id) mod 5 picks exactly the pairs that
-    # are already test rows, so validation is a keyed fifth of their train rows.
-    is_val = keyed_uniform(VALIDATION_SEED, "user_id", "movie_id") < 0.2
+    is_val = F.pmod(F.floor(F.col("user_id") / 10) + F.floor(F.col("movie_id") / 5), F.lit(5)) == 0
     fit_rows, val_rows = tuning.filter(~is_val), tuning.filter(is_val)
     schema = "rank int, reg_param double, max_iter int, val_rmse double"
     from kestrel.sources.tables import path_exists
@@ -556,8 +557,6 @@ def compare_models_report(spark: SparkSession, root: str) -> DataFrame:
         (F.col("_m.mae") - F.col("baseline__mae")).alias("mae_diff"),
         (100 * (F.col("_m.mae") - F.col("baseline__mae")) / F.col("baseline__mae")).alias("mae_diff_pct"),
     )
-    from kestrel.sources.sinks import metrics_sink
-
     return metrics_sink(out, job_path(spark, root, "compare_models_report", "metrics"))
 
 

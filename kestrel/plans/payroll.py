@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from kestrel.functions.keyed import keyed_uniform
 from kestrel.functions.text import clean_money, enforce_domain, parse_mdy, trim_all, upper_trim
 from kestrel.operators import stats
+from kestrel.operators.aggregates import shape_summary
+from kestrel.operators.reshape import collapse_buckets
 from kestrel.sources.sinks import parquet_sink
 from kestrel.sources.tables import job_path, read_table
 
@@ -168,3 +170,31 @@ def payroll_pay_components(spark: SparkSession, root: str) -> DataFrame:
     )
     both = F.sum("pay").over(Window.partitionBy("agency_name", "fiscal_year"))
     return sums.withColumns({"pay_per_hour": F.try_divide("pay", "hours"), "pay_share": F.try_divide(F.col("pay"), both)})
+
+
+def overtime_pay_shape(spark: SparkSession, root: str) -> DataFrame:
+    """Typical overtime pay per agency, with measures that a few extreme payments
+    do not distort."""
+    paid = read_table(spark, root, "payroll").select("agency_name", clean_money("total_ot_paid").alias("paid")).filter("paid > 0")
+    return shape_summary(paid, "paid", ["agency_name"])
+
+
+SALARY_LIMITS = [10_000, 20_000, 30_000, 40_000, 50_000, 75_000, 100_000, 150_000]
+INCOME_BANDS = {"low": 50_000, "mid": 100_000, "high": None}  # each below its limit
+
+
+def agency_income_bands(spark: SparkSession, root: str) -> DataFrame:
+    """How many annual salaries of each agency and year are low, middle and high.
+
+    Writes the counts of all brackets, one column each, and adds them up to bands."""
+    edges = [None, *SALARY_LIMITS, None]
+    bracket = {f"from_{low or 0}": (F.col("salary") >= (low or 0)) & (F.lit(high is None) | (F.col("salary") < (high or 0))) for low, high in zip(edges, edges[1:])}
+    keys = ["agency_name", "fiscal_year"]
+    wide = annual_rows(spark, root).groupBy(*keys).agg(*(F.count_if(c).alias(name) for name, c in bracket.items()))
+    wide = parquet_sink(wide, job_path(spark, root, "agency_income_bands", "brackets"))
+    groups, low = {}, 0
+    for band, high in INCOME_BANDS.items():
+        groups[band] = [f"from_{x}" for x in (0, *SALARY_LIMITS) if x >= low and (high is None or x < high)]
+        low = high
+    bands = collapse_buckets(wide.withColumn("_all", sum(F.col(c) for c in bracket)), [*keys, "_all"], groups, value="n")
+    return bands.select(*keys, "band", "n", (F.col("n") / F.col("_all")).alias("share"))

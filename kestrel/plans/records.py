@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.records import opponent_average, parse_crosstable, player_games
-from kestrel.sources.tables import read_table
+from kestrel.operators.windows import bucketed_running_sum
+from kestrel.sources.scans import text_lines_scan
+from kestrel.sources.tables import job_path, read_table
 
 NAME = "struct<en: string>"
 LAUREATE = (
@@ -71,3 +73,16 @@ def laureate_gender_ratio(spark: SparkSession, root: str) -> DataFrame:
     top = countries.orderBy(F.desc("n"), "birth_country").limit(5).drop("n")
     both = people.agg(*counts).select(F.lit(None).cast("string").alias("birth_country"), "n_male", "n_female").unionByName(top)
     return both.withColumn("male_to_female", F.try_divide(F.col("n_male").cast("double"), F.col("n_female")))
+
+
+def report_text_import(spark: SparkSession, root: str) -> DataFrame:
+    """Tournament reports loaded from plain text files, with the line number
+    through all of them and the page on which each line stands; a page begins
+    with a heading line."""
+    lines = read_table(spark, root, "report_lines").dropDuplicates(["file_id", "line_no"])
+    path = job_path(spark, root, "report_text_import", "text")
+    lines.orderBy("file_id", "line_no").select("line").write.mode("overwrite").text(path)
+    read = text_lines_scan(spark, path).select(F.col("total_no").alias("line_no"), "line")
+    heading = read.withColumn("_heading", F.col("line").rlike("^ *Pair").cast("int")).withColumn("_text", F.lit(0))
+    paged = bucketed_running_sum(heading, "_text", ["line_no"], "_heading", F.floor(F.col("line_no") / 10_000), "page")
+    return paged.select("line_no", "page", "line")

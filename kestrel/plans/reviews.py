@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 from kestrel.functions.dates import parse_utc_timestamp
 from kestrel.functions.text import split_list, word_tokens
 from kestrel.operators import recommend as rec
+from kestrel.operators import stats
 from kestrel.operators import text as tx
-from kestrel.operators.windows import global_row_index
+from kestrel.operators.windows import bucketed_row_number, global_row_index
 from kestrel.sources.scans import csv_scan
 from kestrel.sources.sinks import csv_sink, parquet_sink
 from kestrel.sources.tables import job_path, read_table
 
+REVIEWS = "review_id string, user_id string, business_id string, stars double, review_date string"
+BUSINESSES = "business_id string, name string, categories string"
 RESTAURANT_MARKERS = ["Restaurants", "Food"]
 # Lexicon of positive review words.
 POSITIVE = ["good", "great", "nice", "friendly", "fresh", "tasty", "excellent", "amazing", "love", "best"]
@@ -37,7 +40,7 @@ def distinct_reviews(spark: SparkSession, root: str) -> DataFrame:
 def restaurants(spark: SparkSession, root: str) -> DataFrame:
     """Businesses whose category list holds a restaurant marker, with their
     remaining tags; places left with no tag are dropped."""
-    biz = read_table(spark, root, "businesses").select("business_id", "name", split_list("categories", ",").alias("_items"))
+    biz = read_table(spark, root, "businesses", BUSINESSES).select("business_id", "name", split_list("categories", ",").alias("_items"))
     markers = F.array(*[F.lit(m) for m in RESTAURANT_MARKERS])
     tags = F.filter("_items", lambda t: ~t.isin(RESTAURANT_MARKERS))
     return biz.filter(F.arrays_overlap("_items", markers)).select("business_id", "name", tags.alias("tags")).filter(
@@ -49,9 +52,8 @@ def restaurant_reviews_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Keep reviews of restaurants, drop repeats, parse dates; write the review
     and restaurant tables for later jobs."""
     rest = parquet_sink(restaurants(spark, root), job_path(spark, root, "restaurant_reviews_ingest", "restaurants"))
-    rv = distinct_reviews(spark, root).join(rest.select("business_id"), "business_id", "left_semi").select(
-        "review_id", "user_id", "business_id", "stars", parse_utc_timestamp("review_date").alias("review_ts")
-    )
+    kept = read_table(spark, root, "reviews", REVIEWS).join(rest.select("business_id"), "business_id", "left_semi")
+    rv = kept.dropDuplicates(["review_id"]).select("review_id", "user_id", "business_id", "stars", parse_utc_timestamp("review_date").alias("review_ts"))
     return parquet_sink(rv, job_path(spark, root, "restaurant_reviews_ingest", "reviews"))
 
 
@@ -155,7 +157,7 @@ def review_tokens(spark: SparkSession, root: str) -> DataFrame:
 def _sentiment(spark: SparkSession, root: str) -> DataFrame:
     words = word_tokens("text")
     return distinct_reviews(spark, root).select(
-        "review_id", "stars", F.size(words).alias("n_words"),
+        "review_id", "business_id", "review_date", "stars", "useful", "funny", "cool", F.size(words).alias("n_words"),
         tx.lexicon_counts(words, POSITIVE).alias("n_pos"), tx.lexicon_counts(words, NEGATIVE).alias("n_neg"),
     ).withColumn("polarity", F.col("n_pos") - F.col("n_neg"))
 
@@ -275,3 +277,43 @@ def reviews_csv_exchange(spark: SparkSession, root: str) -> DataFrame:
     path = job_path(spark, root, "reviews_csv_exchange", "reviews")
     csv_sink(reviews, path, compression="gzip")
     return csv_scan(spark, path, reviews.schema)
+
+
+def business_sentiment_progression(spark: SparkSession, root: str, size: int = 80) -> DataFrame:
+    """How the sentiment of each business's reviews develops, in blocks of 80
+    reviews.  Reviews are numbered per month, so that one business with many
+    of them is numbered by several tasks."""
+    month = F.substring("review_date", 1, 7)
+    numbered = bucketed_row_number(_sentiment(spark, root), "business_id", ["review_date", "review_id"], month, "_place")
+    return numbered.groupBy("business_id", F.floor(F.col("_place") / size).cast("int").alias("block")).agg(
+        F.count(F.lit(1)).alias("n_reviews"),
+        F.sum(F.col("n_pos") + F.col("n_neg")).cast("long").alias("n_scored"),
+        F.sum("polarity").cast("long").alias("sentiment"),
+    )
+
+
+def review_stars_backward_elimination(spark: SparkSession, root: str) -> DataFrame:
+    """Which traits of a review explain its stars?  Drops the weakest term of a
+    regression until all that remain are significant, and writes each review's
+    prediction and residual under the final model."""
+    traits = _sentiment(spark, root).withColumn("review_year", F.substring("review_date", 1, 4).cast("int"))
+    names = ["useful", "funny", "cool", "review_year", "n_words", "n_pos", "n_neg"]
+    terms = {"intercept": F.lit(1.0)} | {name: F.col(name).cast("double") for name in names}
+    fit = stats.backward_elimination(traits, "stars", terms)
+    final = {r.term: r.estimate for r in fit.filter("dropped_in is null").collect()}
+    explained = stats.regression_residuals(traits, "stars", final, terms)
+    parquet_sink(explained.select("review_id", "stars", "prediction", "residual"), job_path(spark, root, "review_stars_backward_elimination", "residuals"))
+    p_value = F.when(F.col("p_value") < 1e-12, 0.0).otherwise(F.col("p_value"))
+    return fit.select("term", "dropped_in", "estimate", "std_error", "t", p_value.alias("p_value"))
+
+
+def review_sentiment_trend(spark: SparkSession, root: str) -> DataFrame:
+    """How does the sentiment of reviews move over the years?  A smooth trend with
+    a value for the first day of each month, months without reviews included."""
+    day = F.to_date(F.substring("review_date", 1, 10))
+    told = _sentiment(spark, root).select(day.alias("day"), F.unix_date(day).alias("x"), "polarity")
+    ends = told.agg(F.trunc(F.min("day"), "month").alias("low"), F.trunc(F.max("day"), "month").alias("high"))
+    months = ends.select(F.explode(F.expr("sequence(low, high, interval 1 month)")).alias("month")).withColumn("g", F.unix_date("month").cast("double"))
+    counts = told.groupBy(F.trunc("day", "month").alias("month")).agg(F.count(F.lit(1)).alias("n_reviews"))
+    trend = stats.smooth_trend(told, "x", "polarity", months)
+    return trend.join(counts, "month", "left").select("month", F.coalesce("n_reviews", F.lit(0)).alias("n_reviews"), "trend")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.dates import is_weekend_code
-from kestrel.operators import stats
+from kestrel.operators import resampling, stats
 from kestrel.sources.tables import read_table
 
 
@@ -58,7 +58,7 @@ def kcal_permutation_test(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kcal_bootstrap_ci(spark: SparkSession, root: str) -> DataFrame:
-    return stats.bootstrap_mean_ci(_intake(spark, root), "total_kcal", "seqn", ["gender"], reps=1000)
+    return resampling.bootstrap_mean_ci(_intake(spark, root), "total_kcal", "seqn", ["gender"], reps=1000)
 
 
 def kcal_sampling_distribution(spark: SparkSession, root: str) -> DataFrame:
@@ -96,3 +96,20 @@ def kcal_survey_regression(spark: SparkSession, root: str) -> DataFrame:
     rows = _intake(spark, root).filter((F.col("weight_day1") > 0) & F.col("special_diet").isNotNull())
     levels = sorted(r[0] for r in rows.select("special_diet").distinct().collect())
     return stats.survey_regression(rows, "total_kcal", _diet_terms(rows, levels), "weight_day1", "sdmvstra", "sdmvpsu")
+
+
+def _answered_diet(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "diet_survey").filter(F.col("special_diet").isin("Yes", "No"))
+
+
+def kcal_diet_difference_ci(spark: SparkSession, root: str) -> DataFrame:
+    """Do people on a special diet eat less?  Difference of the mean intakes with
+    its bootstrap interval."""
+    out = resampling.bootstrap_diff_ci(_answered_diet(spark, root), "total_kcal", F.col("special_diet") == "Yes", "seqn")
+    return out.select(F.col("n_in").alias("n_yes"), F.col("n_out").alias("n_no"), "diff", "ci_low", "ci_high")
+
+
+def diet_interval_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How many of 50 intervals, each from 60 respondents, contain the share of all
+    respondents that are on a diet?"""
+    return resampling.ci_coverage(_answered_diet(spark, root), F.col("special_diet") == "Yes", "seqn", n=60, intervals=50)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -58,12 +58,21 @@ def json_document_scan(spark: SparkSession, path, schema: StructType | str | Non
 
 
 def text_lines_scan(spark: SparkSession, path) -> DataFrame:
-    """One row per line with its file and 1-based line number; files are read in parallel."""
-    whole = spark.read.text(path, wholetext=True).withColumn("file", F.input_file_name())
-    return whole.select(
-        "file",
-        F.posexplode(F.split(F.regexp_replace("value", "\r\n", "\n"), "\n")).alias("pos", "line"),
-    ).select("file", (F.col("pos") + 1).alias("line_no"), "line")
+    """One row per line of text files: ``file``, ``line_no`` from 1 within the file,
+    ``total_no`` from 1 through all files in the order of their names, and ``line``.
+
+    Large files are read by several tasks.  Each numbers the lines of its piece,
+    and a count of the lines in every piece before it gives the rest.  A line
+    ends with a line feed, or a carriage return and line feed."""
+    place = {"file": "_metadata.file_path", "_start": "_metadata.file_block_start"}
+    lines = spark.read.option("lineSep", "\n").text(path).select("value", *(F.col(c).alias(n) for n, c in place.items()), F.monotonically_increasing_id().alias("_id"))
+    pieces = lines.groupBy("file", "_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    before = Window.orderBy("file", "_start").rowsBetween(Window.unboundedPreceding, -1)  # a row for each piece of a file
+    in_file = Window.partitionBy("file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    placed = pieces.select("file", "_start", "_first", *(F.coalesce(F.sum("_n").over(w), F.lit(0)).alias(n) for n, w in (("_all", before), ("_own", in_file))))
+    number = F.col("_id") - F.col("_first") + 1
+    text = F.when(F.endswith("value", F.lit("\r")), F.expr("left(value, length(value) - 1)")).otherwise(F.col("value"))
+    return lines.join(placed, ["file", "_start"]).select("file", (F.col("_own") + number).alias("line_no"), (F.col("_all") + number).alias("total_no"), text.alias("line"))
 
 
 def labeled_files_scan(spark: SparkSession, root: str, encoding: str = "ISO-8859-1") -> DataFrame:

@@ -12,13 +12,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One raw table stored as ``<root>/<name>.parquet``.
+def read_table(spark: SparkSession, root: str, name: str, schema: str | None = None) -> DataFrame:
+    """One raw table stored as ``<root>/<name>.parquet``, with the file's own schema
+    or a declared one.
 
     Column pruning and filter pushdown reach the scan through Catalyst, so
     callers simply select what they need.
     """
-    return spark.read.parquet(table_path(root, name))
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(root, name))
 
 
 def output_root(spark: SparkSession) -> str:

@@ -8,7 +8,7 @@ import pandas as pd
 
 TABLES = [
     "ratings", "movies", "tag_genome", "businesses", "reviews", "inspections",
-    "payroll", "ticket_log", "mail_messages", "diet_survey",
+    "payroll", "ticket_log", "mail_messages", "diet_survey", "report_lines",
 ]
 
 

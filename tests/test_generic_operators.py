@@ -1,9 +1,10 @@
 """Generic reshaping, aggregate, top-k and sampling operators on small made-up rows."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kestrel.operators import aggregates, reshape, sampling, topk
+from kestrel.operators import aggregates, reshape, sampling, stats, topk
 
 
 def test_unpivot_groups_pairs_columns(spark):
@@ -60,8 +61,6 @@ def test_stratified_split_keeps_proportions(spark):
 
 
 def test_bucketed_qq_positions_equal_plain(spark):
-    from kestrel.operators import stats
-
     rows = [(i, "F" if i % 3 else "M", float((i * 37) % 101)) for i in range(300)]
     df = spark.createDataFrame(rows, "seqn long, g string, x double")
     plain = sorted(tuple(r) for r in stats.qq_points(df, "x", ["g"], "seqn").collect())
@@ -70,10 +69,6 @@ def test_bucketed_qq_positions_equal_plain(spark):
 
 
 def test_spearman_and_shape_summary(spark):
-    import numpy as np
-
-    from kestrel.operators import stats
-
     xs = [1, 2, 2, 3, 5, 8, 8, 8, 9, 12]
     ys = [3, 1, 4, 1, 5, 9, 2, 6, 5, 3]
     df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(xs, ys)], "x double, y double")
@@ -85,8 +80,32 @@ def test_spearman_and_shape_summary(spark):
     want = np.corrcoef(avg_rank(xs), avg_rank(ys))[0, 1]
     assert stats.spearman(df, "x", "y").first().rho == pytest.approx(want)
     assert stats.spearman(df, "x", "y", bucket_width=3.0).first().rho == pytest.approx(want)
-    s = aggregates.shape_summary(df, "x").first()
-    assert s.n == 10 and s.mad == pytest.approx(1.4826 * np.median(np.abs(np.array(xs) - np.median(xs))))
+
+
+def test_trimmed_mean_cuts_by_rank(spark):
+    # twenty rows: two go on each side, of the three ones only two
+    groups = {"a": [1, 1, 1, 2, 3, 5, 5, 5, 6, 7, 8, 9, 10, 11, 12, 13, 20, 21, 500, 900], "b": [4, 4, 4], None: [-3, 2, 2.5, 7], "c": [8]}
+    df = spark.createDataFrame([(g, float(x)) for g, xs in groups.items() for x in xs] + [("a", None)], "g string, x double")
+    for r in aggregates.shape_summary(df, "x", "g").collect():
+        xs = np.array(sorted(groups[r.g]), float)
+        cut = len(xs) // 10
+        assert (r.n, r.mean, r.median) == (len(xs), pytest.approx(xs.mean()), np.median(xs))
+        assert r.trimmed_mean == pytest.approx(xs[cut : len(xs) - cut].mean())
+        assert r.mad == pytest.approx(1.4826 * np.median(np.abs(xs - np.median(xs))))
+        if xs.min() == xs.max():
+            assert r.skew is None and r.kurtosis is None
+        else:
+            z = (xs - xs.mean()) / xs.std(ddof=1)
+            assert (r.skew, r.kurtosis) == pytest.approx(((z**3).mean(), (z**4).mean() - 3))
+        assert (r.se is None) if len(xs) == 1 else r.se == pytest.approx(xs.std(ddof=1) / np.sqrt(len(xs)))
+    assert aggregates.shape_summary(df, "x").first().n == 28
+
+
+def test_rank_correlation_within_groups(spark):
+    rows = [(1, 1.0, 2.0, 5.0), (1, 2.0, 2.0, 5.0), (1, 3.0, 9.0, 5.0), (2, 1.0, 3.0, 1.0), (2, 2.0, 1.0, 2.0)]
+    df = spark.createDataFrame(rows, "k int, x double, y double, z double")
+    got = {r.k: (r.n, r.xy, r.xz) for r in stats.spearman_within(df, "k", "x", {"xy": "y", "xz": "z"}).collect()}
+    assert got == {1: (3, pytest.approx(np.corrcoef([1, 2, 3], [1.5, 1.5, 3])[0, 1]), None), 2: (2, pytest.approx(-1), pytest.approx(1))}
 
 
 def test_small_aggregates_and_calendar(spark):

@@ -73,46 +73,6 @@ def test_document_term_matrix_and_block_sentiment(spark):
     assert got == {0: (0, 1, 2), 1: (1, 3, 1)}
 
 
-def test_bootstrap_difference_interval(spark):
-    rnd = random.Random(2)
-    rows = [(i, rnd.gauss(10 if i % 2 else 12, 2), i % 2 == 0) for i in range(600)]
-    df = spark.createDataFrame(rows, "id long, y double, g boolean")
-    r = stats.bootstrap_diff_ci(df, "y", F.col("g"), "id", reps=300).first()
-    a = np.array([x[1] for x in rows if x[2]])
-    b = np.array([x[1] for x in rows if not x[2]])
-    half = 1.96 * math.sqrt(a.var(ddof=1) / len(a) + b.var(ddof=1) / len(b))
-    assert r.diff == pytest.approx(a.mean() - b.mean())
-    assert abs(r.ci_low - (r.diff - half)) < 0.5 * half and abs(r.ci_high - (r.diff + half)) < 0.5 * half
-
-
-def test_ci_coverage_near_nominal(spark):
-    df = spark.range(2000).withColumn("flag", F.col("id") % 10 < 3)
-    out = stats.ci_coverage(df, F.col("flag"), "id", n=200, intervals=40, reps=150)
-    share = out.agg(F.avg(F.col("covers").cast("double"))).first()[0]
-    assert 0.8 <= share <= 1.0
-
-
-def test_backward_elimination_drops_noise(spark):
-    rnd = random.Random(4)
-    rows = [(rnd.uniform(0, 10), rnd.uniform(0, 10)) for _ in range(400)]
-    data = [(x, z, 3 + 2 * x + rnd.gauss(0, 0.5)) for x, z in rows]
-    df = spark.createDataFrame(data, "x double, z double, y double")
-    terms = {"intercept": F.lit(1.0), "x": F.col("x"), "z": F.col("z")}
-    out = stats.backward_elimination(df, "y", terms, alpha=0.01)
-    last = out.agg(F.max("step")).first()[0]
-    final = {r.term: r.estimate for r in out.filter(F.col("step") == last).collect()}
-    assert set(final) == {"intercept", "x"} and final["x"] == pytest.approx(2, abs=0.05)
-    res = stats.regression_residuals(df, "y", final, terms).first()
-    assert res.sse > 0
-
-
-def test_smooth_trend_recovers_a_quadratic(spark):
-    df = spark.createDataFrame([(x / 10, 1 + 0.5 * (x / 10) ** 2) for x in range(0, 101)], "x double, y double")
-    got = {r.x: r.fitted for r in stats.smooth_trend(df, "x", "y", [2.0, 5.0, 8.0]).collect()}
-    for x, f in got.items():
-        assert f == pytest.approx(1 + 0.5 * x * x, rel=1e-6)
-
-
 def test_synthesize_uniform_draws_from_domain(spark):
     df = spark.createDataFrame([(c,) for c in ["x"] * 90 + ["y"] * 9 + ["z"]], "c string")
     out = sampling.synthesize_uniform(df, ["c"], 3000)

@@ -258,17 +258,6 @@ def test_item_knn_by_hand(spark):
     assert got[(9, 99)].impossible and got[(9, 99)].prediction == pytest.approx(sum(r[2] for r in train) / len(train))
 
 
-def test_bootstrap_interval_near_normal_theory(spark):
-    rnd = random.Random(13)
-    rows = [(i, "g", rnd.gauss(2000, 500)) for i in range(400)]
-    df = spark.createDataFrame(rows, "id long, grp string, y double")
-    r = stats.bootstrap_mean_ci(df, "y", "id", ["grp"], reps=400).first()
-    ys = np.array([x[2] for x in rows])
-    half = 1.96 * ys.std(ddof=1) / math.sqrt(len(ys))
-    assert abs(r.ci_low - (ys.mean() - half)) < 0.5 * half
-    assert abs(r.ci_high - (ys.mean() + half)) < 0.5 * half
-
-
 def test_permutation_p_value_near_exact(spark):
     rows = [(i, float(v), i % 3 == 0) for i, v in enumerate([3, 5, 6, 2, 8, 9, 1, 4, 7, 10, 2, 6])]
     df = spark.createDataFrame(rows, "id long, y double, g boolean")

@@ -60,10 +60,23 @@ def test_json_scans(spark, tmp_path):
     assert _rows(books, ["pos", "title"]) == [(0, "One"), (1, "Two")]
 
 
-def test_text_and_labeled_file_scans(spark, tmp_path):
-    (tmp_path / "r1.txt").write_text("first\r\nsecond\nthird")
-    lines = scans.text_lines_scan(spark, str(tmp_path / "r1.txt"))
-    assert [(r.line_no, r.line) for r in lines.orderBy("line_no").collect()] == [(1, "first"), (2, "second"), (3, "third")]
+def test_lines_are_numbered_across_pieces_of_files(spark, tmp_path):
+    files = {"a.txt": "first\r\nsec\rond\n\n" + "é line\n" * 3000, "b.txt": "\r\r\nlast without end"}
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    want = [(name, k, line) for name, text in files.items() for k, line in enumerate(text.removesuffix("\n").replace("\r\n", "\n").split("\n"), 1)]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 5000)
+    try:
+        lines = scans.text_lines_scan(spark, str(tmp_path))
+        assert lines.rdd.getNumPartitions() > 1
+        rows = sorted(lines.collect(), key=lambda r: r.total_no)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [(r.file.rsplit("/", 1)[-1], r.line_no, r.line) for r in rows] == want
+    assert [r.total_no for r in rows] == list(range(1, len(want) + 1))
+
+
+def test_labeled_file_scans(spark, tmp_path):
     for folder, name, text in [("spam", "a", "win cash"), ("ham", "b", "café at noon")]:
         (tmp_path / "mail" / folder).mkdir(parents=True, exist_ok=True)
         (tmp_path / "mail" / folder / name).write_bytes(text.encode("latin-1"))
