@@ -2,11 +2,11 @@
 
 A document is the set of its distinct word shingles.  The shingles' hashes are
 dealt to 128 buckets; a bucket's register keeps the smallest hash as a count
-of leading zeros and four mantissa bits, one byte in all.  Bands of four
+of leading zeros and four mantissa bits, one byte in all.  Bands of five
 registers propose pairs, the share of equal registers, corrected for chance
 collisions, estimates their similarity, and full sets confirm the links.
 
-Documents of a band that stay unconnected can be many, all alike but not alike
+Other documents of a band that stay unconnected can be many, all alike but not alike
 enough.  They are matched by their rarest shingles instead: two sets that share
 80% of their union share at least one of the rarest fifth of each.
 """
@@ -25,6 +25,9 @@ from kestrel.sources.tables import read_table
 
 REGISTERS = 128
 LONGS = REGISTERS // 8
+BAND = 5
+"""Registers in a band.  Unrelated sets agree in one in forty million bands; of pairs
+that share 80% of their union, one in thirty thousand agrees in none of the 25."""
 CHANCE = 0.03
 """Share of registers of unrelated sets that agree by chance."""
 ERRORS = 4.5
@@ -63,9 +66,10 @@ def shingle_sets(column, words: int):
 
 
 def registers(shingles: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
-    """One row of 128 registers per text.  A bucket without shingles borrows
-    the next filled one and shifts it by the distance, so that small sets too
-    agree in about as many registers as they are similar."""
+    """One row of 128 registers per text.  A bucket without shingles borrows the
+    hash of the next filled one and mixes it with the distance, so that small
+    sets too agree in about as many registers as they are similar, and
+    different ones in few."""
     least = np.full((n, REGISTERS), np.iinfo(np.uint64).max)
     spread = mix(shingles ^ np.uint64(0x5851F42D4C957F2D))
     np.minimum.at(least, (owner, (spread % np.uint64(REGISTERS)).astype(np.int64)), spread >> np.uint64(7))
@@ -75,8 +79,9 @@ def registers(shingles: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
     column = np.arange(2 * REGISTERS)
     ahead = np.where(np.hstack([filled, filled]), column, 4 * REGISTERS)
     nearest = np.minimum.accumulate(ahead[:, ::-1], axis=1)[:, ::-1][:, :REGISTERS]
-    borrowed = np.take_along_axis(register, nearest % REGISTERS, axis=1)
-    return ((borrowed + 101 * (nearest - column[:REGISTERS])) % 256).astype(np.uint8)
+    distance = (nearest - column[:REGISTERS]).astype(np.uint64)
+    borrowed = mix(np.take_along_axis(least, nearest % REGISTERS, axis=1) + distance * np.uint64(0x9E3779B97F4A7C15)) % np.uint64(256)
+    return np.where(filled, register, borrowed.astype(np.int64)).astype(np.uint8)
 
 
 def signatures(docs: DataFrame, words: int) -> DataFrame:
@@ -135,6 +140,18 @@ def estimated_similarity(a: Column, b: Column) -> Column:
     return (1 - differing / REGISTERS - CHANCE) / (1 - CHANCE)
 
 
+def band_keys(registers: Column) -> Column:
+    """The bands of a signature, each as its number and registers in one long."""
+    keys = []
+    for band in range(REGISTERS // BAND):
+        at, shift = divmod(8 * BAND * band, 64)
+        key = F.shiftrightunsigned(registers[at], shift)
+        if shift + 8 * BAND > 64:
+            key = key.bitwiseOR(F.shiftleft(registers[at + 1], 64 - shift))
+        keys.append(key.bitwiseAND(F.lit((1 << 8 * BAND) - 1)).bitwiseOR(F.lit(band << 8 * BAND)))
+    return F.array(*keys)
+
+
 def _promising(a: str, b: str, similarity: float) -> Column:
     """Whether a pair can reach the similarity: its sizes allow it, and neither
     the last bits nor the whole registers differ too often (small sets fill few
@@ -210,8 +227,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     ``component_id`` is the smallest doc_id reachable over links, and that
     document is kept.  Documents with equal sets are first reduced to one.  In
     each band, all documents are compared with the smallest one, so large groups
-    of copies cost one comparison a copy.  Documents of bands that still hold
-    several components are then matched by rare shingles, which loses no link
+    of copies cost one comparison a copy.  Where these others still belong to
+    several components, they are then matched by rare shingles, which loses no link
     that could join two components.  Texts without words are linked with
     nothing; rows that repeat a doc_id are equal sets.
     """
@@ -220,10 +237,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sets = written(sets, "distinct-sets")
     single = signed.join(sets.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     single = written(single.select("doc_id", "n_shingles", "registers", "bits_a", "bits_b"), "distinct-signatures")
-    half = F.lit(0xFFFFFFFF)
-    bands = single.select("doc_id", F.posexplode(F.flatten(F.transform("registers", lambda x: F.array(
-        x.bitwiseAND(half), F.shiftrightunsigned(x, 32)
-    )))).alias("band", "key")).select("doc_id", F.shiftleft(F.col("band").cast("long"), 32).bitwiseOR(F.col("key")).alias("band"))
+    bands = single.select("doc_id", F.explode(band_keys(F.col("registers"))).alias("band"))
     shared = bands.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count(F.lit(1)).alias("members")).filter("members > 1")
     bands = written(bands.join(shared.select("band", "leader"), "band"), "bands")
 
@@ -236,7 +250,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     links = written(confirmed(stars, sets_of(docs, stars.select(F.explode(F.array("a", "b")).alias("doc_id")), words), percent), "confirmed")
     joined = components(links)
 
-    placed = bands.join(joined, F.col("doc_id") == F.col("node"), "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    others = bands.filter("leader != doc_id")  # the leader has been compared with all of them
+    placed = others.join(joined, F.col("doc_id") == F.col("node"), "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     open_bands = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     unsure = written(placed.join(open_bands.select("band"), "band").select("doc_id", "component").distinct(), "unsure")
     texts = docs.select("doc_id", "text").join(unsure, "doc_id", "left_semi")
