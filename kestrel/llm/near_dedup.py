@@ -32,6 +32,8 @@ CHANCE = 0.03
 """Share of registers of unrelated sets that agree by chance."""
 ERRORS = 4.5
 """Standard errors by which an estimate may fall short before a pair is dropped."""
+ID_BITS = 1 << 25
+"""Size of the bitmap that tells which texts may be wanted: 4 MB."""
 FREQUENCIES = 1 << 20
 """Counters for how many documents hold a shingle; they order shingles by rarity."""
 
@@ -208,9 +210,26 @@ def rare_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(rarest, "doc_id long, n_shingles long, place long, shingle long")
 
 
+def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the documents in ``wanted``.
+
+    A bitmap of hashed ids, whose size is fixed, first drops most others, so that
+    few texts are shuffled; a join then keeps the wanted ones alone."""
+
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS))
+    word, bit = F.shiftright(place, 6).cast("int"), F.pmod(place, F.lit(64)).cast("int")
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    found = wanted.groupBy(word.alias("word")).agg(F.bit_or(one).alias("bits")).toArrow()
+    bitmap = np.zeros(ID_BITS // 64, np.int64)
+    bitmap[found["word"].to_numpy()] = found["bits"].to_numpy()
+    held = docs.sparkSession.createDataFrame(pa.table({"bitmap": pa.array([bitmap], pa.list_(pa.int64()))}))
+    near = docs.select("doc_id", "text").join(F.broadcast(held), F.getbit(F.get("bitmap", word), bit) == 1, "left_semi")
+    return near.join(wanted.select("doc_id"), "doc_id", "left_semi")
+
+
 def sets_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """The full sets of the documents in ``wanted``, written once."""
-    return written(full_sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), words), "shingle-sets")
+    return written(full_sets(texts_of(docs, wanted), words), "shingle-sets")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -254,7 +273,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     placed = others.join(joined, F.col("doc_id") == F.col("node"), "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     open_bands = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     unsure = written(placed.join(open_bands.select("band"), "band").select("doc_id", "component").distinct(), "unsure")
-    texts = docs.select("doc_id", "text").join(unsure, "doc_id", "left_semi")
+    texts = texts_of(docs, unsure)
     rare = written(rare_shingles(texts, words, percent).join(unsure, "doc_id"), "rare-shingles")
     crossing = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     rare = rare.join(crossing.select("shingle"), "shingle")
