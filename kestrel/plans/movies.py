@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.dates import epoch_of_date, utc_date_from_epoch, utc_timestamp_from_epoch
 from kestrel.functions.keyed import keyed_uniform
-from kestrel.functions.vectors import clip, genre_set
+from kestrel.functions.vectors import genre_set
 from kestrel.operators import recommend as rec
 from kestrel.operators.cleaning import dedupe_latest
 from kestrel.operators.quality import compare_tables
 from kestrel.operators.stats import spearman_within
-from kestrel.operators.windows import bucketed_row_number, moving_average, streak_lengths
+from kestrel.operators.windows import bucketed_row_number, streak_lengths
 from kestrel.sources.sinks import convert_once, metrics_sink, parquet_sink
 from kestrel.sources.tables import input_version, job_path, materialize, read_table
 

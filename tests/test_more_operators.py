@@ -1,14 +1,9 @@
 """Further operators on small made-up rows, checked against direct answers."""
 
-import math
-import random
-
-import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import extract_labeled_number, format_money, replace_first, split_to_columns
-from kestrel.operators import classify, joins, sampling, series, stats
+from kestrel.operators import joins, sampling, series
 from kestrel.operators import text as tx
 from kestrel.operators.windows import global_row_index
 from kestrel.sources import catalog
