@@ -9,7 +9,6 @@ re-execution of lost tasks unchanged.
 
 from __future__ import annotations
 
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
