@@ -323,9 +323,9 @@ def hybrid_rerank(preds: DataFrame, profiles: DataFrame, vectors: DataFrame, wei
 # --------------------------------------------------------------------------
 
 
-def ranking_metrics(preds: DataFrame, ks, like: float = 4.0, user="user_id", item="movie_id",
-                    rating="rating", prediction="prediction", decimals: int = 9) -> DataFrame:
-    """Precision, recall and binary NDCG at each k over each user's held-out items.
+def user_ranking_metrics(preds: DataFrame, ks, like: float = 4.0, user="user_id", item="movie_id",
+                         rating="rating", prediction="prediction", decimals: int = 9) -> DataFrame:
+    """Precision, recall and binary NDCG at each k of every user's held-out items.
 
     Items are ranked by prediction (rounded to ``decimals``) descending, then
     item id.  ``kk = min(k, items of the user)``; precision divides by ``kk``;
@@ -349,17 +349,21 @@ def ranking_metrics(preds: DataFrame, ks, like: float = 4.0, user="user_id", ite
     idcg = F.aggregate(
         F.sequence(F.lit(1), ideal_n.cast("int")), F.lit(0.0), lambda acc, p: acc + 1.0 / F.log2(p + 1.0)
     )
-    per = base.join(hits, [user, "k"], "left").select(
+    return base.join(hits, [user, "k"], "left").select(
+        user,
         "k",
-        (F.coalesce("_hits", F.lit(0)) / kk2).alias("p"),
-        (F.coalesce("_hits", F.lit(0)) / F.col("_nrel")).alias("r"),
-        (F.coalesce("_dcg", F.lit(0.0)) / idcg).alias("g"),
-    )
-    return per.groupBy("k").agg(
-        F.avg("p").alias("precision"), F.avg("r").alias("recall"), F.avg("g").alias("ndcg"), F.count(F.lit(1)).alias("n_users")
+        (F.coalesce("_hits", F.lit(0)) / kk2).alias("precision"),
+        (F.coalesce("_hits", F.lit(0)) / F.col("_nrel")).alias("recall"),
+        (F.coalesce("_dcg", F.lit(0.0)) / idcg).alias("ndcg"),
     )
 
 
+def ranking_metrics(preds: DataFrame, ks, like: float = 4.0, **columns) -> DataFrame:
+    """Means of ``user_ranking_metrics`` over the users, per k."""
+    means = [F.avg(m).alias(m) for m in ("precision", "recall", "ndcg")]
+    return user_ranking_metrics(preds, ks, like, **columns).groupBy("k").agg(*means, F.count(F.lit(1)).alias("n_users"))
+
+
 def list_diversity(recs: DataFrame, item_sets: DataFrame, user="user_id", item="movie_id", score="score") -> DataFrame:
     """Mean pairwise Jaccard distance (0 below two items) and mean score per list.
 

@@ -9,6 +9,8 @@ produce tables also write them below the session's shared output folder.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from kestrel.operators.cleaning import dedupe_latest
 from kestrel.operators.quality import compare_tables
 from kestrel.operators.stats import spearman_within
 from kestrel.operators.windows import bucketed_row_number, streak_lengths
+from kestrel.sources.catalog import inline_table
 from kestrel.sources.sinks import convert_once, metrics_sink, parquet_sink
 from kestrel.sources.tables import input_version, job_path, materialize, read_table
 
@@ -323,10 +326,12 @@ def ranking_metrics_at_k(spark: SparkSession, root: str) -> DataFrame:
     return out.select(F.col("k").cast("int"), "precision", "recall", "ndcg", "n_users")
 
 
-def _train_top_n(train: DataFrame, n: int) -> DataFrame:
-    """Best ``n`` stand-in scores per train user among movies with a train rating
-    that the user has not rated in train."""
+def _train_top_n(train: DataFrame, n: int, for_users: DataFrame | None = None) -> DataFrame:
+    """Best ``n`` stand-in scores per train user (of ``for_users``, if given) among
+    movies with a train rating that the user has not rated in train."""
     mu, um, im = rec.bias_terms(train)
+    if for_users is not None:
+        um = um.join(for_users, "user_id", "left_semi")
     users = um.select("user_id", F.col("_user_mean").alias("offset"))
     items = im.crossJoin(F.broadcast(mu)).select("movie_id", (F.col("_item_mean") - F.col("mu")).alias("item_score"))
     return rec.unseen_top_n(users, train.select("user_id", "movie_id"), items, n, LO, HI)
@@ -364,6 +369,30 @@ def catalog_precision_recall(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def diversity_accuracy_tradeoff(spark: SparkSession, root: str) -> DataFrame:
+    """Does reranking for genre diversity cost accuracy?  Precision, recall,
+    diversity and mean score of the top tens before and after, over the users
+    who liked a held-out movie and have a candidate.
+
+    The candidates are written once, since both versions start from them."""
+    train, test = load_split(spark, root)
+    relevant = test.filter(F.col("rating") >= LIKE).select("user_id", "movie_id")
+    n_relevant = relevant.groupBy("user_id").agg(F.count(F.lit(1)).alias("_relevant"))
+    pool = parquet_sink(_train_top_n(train, 200, n_relevant), job_path(spark, root, "diversity_accuracy_tradeoff", "candidates"))
+    sets = _movie_sets(spark, root)
+
+    def measured(version: str, top: DataFrame) -> DataFrame:
+        hits = relevant.join(top, ["user_id", "movie_id"], "left_semi").groupBy("user_id").agg(F.count(F.lit(1)).alias("_hits"))
+        users = rec.list_diversity(top, sets).join(n_relevant, "user_id").join(hits, "user_id", "left").fillna(0, ["_hits"])
+        return users.agg(
+            F.avg(F.col("_hits") / 10).alias("precision_at_10"), F.avg(F.col("_hits") / F.col("_relevant")).alias("recall_at_10"),
+            F.avg("diversity").alias("diversity"), F.avg("mean_score").alias("mean_score"), F.count(F.lit(1)).alias("n_users"),
+        ).select(F.lit(version).alias("version"), "*")
+
+    reranked = rec.diversity_rerank(pool, sets, n=10, weight=0.25)
+    return measured("base", pool.filter("rank <= 10")).unionByName(measured("reranked", reranked))
+
+
 def recommendations_wide(spark: SparkSession, root: str) -> DataFrame:
     train, _ = load_split(spark, root)
     top = _train_top_n(train, 3)
@@ -420,6 +449,26 @@ def hybrid_rank_agreement(spark: SparkSession, root: str) -> DataFrame:
     return spearman_within(rated, "user_id", "rating", {"rho_prediction": "pred_scaled", "rho_hybrid": "hybrid"}).filter("n >= 3")
 
 
+def hybrid_gain_by_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Does the blend help users with few ratings more than active ones?  Ranking
+    quality of the prediction and of the blend, by the power of ten that a
+    user's number of training ratings reaches."""
+    train, test = load_split(spark, root)
+    rated = hybrid_genome_rerank(spark, root).join(test.select("user_id", "movie_id", "rating"), ["user_id", "movie_id"])
+    measures = ("precision", "recall", "ndcg")
+
+    def ranked(column: str, ending: str) -> DataFrame:
+        per_user = rec.user_ranking_metrics(rated, [5, 10, 20], LIKE, prediction=column)
+        return per_user.withColumnsRenamed({m: f"{m}_{ending}" for m in measures})
+
+    both = ranked("pred_scaled", "prediction").join(ranked("hybrid", "hybrid"), ["user_id", "k"])
+    activity = train.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+    reached = F.pow(F.lit(10), F.length(F.col("_n").cast("string")) - 1).cast("long")
+    classed = both.join(activity, "user_id", "left").withColumn("min_ratings", F.coalesce(reached, F.lit(0).cast("long")))
+    means = [F.avg(f"{m}_{ending}").alias(f"{m}_{ending}") for m in measures for ending in ("prediction", "hybrid")]
+    return classed.groupBy("min_ratings", "k").agg(F.count(F.lit(1)).alias("n_users"), *means)
+
+
 # --------------------------------------------------------------------------
 # factorisation and neighbour models
 # --------------------------------------------------------------------------
@@ -451,6 +500,52 @@ def als_holdout_predictions(spark: SparkSession, root: str) -> DataFrame:
     return preds
 
 
+def nested_user_samples(train: DataFrame, percents: list[int], seed: str = "user-share") -> DataFrame:
+    """Training rows with ``percent``, the smallest of ``percents`` (which end in
+    100) whose sample holds the row.  A sample takes that share of each user's
+    rows, rounded up, by a keyed draw, so larger samples contain smaller ones."""
+    drawn = train.withColumn("_draw", keyed_uniform(seed, "user_id", "movie_id"))
+    placed = bucketed_row_number(drawn, "user_id", ["_draw", "movie_id"], F.floor(F.col("_draw") * 16), "_place")
+    sizes = train.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+    # place <= ceil(n * percent / 100), in whole numbers
+    within = [F.when((F.col("_place") - 1) * 100 < F.col("_n") * p, F.lit(p)) for p in sorted(percents)]
+    return placed.join(sizes, "user_id").select(*train.columns, F.coalesce(*within).alias("percent"))
+
+
+def als_cost_quality_curve(spark: SparkSession, root: str, percents: tuple[int, ...] = (10, 25, 50, 100)) -> DataFrame:
+    """Does the factorisation need all ratings?  Its error, coverage and fitting
+    time when it learns from a growing share of each user's training ratings.
+
+    Errors are compared on the test pairs that even the smallest sample covers."""
+    train, test = load_split(spark, root)
+    rows = nested_user_samples(train.select("user_id", "movie_id", "rating"), list(percents))
+    rows = parquet_sink(rows, job_path(spark, root, "als_cost_quality_curve", "samples"))
+    # a user or movie is covered from the smallest sample that holds one of its rows
+    known = {key: rows.groupBy(key).agg(F.min("percent").alias(f"_{key}")) for key in ("user_id", "movie_id")}
+    pairs = test.select("user_id", "movie_id", "rating").join(known["user_id"], "user_id", "left").join(known["movie_id"], "movie_id", "left")
+    covered_from = F.when(F.col("_user_id").isNotNull() & F.col("_movie_id").isNotNull(), F.greatest("_user_id", "_movie_id"))
+    pairs = pairs.select("user_id", "movie_id", "rating", covered_from.alias("percent"))
+    pairs = parquet_sink(pairs, job_path(spark, root, "als_cost_quality_curve", "pairs"))
+    shared = pairs.filter(F.col("percent") == min(percents))
+    error = F.col("rating") - F.col("prediction")
+    results = []
+    for percent in percents:
+        started = time.perf_counter()
+        model = rec.fit_als(rows.filter(F.col("percent") <= percent), ALS_RANK, ALS_ITER, ALS_REG)
+        seconds = time.perf_counter() - started
+        rmse = rec.als_predict(model, shared).agg(F.sqrt(F.avg(error * error))).first()[0]
+        results.append((percent, rmse, seconds))
+    fits = inline_table(spark, results, "_percent int, rmse double, fit_seconds double")
+    inside = F.when(F.col("percent") <= F.col("_percent"), F.lit(1))
+    sizes = rows.groupBy("percent").count().join(F.broadcast(fits), F.col("percent") <= F.col("_percent")).groupBy("_percent").agg(F.sum("count").alias("n_train"))
+    # a handful of counts per percent is all that meets the list of fits
+    counts = pairs.groupBy("percent").count().crossJoin(F.broadcast(fits.select("_percent")))
+    coverage = counts.groupBy("_percent").agg((F.coalesce(F.sum(inside * F.col("count")), F.lit(0)) / F.sum("count")).alias("coverage"))
+    return fits.join(sizes, "_percent").join(coverage, "_percent", "left").select(
+        (F.col("_percent") / 100).alias("fraction"), "n_train", "coverage", "rmse", "fit_seconds"
+    )
+
+
 def als_top_ten_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Top ten unseen catalogue movies per user from ALS fitted on all clean ratings."""
     clean = load_clean(spark, root)

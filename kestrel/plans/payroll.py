@@ -14,7 +14,9 @@ from kestrel.functions.keyed import keyed_uniform
 from kestrel.functions.text import clean_money, enforce_domain, parse_mdy, trim_all, upper_trim
 from kestrel.operators import stats
 from kestrel.operators.aggregates import shape_summary
+from kestrel.operators.quality import check_constraints
 from kestrel.operators.reshape import collapse_buckets
+from kestrel.sources.catalog import reload_table
 from kestrel.sources.sinks import parquet_sink
 from kestrel.sources.tables import job_path, read_table
 
@@ -55,6 +57,39 @@ def payroll_clean(spark: SparkSession, root: str) -> DataFrame:
     return parquet_sink(typed, job_path(spark, root, "payroll_clean", "payroll"))
 
 
+def payroll_linked_tables(spark: SparkSession, root: str, schema: str = "kestrel_payroll") -> DataFrame:
+    """Load the payroll as three tables linked by serial ids (agency, title and
+    payroll), replacing an earlier load, and read it back through the view
+    ``payroll_named``.  Raises ValueError, before the view is made, when an id
+    repeats or a reference leads nowhere."""
+    location = job_path(spark, root, "payroll_linked_tables", "tables")
+    typed = typed_payroll(read_table(spark, root, "payroll"))
+
+    def names(table: str, name: str) -> DataFrame:
+        return reload_table(spark, schema, table, typed.select(name).distinct(), location, f"{table}_id", [name], loaded_at=None)
+
+    agency, title = names("agency", "agency_name"), names("title", "title_description")
+    linked = typed
+    for table, name in ((agency, "agency_name"), (title, "title_description")):
+        renamed = table.withColumnRenamed(name, "_name")
+        linked = linked.join(renamed, F.col(name).eqNullSafe(F.col("_name"))).drop(name, "_name")
+    payroll = reload_table(spark, schema, "payroll", linked, location, "payroll_id", ["fiscal_year", "agency_id", "title_id"])
+
+    links = {"agency_id": agency, "title_id": title}
+    found = check_constraints(payroll, not_null=["payroll_id", *links], unique=["payroll_id"], foreign=links)
+    for key, table in links.items():
+        found = found.unionByName(check_constraints(table, not_null=[key], unique=[key]))
+    broken = [r["rule"] for r in found.filter("violations > 0").collect()]
+    if broken:
+        raise ValueError(f"payroll tables break {', '.join(broken)}")
+    spark.sql(
+        f"""CREATE OR REPLACE VIEW {schema}.payroll_named AS
+        SELECT p.payroll_id, p.agency_id, a.agency_name, p.title_id, t.title_description, p.fiscal_year, p.base_salary, p.loaded_at
+        FROM {schema}.payroll p JOIN {schema}.agency a ON p.agency_id = a.agency_id JOIN {schema}.title t ON p.title_id = t.title_id"""
+    )
+    return spark.table(f"{schema}.payroll_named")
+
+
 def payroll_agency_report(spark: SparkSession, root: str) -> DataFrame:
     rows = annual_rows(spark, root)
     return rows.groupBy("agency_name", "fiscal_year").agg(

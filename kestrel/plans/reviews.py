@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.dates import parse_utc_timestamp
-from kestrel.functions.text import split_list, word_tokens
+from kestrel.functions.text import normalize_name, split_list, word_tokens
 from kestrel.operators import recommend as rec
 from kestrel.operators import stats
 from kestrel.operators import text as tx
 from kestrel.operators.windows import bucketed_row_number, global_row_index
+from kestrel.plans.inspections import visit_grade_in_force
 from kestrel.sources.scans import csv_scan
 from kestrel.sources.sinks import csv_sink, parquet_sink
 from kestrel.sources.tables import job_path, read_table
@@ -317,3 +318,24 @@ def review_sentiment_trend(spark: SparkSession, root: str) -> DataFrame:
     counts = told.groupBy(F.trunc("day", "month").alias("month")).agg(F.count(F.lit(1)).alias("n_reviews"))
     trend = stats.smooth_trend(told, "x", "polarity", months)
     return trend.join(counts, "month", "left").select("month", F.coalesce("n_reviews", F.lit(0)).alias("n_reviews"), "trend")
+
+
+def stars_by_grade_in_force(spark: SparkSession, root: str) -> DataFrame:
+    """Do guests give fewer stars while a restaurant has a worse inspection grade?
+    Stars by the grade in force on the day of the review, over the places whose
+    name one business and one inspected restaurant share.
+
+    A restaurant's visits travel as one short list, so each review finds its
+    latest earlier visit without being joined to every visit."""
+    only = lambda ids: F.when(F.count_distinct(ids) == 1, F.min(ids)).alias(ids)
+    businesses = read_table(spark, root, "businesses").groupBy(normalize_name("name").alias("_name")).agg(only("business_id"))
+    inspected = read_table(spark, root, "inspections").groupBy(normalize_name("dba").alias("_name")).agg(only("camis"))
+    places = businesses.join(inspected, "_name").filter("business_id is not null and camis is not null")
+    visits = visit_grade_in_force(spark, root).groupBy("camis").agg(F.collect_list(F.struct("visit_date", "grade_in_force")).alias("_visits"))
+    history = places.join(visits, "camis", "left").select("business_id", "_visits")
+    day = F.to_date(F.substring("review_date", 1, 10))
+    reviews = distinct_reviews(spark, root).select("business_id", "stars", day.alias("_day")).join(history, "business_id")
+    latest = F.array_max(F.filter("_visits", lambda v: v["visit_date"] <= F.col("_day")))
+    return reviews.groupBy(latest["grade_in_force"].alias("grade")).agg(
+        F.count_distinct("business_id").alias("n_places"), F.count(F.lit(1)).alias("n_reviews"), F.avg("stars").alias("mean_stars")
+    )
