@@ -56,7 +56,7 @@ def held_out():
 def word_tokens(column):
     """Per block of texts: word hashes, their ending classes, and where each
     text's words begin.  Upper-case A-Z counts as lower case."""
-    for block in text_blocks(column, lower=True):
+    for block in text_blocks(column, lower=True, size=1 << 20):  # larger blocks merge more equal words at once
         starts, ends, edges = block.words()
         tail = block.data[ends - 1].astype(np.uint64) * np.uint64(256) + block.data[np.maximum(ends - 2, starts)]
         yield block.hash(starts, ends).view(np.int64), (mix(tail) % np.uint64(ENDINGS)).astype(np.int64) + OWN, edges

@@ -184,7 +184,7 @@ def rare_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
         total = np.zeros(FREQUENCIES, np.int64)
         for batch in batches:
             for shingles, _, _ in shingle_sets(batch.column(0), words):
-                total += np.bincount(slot(shingles), minlength=FREQUENCIES)
+                np.add.at(total, slot(shingles), 1)
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["slot", "times"])
 

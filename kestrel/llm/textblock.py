@@ -13,7 +13,7 @@ import pyarrow as pa
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
-_BLOCK_BYTES = 1 << 20
+_BLOCK_BYTES = 1 << 18
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -78,8 +78,8 @@ class TextBlock:
         return starts, ends, np.searchsorted(starts, self.bounds)
 
 
-def text_blocks(column: pa.Array | pa.ChunkedArray, lower: bool = False):
-    """Cut a text column into blocks of about a megabyte (a longer document is
+def text_blocks(column: pa.Array | pa.ChunkedArray, lower: bool = False, size: int = _BLOCK_BYTES):
+    """Cut a text column into blocks of about ``size`` bytes (a longer document is
     a block of its own).  Nulls count as empty texts."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -91,7 +91,7 @@ def text_blocks(column: pa.Array | pa.ChunkedArray, lower: bool = False):
     data = np.frombuffer(raw, np.uint8) if raw is not None and raw.size else np.zeros(0, np.uint8)
     row = 0
     while row < len(column):
-        stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + _BLOCK_BYTES, "right")) - 1)
+        stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
         bounds = offsets[row : stop + 1]
         yield TextBlock(data[bounds[0] : bounds[-1]], bounds - bounds[0], row, lower)
         row = stop
