@@ -26,7 +26,7 @@ from kestrel.sources.tables import read_table
 
 GRAM = 24
 SHARD_RUNS = 250_000
-SHARD_CONTEXTS = 20_000
+SHARD_CONTEXTS = 5_000
 HOT_SAMPLE = 0.02
 HOT_ANCHOR = 20
 """An anchor seen this often in the sample has its windows dealt out singly."""
