@@ -1,8 +1,8 @@
-"""Bootstrap intervals from resamples of exact size.
+"""Resamples and samples of exact size, and bootstrap intervals from them.
 
-A group's rows are dealt to parts of bounded size.  A resample of n rows first
+A group's rows are dealt to parts of bounded size.  A draw of n rows first
 draws how many of them come from each part, then each part draws its rows.  So
-no resample is ever gathered in one task, and only sums are shuffled.
+no draw is ever gathered in one task, and only sums are shuffled.
 """
 
 from __future__ import annotations
@@ -27,25 +27,34 @@ def _group(keys: list[str]) -> Column:
     return F.to_json(F.struct(*keys)) if keys else F.lit("{}")
 
 
-def resampled_sums(rows: DataFrame, reps: int, seed: int) -> DataFrame:
+def resampled_sums(rows: DataFrame, reps: int, seed: int, take: Column | None = None) -> DataFrame:
     """``group``, ``replicate``, and the count and sum of ``y`` inside and outside the flag.
 
     ``rows`` has ``group``, a unique ``key``, ``y`` and a boolean ``flag``.  Each of
     ``reps`` resamples of a group draws as many rows as the group has, with
-    replacement; the same seed draws the same rows again."""
+    replacement.  With ``take``, an aggregate over the group's rows, it draws that
+    many without replacement (all, if there are fewer).  The same seed draws the
+    same rows again."""
+    whole = take is None
     parts = F.ceil(F.col("n") / ROWS_IN_PART)
     sized = rows.join(rows.groupBy("group").agg(F.count(F.lit(1)).alias("n")), "group")
     dealt = sized.select("group", "key", "y", "flag", F.floor(fast_uniform(seed, "key") * parts).cast("int").alias("part"))
     sizes = dealt.groupBy("group", "part").agg(F.count(F.lit(1)).alias("size")).groupBy("group")
-    sizes = sizes.agg(F.array_sort(F.collect_list(F.struct("part", "size"))).alias("sizes"))
+    sizes = sizes.agg(F.array_sort(F.collect_list(F.struct("part", "size"))).alias("sizes"), F.sum("size").alias("take"))
+    if not whole:
+        sizes = sizes.drop("take").join(rows.groupBy("group").agg(take.cast("long").alias("take")), "group")
     runs = sizes.withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(reps - 1), F.lit(RESAMPLES_AT_ONCE))))
 
     def shares(batches):
         for frame in batches:
-            for group, sizes_, first in zip(frame["group"], frame["sizes"], frame["first"]):
+            for group, sizes_, n, first in zip(frame["group"], frame["sizes"], frame["take"], frame["first"]):
                 part, size = np.array([(s["part"], s["size"]) for s in sizes_]).T
                 draw = np.random.default_rng([seed, first, crc32(group.encode())])
-                drawn = draw.multinomial(size.sum(), size / size.sum(), min(RESAMPLES_AT_ONCE, reps - first))
+                count = min(RESAMPLES_AT_ONCE, reps - first)
+                if whole:
+                    drawn = draw.multinomial(n, size / size.sum(), count)
+                else:
+                    drawn = draw.multivariate_hypergeometric(size, min(n, size.sum()), count, method="marginals")
                 yield pd.DataFrame({"group": group, "part": part, "first": first, "drawn": list(drawn.T)})
 
     def sums(key, members: pd.DataFrame, drawn: pd.DataFrame) -> pd.DataFrame:
@@ -54,7 +63,7 @@ def resampled_sums(rows: DataFrame, reps: int, seed: int) -> DataFrame:
         draw, found = np.random.default_rng([seed, key[1], crc32(key[0].encode()), 1]), []
         for first, counts in drawn.sort_values("first")[["first", "drawn"]].itertuples(index=False):
             for k, count in enumerate(counts):
-                at = draw.integers(0, len(y), count)
+                at = draw.integers(0, len(y), count) if whole else draw.choice(len(y), count, replace=False, shuffle=False)
                 inside, values = flag[at], y[at]
                 n, total = inside.sum(), values[inside].sum()
                 found.append((key[0], first + k, n, total, count - n, values[~inside].sum()))

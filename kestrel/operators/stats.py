@@ -22,11 +22,10 @@ from kestrel.functions.distributions import (
     t_quantile_udf,
 )
 from kestrel.functions.keyed import fast_uniform
+from kestrel.operators.resampling import resampled_sums
 from kestrel.operators.windows import bucketed_row_number, bucketed_running_sum
 
 Z95 = 1.959963984540054
-# ranges of a keyed uniform used to number rows of a large group in parallel
-PLACEMENT_BUCKETS = 256
 
 
 def _cols(xs):
@@ -285,20 +284,18 @@ def chi_square_test(df: DataFrame, a: str, b: str, a_levels: list, b_levels: lis
 def permutation_test(df: DataFrame, value: str, group: Column, key: str, reps: int = 1000, seed: int = 23) -> DataFrame:
     """Label-shuffle test of mean(group) - mean(not group), group sizes kept.
 
-    In replicate ``r`` the rows ranked by a keyed 64-bit hash draw of ``(seed, r, key)``
-    take the first ``n1`` places as group one.  p = min(1, 2 * smaller tail)."""
-    rows = df.filter(F.col(value).isNotNull()).select(key, F.col(value).cast("double").alias("_y"), group.cast("boolean").alias("_g"))
+    Each replicate draws the rows of group one without replacement, and only its
+    sums are shuffled.  p = min(1, 2 * smaller tail)."""
+    rows = df.filter(F.col(value).isNotNull()).select(
+        F.lit("").alias("group"), F.col(key).alias("key"), F.col(value).cast("double").alias("y"), group.cast("boolean").alias("flag")
+    )
+    inside, outside = F.when(F.col("flag"), F.col("y")), F.when(~F.col("flag"), F.col("y"))
     stats = rows.agg(
-        F.count_if("_g").alias("n1"), F.count(F.lit(1)).alias("n"), F.sum("_y").alias("total"),
-        (F.avg(F.when(F.col("_g"), F.col("_y"))) - F.avg(F.when(~F.col("_g"), F.col("_y")))).alias("observed"),
+        F.count_if("flag").alias("n1"), F.count(F.lit(1)).alias("n"), F.sum("y").alias("total"), (F.avg(inside) - F.avg(outside)).alias("observed")
     )
-    drawn = rows.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(reps)))).withColumn("_u", fast_uniform(seed, "replicate", key))
-    # positions per replicate, numbered in ranges of the draw so a replicate spans many tasks
-    placed = bucketed_row_number(drawn, ["replicate"], ["_u", key], F.floor(F.col("_u") * PLACEMENT_BUCKETS), "_pos")
-    placed = placed.crossJoin(F.broadcast(stats.select("n1")))
-    sums = placed.groupBy("replicate").agg(F.sum(F.when(F.col("_pos") <= F.col("n1"), F.col("_y"))).alias("_s1"))
+    sums = resampled_sums(rows.fillna(False, ["flag"]), reps, seed, take=F.count_if("flag")).select((F.col("sum_in") + F.col("sum_out")).alias("_s1"))
     j = sums.crossJoin(F.broadcast(stats))
-    diff = F.col("_s1") / F.col("n1") - (F.col("total") - F.col("_s1")) / (F.col("n") - F.col("n1"))
+    diff = F.try_divide("_s1", "n1") - F.try_divide(F.col("total") - F.col("_s1"), F.col("n") - F.col("n1"))
     tol = F.lit(1e-9) * F.greatest(F.abs("observed"), F.lit(1.0))
     res = j.agg(
         F.first("observed").alias("observed"),

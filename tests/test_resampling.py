@@ -23,6 +23,21 @@ def test_resamples_have_the_size_of_their_group(spark, monkeypatch):
     assert sorted(resampling.resampled_sums(rows.repartition(7), 120, 5).collect()) == sorted(got)
 
 
+def test_draws_without_replacement(spark, monkeypatch):
+    monkeypatch.setattr(resampling, "ROWS_IN_PART", 40)
+    rows = spark.range(300).selectExpr("'' as group", "id as key", "cast(1 << int(id % 30) as double) as y", "id < 120 as flag")
+    got = resampling.resampled_sums(rows, 70, 3, take=F.count_if("flag")).collect()
+    assert len(got) == 70 and all(r.n_in + r.n_out == 120 for r in got) and len({r.sum_in for r in got}) > 60
+    everything = resampling.resampled_sums(rows, 5, 3, take=F.max(F.lit(1000))).collect()
+    assert {(r.n_in, r.n_out, r.sum_in + r.sum_out) for r in everything} == {(120, 180, 10.0 * (2**30 - 1))}
+
+
+def test_permutations_do_not_multiply_rows(spark):
+    df = spark.range(1000).selectExpr("id", "cast(id % 17 as double) as y", "id % 3 = 0 as g")
+    plan = stats.permutation_test(df, "y", F.col("g"), "id", reps=1000)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan
+
+
 def test_mean_intervals(spark):
     ys = np.random.default_rng(1).normal(2000, 500, 400)
     df = spark.createDataFrame([(k, None if k % 2 else "g", float(y)) for k, y in enumerate(ys)] + [(999, "g", None)], "id long, grp string, y double")
