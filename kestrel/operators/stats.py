@@ -21,7 +21,6 @@ from kestrel.functions.distributions import (
     t_two_sided_p_udf,
     t_quantile_udf,
 )
-from kestrel.functions.keyed import fast_uniform
 from kestrel.operators.resampling import resampled_sums
 from kestrel.operators.windows import bucketed_row_number, bucketed_running_sum
 
@@ -307,16 +306,13 @@ def permutation_test(df: DataFrame, value: str, group: Column, key: str, reps: i
 
 
 def sampling_distribution(df: DataFrame, col: str, key: str, size: int, reps: int, seed: int = 31) -> DataFrame:
-    """Mean of each of ``reps`` samples of ``size`` rows drawn without replacement.
-
-    A sample is the ``size`` rows with the smallest keyed uniform of
-    ``(seed, replicate, key)``; the per-replicate row limit is applied
-    partially before the shuffle (window group limit)."""
-    rows = df.filter(F.col(col).isNotNull()).select(key, F.col(col).cast("double").alias("_y"))
-    drawn = rows.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(reps)))).withColumn("_u", fast_uniform(seed, "replicate", key))
-    w = Window.partitionBy("replicate").orderBy("_u", key)
-    top = drawn.withColumn("_pos", F.row_number().over(w)).filter(F.col("_pos") <= size)
-    return top.groupBy("replicate").agg(F.avg("_y").alias("sample_mean"))
+    """Mean of each of ``reps`` samples of ``size`` rows drawn without replacement
+    (all rows, if there are fewer)."""
+    rows = df.filter(F.col(col).isNotNull()).select(
+        F.lit("").alias("group"), F.col(key).alias("key"), F.col(col).cast("double").alias("y"), F.lit(True).alias("flag")
+    )
+    sums = resampled_sums(rows, reps, seed, take=F.max(F.lit(size)))
+    return sums.select((F.col("replicate") + 1).alias("replicate"), (F.col("sum_in") / F.col("n_in")).alias("sample_mean"))
 
 
 # --------------------------------------------------------------------------

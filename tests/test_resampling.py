@@ -38,6 +38,13 @@ def test_permutations_do_not_multiply_rows(spark):
     assert "Window" not in plan
 
 
+def test_samples_do_not_multiply_rows(spark):
+    df = spark.range(1000).selectExpr("id", "cast(id as double) as y")
+    found = stats.sampling_distribution(df, "y", "id", size=1000, reps=60)
+    assert {(r.sample_mean) for r in found.collect()} == {499.5}
+    assert "Window" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_mean_intervals(spark):
     ys = np.random.default_rng(1).normal(2000, 500, 400)
     df = spark.createDataFrame([(k, None if k % 2 else "g", float(y)) for k, y in enumerate(ys)] + [(999, "g", None)], "id long, grp string, y double")
