@@ -58,3 +58,10 @@ def test_holdout_counts_add_up(spark, sf0001):
         assert n == 1 or r.tp >= rows[n - 1].tp
         assert r.tp + r.fn == pytest.approx(rows[1].tp + rows[1].fn)
         assert r.tp + r.fp + r.fn + r.tn == pytest.approx(rows[1].tp + rows[1].fp + rows[1].fn + rows[1].tn)
+
+
+def test_short_vectors_share_large_blocks(spark):
+    """Each block is copied to every block of the other side, so few blocks mean few copies."""
+    vectors = spark.range(20_000).select("id", F.array(blockwise.entry(F.lit(0), F.col("id"))).alias("vector"))
+    packed, n = blockwise._blocks(vectors, "id", ["vector"], "left")
+    assert n == 8 and packed.agg(F.sum(F.size("left_members"))).first()[0] == 20_000
