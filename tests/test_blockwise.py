@@ -65,3 +65,11 @@ def test_short_vectors_share_large_blocks(spark):
     vectors = spark.range(20_000).select("id", F.array(blockwise.entry(F.lit(0), F.col("id"))).alias("vector"))
     packed, n = blockwise._blocks(vectors, "id", ["vector"], "left")
     assert n == 8 and packed.agg(F.sum(F.size("left_members"))).first()[0] == 20_000
+
+
+def test_long_vectors_travel_in_small_rows(spark):
+    """A block of many entries is dealt out in pieces, so no task handles it as one row."""
+    vectors = spark.range(400).select("id", F.transform(F.sequence(F.lit(1), F.lit(1000)), lambda k: blockwise.entry(k, F.lit(1.0))).alias("vector"))
+    packed, n = blockwise._blocks(vectors, "id", ["vector"], "left")
+    sizes = [r[0] for r in packed.select(F.size("left_members")).collect()]
+    assert n == 1 and sum(sizes) == 400 and max(sizes) <= 60
