@@ -73,3 +73,15 @@ def test_long_vectors_travel_in_small_rows(spark):
     packed, n = blockwise._blocks(vectors, "id", ["vector"], "left")
     sizes = [r[0] for r in packed.select(F.size("left_members")).collect()]
     assert n == 1 and sum(sizes) == 400 and max(sizes) <= 60
+
+
+def test_neighbours_ratings_are_dealt_by_user_alone(spark):
+    """Ratings of all neighbours together are many times the input, so they are not shuffled one by one."""
+    draw = np.random.default_rng(3)
+    rows = [(u, i, float(draw.integers(1, 6))) for u in range(12) for i in range(15) if draw.random() < 0.6]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    recs = recommend.user_knn_recommend(ratings, 3, 2)
+    plan = recs._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "hashpartitioning(user_id" in line and "movie_id" in line.split("hashpartitioning", 1)[1].split(")")[0]]
+    seen = {(u, i) for u, i, _ in rows}
+    assert recs.count() and not seen & {(r.user_id, r.movie_id) for r in recs.collect()}
