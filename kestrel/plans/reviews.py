@@ -104,27 +104,9 @@ def business_cosine_similarity(spark: SparkSession, root: str) -> DataFrame:
     return business_similarity(_ratings(spark, root))
 
 
-def _top_per_user(scores: DataFrame, n: int) -> DataFrame:
-    w = Window.partitionBy("user_id").orderBy(F.desc(F.round("score", 9)), F.asc("business_id"))
-    return scores.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n).select(
-        "user_id", F.col("rank").cast("int"), "business_id", "score"
-    )
-
-
 def item_item_recommend_restaurants(spark: SparkSession, root: str) -> DataFrame:
     """Unseen businesses scored by ``sum sim(b, c) r(u, b) / sum r(u, b)``."""
-    ratings = _ratings(spark, root)
-    sims = business_similarity(ratings)
-    both = rec.mirror_pairs(
-        sims.select(F.col("business_a").alias("i"), F.col("business_b").alias("j"), F.col("similarity").alias("sim"))
-    ).select(F.col("i").alias("b"), F.col("j").alias("c"), F.col("sim").alias("similarity"))
-    totals = ratings.groupBy("user_id").agg(F.sum("r").alias("_tot"))
-    contrib = ratings.join(both, F.col("business_id") == F.col("b")).groupBy("user_id", F.col("c").alias("business_id")).agg(
-        F.sum(F.col("similarity") * F.col("r")).alias("_s")
-    )
-    unseen = contrib.join(ratings.select("user_id", "business_id"), ["user_id", "business_id"], "left_anti")
-    scored = unseen.join(totals, "user_id").select("user_id", "business_id", (F.col("_s") / F.col("_tot")).alias("score"))
-    return _top_per_user(scored.filter(F.col("score") > 0), 3)
+    return rec.item_item_top_n(_ratings(spark, root), 3, "user_id", "business_id", "r")
 
 
 def content_recommend_restaurants(spark: SparkSession, root: str) -> DataFrame:

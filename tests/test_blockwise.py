@@ -85,3 +85,18 @@ def test_neighbours_ratings_are_dealt_by_user_alone(spark):
     assert not [line for line in plan.splitlines() if "hashpartitioning(user_id" in line and "movie_id" in line.split("hashpartitioning", 1)[1].split(")")[0]]
     seen = {(u, i) for u, i, _ in rows}
     assert recs.count() and not seen & {(r.user_id, r.movie_id) for r in recs.collect()}
+
+
+@pytest.mark.parametrize("most_paired", [0, 4, 300])
+def test_item_scores_do_not_depend_on_how_raters_are_treated(spark, most_paired):
+    draw = np.random.default_rng(4)
+    r = np.where(draw.random((9, 12)) < 0.4, draw.integers(1, 6, (9, 12)), 0).astype(float)
+    rows = [(f"u{u}", f"b{i:02}", float(r[u, i])) for u, i in zip(*np.nonzero(r))]
+    got = recommend.item_item_top_n(spark.createDataFrame(rows, "user_id string, business_id string, r double"), 3, rating="r", most_paired=most_paired)
+    a = r / np.maximum(np.sqrt((r**2).sum(0)), 1e-300)
+    scores = r @ (a.T @ a) / np.maximum(r.sum(1), 1)[:, None]
+    want = {}
+    for u in range(9):
+        best = sorted((-round(scores[u, i], 9), i) for i in range(12) if not r[u, i] and scores[u, i] > 0)[:3]
+        want |= {(f"u{u}", rank, f"b{i:02}"): scores[u, i] for rank, (_, i) in enumerate(best, 1)}
+    assert {(x.user_id, x["rank"], x.business_id): x.score for x in got.collect()} == pytest.approx(want, rel=1e-12)
