@@ -37,6 +37,9 @@ ID_BITS = 1 << 25
 FREQUENCIES = 1 << 20
 """Counters for how many documents hold a shingle; they order shingles by rarity."""
 
+PAIRWISE = 50
+"""So many documents with a rare shingle in common are compared with each other at once."""
+
 
 def shingle_sets(column, words: int):
     """Per block of texts: the distinct shingle hashes, and the text of each.
@@ -247,8 +250,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     document is kept.  Documents with equal sets are first reduced to one.  In
     each band, all documents are compared with the smallest one, so large groups
     of copies cost one comparison a copy.  Where these others still belong to
-    several components, they are then matched by rare shingles, which loses no link
-    that could join two components.  Texts without words are linked with
+    several components, they are then matched by rare shingles.  Where many share
+    one, they first meet the most central of them, round by round while this joins
+    many; then the rest meet each other.  This loses no link that could join two components.  Texts without words are linked with
     nothing; rows that repeat a doc_id are equal sets.
     """
     signed = written(signatures(docs, words), "signatures")
@@ -264,10 +268,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         found = pairs.join(single.alias("x"), F.col("a") == F.col("x.doc_id")).join(single.alias("y"), F.col("b") == F.col("y.doc_id"))
         return found.filter(_promising("x", "y", percent / 100)).select("a", "b")
 
-    stars = bands.filter("leader != doc_id").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
-    stars = written(promising(stars), "pairs")
-    links = written(confirmed(stars, sets_of(docs, stars.select(F.explode(F.array("a", "b")).alias("doc_id")), words), percent), "confirmed")
-    joined = components(links)
+    def linked(pairs: DataFrame) -> DataFrame:
+        """The pairs whose full sets are similar enough."""
+        pairs = written(promising(pairs), "pairs")
+        wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+        return written(confirmed(pairs, sets_of(docs, wanted, words), percent), "confirmed")
+
+    joined = components(linked(bands.filter("leader != doc_id").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()))
 
     others = bands.filter("leader != doc_id")  # the leader has been compared with all of them
     placed = others.join(joined, F.col("doc_id") == F.col("node"), "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
@@ -275,16 +282,30 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     unsure = written(placed.join(open_bands.select("band"), "band").select("doc_id", "component").distinct(), "unsure")
     texts = texts_of(docs, unsure)
     rare = written(rare_shingles(texts, words, percent).join(unsure, "doc_id"), "rare-shingles")
-    crossing = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    rare = rare.join(crossing.select("shingle"), "shingle")
     # Nothing rarer than the rarest shingle of both sets is shared, so what follows it bounds their overlap.
     overlap = F.least(F.col("x.n_shingles") - F.col("x.place"), F.col("y.n_shingles") - F.col("y.place"))
-    fitting = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component")) & (
-        (100 + percent) * overlap >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles"))
-    )
-    rest = rare.alias("x").join(rare.alias("y"), fitting).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
-    rest = written(promising(rest), "pairs")
-    more = written(confirmed(rest, sets_of(docs, rest.select(F.explode(F.array("a", "b")).alias("doc_id")), words), percent), "confirmed")
+    fitting = (100 + percent) * overlap >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles"))
+    pair = F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")
+    # The document with the fewest rarer shingles has the least text of its own, so it is most like the others.
+    central = F.min(F.struct("place", "doc_id", "n_shingles", "component")).alias("central")
+    members, joining = F.count(F.lit(1)).alias("members"), True
+    while joining:
+        crossing = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), members, central).filter("low < high")
+        crossing = written(crossing.select("shingle", "members", "central.*"), "crossing")
+        rare = rare.join(crossing.select("shingle"), "shingle")
+        large = crossing.filter(F.col("members") > PAIRWISE)
+        if large.isEmpty():
+            break
+        more = linked(rare.alias("x").join(large.alias("y"), "shingle").filter("x.component != y.component").filter(fitting).select(*pair).distinct())
+        joining = more.count() > PAIRWISE
+        joined = components(joined.toDF("a", "b").unionByName(more))
+        compared = rare.join(large.select("shingle", F.col("doc_id").alias("done")), "shingle", "left").filter("done is null or doc_id != done")
+        rare = written(compared.drop("component").join(joined, F.col("doc_id") == F.col("node"), "left").select(
+            "doc_id", "n_shingles", "place", "shingle", F.coalesce("component", "doc_id").alias("component")
+        ), "rare-shingles")
+
+    rest = rare.alias("x").join(rare.alias("y"), "shingle").filter("x.component < y.component").filter(fitting).select(*pair).distinct()
+    more = linked(rest)
     if not more.isEmpty():
         joined = components(joined.toDF("a", "b").unionByName(more))
 

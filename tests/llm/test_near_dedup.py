@@ -7,6 +7,7 @@ import pytest
 
 from kestrel.llm import near_dedup
 from kestrel.llm.components import components
+from kestrel.llm.storage import written
 from tests.llm.corpus import COLUMNS, odd_rows, sampled_rows
 
 UPPER = {c: c + 32 for c in range(65, 91)}
@@ -56,6 +57,30 @@ def test_components_equal_all_pairs(spark, sf0001, kind, words):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {i: (len(sets[i]), want[i], want[i] == i) for i in sets}
 
 
+def test_large_group_around_one_text_is_not_compared_pair_by_pair(spark, monkeypatch):
+    """Each copy is like the original, which is not the smallest doc_id, but unlike the others."""
+    text = [f"w{k}" for k in range(150)]
+    rows = [(1000, " ".join(text), "s")]
+    draw = np.random.default_rng(5)
+    for i in range(150):  # made-up near copies with three words replaced
+        copy = list(text)
+        for at in draw.choice(np.arange(5, 145), 3, replace=False):
+            copy[at] = f"new{i}-{at}"
+        rows.append((i, " ".join(copy), "s"))
+    compared = []
+
+    def counted(df, name):
+        out = written(df, name)
+        if name == "pairs":
+            compared.append(out.count())
+        return out
+
+    monkeypatch.setattr(near_dedup, "written", counted)
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, COLUMNS)).collect()
+    assert {r.component_id for r in got} == {0}
+    assert sum(compared[1:]) < 2 * len(rows)  # after those that share a band with its leader
+
+
 def test_keeps_columns_and_survives_empty_tables(spark):
     docs = spark.createDataFrame(odd_rows(), COLUMNS).selectExpr("*", "1 component_id", "2 a")
     assert near_dedup.without_near_copies(docs).columns == docs.columns
