@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from kestrel.llm.token_records import Numbers, worker_state
 from kestrel.sources.tables import read_table
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 LONG_WORD = 48
 """Words up to this length go through the lattice together, longer ones singly."""
 CHARACTER_BITS = 21
@@ -283,12 +283,15 @@ def piece_model(model_file: str) -> PieceModel:
 ENCODED = "doc_id long, ids array<int>, n_best array<struct<score: double, edits: array<struct<at: int, length: int, ids: array<int>>>>>"
 
 
-def encoded(docs: DataFrame, model_file: str, n: int = 4) -> DataFrame:
+def encoded(docs: DataFrame, model_file: str, n: int = 4, decode: bool = False) -> DataFrame:
     """``doc_id``, ``ids`` (the best segmentation) and ``n_best``: log-probability and
     edits of the ``n`` best segmentations of each whole text, best first.
 
     Null and empty texts have no ids and one empty segmentation; repeated rows
-    are encoded alike; texts with fewer segmentations list fewer."""
+    are encoded alike; texts with fewer segmentations list fewer.  With ``decode``,
+    ``decoded`` is the text that the ids decode to; the same worker finds it, so that
+    no second one holds the model and its words."""
+    names = ["doc_id", "ids", "n_best", *["decoded"] * decode]
 
     def encode(batches):
         model = piece_model(model_file)
@@ -301,9 +304,10 @@ def encoded(docs: DataFrame, model_file: str, n: int = 4) -> DataFrame:
                 ends = np.cumsum([0, *(len(r[0]) // 4 for r in rows)]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(r[0] for r in rows), np.int32)))
                 best = [[dict(score=s, edits=[dict(at=a, length=k, ids=i) for a, k, i in e]) for s, e in r[1]] for r in rows]
-                yield pa.RecordBatch.from_arrays([batch.column(0), ids, pa.array(best, kind)], ["doc_id", "ids", "n_best"])
+                back = [model.decode_column(ids)] if decode else []
+                yield pa.RecordBatch.from_arrays([batch.column(0), ids, pa.array(best, kind), *back], names)
 
-    return docs.select("doc_id", "text").mapInArrow(encode, ENCODED)
+    return docs.select("doc_id", "text").mapInArrow(encode, f"{ENCODED}, decoded string" if decode else ENCODED)
 
 
 def decoded(pieces: DataFrame, model_file: str) -> DataFrame:
@@ -323,17 +327,8 @@ def piece_report(spark: SparkSession, root: str) -> DataFrame:
     """Pieces of all documents, their N best scores, and a checksum of the text
     that the pieces decode to."""
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    found = encoded(read_table(spark, root, "documents"), model_file)
-
-    def check(batches):
-        model = piece_model(model_file)
-        for whole in batches:
-            for first in range(0, whole.num_rows, 500):
-                batch = whole.slice(first, 500)
-                yield pa.RecordBatch.from_arrays([*batch.columns, model.decode_column(batch.column(1))], [*batch.schema.names, "decoded"])
-
-    both = found.mapInArrow(check, f"{ENCODED}, decoded string")
-    return both.select(
+    found = encoded(read_table(spark, root, "documents"), model_file, decode=True)
+    return found.select(
         "doc_id", F.size("ids").cast("long").alias("n_pieces"), F.col("n_best.score").alias("scores"), "ids", "n_best",
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )

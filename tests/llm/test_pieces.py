@@ -1,10 +1,12 @@
 """Piece segmentation against an enumeration of all segmentations."""
 
 import os
+from hashlib import sha256
 
 import pytest
 
 from kestrel.llm import pieces
+from kestrel.sources.tables import read_table
 from tests.llm.corpus import COLUMNS, odd_rows, sampled_rows
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -67,3 +69,10 @@ def test_words_searched_together_equal_words_searched_singly(model):
     for word in words:
         model._learn_singly(word)
     assert together == {w: (model.ids[i], model.scores[i], model.losses[i]) for w, i in model.known.items()}
+
+
+def test_report_holds_the_model_in_one_worker_a_task(spark, sf0001):
+    report = pieces.piece_report(spark, sf0001)
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    texts = {r.doc_id: r.text or "" for r in read_table(spark, sf0001, "documents").collect()}
+    assert {r.doc_id: r.decoded_sha256 for r in report.collect()} == {i: sha256(t.encode()).hexdigest() for i, t in texts.items()}
