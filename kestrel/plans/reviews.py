@@ -19,6 +19,7 @@ from kestrel.functions.text import normalize_name, split_list, word_tokens
 from kestrel.operators import recommend as rec
 from kestrel.operators import stats
 from kestrel.operators import text as tx
+from kestrel.operators.item_cosines import item_cosines
 from kestrel.operators.windows import bucketed_row_number, global_row_index
 from kestrel.plans.inspections import visit_grade_in_force
 from kestrel.sources.scans import csv_scan
@@ -82,26 +83,9 @@ def _ratings(spark: SparkSession, root: str) -> DataFrame:
     return distinct_reviews(spark, root).groupBy("user_id", "business_id").agg(F.avg("stars").alias("r"))
 
 
-def business_similarity(ratings: DataFrame) -> DataFrame:
-    """Cosine between zero-filled business columns of r(u, b); norms cover every
-    rater of a business.  Pairs come from ``co_rated_pairs`` over the
-    pre-aggregated r(u, b), so repeat reviews never multiply pairs and a
-    prolific reviewer is paired by several tasks."""
-    norms = ratings.groupBy("business_id").agg(F.sqrt(F.sum(F.col("r") * F.col("r"))).alias("_norm"))
-    pairs = rec.co_rated_pairs(ratings, "user_id", "business_id", "r")
-    dots = pairs.groupBy(F.col("i").alias("business_a"), F.col("j").alias("business_b")).agg(
-        F.sum(F.col("ri") * F.col("rj")).alias("_dot")
-    )
-    na, nb = norms.alias("na"), norms.alias("nb")
-    return (
-        dots.join(na, F.col("business_a") == F.col("na.business_id"))
-        .join(nb, F.col("business_b") == F.col("nb.business_id"))
-        .select("business_a", "business_b", (F.col("_dot") / (F.col("na._norm") * F.col("nb._norm"))).alias("similarity"))
-    )
-
-
 def business_cosine_similarity(spark: SparkSession, root: str) -> DataFrame:
-    return business_similarity(_ratings(spark, root))
+    """Cosine between zero-filled business columns of r(u, b) for all pairs with a common reviewer."""
+    return item_cosines(_ratings(spark, root), "user_id", "business_id", "r").toDF("business_a", "business_b", "similarity")
 
 
 def item_item_recommend_restaurants(spark: SparkSession, root: str) -> DataFrame:
