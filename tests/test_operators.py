@@ -5,6 +5,7 @@ import datetime as dt
 import itertools
 import math
 import random
+import time
 
 import numpy as np
 import pytest
@@ -74,6 +75,24 @@ def test_unseen_top_n_matches_brute_force(spark):
         assert [i for _, i in sorted(got.get(u, []))] == [i for _, i in best]
 
 
+def test_unseen_top_n_does_not_score_every_item_for_every_user(spark):
+    """Clipped scores tie from one in five items to nearly all of them."""
+    n_items = 300_000
+    items = spark.range(n_items).select(F.col("id").alias("movie_id"), (F.pmod(F.col("id") * 7919, F.lit(n_items)) / n_items).alias("item_score"))
+    users = spark.range(4000).select(F.col("id").alias("user_id"), (4.2 + F.col("id") / 5000).alias("offset"))
+    seen = users.select("user_id", F.explode(F.sequence(F.lit(0), F.lit(n_items - 1), F.lit(50_000))).alias("movie_id"))
+    seconds = []
+    for some in (users.filter("user_id < 40"), users):
+        started = time.perf_counter()
+        got = recommend.unseen_top_n(some, seen, items, 3, 0.5, 5.0).orderBy("user_id", "rank").toPandas()
+        seconds.append(time.perf_counter() - started)
+    assert seconds[1] < 4 * seconds[0]
+    score = np.arange(n_items) * 7919 % n_items / n_items
+    for user in (0, 1999, 3999):
+        tied = [i for i in np.flatnonzero(np.round(np.minimum(4.2 + user / 5000 + score, 5.0), 9) == 5.0).tolist() if i % 50_000]
+        assert got[got.user_id == user].movie_id.tolist() == tied[:3]
+
+
 def test_rank_sum_matches_brute_force(spark):
     rnd = random.Random(5)
     rows = [("a", rnd.randint(0, 20)) for _ in range(40)] + [("b", rnd.randint(3, 25)) for _ in range(35)] + [("c", 1)]
