diversity_accuracy_tradeoff: make each list and score once

Symptom: The job reranked every user's 200 candidates twice, and scanned the ratings eleven times.
Evidence: Over 8.2 million ratings, two stages of 45 s each ran the same reranking, once to count hits and once for diversity; item scores and user offsets were worked out once to count them and again to use them.
Fix: The top tens, the liked held-out movies, the item scores and the user offsets are written once and read back by each step that needs them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2657 -> 1830 s, shuffle 4.03 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 5.29 -> 3.78 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 539 -> 539 MB; at 6 GB of input CPU 13295 -> 8475 s, shuffle 25.12 -> 24.54 GB, spill 0.00 -> 0.00 GB, read 32.66 -> 23.10 GB, longest task 56 -> 47 s, peak JVM execution memory of a task 539 -> 539 MB; with hot keys, at 1 GB of input CPU 2405 -> 1748 s, shuffle 3.45 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 4.33 -> 3.23 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 341 -> 338 MB.

@@ -202,20 +202,19 @@ def unseen_top_n(
     user has seen.  Clipping can tie a large part of the items; users are taken
     by the size of that part, whose smallest ids are kept as it grows.
     """
-    total = items.count()
+    # stored, since both are counted before they are used
+    users = stored(users.select(F.col(user).cast("long").alias(user), F.col("offset").cast("double").alias("offset")), "user_offsets")
+    items = stored(items.select(F.col(item).cast("long").alias(item), F.col("item_score").cast("double").alias("item_score")), "item_scores")
     seen_lists = seen.groupBy(user).agg(F.collect_list(F.col(item).cast("long")).alias("_seen"))
-    batch = users.select(F.col(user).cast("long").alias(user), F.col("offset").cast("double").alias("offset")).join(
-        seen_lists, user, "left"
-    ).repartition(1 + users.count() // USERS_LISTED_IN_PART, user)  # small rows here become long lists
+    batch = users.join(seen_lists, user, "left").repartition(1 + users.count() // USERS_LISTED_IN_PART, user)  # small rows here become long lists
     schema = f"{user} long, rank int, {item} long, score double"
     parts = []
-    ordered_items = items.select(F.col(item).cast("long").alias(item), F.col("item_score").cast("double").alias("item_score"))
-    n_chunks = max(1, math.ceil(total / chunk))
+    n_chunks = max(1, math.ceil(items.count() / chunk))
     for c in range(n_chunks):
         if n_chunks == 1:
-            part = ordered_items
+            part = items
         else:
-            part = ordered_items.filter(F.pmod(F.xxhash64(item), F.lit(n_chunks)) == c)
+            part = items.filter(F.pmod(F.xxhash64(item), F.lit(n_chunks)) == c)
         pdf = part.toPandas().sort_values(["item_score", item], ascending=[False, True])
         ids = pdf[item].to_numpy(dtype=np.int64)
         base = pdf["item_score"].to_numpy(dtype=np.float64)

@@ -374,14 +374,20 @@ def diversity_accuracy_tradeoff(spark: SparkSession, root: str) -> DataFrame:
     diversity and mean score of the top tens before and after, over the users
     who liked a held-out movie and have a candidate.
 
-    The candidates are written once, since both versions start from them."""
+    The liked movies, the candidates and the lists are each written once, since
+    several steps read them."""
     train, test = load_split(spark, root)
-    relevant = test.filter(F.col("rating") >= LIKE).select("user_id", "movie_id")
+
+    def written(df: DataFrame, table: str) -> DataFrame:
+        return parquet_sink(df, job_path(spark, root, "diversity_accuracy_tradeoff", table))
+
+    relevant = written(test.filter(F.col("rating") >= LIKE).select("user_id", "movie_id"), "relevant")
     n_relevant = relevant.groupBy("user_id").agg(F.count(F.lit(1)).alias("_relevant"))
-    pool = parquet_sink(_train_top_n(train, 200, n_relevant), job_path(spark, root, "diversity_accuracy_tradeoff", "candidates"))
+    pool = written(_train_top_n(train, 200, n_relevant), "candidates")
     sets = _movie_sets(spark, root)
 
     def measured(version: str, top: DataFrame) -> DataFrame:
+        top = written(top, version)
         hits = relevant.join(top, ["user_id", "movie_id"], "left_semi").groupBy("user_id").agg(F.count(F.lit(1)).alias("_hits"))
         users = rec.list_diversity(top, sets).join(n_relevant, "user_id").join(hits, "user_id", "left").fillna(0, ["_hits"])
         return users.agg(

@@ -54,6 +54,24 @@ def test_prune_vocabulary_keeps_ties(spark):
     assert kept == {"x", "y", "z", "rare"} - {"rare"}
 
 
+def test_unseen_top_n_works_out_its_inputs_once(spark):
+    rows = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            rows.add(len(frame))
+            yield frame
+
+    # a user without an id, one that comes twice, and one that has seen nothing
+    users = spark.createDataFrame([(1, 0.0), (2, 1.0), (2, 1.0), (None, 0.0)], "user_id long, offset double")
+    items = spark.createDataFrame([(10, 3.0), (11, 2.0), (12, 1.0)], "movie_id long, item_score double")
+    seen = spark.createDataFrame([(1, 10)], "user_id long, movie_id long")
+    inputs = [df.mapInPandas(counted, df.schema) for df in (users, items)]
+    got = recommend.unseen_top_n(inputs[0], seen, inputs[1], 1).collect()
+    assert sorted((r.user_id or 0, r.movie_id) for r in got) == [(0, 10), (1, 11), (2, 10), (2, 10)]
+    assert rows.value == 7
+
+
 def test_unseen_top_n_matches_brute_force(spark):
     rnd = random.Random(3)
     users = [(u, rnd.uniform(2, 4)) for u in range(1, 30)]

@@ -66,6 +66,18 @@ def test_diversity_against_accuracy(spark, sf0001):
     assert got["base"].mean_score >= got["reranked"].mean_score
 
 
+def test_diversity_reads_written_lists(spark, sf0001):
+    compared = movies.diversity_accuracy_tradeoff(spark, sf0001)
+    assert "MapInPandas" not in compared._jdf.queryExecution().executedPlan().toString()
+
+
+def test_diversity_without_liked_movies(spark, tmp_path):
+    spark.createDataFrame([(u, m, 3.0, 1) for u in range(6) for m in range(6) if u != m], movies.RATINGS_SCHEMA).write.parquet(f"{tmp_path}/ratings.parquet")
+    spark.createDataFrame([(m, f"Film {m}", "Drama") for m in range(6)], "movie_id long, title string, genres string").write.parquet(f"{tmp_path}/movies.parquet")
+    got = {tuple(r) for r in movies.diversity_accuracy_tradeoff(spark, str(tmp_path)).collect()}
+    assert got == {(version, None, None, None, None, 0) for version in ("base", "reranked")}
+
+
 def test_nested_samples(spark):
     # one user holds most rows
     sizes = {1: 3000, 2: 10, 3: 11, 4: 1}
