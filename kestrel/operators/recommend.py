hybrid_genome_rerank: join pairs with movie vectors before user profiles

Symptom: The job shuffled 709 MB, most of it vectors of 100 numbers, for 1.08 million blended pairs.
Evidence: Over 8.2 million ratings, one stage wrote 291 MB: every pair carried its user's profile to the movie vectors, though most pairs' movies have no vector.
Fix: Pairs already lie by movie after the prediction, so they now take the movie's vector there and then go to the profiles; a pair without a vector carries none.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1690 -> 1678 s, shuffle 9.62 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 2.52 -> 2.46 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 539 -> 539 MB; at 6 GB of input CPU 7922 -> 6725 s, shuffle 58.44 -> 27.47 GB, spill 0.00 -> 0.00 GB, read 15.56 -> 15.20 GB, longest task 52 -> 29 s, peak JVM execution memory of a task 738 -> 539 MB; with hot keys, at 1 GB of input CPU 1352 -> 1349 s, shuffle 6.64 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 1.97 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 338 -> 338 MB.

@@ -324,7 +324,7 @@ def hybrid_rerank(preds: DataFrame, profiles: DataFrame, vectors: DataFrame, wei
                   user="user_id", item="movie_id", prediction="prediction") -> DataFrame:
     """``weight * scaled prediction + (1 - weight) * cosine`` with cosine clipped to
     [0, 1]; the scaled prediction alone where no cosine exists."""
-    j = preds.join(profiles.select(user, "profile"), user, "left").join(vectors.select(item, "vector"), item, "left")
+    j = preds.join(vectors.select(item, "vector"), item, "left").join(profiles.select(user, "profile"), user, "left")
     scaled = (F.col(prediction) - F.lit(lo)) / F.lit(hi - lo)
     cos = clip(cosine_similarity("profile", "vector"), 0.0, 1.0)
     return j.select(

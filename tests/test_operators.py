@@ -111,6 +111,33 @@ def test_unseen_top_n_does_not_score_every_item_for_every_user(spark):
         assert got[got.user_id == user].movie_id.tolist() == tied[:3]
 
 
+def test_blend_of_odd_pairs(spark):
+    # a repeated pair, missing ids, and pairs without a vector, a profile or a direction
+    preds = spark.createDataFrame(
+        [(1, 10, 5.0), (1, 10, 5.0), (1, 11, 0.5), (1, 12, 5.0), (2, 10, 5.0), (3, 10, 5.0), (None, 10, 5.0), (1, None, 5.0), (1, 13, None)],
+        "user_id long, movie_id long, prediction double",
+    )
+    profiles = spark.createDataFrame([(1, [1.0, 0.0]), (3, [0.0, 0.0])], "user_id long, profile array<double>")
+    vectors = spark.createDataFrame([(10, [3.0, 4.0]), (12, [-1.0, 0.0]), (13, [2.0, 0.0])], "movie_id long, vector array<double>")
+    blended = recommend.hybrid_rerank(preds, profiles, vectors)
+    got = {(r.user_id, r.movie_id): (r.pred_scaled, r.genome_cosine, r.hybrid and round(r.hybrid, 12)) for r in blended.collect()}
+    assert got == {
+        (1, 10): (1.0, 0.6, 0.88), (1, 11): (0.0, None, 0.0), (1, 12): (1.0, 0.0, 0.7), (2, 10): (1.0, None, 1.0), (3, 10): (1.0, None, 1.0),
+        (None, 10): (1.0, None, 1.0), (1, None): (1.0, None, 1.0), (1, 13): (None, 1.0, None),
+    }
+    assert blended.count() == 9
+
+
+def test_blend_sends_no_profile_to_items(spark):
+    """Pairs meet the item vectors first, since many items have none."""
+    preds = spark.createDataFrame([(1, 10, 5.0)], "user_id long, movie_id long, prediction double")
+    profiles = spark.createDataFrame([(1, [1.0, 0.0])], "user_id long, profile array<double>")
+    vectors = spark.createDataFrame([(10, [3.0, 4.0])], "movie_id long, vector array<double>")
+    plan = recommend.hybrid_rerank(preds, profiles, vectors)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]
+    assert ["user_id" in line for line in joins] == [True, False]
+
+
 def test_rank_sum_matches_brute_force(spark):
     rnd = random.Random(5)
     rows = [("a", rnd.randint(0, 20)) for _ in range(40)] + [("b", rnd.randint(3, 25)) for _ in range(35)] + [("c", 1)]
